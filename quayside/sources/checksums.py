@@ -1,0 +1,56 @@
+"""Content hashes of files of any size, computed on the executors."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quayside.sources.filesystem import escape_glob
+from quayside.sources.frames import literal_frame
+
+# Spark's binary file source holds a whole file in one value, so larger files are streamed.
+MAX_IN_MEMORY_BYTES = 256 * 1024 * 1024
+
+
+def file_checksums(
+    spark: SparkSession, sizes: Mapping[str, int], in_memory_bytes: int = MAX_IN_MEMORY_BYTES
+) -> DataFrame:
+    """Return path and md5 for the files in ``sizes``, which maps full paths to byte counts."""
+    small = [path for path, size in sizes.items() if size <= in_memory_bytes]
+    large = [path for path, size in sizes.items() if size > in_memory_bytes]
+    hashed = literal_frame(spark, [], "path string, md5 string")
+    if small:
+        hashed = hashed.union(_open(spark, small).select("path", F.md5("content")))
+    if large:
+        hashed = hashed.union(_hash_in_chunks(_open(spark, large).select("path")))
+    return hashed
+
+
+def _open(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load([escape_glob(path) for path in paths])
+
+
+def _hash_in_chunks(files: DataFrame) -> DataFrame:
+    # Nested, so that it travels by value and the executors need not import this package.
+    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digests = []
+            for location in batch.column("path").to_pylist():
+                filesystem, path = pyarrow.fs.FileSystem.from_uri(
+                    quote(location.replace("s3a://", "s3://", 1), safe="/:@")
+                )
+                digest = hashlib.md5(usedforsecurity=False)
+                with filesystem.open_input_stream(path, compression=None) as stream:
+                    while chunk := stream.read(8 * 1024 * 1024):
+                        digest.update(chunk)
+                digests.append(digest.hexdigest())
+            yield batch.append_column("md5", pa.array(digests, pa.string()))
+
+    return files.mapInArrow(hash_batches, "path string, md5 string")

@@ -1,0 +1,85 @@
+"""Metadata operations on any file system that Spark can read (HDFS, S3, ABFS, GCS, local).
+
+PySpark has no public API for these, so this is the only module that talks to the JVM directly.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+# A caller's function that deletes one file or folder. The library never deletes a path it was
+# given; jobs that free storage (purge, retention, overwrite) hand the path to such a function.
+Remover = Callable[[str], None]
+
+
+def escape_glob(path: str) -> str:
+    """Quote the characters that Spark's readers would take for wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class FileSystem:
+    """The file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def absolute(self, path: str) -> str:
+        """Return the normalised absolute path, without scheme and authority."""
+        return self._fs.makeQualified(self._path(path)).toUri().getPath()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """Return the sorted names of a folder's entries."""
+        return sorted(entry.getPath().getName() for entry in self._entries(folder))
+
+    def count(self, folder: str) -> int:
+        """Return the number of entries in a folder, 0 if it does not exist."""
+        return len(self._entries(folder))
+
+    def make_folder(self, folder: str) -> None:
+        self._fs.mkdirs(self._path(folder))
+
+    def rename(self, source: str, destination: str) -> None:
+        """Move a file to a name that must still be free."""
+        if self.exists(destination):
+            raise FileExistsError(destination)
+        if not self._fs.rename(self._path(source), self._path(destination)):
+            raise OSError(f"cannot rename {source} to {destination}")
+
+    def read_text(self, path: str) -> str:
+        stream = self._fs.open(self._path(path))
+        try:
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that must not exist yet."""
+        stream = self._fs.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def make_owned_folder(self, folder: str) -> Remover:
+        """Create a new folder and return a function that deletes paths inside it, and no others."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+
+        def remove(path: str) -> None:
+            if not self.absolute(path).startswith(self.absolute(folder) + "/"):
+                raise PermissionError(f"{path} lies outside {folder}")
+            self._fs.delete(self._path(path), True)
+
+        return remove
+
+    def _entries(self, folder: str) -> Sequence:
+        return self._fs.listStatus(self._path(folder)) if self.exists(folder) else []

@@ -1,0 +1,58 @@
+"""Small helpers for getting hold of DataFrames."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the input table ``name`` from a folder of ``<name>.parquet`` datasets."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Return a DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
+    row = F.lit(None).cast(schema.toNullable()).alias("row")
+    return spark.range(1).select(row).select("row.*").limit(0)
+
+
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Return a few rows of settings as a local relation, whose size the optimizer knows."""
+    struct = StructType.fromDDL(schema)
+    columns = [list(values) for values in zip(*rows)]
+    if not columns:
+        return empty_frame(spark, struct)
+    return spark.createDataFrame(pa.table(columns, names=struct.names), struct)
+
+
+def quoted(name: str) -> str:
+    """Quote a column name for SQL, even one that holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(name: str) -> Column:
+    """Refer to a column by its exact name."""
+    return F.col(quoted(name))
+
+
+def stack_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """Concatenate DataFrames, putting the name of each in a first column called ``label``."""
+    named = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
+    return reduce(DataFrame.unionByName, named)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in executor memory and disk while the block uses them several times."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

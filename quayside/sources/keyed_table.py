@@ -1,0 +1,101 @@
+"""Tables that are changed key by key, at a cost that follows the change and not the table."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quayside.sources.table import APPEND, COMPACT, REPLACE, Table
+
+_KIND, _ROW, _RETIRED = "entry_kind", "row", "retired"
+_WRITTEN_IN = "_written_in"
+
+
+class KeyedTable:
+    """A stored table in which all rows of chosen keys can be replaced.
+
+    A change appends the new rows together with the keys it retires; reading leaves out rows whose
+    key was retired later, by one anti join. After ``compact_after`` changes the live rows are
+    rewritten, which keeps that join small. A key may have several rows, and may be null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32):
+        self.spark = spark
+        self.key = list(key)
+        self.compact_after = compact_after
+        self._entries = Table(spark, path, partition_by=_KIND)
+        self.path = self._entries.path
+
+    def exists(self) -> bool:
+        return self._entries.exists()
+
+    def has_batch(self, batch: str | None) -> bool:
+        return self._entries.has_batch(batch)
+
+    def version_number(self) -> int:
+        return self._entries.version().number
+
+    def positions(self) -> dict[str, int]:
+        """Return how far the table's writer has read its sources."""
+        return self._entries.version().positions
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """Return the live rows of a version, by default the latest."""
+        number = self._entries.version(version).number
+        rows = self._entries.read_partitions([_ROW], number).alias("stored")
+        retired = self._entries.read_partitions([_RETIRED], number).alias("chosen")
+        later = F.col(f"chosen.{_WRITTEN_IN}") > F.col(f"stored.{_WRITTEN_IN}")
+        return rows.join(retired, [*self._same_key(), later], "left_anti").drop(_KIND, _WRITTEN_IN)
+
+    def read_keys(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """Return the live rows whose key occurs in ``keys``."""
+        chosen = keys.select(*self.key).distinct().alias("chosen")
+        return self.read(version).alias("stored").join(chosen, self._same_key(), "left_semi")
+
+    def changed_keys(self, after: int, until: int) -> DataFrame | None:
+        """Return the keys touched after one version and up to another, possibly repeated.
+
+        Returns ``None`` if the whole table was replaced in between.
+        """
+        versions = [self._entries.version(number) for number in range(after + 1, until + 1)]
+        if any(version.operation == REPLACE for version in versions):
+            return None
+        appended = [version.number for version in versions if version.operation == APPEND]
+        return self._entries.read_added(appended).select(*self.key)
+
+    def replace(self, rows: DataFrame, positions: Mapping[str, int] | None = None) -> None:
+        """Create the table or replace all of its rows."""
+        self._entries.replace(self._as_entries(rows, _ROW), positions=positions)
+
+    def insert(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Add rows, keeping any stored rows of the same keys."""
+        self._entries.append(self._as_entries(rows, _ROW), batch=batch)
+
+    def replace_keys(
+        self,
+        keys: DataFrame,
+        rows: DataFrame,
+        batch: str | None = None,
+        positions: Mapping[str, int] | None = None,
+    ) -> None:
+        """In one step, remove the stored rows of ``keys`` and add ``rows``."""
+        entries = self._as_entries(rows, _ROW)
+        if self.exists():
+            retired = self._as_entries(keys.select(*self.key).distinct(), _RETIRED)
+            entries = entries.unionByName(retired, allowMissingColumns=True)
+        self._entries.append(entries, batch=batch, positions=positions)
+        folders = self._entries.version().folders
+        if sum(folder.endswith(_RETIRED) for folder in folders) >= self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the live rows, so that reading needs no join."""
+        self._entries.replace(self._as_entries(self.read(), _ROW), operation=COMPACT)
+
+    def _same_key(self) -> list[Column]:
+        return [F.col(f"stored.{name}").eqNullSafe(F.col(f"chosen.{name}")) for name in self.key]
+
+    def _as_entries(self, rows: DataFrame, kind: str) -> DataFrame:
+        return rows.withColumns({_WRITTEN_IN: F.lit(self.version_number() + 1), _KIND: F.lit(kind)})

@@ -1,0 +1,248 @@
+"""Parquet tables whose changes become visible all at once.
+
+Overwriting a Parquet folder in place loses data when the job fails, and cannot read from the
+folder it writes. So Spark's own writer puts every change into a new folder under ``data/``, and
+then a small file under ``versions/`` names the folders that make up the table. A failed job
+leaves no such file and therefore no trace. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import dataclasses
+import json
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quayside.sources.filesystem import FileSystem, escape_glob
+from quayside.sources.frames import empty_frame, quoted
+
+APPEND, REPLACE, COMPACT = "append", "replace", "compact"
+
+_WRITE_FOLDER = "write_id=w"
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table.
+
+    ``folders`` hold its rows, and ``added`` are those that this version wrote. ``batches`` names
+    every batch applied so far, and ``positions`` says how far the writer has read its sources.
+    """
+
+    number: int = 0
+    operation: str = REPLACE
+    schema: dict | None = None
+    partition_by: str | None = None
+    folders: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
+    batches: list[str] = field(default_factory=list)
+    positions: dict[str, int] = field(default_factory=dict)
+
+
+def file_of_row() -> Column:
+    """In a DataFrame read from a table, the row's file as :meth:`Table.files` names it."""
+    inside = F.substring_index("_metadata.file_path", f"/{_WRITE_FOLDER}", -1)
+    return F.concat(F.lit(_WRITE_FOLDER), inside)
+
+
+def _partition_value(folder: str) -> str:
+    return unquote(folder.rpartition("=")[2])
+
+
+class Table:
+    """The table stored at ``path``, optionally with one sub-folder per value of a column.
+
+    Writes that name a ``batch`` are applied once: repeating them changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.name = self.path.rpartition("/")[2]
+        self.versions_path = f"{self.path}/versions"
+        self._data_path = f"{self.path}/data"
+        self._fs = FileSystem(spark, self.path)
+        self._latest = Version()
+        self.partition_by = self.version().partition_by if self.exists() else partition_by
+
+    def version(self, number: int | None = None) -> Version:
+        """Return the given version, by default the latest. Version 0 is before the first write."""
+        if number is None:
+            self._latest = self.version(self._fs.count(self.versions_path))
+            return self._latest
+        if number == self._latest.number:
+            return self._latest
+        if number == 0:
+            return Version()
+        return Version(**json.loads(self._fs.read_text(self._version_file(number))))
+
+    def exists(self) -> bool:
+        return self.version().number > 0
+
+    def has_batch(self, batch: str | None) -> bool:
+        return batch in self.version().batches
+
+    def partitions(self) -> list[str]:
+        """Return the values of the partition column, as text, without reading any rows."""
+        self._require_partitions()
+        return sorted({_partition_value(folder) for folder in self.version().folders})
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """Return the rows of a version. Later writes do not affect the DataFrame."""
+        state = self.version(version)
+        return self._scan(state, state.folders)
+
+    def read_partitions(self, values: Iterable[object], version: int | None = None) -> DataFrame:
+        """Return the rows of some partitions, without even listing the others."""
+        state = self.version(version)
+        return self._scan(state, self._folders_of(state, values))
+
+    def read_added(self, versions: Iterable[int]) -> DataFrame:
+        """Return the rows that the given versions wrote."""
+        folders = [folder for number in versions for folder in self.version(number).added]
+        return self._scan(self.version(), folders)
+
+    def read_new_since(self, earlier: int, version: int) -> DataFrame:
+        """Return the rows of a version that lie in files which an earlier version did not have."""
+        known, state = set(self.version(earlier).folders), self.version(version)
+        return self._scan(state, [folder for folder in state.folders if folder not in known])
+
+    def files(self) -> list[str]:
+        """Return the names of the table's data files, which do not depend on where it is kept."""
+        uris = self.read().inputFiles()
+        return sorted(_WRITE_FOLDER + uri.rpartition(f"/{_WRITE_FOLDER}")[2] for uri in uris)
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """Return the rows of some of :meth:`files`."""
+        return self._scan(self.version(), [unquote(file) for file in files])
+
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        batch: str | None = None,
+        positions: Mapping[str, int] | None = None,
+        operation: str = REPLACE,
+    ) -> None:
+        """Create the table, or replace its rows and columns. ``rows`` may read the table."""
+        if not self.has_batch(batch):
+            self._commit(operation, rows.schema, [], self._write(rows), batch, positions)
+
+    def append(
+        self,
+        rows: DataFrame,
+        *,
+        batch: str | None = None,
+        positions: Mapping[str, int] | None = None,
+    ) -> None:
+        """Add rows with the table's columns, creating the table if needed."""
+        if not self.has_batch(batch):
+            schema, kept = self._matching_schema(rows), self.version().folders
+            self._commit(APPEND, schema, kept, self._write(rows), batch, positions)
+
+    def replace_partitions(self, values: Collection[object], rows: DataFrame) -> None:
+        """Replace some partitions with ``rows``; one that gets no new rows ends up empty."""
+        schema, state = self._matching_schema(rows), self.version()
+        replaced = set(self._folders_of(state, values))
+        added = self._write(rows)
+        strays = {_partition_value(folder) for folder in added} - set(map(str, values))
+        if strays:
+            raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
+        kept = [folder for folder in state.folders if folder not in replaced]
+        self._commit(REPLACE, schema, kept, added)
+
+    def drop_partitions(self, values: Iterable[object]) -> list[str]:
+        """Take partitions out of the table and return the folders it no longer needs."""
+        state = self.version()
+        dropped = set(self._folders_of(state, values))
+        if dropped:
+            kept = [folder for folder in state.folders if folder not in dropped]
+            self._commit(REPLACE, self._schema(state), kept, [])
+        return [f"{self._data_path}/{folder}" for folder in sorted(dropped)]
+
+    def draft(self, rows: DataFrame) -> tuple[Version, DataFrame]:
+        """Write ``rows`` beside the table, unseen by its readers until :meth:`switch_to`."""
+        draft = Version(schema=rows.schema.jsonValue(), folders=self._write(rows))
+        return draft, self._scan(draft, draft.folders)
+
+    def switch_to(self, version: Version) -> None:
+        """Make a draft or an earlier version the table's content, copying no data."""
+        self._commit(REPLACE, self._schema(version), version.folders, [])
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.versions_path}/{number:012d}.json"
+
+    def _require_partitions(self) -> None:
+        if self.partition_by is None:
+            raise ValueError(f"table {self.name} has no partition column")
+
+    def _folders_of(self, state: Version, values: Iterable[object]) -> list[str]:
+        self._require_partitions()
+        wanted = set(map(str, values))
+        return [folder for folder in state.folders if _partition_value(folder) in wanted]
+
+    def _schema(self, state: Version) -> StructType:
+        if state.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return StructType.fromJson(state.schema).toNullable()
+
+    def _matching_schema(self, rows: DataFrame) -> StructType:
+        if not self.exists():
+            return rows.schema
+        stored = self._schema(self.version())
+        if dict(rows.dtypes) != {item.name: item.dataType.simpleString() for item in stored}:
+            raise ValueError(
+                f"table {self.name} holds {stored.simpleString()}, not {rows.schema.simpleString()}"
+            )
+        return stored
+
+    def _scan(self, state: Version, folders: Sequence[str]) -> DataFrame:
+        schema = self._schema(state)
+        if not folders:
+            return empty_frame(self.spark, schema)
+        paths = [escape_glob(f"{self._data_path}/{folder}") for folder in folders]
+        reader = self.spark.read.schema(schema).option("basePath", self._data_path)
+        return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder = _WRITE_FOLDER + uuid.uuid4().hex
+        path = f"{self._data_path}/{folder}"
+        if self.partition_by is None:
+            rows.write.parquet(path)
+            return [folder]
+        # Rebalancing gathers each partition into few files and still splits a dominant one.
+        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+        return [f"{folder}/{name}" for name in self._fs.names(path) if "=" in name]
+
+    def _commit(
+        self,
+        operation: str,
+        schema: StructType,
+        kept: Sequence[str],
+        added: Sequence[str],
+        batch: str | None = None,
+        positions: Mapping[str, int] | None = None,
+    ) -> None:
+        # Building on the version last read, not a fresh one, makes a second writer fail below.
+        previous = self._latest
+        version = Version(
+            number=previous.number + 1,
+            operation=operation,
+            schema=schema.jsonValue(),
+            partition_by=self.partition_by,
+            folders=[*kept, *added],
+            added=list(added),
+            batches=previous.batches + ([] if batch is None else [batch]),
+            positions={**previous.positions, **(positions or {})},
+        )
+        pending = f"{self.path}/pending-{uuid.uuid4().hex}.json"
+        self._fs.write_text(pending, json.dumps(dataclasses.asdict(version)))
+        self._fs.make_folder(self.versions_path)
+        self._fs.rename(pending, self._version_file(version.number))
+        self._latest = version

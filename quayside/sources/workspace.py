@@ -1,0 +1,77 @@
+"""Scratch space on the shared storage that the cluster names in ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import atexit
+import re
+import shutil
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside.sources.filesystem import FileSystem, Remover
+from quayside.sources.keyed_table import KeyedTable
+from quayside.sources.table import Table
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the session's checkpoint folder.
+
+    A single-machine session without one gets a temporary folder that lasts as long as the
+    process. On a cluster such a folder would be invisible to the executors, so it is an error.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = tempfile.mkdtemp(prefix="quayside-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """Return a path in the shared folder that nothing uses yet."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back.
+
+    This cuts the lineage, fixes values that depend on partitioning, and survives the loss of
+    executors. Unlike a checkpoint, the result keeps column pruning and a true size estimate.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """A new folder for the stages and tables of one run.
+
+    ``remove`` deletes a path inside the workspace and refuses any other.
+    """
+
+    def __init__(self, spark: SparkSession, label: str = "run"):
+        self.spark = spark
+        self.root = scratch_path(spark, label)
+        self.remove: Remover = FileSystem(spark, self.root).make_owned_folder(self.root)
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def table(self, name: str, partition_by: str | None = None) -> Table:
+        return Table(self.spark, self.path(name), partition_by)
+
+    def keyed_table(self, name: str, *key: str) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), key)
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Create or replace a table and return its stored rows."""
+        table = self.table(name)
+        table.replace(rows)
+        return table.read()
