@@ -8,6 +8,8 @@ from dataclasses import KW_ONLY, dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.paths import delivery_day
+from quayside.operators.ordering import range_sorted
 from quayside.sources.formats import FileFormat
 
 Conversion = Callable[[Column], Column]
@@ -46,6 +48,11 @@ def text_fields(*names: str, **rules) -> list[Field]:
     return [Field(name, **rules) for name in names]
 
 
+def with_delivery_day(name: str, data_type: str = "date") -> Callable[[DataFrame], DataFrame]:
+    """Return a transform that adds the day of each row's ``dt=`` folder."""
+    return lambda rows: rows.withColumn(name, delivery_day(F.col("file_path")).cast(data_type))
+
+
 @dataclass(frozen=True)
 class Layout:
     """The fields of a record and the rules for the record as a whole.
@@ -55,6 +62,7 @@ class Layout:
             padding them with nulls or ignoring the rest.
         truncate: Cut text to its ``max_length`` instead of rejecting the record.
         defaults: SQL expressions for target columns that the files do not have.
+        cluster_by: Columns by which the rows of a load are ordered across and within its files.
         transform: A last step on the good rows. It also sees file_path and line_no.
         keep_source: Store file_path and line_no with each row.
     """
@@ -64,6 +72,7 @@ class Layout:
     exact_field_count: bool = False
     truncate: bool = False
     defaults: Mapping[str, str] = field(default_factory=dict)
+    cluster_by: Sequence[str] = ()
     transform: Callable[[DataFrame], DataFrame] | None = None
     keep_source: bool = False
 
@@ -103,6 +112,8 @@ class Layout:
             {item.name: F.substring(item.name, 1, item.max_length) for item in limited}
             | {name: F.expr(default) for name, default in self.defaults.items()}
         )
+        if self.cluster_by:
+            rows = range_sorted(rows, [*self.cluster_by, *_SOURCE_COLUMNS], unique=True)
         if self.transform is not None:
             rows = self.transform(rows)
         return rows if self.keep_source else rows.drop(*_SOURCE_COLUMNS)

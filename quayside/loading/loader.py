@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 from dataclasses import KW_ONLY, dataclass
 from enum import StrEnum
 from functools import cached_property
@@ -15,8 +16,8 @@ from quayside.loading.layout import ERROR, IS_RECORD, LINE, Layout, rejects_of
 from quayside.loading.log import LoadLog
 from quayside.sources.filesystem import Remover
 from quayside.sources.formats import FileFormat
-from quayside.sources.frames import cached, literal_frame
-from quayside.sources.stage import Files, Stage, broadcast_if_few
+from quayside.sources.frames import broadcast_if_few, cached, literal_frame
+from quayside.sources.stage import Files, Stage
 from quayside.sources.table import Table
 
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
@@ -74,7 +75,7 @@ class Loader:
         files: Files | None = None,
         *,
         force: bool = False,
-        replace: bool = False,
+        replace: bool | Collection[object] = False,
         purge: Remover | None = None,
         load_id: str | None = None,
         **format_options,
@@ -83,7 +84,8 @@ class Loader:
 
         Args:
             force: Load files again even if that repeats their rows.
-            replace: Make these files the table's whole content, in one step.
+            replace: Make these files the content of the whole table (``True``) or of the listed
+                partitions, in one step.
             purge: Called after the load with the full path of each file that had no error.
             load_id: A name for the load. Repeating a finished load of that name does nothing.
             format_options: Override attributes of the file format for this call.
@@ -161,7 +163,11 @@ class Loader:
         return self.layout.check(stage.lines(files, file_format.line_end), file_format)
 
     def _store(
-        self, checked: DataFrame, checksums: dict[str, str | None], load_id: str, replace: bool
+        self,
+        checked: DataFrame,
+        checksums: dict[str, str | None],
+        load_id: str,
+        replace: bool | Collection[object],
     ) -> None:
         if not self.keep_raw:
             checked = checked.withColumn(LINE, F.expr(f"if({ERROR} IS NULL, NULL, {LINE})"))
@@ -183,8 +189,13 @@ class Loader:
             if self.on_error == OnError.SKIP_FILE:
                 bad_files = broadcast_if_few(rejects.select("file_path").distinct(), len(checksums))
                 accepted = checked.join(bad_files, "file_path", "left_anti")
-            write = self.target.replace if replace else self.target.append
-            write(self.layout.good_rows(accepted), batch=load_id)
+            rows = self.layout.good_rows(accepted)
+            if replace is True:
+                self.target.replace(rows, batch=load_id)
+            elif replace:
+                self.target.replace_partitions(replace, rows, batch=load_id)
+            else:
+                self.target.append(rows, batch=load_id)
 
     def _file_report(self, checked: DataFrame, aborted: bool) -> DataFrame:
         parsed, errors = F.count_if(F.col(IS_RECORD)), F.count(ERROR)

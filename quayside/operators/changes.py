@@ -25,6 +25,10 @@ LOG_COLUMNS = ("row_id", "commit_seq", "commit_time", "change_action", "is_updat
 Point = int | datetime
 
 
+def before_commit(commit_seq: int) -> Point:
+    return commit_seq - 1
+
+
 def payload_columns(log: DataFrame) -> list[str]:
     return [name for name in log.columns if name not in LOG_COLUMNS]
 

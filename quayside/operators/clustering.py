@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.ordering import OrderedRows, SortKey, range_sorted
-from quayside.sources.table import Table
+from quayside.session import shuffle_partitions
+from quayside.sources.frames import broadcast_if_few, literal_frame
+from quayside.sources.table import Table, file_of_row
 from quayside.sources.workspace import materialize
 
 
@@ -18,11 +21,19 @@ def write_clustered(
     """Replace ``table`` with files that are sorted inside and hold consecutive ranges of ``keys``.
 
     Keys are column names or expressions. A very frequent key spans several neighbouring files.
-    Without ``files``, Spark chooses their number from the size of the data.
+    By default there are as many ``files`` as the session has shuffle partitions.
     """
     if table.partition_by is not None:
         raise ValueError("cluster a table without a partition column; lead with that key instead")
-    table.replace(range_sorted(rows, keys, files))
+    table.replace(range_sorted(rows, keys, files or shuffle_partitions(table.spark)))
+
+
+def with_file_number(table: Table) -> DataFrame:
+    """Read a clustered table with file_number, which counts its files from 1 in key order."""
+    files = table.files()
+    numbers = literal_frame(table.spark, enumerate(files, start=1), "file_number int, _file string")
+    rows = table.read().withColumn("_file", file_of_row())
+    return rows.join(broadcast_if_few(numbers, len(files)), "_file").drop("_file")
 
 
 def file_ranges(rows: DataFrame, column: str, file: Column | None = None) -> DataFrame:
@@ -77,6 +88,22 @@ def depth_histogram(files: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def report(ranges: Mapping[str, DataFrame]) -> DataFrame:
+    """Return the :func:`depth_histogram` for the :func:`file_ranges` of several named columns."""
+
+    # One struct field per column lets bounds of different types be sorted in the same pass.
+    def in_own_field(place: int, column_ranges: DataFrame) -> DataFrame:
+        bounds = [f"named_struct('of_{place}', {end}) AS {end}" for end in ("low", "high")]
+        return column_ranges.selectExpr("CAST(file AS string) AS file", *bounds)
+
+    parts = (
+        in_own_field(place, column_ranges).withColumn("column_name", F.lit(name))
+        for place, (name, column_ranges) in enumerate(ranges.items())
+    )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return depth_histogram(overlap_and_depth(together, ["column_name"]), ["column_name"])
+
+
 def _greatest_depth(files: DataFrame, covering: DataFrame, levels: int) -> DataFrame:
     """Find the greatest depth between each file's first_place and last_place, by an equi-join.
 

@@ -30,5 +30,5 @@ def latest_per_key(
     """
     ranked = [*order, *(name for name in rows.columns if name not in (*key, *order))]
     counts = [F.count("*").alias(count_as)] if count_as else []
-    winners = rows.groupBy(*key).agg(F.max(F.struct(*ranked)).alias("_winner"), *counts)
+    winners = per_key(rows, key, F.max(F.struct(*ranked)).alias("_winner"), *counts)
     return winners.select("*", "_winner.*").select(*rows.columns, *([count_as] if count_as else []))

@@ -13,17 +13,21 @@ from quayside.operators.grouping import per_key
 from quayside.operators.ordering import OrderedRows
 
 START, END = "record_start_time", "record_end_time"
+VERSION_ID = ("row_id", "commit_seq")
 
 # The version number that marks the ledger rows of a deleted key.
 DELETED_VERSION = 9999
 
 
-def validity_intervals(versions: DataFrame, key: str, tie_break: Sequence[str]) -> DataFrame:
-    """Add ``END`` to versions that have ``START``: the start of the key's next version, or null.
+def versions_of(log: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Return each ``INSERT`` record of a change log as a version that starts with its commit."""
+    start = F.col("commit_time").alias(START)
+    return log.where(is_insert()).select(*VERSION_ID, key, *columns, start)
 
-    ``tie_break`` orders the versions of a key that start at the same time, and tells them apart.
-    """
-    ordered = OrderedRows.by(versions, [key, START, *tie_break], unique=True)
+
+def validity_intervals(versions: DataFrame, key: str) -> DataFrame:
+    """Add ``END`` to :func:`versions_of`: the start of the key's next version, or null."""
+    ordered = OrderedRows.by(versions, [key, START, "commit_seq", "row_id"], unique=True)
     return ordered.with_next(END, START, within=[key]).rows()
 
 

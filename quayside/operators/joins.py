@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.arrays import evaluate_once
+from quayside.operators.grouping import per_key
+from quayside.session import shuffle_partitions
 
 
 def join_any_key(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
@@ -50,6 +52,31 @@ def join_array(
     return members.join(right, right_key)
 
 
+def pairs_within(members: DataFrame, group: str, member: str, tile_side: int = 1_000) -> DataFrame:
+    """Return group, low and high for every two of a group's distinct members, the lesser first.
+
+    A plain self-join would make one task produce all pairs of a large group. Here its members are
+    hashed into bands of about ``tile_side``, and every two bands meet in a tile of their own.
+    """
+    bands = per_key(members, [group], F.ceil(F.count("*") / tile_side).alias("bands"))
+    banded = members.join(bands, group).withColumn("band", F.pmod(F.xxhash64(member), "bands"))
+    rows = banded.selectExpr(
+        group, "band AS tile_row", "explode(sequence(band, bands - 1)) AS tile_column", member
+    )
+    columns = banded.selectExpr(
+        group, "explode(sequence(0, band)) AS tile_row", "band AS tile_column", f"{member} AS other"
+    )
+    # Tiles are small going in and large coming out, so Spark must not merge their partitions.
+    tasks = shuffle_partitions(members.sparkSession)
+    tile = [group, "tile_row", "tile_column"]
+    return (
+        rows.repartition(tasks, *tile)
+        .join(columns.repartition(tasks, *tile), tile)
+        .where(f"tile_row < tile_column OR {member} < other")
+        .selectExpr(group, f"least({member}, other) AS low", f"greatest({member}, other) AS high")
+    )
+
+
 def _first_places(array: Column) -> Column:
     """Pair each distinct element with its first position, by a sort and not a search per element."""
 

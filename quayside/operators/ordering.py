@@ -2,8 +2,9 @@
 
 A window function sorts each of its partitions in a single task: the entire table if it has no
 key, and a third of it if one key is that frequent. Here the rows are cut into evenly sized slices
-of the sort order instead. The window runs inside each slice, and a summary with one row per slice
-and key carries the result across the cuts.
+of the sort order instead. The window runs inside each slice, and a summary of the slices carries
+the result across the cuts. A summary is gathered or broadcast only if it has one row per slice,
+that is, no more rows than a shuffle has partitions.
 """
 
 from __future__ import annotations
@@ -11,15 +12,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayside.sources.frames import column
 from quayside.sources.workspace import materialize
 
 SortKey = Column | str
 
 _SLICE, _POSITION, _GROUP, _CARRY, _COPY = "_slice", "_position", "_group", "_carry", "_copy"
 
+# ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
+_ROWS_PER_PARTITION = 2**33
+
 
 def ascending(keys: Sequence[SortKey]) -> list[Column]:
     """Sort names ascending with nulls last; a Column keeps the direction it was given."""
@@ -31,7 +36,8 @@ def with_row_id(rows: DataFrame, name: str) -> DataFrame:
 
     The local sort makes a task that is run again after a failure hand out the same ids.
     """
-    repeatable = rows.sortWithinPartitions(F.xxhash64("*"), *rows.columns)
+    values = [column(name) for name in rows.columns]
+    repeatable = rows.sortWithinPartitions(F.xxhash64(*values), *values)
     return repeatable.withColumn(name, F.monotonically_increasing_id())
 
 
@@ -59,7 +65,10 @@ class OrderedRows:
     @classmethod
     def by(cls, rows: DataFrame, order: Sequence[SortKey], unique: bool = False) -> OrderedRows:
         """Sort and store ``rows``; the cuts are sampled, so they would move if computed twice."""
-        places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+        places = {
+            _SLICE: F.spark_partition_id(),
+            _POSITION: F.monotonically_increasing_id() % _ROWS_PER_PARTITION,
+        }
         sliced = materialize(range_sorted(rows, order, unique=unique).withColumns(places), "sorted")
         return cls(sliced, sliced)
 
@@ -70,8 +79,7 @@ class OrderedRows:
         """Number the rows from 1 without gaps."""
         if within:
             return self.with_running_sums({name: F.lit(1)}, within)
-        # Positions are consecutive inside a slice, so one shift per slice is all that is missing.
-        through_slice = F.sum(F.count("*")).over(Window.orderBy(_SLICE))
+        through_slice = F.sum(F.count("*")).over(_across_slices())
         shifts = self._sliced.groupBy(_SLICE).agg((through_slice - F.max(_POSITION)).alias(_CARRY))
         shifted = self._result.join(F.broadcast(shifts), _SLICE)
         return self._with(shifted, {name: F.col(_POSITION) + F.col(_CARRY)})
@@ -80,41 +88,50 @@ class OrderedRows:
         self, terms: Mapping[str, Column], within: Sequence[str] = ()
     ) -> OrderedRows:
         """Add the sum of each non-null term over the rows up to and including this one."""
-        earlier = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
-        so_far = _inside_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        earlier = (
+            Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        )
         carry = F.struct(
             *(F.sum(F.sum(term)).over(earlier).alias(name) for name, term in terms.items())
         )
+        carries = self._sliced.select("*", _group(within)).groupBy(_SLICE, _GROUP)
+        so_far = _inside_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         sums = {
             name: F.sum(term).over(so_far) + F.coalesce(F.col(_CARRY)[name], F.lit(0))
             for name, term in terms.items()
         }
-        return self._with(self._carrying(carry, within), sums)
-
-    def with_next(self, name: str, column: str, within: Sequence[str] = ()) -> OrderedRows:
-        """Add the following row's value of ``column``; null on the last row."""
-        carry = F.lead(F.min_by(column, _POSITION)).over(_across_slices())
-        ends_slice = F.lead(_POSITION).over(_inside_slice()).isNull()
-        following = F.when(ends_slice, F.col(_CARRY)).otherwise(
-            F.lead(column).over(_inside_slice())
-        )
-        return self._with(self._carrying(carry, within), {name: following})
+        grouped = self._result.select("*", _group(within))
+        return self._with(grouped.join(carries.agg(carry.alias(_CARRY)), [_SLICE, _GROUP]), sums)
 
-    def _carrying(self, carry: Column, within: Sequence[str]) -> DataFrame:
-        # As a struct the key matches null to null, and join and window can share one shuffle.
-        group = F.struct(*within) if within else F.lit(0)
-        summary = self._sliced.withColumn(_GROUP, group).groupBy(_SLICE, _GROUP)
-        carries = summary.agg(carry.alias(_CARRY))
-        return self._result.withColumn(_GROUP, group).join(carries, [_SLICE, _GROUP])
+    def with_next(self, name: str, source: str, within: Sequence[str] = ()) -> OrderedRows:
+        """Add the following row's value of ``source``; null on the last row.
+
+        The order must begin with the ``within`` columns.
+        """
+        head = F.struct(_group(within), F.col(source).alias("value"))
+        carries = self._sliced.where(F.col(_POSITION) == 0).select(
+            _SLICE, F.lead(head).over(_across_slices()).alias(_CARRY)
+        )
+        goes_on_here = F.lead(_POSITION).over(_inside_slice()).isNotNull()
+        following = F.when(goes_on_here, F.lead(source).over(_inside_slice())).when(
+            F.col(_CARRY)[_GROUP] == F.col(_GROUP), F.col(_CARRY)["value"]
+        )
+        grouped = self._result.select("*", _group(within))
+        return self._with(grouped.join(F.broadcast(carries), _SLICE), {name: following})
 
     def _with(self, rows: DataFrame, columns: dict[str, Column]) -> OrderedRows:
         result = rows.withColumns(columns).select(*self._result.columns, *columns)
         return OrderedRows(self._sliced, result)
 
 
-def _inside_slice():
+def _group(within: Sequence[str]) -> Column:
+    # As a struct, the key matches null to null.
+    return (F.struct(*within) if within else F.lit(0)).alias(_GROUP)
+
+
+def _inside_slice() -> WindowSpec:
     return Window.partitionBy(_SLICE, _GROUP).orderBy(_POSITION)
 
 
-def _across_slices():
-    return Window.partitionBy(_GROUP).orderBy(_SLICE)
+def _across_slices() -> WindowSpec:
+    return Window.orderBy(_SLICE)

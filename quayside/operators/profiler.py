@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,16 @@ class FillRateJob:
             self._log(table_name, error)
             raise
 
+    def run_all(self, table_names: Iterable[str]) -> list[str]:
+        """Profile each table, going on past malformed and unknown names; return those names."""
+        refused = []
+        for table_name in table_names:
+            try:
+                self.run(table_name)
+            except (ValueError, AnalysisException):
+                refused.append(table_name)
+        return refused
+
     def _log(self, table_name: str, error: Exception) -> None:
         entry = literal_frame(
             self.error_log.spark,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType, VariantType
 
 from quayside.functions.numbers import hundredths
-from quayside.sources.frames import column, literal_frame
+from quayside.sources.frames import column, literal_frame, text_columns
 
 _SEMI_STRUCTURED = (VariantType, ArrayType, MapType, StructType)
 
@@ -45,7 +45,8 @@ def fill_rates(rows: DataFrame) -> DataFrame:
     """Return row_count, filled_count and fill_rate per column, skipping semi-structured ones."""
     names = [item.name for item in rows.schema if not isinstance(item.dataType, _SEMI_STRUCTURED)]
     counts = _per_column(rows, names, lambda values: {"filled_count": F.count(values)})
-    return counts.withColumn("fill_rate", hundredths(F.col("filled_count"), F.col("row_count")))
+    fill_rate = hundredths(F.col("filled_count"), F.col("row_count")).cast("decimal(3,2)")
+    return counts.withColumn("fill_rate", fill_rate)
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     text_length is the total length of a string column's values, and null for other types.
     """
-    is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
+    is_text = F.col("column_name").isin(text_columns(rows))
     text_length = F.expr("coalesce(sum(length(column_value) * copies), 0)")
     return (
         value_counts(rows)

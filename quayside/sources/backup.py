@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from quayside.operators.compare import require_same_rows
+from quayside.operators.compare import CheckFailed, require_same_rows
 from quayside.sources.filesystem import Remover
 from quayside.sources.table import Table
 from quayside.sources.unload import ExportFormat, read_export, unload
@@ -32,10 +32,18 @@ class Backup:
         unload(rows, folder, export_format, overwrite=overwrite)
         return cls(folder, export_format, rows.schema)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return read_export(spark, self.folder, self.export_format, self.schema)
+
+    def require_row_count(self, source: DataFrame) -> None:
+        """Raise unless the files hold as many rows as ``source``."""
+        exported, stored = self.read(source.sparkSession).count(), source.count()
+        if exported != stored:
+            raise CheckFailed(f"{self.folder} holds {exported} rows instead of {stored}")
+
     def restore(self, target: Table, expected: DataFrame | None = None) -> None:
         """Replace ``target`` with the backup, unless what was written differs from ``expected``."""
-        rows = read_export(target.spark, self.folder, self.export_format, self.schema)
-        draft, written = target.draft(rows)
+        draft, written = target.draft(self.read(target.spark))
         if expected is not None:
             require_same_rows(expected, written, f"restored table {target.name}")
         target.switch_to(draft)

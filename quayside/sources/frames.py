@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A million splits of the default size hold 128 TB.
+MAX_BROADCAST_ENTRIES = 1_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table ``name`` from a folder of ``<name>.parquet`` datasets."""
@@ -32,6 +35,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.table(columns, names=struct.names), struct)
 
 
+def broadcast_if_few(entries: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast a table with one short row per file or split, if its known bound allows it."""
+    return F.broadcast(entries) if most_rows <= MAX_BROADCAST_ENTRIES else entries
+
+
 def quoted(name: str) -> str:
     """Quote a column name for SQL, even one that holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
@@ -42,6 +50,10 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, data_type in rows.dtypes if data_type == "string"]
+
+
 def stack_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """Concatenate DataFrames, putting the name of each in a first column called ``label``."""
     named = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())

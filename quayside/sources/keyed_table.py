@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from quayside.sources.table import APPEND, COMPACT, REPLACE, Table
+from quayside.sources.frames import empty_frame
+from quayside.sources.table import APPEND, COMPACT, REPLACE, Positions, Table
 
 _KIND, _ROW, _RETIRED = "entry_kind", "row", "retired"
 _WRITTEN_IN = "_written_in"
@@ -26,7 +28,7 @@ class KeyedTable:
         self.key = list(key)
         self.compact_after = compact_after
         self._entries = Table(spark, path, partition_by=_KIND)
-        self.path = self._entries.path
+        self.path, self.name = self._entries.path, self._entries.name
 
     def exists(self) -> bool:
         return self._entries.exists()
@@ -38,8 +40,7 @@ class KeyedTable:
         return self._entries.version().number
 
     def positions(self) -> dict[str, int]:
-        """Return how far the table's writer has read its sources."""
-        return self._entries.version().positions
+        return self._entries.positions()
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the live rows of a version, by default the latest."""
@@ -65,7 +66,11 @@ class KeyedTable:
         appended = [version.number for version in versions if version.operation == APPEND]
         return self._entries.read_added(appended).select(*self.key)
 
-    def replace(self, rows: DataFrame, positions: Mapping[str, int] | None = None) -> None:
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
+        self._entries.create(self._as_entries(empty_frame(self.spark, schema), _ROW).schema)
+
+    def replace(self, rows: DataFrame, positions: Positions | None = None) -> None:
         """Create the table or replace all of its rows."""
         self._entries.replace(self._as_entries(rows, _ROW), positions=positions)
 
@@ -78,7 +83,7 @@ class KeyedTable:
         keys: DataFrame,
         rows: DataFrame,
         batch: str | None = None,
-        positions: Mapping[str, int] | None = None,
+        positions: Positions | None = None,
     ) -> None:
         """In one step, remove the stored rows of ``keys`` and add ``rows``."""
         entries = self._as_entries(rows, _ROW)

@@ -13,7 +13,7 @@ from quayside.functions.text import matches_whole
 from quayside.session import size_setting
 from quayside.sources.checksums import file_checksums
 from quayside.sources.filesystem import FileSystem, escape_glob
-from quayside.sources.frames import literal_frame
+from quayside.sources.frames import broadcast_if_few, literal_frame
 
 # Chosen files of a stage: their sizes in bytes, by path relative to the stage.
 Files = Mapping[str, int]
@@ -21,14 +21,6 @@ Files = Mapping[str, int]
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LINES_SCHEMA = "file_path string, line_no bigint, line string"
 
-# A million splits of the default size hold 128 TB.
-MAX_BROADCAST_ENTRIES = 1_000_000
-
-
-def broadcast_if_few(entries: DataFrame, most_rows: int) -> DataFrame:
-    """Broadcast a table with one short row per file or split, if its known bound allows it."""
-    return F.broadcast(entries) if most_rows <= MAX_BROADCAST_ENTRIES else entries
-
 
 def collect_files(listing: DataFrame) -> dict[str, int]:
     """Turn a listing into the file names that Spark's readers need; no content is fetched."""
@@ -77,9 +69,9 @@ class Stage:
         """Return the files that :meth:`listing` finds for the same arguments."""
         return collect_files(self.listing(prefix, **choice))
 
-    def deliveries(self, prefix: str = "") -> dict[date, dict[str, int]]:
+    def deliveries(self, prefix: str = "", **choice) -> dict[date, dict[str, int]]:
         """Return the files of each ``dt=`` folder, oldest day first."""
-        dated = self.listing(prefix).select("delivered_on", "file_path", "size").dropna()
+        dated = self.listing(prefix, **choice).select("delivered_on", "file_path", "size").dropna()
         by_day: dict[date, dict[str, int]] = {}
         for day, path, size in sorted(dated.collect()):
             by_day.setdefault(day, {})[path] = size

@@ -24,7 +24,11 @@ from quayside.sources.frames import empty_frame, quoted
 
 APPEND, REPLACE, COMPACT = "append", "replace", "compact"
 
+# The version up to which a job has read each source table, by the source's name.
+Positions = Mapping[str, int]
+
 _WRITE_FOLDER = "write_id=w"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -88,10 +92,14 @@ class Table:
     def has_batch(self, batch: str | None) -> bool:
         return batch in self.version().batches
 
+    def positions(self) -> dict[str, int]:
+        """Return the version up to which the table's writer has read each of its sources."""
+        return self.version().positions
+
     def partitions(self) -> list[str]:
-        """Return the values of the partition column, as text, without reading any rows."""
+        """Return the non-null values of the partition column, as text, without reading rows."""
         self._require_partitions()
-        return sorted({_partition_value(folder) for folder in self.version().folders})
+        return sorted(set(map(_partition_value, self.version().folders)) - {_NULL_PARTITION})
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the rows of a version. Later writes do not affect the DataFrame."""
@@ -122,12 +130,17 @@ class Table:
         """Return the rows of some of :meth:`files`."""
         return self._scan(self.version(), [unquote(file) for file in files])
 
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
+        if not self.exists():
+            self._commit(REPLACE, schema, [], [])
+
     def replace(
         self,
         rows: DataFrame,
         *,
         batch: str | None = None,
-        positions: Mapping[str, int] | None = None,
+        positions: Positions | None = None,
         operation: str = REPLACE,
     ) -> None:
         """Create the table, or replace its rows and columns. ``rows`` may read the table."""
@@ -139,15 +152,24 @@ class Table:
         rows: DataFrame,
         *,
         batch: str | None = None,
-        positions: Mapping[str, int] | None = None,
+        positions: Positions | None = None,
     ) -> None:
         """Add rows with the table's columns, creating the table if needed."""
         if not self.has_batch(batch):
             schema, kept = self._matching_schema(rows), self.version().folders
             self._commit(APPEND, schema, kept, self._write(rows), batch, positions)
 
-    def replace_partitions(self, values: Collection[object], rows: DataFrame) -> None:
+    def replace_partitions(
+        self,
+        values: Collection[object],
+        rows: DataFrame,
+        *,
+        batch: str | None = None,
+        positions: Positions | None = None,
+    ) -> None:
         """Replace some partitions with ``rows``; one that gets no new rows ends up empty."""
+        if self.has_batch(batch):
+            return
         schema, state = self._matching_schema(rows), self.version()
         replaced = set(self._folders_of(state, values))
         added = self._write(rows)
@@ -155,7 +177,7 @@ class Table:
         if strays:
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
         kept = [folder for folder in state.folders if folder not in replaced]
-        self._commit(REPLACE, schema, kept, added)
+        self._commit(REPLACE, schema, kept, added, batch, positions)
 
     def drop_partitions(self, values: Iterable[object]) -> list[str]:
         """Take partitions out of the table and return the folders it no longer needs."""
@@ -216,8 +238,7 @@ class Table:
         if self.partition_by is None:
             rows.write.parquet(path)
             return [folder]
-        # Rebalancing gathers each partition into few files and still splits a dominant one.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+        rows.write.partitionBy(self.partition_by).parquet(path)
         return [f"{folder}/{name}" for name in self._fs.names(path) if "=" in name]
 
     def _commit(
@@ -227,7 +248,7 @@ class Table:
         kept: Sequence[str],
         added: Sequence[str],
         batch: str | None = None,
-        positions: Mapping[str, int] | None = None,
+        positions: Positions | None = None,
     ) -> None:
         # Building on the version last read, not a fresh one, makes a second writer fail below.
         previous = self._latest

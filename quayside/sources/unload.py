@@ -7,11 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from quayside.functions.fingerprint import EXACT_TIME_OPTIONS
 from quayside.sources.filesystem import FileSystem, Remover
-from quayside.sources.frames import column
+from quayside.sources.frames import column, text_columns
 
 # Text in CSV exports is escaped, so that every record is one line and no value looks like the
 # null marker \N. The backslash becomes its octal code, which keeps the escapes unambiguous.
@@ -109,5 +109,4 @@ def _replace_in_text(rows: DataFrame, replacements: Iterable[tuple[str, str]]) -
             text = F.replace(text, old, new)
         return text
 
-    names = [item.name for item in rows.schema if isinstance(item.dataType, StringType)]
-    return rows.withColumns({name: replaced(column(name)) for name in names})
+    return rows.withColumns({name: replaced(column(name)) for name in text_columns(rows)})
