@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.profiling import estimate_distinct
+from quayside.operators.skew import skew_join
 
 # 2^13 registers per segment give a standard error of 1.1 percent.
 _REACH_SKETCH_BITS = 13
 
 
 def memberships(topics: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Return one row per membership. Adaptive execution splits the rows of a hot hash."""
+    """Return one row per membership, spreading the signals of a hot hash over all tasks."""
     signals = topics.select("email_hash", "event_date", F.col("topic").alias("segment"))
-    return signals.join(listed_people(id_map), "email_hash").drop("email_hash")
+    return skew_join(signals, listed_people(id_map), "email_hash").drop("email_hash")
 
 
 def counted_memberships(topics: DataFrame, id_map: DataFrame) -> DataFrame:

@@ -11,15 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import tokens
-from quayside.operators.grouping import latest_per_key, per_key
+from quayside.operators.grouping import latest_per_key
 from quayside.operators.joins import join_array
+from quayside.operators.skew import HotKeys, skew_join
 
 LEADING_HASHES = 16
 
 
 def by_main_hash(ip_hashes: DataFrame, profiles: DataFrame) -> DataFrame:
     """Return ip_address, email_hash and person_id for each profile with an address's main hash."""
-    pairs = ip_hashes.join(profiles.select("email_hash", "person_id"), "email_hash")
+    addresses = ip_hashes.select("ip_address", "email_hash")
+    pairs = skew_join(addresses, profiles.select("email_hash", "person_id"), "email_hash")
     return pairs.select("ip_address", "email_hash", "person_id")
 
 
@@ -48,11 +50,11 @@ def resolve_addresses(
     The candidate is the least person_id, and ``columns`` come from that person's latest row.
     """
     known = profiles.where("person_id IS NOT NULL")
-    candidates = by_leading_hashes(
-        ip_hashes.where("ip_address IS NOT NULL"),
-        known.select("email_hash", "person_id").distinct(),
-        leading,
-    )
+    leading_hashes = F.explode(F.slice(tokens(F.col("hash_list")), 1, leading)).alias("email_hash")
+    seen = ip_hashes.where("ip_address IS NOT NULL").select("ip_address", leading_hashes)
+    owners = known.select("email_hash", "person_id")
+    hot = HotKeys.find(seen, owners, "email_hash")
+    candidates = skew_join(seen.distinct(), owners.distinct(), "email_hash", hot)
     chosen = (
         candidates.select("ip_address", "person_id")
         .distinct()
@@ -86,6 +88,7 @@ def network_of(address: Column, v4_bits: int = 24, v6_bits: int = 48) -> Column:
 
 
 def _by_listed_hash(ip_hashes: DataFrame, profiles: DataFrame, **matching) -> DataFrame:
-    lists = ip_hashes.select("ip_address", F.col("email_hash").alias("main_hash"), "hash_list")
+    hashes = tokens(F.col("hash_list")).alias("hashes")
+    lists = ip_hashes.select("ip_address", F.col("email_hash").alias("main_hash"), hashes)
     people = profiles.select(F.col("email_hash").alias("matched_hash"), "person_id")
-    return join_array(lists, tokens(F.col("hash_list")), people, "matched_hash", **matching)
+    return join_array(lists, "hashes", people, "matched_hash", **matching)

@@ -91,9 +91,5 @@ class MembershipPipeline:
 
 
 def laid_out(members: DataFrame) -> DataFrame:
-    """Arrange memberships for a table partitioned by day and searched by segment.
-
-    Each day is gathered into few files, a dominant day is split, and the order inside a file lets
-    Parquet's statistics skip the segments that an audience does not ask for.
-    """
-    return members.hint("rebalance", "event_date").sortWithinPartitions("event_date", "segment")
+    """Order memberships inside their files, so that Parquet's statistics can skip segments."""
+    return members.sortWithinPartitions("event_date", "segment")

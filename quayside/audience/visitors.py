@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from quayside.feeds.suppliers import RESOLUTIONS
 from quayside.operators.grouping import per_key
 from quayside.operators.joins import join_any_key
-from quayside.operators.merge import Insert, Update, merge
 from quayside.operators.paging import Cursor, next_cursor, page_after
+from quayside.operators.skew import HotKeys, skew_join
+from quayside.operators.statements import upsert_latest
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.stage import Stage
 from quayside.sources.table import Table
@@ -36,7 +37,9 @@ def resolve_visits(feed: DataFrame, profiles: DataFrame, visits: DataFrame) -> D
     views = visits.withColumnsRenamed(
         {"cookie_sync_id": "partner_uid", "created_at": "visit_created_at"}
     ).select("partner_uid", *_VISIT)
-    return resolved.join(views.distinct(), "partner_uid").select(*_PERSON, *_COOKIE, *_VISIT)
+    hot = HotKeys.find(feed, views, "partner_uid")
+    joined = skew_join(resolved, views.distinct(), "partner_uid", hot)
+    return joined.select(*_PERSON, *_COOKIE, *_VISIT)
 
 
 def unresolved_cookies(visits: DataFrame, feed: DataFrame) -> DataFrame:
@@ -72,19 +75,13 @@ class FeedReader:
 def merge_resolutions(stage: Stage, landing: Table, identities: KeyedTable) -> None:
     """Load new deliveries of resolved visitors into ``landing`` and upsert them, oldest first.
 
-    Of an identity's records, that of the greatest file path and line wins. The winner's place is
-    stored with it, so neither a repeated merge nor a late old file overwrites newer values.
+    ``landing`` is partitioned by delivered_on. Of an identity's records, that of the greatest file
+    path and line wins. The winner's place is stored with it, so a late old file overwrites nothing
+    newer. Deliveries that are merged already are skipped.
     """
     RESOLUTIONS.load(stage, landing)
     identities.create(landing.read().schema)
-    newest = landing.version().number
-    unmerged = landing.read_added(range(identities.positions().get(landing.name, 0) + 1, newest + 1))
-    days = [row.delivered_on for row in unmerged.select("delivered_on").distinct().collect()]
-    is_newer = F.expr("(source.file_path, source.line_no) > (target.file_path, target.line_no)")
-    clauses = [Update(when=is_newer), Insert()]
-    for place, day in enumerate(sorted(days, key=str), start=1):
-        delivery = unmerged.where(F.col("delivered_on").eqNullSafe(day))
-        known = identities.read_keys(delivery)
-        merged = merge(known, delivery, identities.key, clauses, ["file_path", "line_no"])
-        finished = {landing.name: newest} if place == len(days) else None
-        identities.replace_keys(delivery, merged, positions=finished)
+    for load in range(1, landing.version().number + 1):
+        for day in landing.partitions(added_by=load):
+            delivery = landing.read_added([load]).where(F.col("delivered_on") == day)
+            upsert_latest(identities, delivery, ["file_path", "line_no"], f"load {load} of {day}")

@@ -1,4 +1,4 @@
-"""Array helpers. Positions count from 0."""
+"""A way to name a costly value inside one expression."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def position_of(array: Column, element: Column) -> Column:
-    """Return the first position of ``element``, or null if it is absent."""
-    return F.nullif(F.array_position(array, element) - 1, F.lit(-1)).cast("int")
-
-
 def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Return ``use(value)``, computing a costly ``value`` once per row.
 

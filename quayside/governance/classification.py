@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -23,70 +23,73 @@ LEAST_SHARE, CONFIDENT_SHARE = Decimal("0.15"), Decimal("0.80")
 
 @dataclass(frozen=True)
 class Category:
-    """A kind of value, whether it identifies a person by itself, and the pattern that it has."""
+    """A kind of value, and whether it identifies a person alone or only together with others."""
 
     name: str
     privacy: str
-    pattern: str
 
 
-CATEGORIES = (
-    Category("EMAIL", IDENTIFIER, "[^@ ,]++@[^@ ,]++"),
-    Category("PHONE_NUMBER", IDENTIFIER, r"[0-9]{3}-[0-9]{3}-[0-9]{4}|\+[0-9]{11}"),
-    Category("URL", IDENTIFIER, "(?s)https?://.*"),
-    Category("POSTAL_CODE", QUASI_IDENTIFIER, "[0-9]{5}"),
-    Category("AGE", QUASI_IDENTIFIER, "0?[0-9]{1,2}|1[01][0-9]|120"),
-    Category("GENDER", QUASI_IDENTIFIER, "[FMU]"),
-)
+# The regular expression that a whole value of each category matches.
+PATTERNS = {
+    Category("EMAIL", IDENTIFIER): "[^@ ,]++@[^@ ,]++",
+    Category("PHONE_NUMBER", IDENTIFIER): r"[0-9]{3}-[0-9]{3}-[0-9]{4}|\+[0-9]{11}",
+    Category("URL", IDENTIFIER): "(?s)https?://.*",
+    Category("POSTAL_CODE", QUASI_IDENTIFIER): "[0-9]{5}",
+    Category("AGE", QUASI_IDENTIFIER): "0?[0-9]{1,2}|1[01][0-9]|120",
+    Category("GENDER", QUASI_IDENTIFIER): "[FMU]",
+}
 
 
-def classify(rows: DataFrame, categories: Sequence[Category] = CATEGORIES) -> DataFrame:
+def classify(rows: DataFrame, patterns: Mapping[Category, str] = PATTERNS) -> DataFrame:
     """Classify every column by the share of its non-null values that fit each pattern.
 
     This is one scan that shuffles a row of counts per column. See :func:`suggest` for the result.
     """
     value = F.col("column_value")
-    matches = [F.count_if(matches_whole(value, item.pattern)).alias(item.name) for item in categories]
-    counts = count_per_column(rows, matches)
-    return suggest(counts, {item: F.col(item.name) for item in categories})
+    matches = [
+        F.count_if(matches_whole(value, pattern)).alias(category.name)
+        for category, pattern in patterns.items()
+    ]
+    columns = column_values(rows).groupBy("column_name")
+    return suggest(columns.agg(F.count(value).alias("filled_count"), *matches), patterns)
 
 
-def count_per_column(rows: DataFrame, counts: Sequence[Column]) -> DataFrame:
-    """Return column_name, filled_count and aggregates of column_value, even for an empty table."""
+def column_values(rows: DataFrame) -> DataFrame:
+    """Return column_name and column_value of all non-null values, and one null per column."""
     blanks = [(name, None) for name in rows.columns]
     schema = "column_name string, column_value string"
-    values = literal_frame(rows.sparkSession, blanks, schema).union(transpose(rows).dropna())
-    return values.groupBy("column_name").agg(F.count("column_value").alias("filled_count"), *counts)
+    return literal_frame(rows.sparkSession, blanks, schema).union(transpose(rows).dropna())
 
 
-def suggest(counts: DataFrame, matches: Mapping[Category, Column], *keep: Column) -> DataFrame:
-    """Choose the category with the most ``matches`` for each row of :func:`count_per_column`.
+def suggest(counts: DataFrame, categories: Iterable[Category], *keep: Column) -> DataFrame:
+    """Choose a category for each column, from its filled_count and a count named for each category.
 
     Returns column_name, semantic_category, privacy_category, probability, alternates and ``keep``.
     """
-    scores = [
-        F.struct((-count).alias("rank"), F.lit(item.name).alias("name"), F.lit(item.privacy))
-        for item, count in matches.items()
-    ]
-    ranked = F.filter(
-        F.sort_array(F.array(*scores).cast("array<struct<rank:bigint,name:string,privacy:string>>")),
-        lambda score: -score["rank"] > F.col("filled_count") * F.lit(LEAST_SHARE),
+    scores = ", ".join(
+        f"struct(-{item.name} AS rank, '{item.name}' AS name, '{item.privacy}' AS privacy)"
+        for item in categories
     )
+    ranked = f"filter(sort_array(array({scores})), it -> -it.rank > filled_count * {LEAST_SHARE})"
     best = F.get("ranked", 0)
-    probability = hundredths(-best["rank"], F.col("filled_count"))
+    probability = share_of_column(-best["rank"])
     alternates = F.filter(
         "ranked.name", lambda name, place: (place > 0) & (probability < F.lit(CONFIDENT_SHARE))
     )
-    return counts.withColumn("ranked", ranked).select(
+    return counts.withColumn("ranked", F.expr(ranked)).select(
         "column_name",
         best["name"].alias("semantic_category"),
         best["privacy"].alias("privacy_category"),
-        probability.cast("decimal(3,2)").alias("probability"),
+        probability.alias("probability"),
         F.sort_array(alternates).alias("alternates"),
         *keep,
     )
 
 
+def share_of_column(count: Column) -> Column:
+    return hundredths(count, F.col("filled_count")).cast("decimal(3,2)")
+
+
 def is_certain() -> Column:
     return F.col("probability").eqNullSafe(1)
 

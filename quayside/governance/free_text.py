@@ -15,19 +15,25 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.numbers import hundredths
 from quayside.functions.text import matches_whole
 from quayside.governance.classification import (
     IDENTIFIER,
     QUASI_IDENTIFIER,
     Category,
-    count_per_column,
+    column_values,
+    share_of_column,
     suggest,
 )
 
+NAME = Category("NAME", IDENTIFIER)
+STREET_ADDRESS = Category("STREET_ADDRESS", IDENTIFIER)
+CITY = Category("CITY", QUASI_IDENTIFIER)
+OCCUPATION = Category("OCCUPATION", QUASI_IDENTIFIER)
+_ORGANIZATION = "ORGANIZATION"
+
 # Words and word endings that are typical of each kind of value.
-STREET_WORDS = """alley ave avenue blvd boulevard circle close court crescent ct dr drive highway
-    hwy lane ln parkway pkwy pl place rd road row square st street terrace trail way"""
+STREET_WORDS = """alley ave avenue blvd boulevard box circle close court crescent ct dr drive
+    highway hwy lane ln parkway pkwy pl place rd road row square st street terrace trail way"""
 ORGANIZATION_WORDS = """ag associates bank center clinic co company corp corporation foundation gmbh
     group health holdings hospital inc industries institute labs llc llp ltd partners plc services
     solutions systems technologies university"""
@@ -44,47 +50,18 @@ PLACE_ENDINGS = """boro borough bridge burg burgh bury by chester dale dorf fiel
     wood worth"""
 
 # The share of a kind's values that is expected to show one of its cues.
-CUE_RATES = {"STREET_ADDRESS": 1.0, "OCCUPATION": 0.7, "ORGANIZATION": 0.6, "CITY": 0.45}
+CUE_RATES = {STREET_ADDRESS.name: 1.0, OCCUPATION.name: 0.7, _ORGANIZATION: 0.6, CITY.name: 0.45}
 
 # With fewer distinct values than this, proper nouns are more likely labels than names.
 LEAST_DISTINCT_NAMES = 25
 
-
-def _one_of(words: str) -> str:
-    return "(?i:" + "|".join(words.split()) + ")"
-
-
-def _has_word(words: str) -> str:
-    return rf"(?=.*(?<!\p{{L}}){_one_of(words)}(?!\p{{L}}))"
-
-
-_SHORT_PHRASE = r"\S++(?: \S++){0,7}"
-_WORD = r"\p{Lu}[\p{L}\p{M}'’.-]*+"
+# Up to eight words, without the signs of mail addresses and links.
+_SHORT_PHRASE = r"[^\s@:]++(?: [^\s@:]++){0,7}"
+_CAPITALISED = r"\p{Lu}[\p{L}\p{M}'’.-]*+"
 # Capitalised words, perhaps with initials or particles such as "de"; a lone acronym is not one.
-_PROPER_NOUN = rf"(?=.*(?:\p{{Ll}}| )){_WORD}(?:,? (?:\p{{Ll}}{{1,3}} ){{0,2}}{_WORD}){{0,3}}"
-_PLACE_ENDING = rf"(?=\S{{3,}}{_one_of(PLACE_ENDINGS)}\z)"
-
-STREET_ADDRESS = Category(
-    "STREET_ADDRESS",
-    IDENTIFIER,
-    rf"(?=.*[0-9])(?:{_has_word(STREET_WORDS)}|(?=(?i:p\.?o\.? box ))){_SHORT_PHRASE}",
+_PROPER_NOUN = (
+    rf"(?=.*?(?:\p{{Ll}}| )){_CAPITALISED}(?:,? (?:\p{{Ll}}{{1,3}} ){{0,2}}{_CAPITALISED}){{0,3}}"
 )
-OCCUPATION = Category(
-    "OCCUPATION", QUASI_IDENTIFIER, rf"(?!.*(?:@|://)){_has_word(OCCUPATION_WORDS)}{_SHORT_PHRASE}"
-)
-CITY = Category(
-    "CITY", QUASI_IDENTIFIER, f"(?:(?=.* ){_has_word(PLACE_WORDS)}|{_PLACE_ENDING}){_PROPER_NOUN}"
-)
-NAME = Category("NAME", IDENTIFIER, _PROPER_NOUN)
-
-# A value is evidence of the first of these that it fits.
-_EVIDENCE = {
-    STREET_ADDRESS.name: STREET_ADDRESS.pattern,
-    OCCUPATION.name: OCCUPATION.pattern,
-    "ORGANIZATION": _has_word(ORGANIZATION_WORDS) + _SHORT_PHRASE,
-    CITY.name: CITY.pattern,
-    NAME.name: NAME.pattern,
-}
 
 
 def classify_free_text(rows: DataFrame) -> DataFrame:
@@ -93,29 +70,42 @@ def classify_free_text(rows: DataFrame) -> DataFrame:
     A probability is the estimated share of the column's non-null values that are of that kind.
     """
     value = F.col("column_value")
-    evidence = F.when(~matches_whole(value, _SHORT_PHRASE), None)
-    for name, pattern in _EVIDENCE.items():
-        evidence = evidence.when(matches_whole(value, pattern), name)
-    counts = count_per_column(
-        rows,
-        [
-            *(F.count_if(evidence == name).alias(name) for name in _EVIDENCE),
-            F.approx_count_distinct(value).alias("distinct_count"),
-        ],
+    words = F.when(matches_whole(value, _SHORT_PHRASE), F.split(F.lower(value), "[ ,./()-]+"))
+    judged = column_values(rows).withColumn("words", words).withColumn("evidence", _evidence())
+    counts = judged.groupBy("column_name").agg(
+        F.count(value).alias("filled_count"),
+        F.approx_count_distinct(value).alias("distinct_count"),
+        *(F.count_if(F.col("evidence") == name).alias(name) for name in (*CUE_RATES, NAME.name)),
     )
-    estimates = counts.withColumns(_estimated_counts())
-    matches = {item: F.col(item.name) for item in (NAME, STREET_ADDRESS, CITY, OCCUPATION)}
+    categories = (NAME, STREET_ADDRESS, CITY, OCCUPATION)
     probabilities = [
-        hundredths(count, F.col("filled_count"))
-        .cast("decimal(3,2)")
-        .alias(f"{item.name.lower()}_probability")
-        for item, count in matches.items()
+        share_of_column(F.col(item.name)).alias(f"{item.name.lower()}_probability")
+        for item in categories
     ]
-    return suggest(estimates, matches, *probabilities)
+    return suggest(counts.withColumns(_estimated_counts()), categories, *probabilities)
+
+
+def _evidence() -> Column:
+    """Name the kind that a value has a cue of, or NAME for a proper noun without any."""
+    value = F.col("column_value")
+
+    def has_any(listed: str) -> Column:
+        return F.arrays_overlap("words", F.split(F.lit(listed), r"\s+"))
+
+    has_place_ending = matches_whole(value, rf"\S{{3,}}(?i:{'|'.join(PLACE_ENDINGS.split())})")
+    return (
+        F.when(F.isnull("words"), None)
+        .when(value.rlike("[0-9]"), F.when(has_any(STREET_WORDS), STREET_ADDRESS.name))
+        .when(has_any(OCCUPATION_WORDS), OCCUPATION.name)
+        .when(has_any(ORGANIZATION_WORDS), _ORGANIZATION)
+        .when(~matches_whole(value, _PROPER_NOUN), None)
+        .when(((F.size("words") > 1) & has_any(PLACE_WORDS)) | has_place_ending, CITY.name)
+        .otherwise(NAME.name)
+    )
 
 
 def _estimated_counts() -> dict[str, Column]:
-    """Share out the proper nouns without a cue, which the evidence counts under NAME."""
+    """Share out the proper nouns without a cue among the kinds whose cues speak for them."""
     uncued = F.col(NAME.name)
     claims = {name: F.col(name) * (1 / rate - 1) for name, rate in CUE_RATES.items()}
     claimed = reduce(add, claims.values())

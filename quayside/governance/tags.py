@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from quayside.governance.masks import HIDDEN, Mask
 from quayside.governance.policy import Policy
-from quayside.operators.merge import UPSERT, Insert
+from quayside.operators.merge import Insert
 from quayside.operators.statements import delete_where, merge_into
 from quayside.sources.frames import literal_frame
 from quayside.sources.keyed_table import KeyedTable
@@ -46,8 +46,10 @@ class TagStore:
 
     def assign(self, assignments: Iterable[tuple[ObjectPath, str, str]]) -> None:
         """Set tags, given as (path, name, value). A tag that the object has gets the new value."""
-        rows = [(list(path), name, value) for path, name, value in assignments]
-        merge_into(self._table, literal_frame(self.spark, rows, _ASSIGNMENTS), UPSERT)
+        values = {(tuple(path), name): value for path, name, value in assignments}
+        listed = [(list(path), name, value) for (path, name), value in values.items()]
+        rows = literal_frame(self.spark, listed, _ASSIGNMENTS)
+        self._table.replace_keys(rows, rows)
 
     def add_missing(self, assignments: DataFrame) -> None:
         """Store computed assignments, except where an object has the tag already."""

@@ -33,6 +33,13 @@ class Feed:
         """Return the feed's files, narrowed by the arguments of :meth:`Stage.listing`."""
         return stage.files(self.folder, pattern=self.pattern, **choice)
 
+    def latest_files(self, stage: Stage) -> Files:
+        """Return the files of the latest delivery, or raise if there has been none."""
+        deliveries = stage.deliveries(self.folder, pattern=self.pattern)
+        if not deliveries:
+            raise FileNotFoundError(f"no delivery below {stage.root}/{self.folder}")
+        return deliveries[max(deliveries)]
+
     def loader(self, target: Table, on_error: OnError = OnError.CONTINUE, **options) -> Loader:
         return Loader(
             target, self.file_format, self.layout, on_error, keep_raw=self.keep_raw, **options
@@ -44,7 +51,4 @@ class Feed:
 
     def reload_latest(self, stage: Stage, target: Table) -> LoadResult:
         """Make the latest delivery the table's whole content. No older file is opened."""
-        deliveries = stage.deliveries(self.folder, pattern=self.pattern)
-        if not deliveries:
-            raise FileNotFoundError(f"no delivery below {stage.root}/{self.folder}")
-        return self.loader(target).load(stage, deliveries[max(deliveries)], replace=True)
+        return self.loader(target).load(stage, self.latest_files(stage), replace=True)

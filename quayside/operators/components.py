@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.grouping import per_key
 from quayside.sources.workspace import materialize
 
 
@@ -18,10 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns and no direction. The label of a component is one of its nodes.
 
-    In each step every node joins the neighbour with the least hash, and the edges are rewritten
-    between the chosen nodes. The hash changes per step, so the graph shrinks by a constant factor
-    whatever its shape: a chain of a million links takes about twenty steps, each cheaper than the
-    last. Steps are stored, which cuts their lineage and survives lost executors.
+    In each step every node hops twice to the neighbour with the least hash, and the edges are
+    rewritten between the nodes reached. The hash changes per step, so the graph shrinks by a
+    constant factor whatever its shape: a chain of a million links takes about sixteen steps, each
+    cheaper than the last. Steps are stored, which cuts their lineage and survives lost executors.
     """
     links = _store_links(edges.toDF("node", "neighbour"))
     choices = []
@@ -48,12 +49,13 @@ def _store_links(links: DataFrame) -> DataFrame:
 
 
 def _choose(links: DataFrame, step: int) -> DataFrame:
-    def ranked(name: str):
+    def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), name).alias("rank"), F.col(name).alias("node"))
 
     best = F.least(ranked("node"), ranked("neighbour")).alias("best")
     offers = links.select(F.explode(F.array("node", "neighbour")).alias("node"), best)
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
+    first_hop = per_key(offers, ["node"], F.min("best")["node"].alias("via"))
+    return first_hop.join(first_hop.toDF("via", "component"), "via").select("node", "component")
 
 
 def _contract(links: DataFrame, chosen: DataFrame) -> DataFrame:

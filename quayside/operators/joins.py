@@ -1,7 +1,6 @@
 """Joins that Spark would run as nested loops, restated as equi-joins.
 
-Both inputs of a join must have different column names. A hot key is left to adaptive execution,
-which can split it because neither side is aggregated on the join key.
+The two inputs of a join must not share column names.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.arrays import evaluate_once
 from quayside.operators.grouping import per_key
+from quayside.operators.skew import skew_join
 from quayside.session import shuffle_partitions
 
 
@@ -32,24 +32,23 @@ def join_any_key(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, st
 
 def join_array(
     left: DataFrame,
-    array: Column,
+    array: str,
     right: DataFrame,
     right_key: str,
     first: int | None = None,
     position_as: str | None = None,
 ) -> DataFrame:
-    """Inner join where ``right_key`` is an element of the left row's ``array``.
+    """Inner join where ``right_key`` is an element of the left row's ``array``, which is dropped.
 
     An element that the array repeats matches once. ``first`` considers only that many leading
     elements, and ``position_as`` names a column for the element's first position, from 0.
     """
-    if first is not None:
-        array = F.slice(array, 1, first)
+    elements = F.col(array) if first is None else F.slice(array, 1, first)
     if position_as is None:
-        members = left.select("*", F.explode(F.array_distinct(array)).alias(right_key))
+        members = F.explode(F.array_distinct(elements)).alias(right_key)
     else:
-        members = left.select("*", F.inline(_first_places(array)).alias(right_key, position_as))
-    return members.join(right, right_key)
+        members = F.inline(_first_places(elements)).alias(right_key, position_as)
+    return skew_join(left.select("*", members).drop(array), right, right_key)
 
 
 def pairs_within(members: DataFrame, group: str, member: str, tile_side: int = 1_000) -> DataFrame:

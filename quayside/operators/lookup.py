@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from quayside.sources.table import Table, file_of_row
 
 GRAM_LENGTH = 3
-_INDEXED_VERSION = "indexed_version"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class FileLookup:
 
     def refresh(self) -> None:
         """Bring the entries up to date, reading only the files written since the last refresh."""
-        indexed = self.entries.version().positions.get(_INDEXED_VERSION, 0)
+        indexed = self.entries.positions().get(self.table.name, 0)
         current = self.table.version().number
         if indexed == current:
             return
@@ -48,7 +50,7 @@ class FileLookup:
         ]
         # Sorted entries let Parquet's statistics skip most of the lookup table itself.
         entries = reduce(DataFrame.union, terms).distinct().sortWithinPartitions("kind", "term")
-        self.entries.append(entries, positions={_INDEXED_VERSION: current})
+        self.entries.append(entries, positions={self.table.name: current})
 
     def equal_to(self, column: str, values: Collection[object]) -> SearchResult:
         """Find the rows in which ``column`` has one of the values."""
@@ -81,6 +83,7 @@ class FileLookup:
         named = {row.file for row in files.collect()}
         live = self.table.files()
         chosen = [file for file in live if file in named]
+        _log.info("a search of %s reads %d of %d files", self.table.name, len(chosen), len(live))
         return SearchResult(self.table.read_files(chosen).where(condition), len(chosen), len(live))
 
 

@@ -68,8 +68,12 @@ def merge_outcome(
     key: Sequence[str],
     clauses: Sequence[Clause] = UPSERT,
     latest_by: Sequence[str] = (),
+    keep_unmatched: bool = True,
 ) -> DataFrame:
-    """Like :func:`merge`, but keeping deleted rows and adding the column ``ACTION``."""
+    """Like :func:`merge`, but keeping deleted rows and adding the column ``ACTION``.
+
+    Without ``keep_unmatched``, target rows whose key the source does not have are left out.
+    """
     for clause in clauses:
         require_columns(target, getattr(clause, "values", None) or {})
     shared = {name: F.col(f"source.{name}") for name in target.columns if name in source.columns}
@@ -77,7 +81,7 @@ def merge_outcome(
     same_key = [F.col(f"target.{name}") == F.col(f"source.{name}") for name in key]
 
     # A left and an anti join stand in for a full outer join, whose hot keys Spark cannot split.
-    paired = target.alias("target").join(winners, same_key, "left")
+    paired = target.alias("target").join(winners, same_key, "left" if keep_unmatched else "inner")
     on_match = [clause for clause in clauses if not isinstance(clause, Insert)]
     matched = F.col(f"source.{key[0]}").isNotNull()
     unchanged = {name: F.col(f"target.{name}") for name in target.columns}
@@ -93,7 +97,7 @@ def merge_outcome(
         if isinstance(clause, Insert)
     ]
     if additions:
-        known = target.select(*key).distinct().alias("target")
+        known = paired.select(*(unchanged[name] for name in key)).distinct().alias("target")
         added = winners.join(known, same_key, "left_anti").select(F.coalesce(*additions))
         outcome = outcome.union(added.toDF("row").where("row IS NOT NULL"))
     return outcome.select("row.*")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.fingerprint import fingerprint
 from quayside.sources.table import Table
 
 _DRAW_BITS = 53
@@ -28,6 +29,11 @@ def sample_rows(stored: DataFrame, percent: float, seed: int) -> DataFrame:
     return stored.where(kept)
 
 
+def sample_result(rows: DataFrame, percent: float, seed: int) -> DataFrame:
+    """Keep each distinct row of any result, such as a join, independently and with its copies."""
+    return rows.where(drawn(percent, seed, fingerprint(rows.columns)))
+
+
 def sample_blocks(table: Table, percent: float, seed: int) -> DataFrame:
     """Keep whole partitions of a table, whatever their size. The others are never opened."""
     if table.partition_by is None:

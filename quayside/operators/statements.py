@@ -1,17 +1,19 @@
 """INSERT, UPDATE, DELETE and MERGE on stored tables.
 
-Each statement takes effect entirely or not at all, writes only the keys it touches and returns how
-many rows it affected. A row whose condition is null is not affected.
+Each statement takes effect entirely or not at all, writes only the keys it touches, and logs and
+returns how many rows it affected. A row whose condition is null is not affected.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.grouping import latest_per_key
 from quayside.operators.merge import (
     ACTION,
     DELETED,
@@ -24,6 +26,8 @@ from quayside.operators.merge import (
 from quayside.sources.frames import cached
 from quayside.sources.keyed_table import KeyedTable
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -54,7 +58,7 @@ def insert_into(table: KeyedTable, rows: DataFrame) -> int:
     require_columns(stored, dict(rows.dtypes))
     before = table.version_number()
     table.insert(rows.to(stored.schema))
-    return table.changed_keys(before, table.version_number()).count()
+    return _reported("inserted", table.changed_keys(before, table.version_number()).count(), table)
 
 
 def update_where(table: KeyedTable, condition: Column, values: Mapping[str, Column]) -> int:
@@ -63,7 +67,7 @@ def update_where(table: KeyedTable, condition: Column, values: Mapping[str, Colu
     rewritten = updated(table.read_keys(matching), condition, values)
     if affected := matching.count():
         table.replace_keys(matching, rewritten)
-    return affected
+    return _reported("updated", affected, table)
 
 
 def delete_where(table: KeyedTable, condition: Column) -> int:
@@ -71,7 +75,7 @@ def delete_where(table: KeyedTable, condition: Column) -> int:
     matching = table.read().where(condition)
     if affected := matching.count():
         table.replace_keys(matching, deleted(table.read_keys(matching), condition))
-    return affected
+    return _reported("deleted", affected, table)
 
 
 def merge_into(
@@ -84,10 +88,27 @@ def merge_into(
     """Merge ``source`` into the table by the table's key. A named ``batch`` is merged once."""
     if table.has_batch(batch):
         return MergeCounts()
-    with cached(source):
-        outcome = merge_outcome(table.read_keys(source), source, table.key, clauses, latest_by)
-        with cached(outcome):
-            counts = dict(outcome.where(F.col(ACTION) != KEPT).groupBy(ACTION).count().collect())
-            remaining = outcome.where(F.col(ACTION) != DELETED).drop(ACTION)
-            table.replace_keys(outcome, remaining, batch)
-    return MergeCounts(**counts)
+    outcome = merge_outcome(table.read(), source, table.key, clauses, latest_by, keep_unmatched=False)
+    with cached(outcome):
+        actions = outcome.where(F.col(ACTION) != KEPT).groupBy(ACTION).count()
+        counts = MergeCounts(**dict(actions.collect()))
+        table.replace_keys(outcome, outcome.where(F.col(ACTION) != DELETED).drop(ACTION), batch)
+    _log.info("merged into %s: %s", table.name, counts)
+    return counts
+
+
+def upsert_latest(
+    table: KeyedTable, rows: DataFrame, latest_by: Sequence[str], batch: str | None = None
+) -> None:
+    """Keep, for each key of ``rows``, the stored or new row that is greatest by ``latest_by``.
+
+    The outcome is the same in whatever order, and however often, the rows are upserted.
+    """
+    if not table.has_batch(batch):
+        candidates = table.read_keys(rows).unionByName(rows)
+        table.replace_keys(rows, latest_per_key(candidates, table.key, latest_by), batch)
+
+
+def _reported(verb: str, affected: int, table: KeyedTable) -> int:
+    _log.info("%s %d rows of %s", verb, affected, table.name)
+    return affected

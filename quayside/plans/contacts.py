@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.audience import contacts
 from quayside.operators.grouping import latest_per_key
-from quayside.operators.paging import paginate
+from quayside.operators.paging import page_at, paginate
 from quayside.plans.audiences import PAGE_SIZE
 from quayside.sources.frames import read_table
 
@@ -22,11 +22,15 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "person_profiles")
 
 
-def business_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the contacts at small advertising agencies, in stable pages."""
+def _agency_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = _profiles(spark, data_dir)
     found = contacts.search_businesses(profiles, ADVERTISING_AGENCIES, SMALL_COMPANIES)
-    return paginate(found.select(*_BUSINESS), _BUSINESS, PAGE_SIZE)
+    return found.select(*_BUSINESS)
+
+
+def business_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the contacts at small advertising agencies, in stable pages."""
+    return paginate(_agency_contacts(spark, data_dir), _BUSINESS, PAGE_SIZE)
 
 
 BUSINESS_SEARCH_SQL = f"""
@@ -39,6 +43,16 @@ BUSINESS_SEARCH_SQL = f"""
 """
 
 
+def page_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch only the second screen of ten agency contacts, without numbering all the others."""
+    return page_at(_agency_contacts(spark, data_dir), _BUSINESS, offset=10, page_size=10)
+
+
+PAGE_OFFSET_SQL = f"""
+    SELECT * EXCLUDE page_no FROM ({BUSINESS_SEARCH_SQL}) ORDER BY row_no LIMIT 10 OFFSET 10
+"""
+
+
 def contact_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the profiles with a primary or secondary address that the pixel feed has seen."""
     seen = read_table(spark, data_dir, "pixel_feed").select("email")

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.feeds import families
 from quayside.feeds.documents import AUCTIONS, BOOKS, POSTS
+from quayside.functions import json_values
 from quayside.loading.inference import infer_fields, table_schema
 from quayside.plans import fragments as sql
 from quayside.plans.staging import load_feed, open_stage
+from quayside.sources.frames import read_table
 
 
 def book_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,3 +167,22 @@ JSON_SCHEMA_INFERENCE_SQL = f"""
 def auction_xml_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shred XML auction documents into one typed row per announcement."""
     return load_feed(spark, data_dir, AUCTIONS, "auctions").read()
+
+
+def flatten_object(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the JSON properties of every event into one row per key."""
+    events = read_table(spark, data_dir, "events").select(
+        "event_id", "event_type", json_values.parse_document(F.col("props")).alias("properties")
+    )
+    members = events.lateralJoin(spark.tvf.variant_explode(F.col("properties").outer()))
+    value = json_values.text(F.col("value"))
+    return members.select("event_id", "event_type", "key", value.alias("value"))
+
+
+FLATTEN_OBJECT_SQL = """
+    SELECT event_id, event_type, key, properties ->> ('/' || key) AS value
+    FROM (
+        SELECT *, try_cast(props AS JSON) AS properties, unnest(json_keys(properties)) AS key
+        FROM events
+    )
+"""

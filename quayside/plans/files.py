@@ -13,6 +13,7 @@ from quayside.functions.paths import file_name
 from quayside.operators.profiling import column_profile
 from quayside.plans import fragments as sql
 from quayside.plans.staging import open_stage
+from quayside.session import side_by_side
 from quayside.sources.backup import Backup
 from quayside.sources.external import ExternalTable, FileView, Inventory
 from quayside.sources.frames import read_table, stack_labelled
@@ -26,13 +27,14 @@ MIGRATED_TABLES = {"person_profiles": GZIP_JSON, "pixel_feed": GZIP_CSV, "ip_has
 def account_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up three tables to compressed files, restore and verify them, and profile the copies."""
     workspace = Workspace(spark)
-    profiles = {}
-    for name, export_format in MIGRATED_TABLES.items():
+
+    def migrate(name: str) -> DataFrame:
         source, restored = read_table(spark, data_dir, name), workspace.table(name)
-        backup = Backup.create(source, workspace.path(f"backup/{name}"), export_format)
+        backup = Backup.create(source, workspace.path(f"backup/{name}"), MIGRATED_TABLES[name])
         backup.restore(restored, expected=source)
-        profiles[name] = column_profile(restored.read())
-    return stack_labelled("table_name", profiles)
+        return column_profile(restored.read())
+
+    return stack_labelled("table_name", side_by_side(spark, migrate, MIGRATED_TABLES))
 
 
 ACCOUNT_MIGRATION_SQL = f"""
@@ -54,15 +56,16 @@ def columnar_unload_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     lines = read_table(spark, data_dir, "lineitem")
     wanted = lines.select("l_orderkey", "l_returnflag", "l_linestatus", "l_quantity", "l_shipdate")
-    reloaded = {}
-    for export_format in (PARQUET, ORC):
-        name = export_format.source
+    formats = {"parquet": PARQUET, "orc": ORC}
+
+    def round_trip(name: str) -> DataFrame:
         folder = workspace.path(f"export/{name}")
-        unload(lines, folder, export_format)
-        fields = read_export(spark, folder, export_format, wanted.schema)
-        reloaded[name] = workspace.store(f"lines_from_{name}", fields)
+        unload(lines, folder, formats[name])
+        fields = read_export(spark, folder, formats[name], wanted.schema)
+        return workspace.store(f"lines_from_{name}", fields)
+
     return (
-        stack_labelled("file_format", reloaded)
+        stack_labelled("file_format", side_by_side(spark, round_trip, formats))
         .groupBy("file_format", "l_returnflag", "l_linestatus")
         .agg(
             F.count("*").alias("row_count"),
@@ -102,7 +105,8 @@ def customer_json_unload(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("c_custkey", "c_name", "c_mktsegment", "nvl(order_keys, array()) AS order_keys")
     )
     folder = Workspace(spark).path("customers")
-    unload(customers, folder, GZIP_JSON)
+    # A gzip file is read by one task, and the arrays make rows far larger than they were read.
+    unload(customers.hint("rebalance"), folder, GZIP_JSON)
     objects = spark.read.text(folder).select(
         F.from_json("value", customers.schema).alias("customer"),
         F.sort_array(F.json_object_keys("value")).alias("member_names"),

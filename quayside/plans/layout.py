@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import clustering
 from quayside.operators.lookup import FileLookup
-from quayside.operators.sampling import sample_blocks, sample_rows
+from quayside.operators.sampling import sample_blocks, sample_result, sample_rows
 from quayside.sources.frames import read_table, stack_labelled
 from quayside.sources.workspace import Workspace
 
@@ -128,3 +128,11 @@ def block_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks = workspace.table("topic_feed", partition_by="loaded_at")
     blocks.replace(read_table(spark, data_dir, "topic_feed").hint("rebalance", "loaded_at"))
     return workspace.store("topic_sample", sample_blocks(blocks, percent=10, seed=52))
+
+
+def join_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a repeatable 5% of the orders joined with their customers, for rehearsing a job."""
+    orders, customers = (read_table(spark, data_dir, name) for name in ("orders", "customer"))
+    joined = orders.join(customers, F.col("o_custkey") == F.col("c_custkey"))
+    shown = joined.select("o_orderkey", "o_orderdate", "o_totalprice", "c_custkey", "c_mktsegment")
+    return sample_result(shown, percent=5, seed=82)

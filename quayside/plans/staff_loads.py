@@ -15,8 +15,10 @@ from quayside.loading.loader import LoadAborted, OnError
 from quayside.loading.log import LoadLog, load_history
 from quayside.plans import fragments as sql
 from quayside.plans.staging import load_feed, open_stage
+from quayside.session import side_by_side
 from quayside.sources.frames import literal_frame, stack_labelled
 from quayside.sources.stage import Stage
+from quayside.sources.table import Table
 
 _AS_TEXT = (*EMPLOYEE_TEXT, "start_date_text")
 _REQUIRED = ("first_name", "email")
@@ -62,16 +64,37 @@ EMPLOYEE_LOAD_SQL = f"""
 """
 
 
+def load_error_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the history of the staff load for the files that had errors."""
+    history = LoadLog(load_feed(spark, data_dir, EMPLOYEES, "employees")).history(min_errors=1)
+    return history.select("table_name", "file_path", "rows_parsed", "rows_loaded", "errors_seen")
+
+
+LOAD_ERROR_HISTORY_SQL = f"""
+    SELECT
+        'employees' AS table_name,
+        file_path,
+        records AS rows_parsed,
+        records - errors AS rows_loaded,
+        errors AS errors_seen
+    FROM ({_FILES})
+    WHERE errors > 0
+"""
+
+
 def load_error_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staff files once under each error policy, and report what became of every file."""
     workspace, stage = open_stage(spark, data_dir, EMPLOYEES)
     files = EMPLOYEES.files(stage)
-    targets = {policy: workspace.table(f"employees_{policy.lower()}") for policy in OnError}
-    for policy, target in targets.items():
+
+    def load_under(policy: OnError) -> Table:
+        target = workspace.table(f"employees_{policy.lower()}")
         # An aborted load is one of the outcomes on report; its history is stored all the same.
         with suppress(LoadAborted):
             EMPLOYEES.loader(target, policy).load(stage, files)
-    return load_history(targets.values()).selectExpr(
+        return target
+
+    return load_history(side_by_side(spark, load_under, OnError).values()).selectExpr(
         "on_error AS policy",
         "file_path",
         "rows_parsed",
@@ -146,16 +169,19 @@ REJECT_REPAIR_SQL = f"""
 def load_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load under required columns, a default and length limits, rejecting or cutting long text."""
     workspace, stage = open_stage(spark, data_dir, EMPLOYEES)
-    outcomes = {}
-    for policy in ("reject", "truncate"):
+
+    def load_under(policy: str) -> DataFrame:
         target = workspace.table(f"employees_{policy}")
         feed = replace(EMPLOYEES, layout=replace(_NARROW, truncate=policy == "truncate"))
         feed.load(stage, target)
         broke_a_rule = LoadLog(target).rejects().where(F.col("category") != PARSING)
-        outcomes[policy] = broke_a_rule.selectExpr(
+        refused = broke_a_rule.selectExpr(
             "file_path", "line_no", "category AS status", "column_name AS error_column"
-        ).unionByName(target.read().withColumn("status", F.lit("loaded")), allowMissingColumns=True)
-    return stack_labelled("length_policy", outcomes)
+        )
+        loaded = target.read().withColumn("status", F.lit("loaded"))
+        return refused.unionByName(loaded, allowMissingColumns=True)
+
+    return stack_labelled("length_policy", side_by_side(spark, load_under, ["reject", "truncate"]))
 
 
 _CUT_VALUES = ", ".join(

@@ -6,8 +6,10 @@ Every job also runs in a session built elsewhere; none depends on the session's
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -23,6 +25,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_JOBS_AT_ONCE = 4
+
 
 def build_session(
     app_name: str = "quayside",
@@ -40,6 +44,15 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def side_by_side[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run ``job`` for a few independent items at once, so that none leaves the cluster idle."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    return {item: future.result() for item, future in running.items()}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 import dataclasses
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,9 @@ from quayside.functions.text import literal_pattern
 from quayside.functions.xml_values import parse_xml
 from quayside.sources.stage import Files, Stage
 
+# A line end that no JSON or XML text can contain, for files that are one document of many lines.
+WHOLE_FILE = "\0"
+
 
 @dataclass(frozen=True, kw_only=True)
 class FileFormat(ABC):
@@ -62,16 +67,19 @@ class DelimitedFormat(FileFormat):
     Inside an ``enclosure`` the delimiter is text and a doubled enclosure stands for one. An
     enclosed field is never null, so ``""`` and ``"NULL"`` stay text. Spark's CSV parser reports
     neither that distinction nor a record's field count, which is why a pattern splits the line.
+    An ``escape`` character makes the following character plain text, in any field.
     """
 
     delimiter: str = ","
     enclosure: str | None = '"'
+    escape: str | None = None
     null_tokens: tuple[str, ...] = ("", "NULL", "null")
     trim: bool = False
 
     def __post_init__(self):
-        if len(self.delimiter) != 1 or len(self.enclosure or " ") != 1:
-            raise ValueError("delimiter and enclosure must be single characters")
+        marks = [mark for mark in (self.delimiter, self.enclosure, self.escape) if mark is not None]
+        if any(len(mark) != 1 for mark in marks) or len(set(marks)) != len(marks):
+            raise ValueError("delimiter, enclosure and escape must be different single characters")
 
     def parse(self, line: Column) -> Column:
         return F.transform(self._tokens(line), self._decode)
@@ -82,23 +90,37 @@ class DelimitedFormat(FileFormat):
     def _tokens(self, line: Column) -> Column:
         delimiter = literal_pattern(self.delimiter)
         plain = F.split(line, delimiter)
-        if self.enclosure is None:
+        marks = [line.contains(mark) for mark in (self.enclosure, self.escape) if mark is not None]
+        if not marks:
             return plain
-        quote, pad = literal_pattern(self.enclosure), " *+" if self.trim else ""
+        field = self._text_up_to(delimiter)
+        if self.enclosure is not None:
+            quote, pad = literal_pattern(self.enclosure), " *+" if self.trim else ""
+            field = f"{pad}(?:{quote}{self._text_up_to(quote)}{quote})++{pad}|{field}"
+        ended = F.concat(line, F.lit(self.delimiter))
+        matched = F.regexp_extract_all(ended, F.lit(f"(?s)({field}){delimiter}"))
+        return F.when(reduce(or_, marks), matched).otherwise(plain)
+
+    def _text_up_to(self, stop: str) -> str:
         # Possessive quantifiers keep the match linear and off the stack, however long the field.
-        enclosed = f"{pad}{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}{pad}"
-        token = F.lit(f"({enclosed}|[^{delimiter}]*+){delimiter}")
-        quoted = F.regexp_extract_all(F.concat(line, F.lit(self.delimiter)), token)
-        return F.when(line.contains(self.enclosure), quoted).otherwise(plain)
+        if self.escape is None:
+            return f"[^{stop}]*+"
+        escape = literal_pattern(self.escape)
+        return rf"(?:[^{stop}{escape}]++|{escape}(?:.(?!\z))?+)*+"
 
     def _decode(self, token: Column) -> Column:
         token = F.trim(token) if self.trim else token
         value = F.when(token.isin(*self.null_tokens), None)
         if self.enclosure is not None:
             quote, length = self.enclosure, F.length(token)
-            inner = F.replace(F.substring(token, 2, length - 2), F.lit(quote * 2), F.lit(quote))
-            value = value.when(token.startswith(quote) & token.endswith(quote) & (length > 1), inner)
-        return value.otherwise(token)
+            is_enclosed = token.startswith(quote) & token.endswith(quote) & (length > 1)
+            value = value.when(is_enclosed, self._unescape(F.substring(token, 2, length - 2), quote))
+        return value.otherwise(self._unescape(token))
+
+    def _unescape(self, text: Column, quote: str = "") -> Column:
+        if self.escape is not None:
+            return F.regexp_replace(text, f"(?s)[{literal_pattern(self.escape + quote)}](.)", "$1")
+        return F.replace(text, F.lit(quote * 2), F.lit(quote)) if quote else text
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -96,10 +96,11 @@ class Table:
         """Return the version up to which the table's writer has read each of its sources."""
         return self.version().positions
 
-    def partitions(self) -> list[str]:
-        """Return the non-null values of the partition column, as text, without reading rows."""
+    def partitions(self, added_by: int | None = None) -> list[str]:
+        """Return the non-null partition values as text: all, or those that one version wrote."""
         self._require_partitions()
-        return sorted(set(map(_partition_value, self.version().folders)) - {_NULL_PARTITION})
+        folders = self.version().folders if added_by is None else self.version(added_by).added
+        return sorted(set(map(_partition_value, folders)) - {_NULL_PARTITION})
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the rows of a version. Later writes do not affect the DataFrame."""
@@ -197,6 +198,18 @@ class Table:
         """Make a draft or an earlier version the table's content, copying no data."""
         self._commit(REPLACE, self._schema(version), version.folders, [])
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """Return the folders of old and failed writes that the latest versions do not need.
+
+        Deleting them, while nothing writes to the table and its consumers have caught up, is left
+        to whoever operates the storage.
+        """
+        latest = self.version().number
+        recent = range(max(1, latest - keep_versions + 1), latest + 1)
+        used = {name.partition("/")[0] for number in recent for name in self.version(number).folders}
+        stored = self._fs.names(self._data_path)
+        return [f"{self._data_path}/{folder}" for folder in stored if folder not in used]
+
     def _version_file(self, number: int) -> str:
         return f"{self.versions_path}/{number:012d}.json"
 

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.grouping import per_key
+from quayside.operators.skew import skew_join
 from quayside.sources.frames import cached
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.table import Positions
+from quayside.sources.workspace import materialize
 
 
 class Refresh(StrEnum):
@@ -107,21 +109,25 @@ class StoredJoin(DerivedTable):
 
     def _compute(self, inputs: Sequence[DataFrame]) -> DataFrame:
         parents, children = inputs
-        refers = F.col(self._reference) == F.col(self._parent_key)
-        return children.join(parents, refers).select(*self._columns)
+        children = self._needed(children).withColumn(self._parent_key, F.col(self._reference))
+        return skew_join(children, self._needed(parents), self._parent_key).select(*self._columns)
 
     def _update(self, changes: Sequence[Change], positions: Positions) -> None:
         parent, child = changes
         changed_parents = per_key(parent.keys.toDF(self._reference), [self._reference])
         children = child.source.read(child.new_version)
         dependants = children.join(changed_parents, self._reference, "left_semi")
-        stale = child.keys.union(dependants.select(*self.table.key))
+        stale = materialize(child.keys.union(dependants.select(*self.table.key)).distinct(), "keys")
         inputs = [
             parent.source.read(parent.new_version),
             child.source.read_keys(stale, child.new_version),
         ]
         self.table.replace_keys(stale, self._compute(inputs), positions=positions)
 
+    def _needed(self, rows: DataFrame) -> DataFrame:
+        needed = (*self._columns, self._reference, self._parent_key)
+        return rows.select(*(name for name in rows.columns if name in needed))
+
 
 class StoredSummary(DerivedTable):
     """Figures of one ``column`` of the source per key of the table, under any kind of change.

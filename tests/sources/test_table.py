@@ -1,0 +1,84 @@
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from quayside.sources.frames import literal_frame
+from quayside.sources.keyed_table import KeyedTable
+from quayside.sources.table import Table
+from tests.support import bag, crash_on_commit, values
+
+MONDAY, TUESDAY = date(2024, 2, 5), date(2024, 2, 6)
+
+
+def daily(spark, *rows):
+    return literal_frame(spark, rows, "day date, amount int")
+
+
+def keyed(spark, *rows):
+    return literal_frame(spark, rows, "key string, amount int")
+
+
+def test_a_table_can_be_replaced_from_itself_and_keeps_old_versions(spark, workspace):
+    table = workspace.table("numbers")
+    table.replace(spark.range(3))
+    table.replace(table.read().select((F.col("id") + 10).alias("id")))
+    assert values(Table(spark, table.path).read(), "id") == [10, 11, 12]
+    assert values(table.read(1), "id") == [0, 1, 2]
+
+
+def test_a_failed_write_is_invisible_and_reported_as_unused(spark, workspace):
+    table = workspace.table("numbers")
+    table.append(spark.range(2))
+    with crash_on_commit(table.path):
+        table.append(spark.range(5))
+    assert values(Table(spark, table.path).read(), "id") == [0, 1]
+    assert len(table.unused_folders()) == 1
+
+
+def test_a_named_batch_is_applied_once(spark, workspace):
+    for _ in range(2):
+        workspace.table("numbers").append(spark.range(2), batch="first")
+    assert values(workspace.table("numbers").read(), "id") == [0, 1]
+
+
+def test_rows_of_another_shape_are_refused(spark, workspace):
+    table = workspace.table("days")
+    table.create(daily(spark).schema)
+    with pytest.raises(ValueError, match="holds"):
+        table.append(spark.range(1))
+    assert table.read().isEmpty()
+
+
+def test_reading_a_table_that_was_never_written_fails(workspace):
+    with pytest.raises(FileNotFoundError):
+        workspace.table("nothing").read()
+
+
+def test_a_replaced_partition_without_new_rows_ends_up_empty(spark, workspace):
+    table = workspace.table("days", partition_by="day")
+    table.append(daily(spark, (MONDAY, 1), (TUESDAY, 2), (None, 3)))
+    table.replace_partitions([MONDAY, TUESDAY], daily(spark, (MONDAY, 7)))
+    assert bag(table.read()) == bag([(MONDAY, 7), (None, 3)])
+    with pytest.raises(ValueError, match="outside"):
+        table.replace_partitions([MONDAY], daily(spark, (TUESDAY, 8)))
+
+
+def test_replacing_keys_handles_null_repeated_and_returning_keys(spark, workspace):
+    table = workspace.keyed_table("amounts", "key")
+    table.replace(keyed(spark, ("a", 1), ("a", 2), ("b", 3), (None, 4)))
+    table.replace_keys(keyed(spark, ("a", 0), (None, 0)), keyed(spark, (None, 5)))
+    table.insert(keyed(spark, ("a", 6)))
+    assert bag(table.read()) == bag([("a", 6), ("b", 3), (None, 5)])
+    assert bag(table.read_keys(keyed(spark, (None, 0)), version=1)) == bag([(None, 4)])
+    assert set(values(table.changed_keys(1, 3), "key")) == {"a", None}
+
+
+def test_compaction_changes_neither_rows_nor_changed_keys(spark, workspace):
+    table = KeyedTable(spark, workspace.path("amounts"), ["key"], compact_after=2)
+    table.replace(keyed(spark, ("a", 0), ("b", 0)))
+    for amount in (1, 2, 3):
+        table.replace_keys(keyed(spark, ("a", 0)), keyed(spark, ("a", amount)))
+    assert table.version_number() == 5
+    assert bag(table.read()) == bag([("a", 3), ("b", 0)])
+    assert set(values(table.changed_keys(1, 5), "key")) == {"a"}

@@ -1,0 +1,46 @@
+from pathlib import Path
+from unittest.mock import Mock
+
+import pytest
+
+from quayside.sources.archive import unpack
+from quayside.sources.frames import literal_frame
+from quayside.sources.workspace import shared_folder
+
+ARCHIVE_SCHEMA = "file_path string, line_no bigint, line_text string"
+
+
+def cluster_session(settings):
+    context = Mock(master="yarn", getCheckpointDir=lambda: None)
+    return Mock(sparkContext=context, conf=settings)
+
+
+def test_scratch_space_is_the_folder_that_the_cluster_names():
+    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///x/"})) == "hdfs:///x"
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster_session({}))
+
+
+def test_a_workspace_removes_nothing_outside_itself(workspace, tmp_path):
+    for path in (str(tmp_path), workspace.root, workspace.path("../elsewhere")):
+        with pytest.raises(PermissionError):
+            workspace.remove(path)
+    assert Path(tmp_path).exists()
+
+
+@pytest.mark.parametrize("gzip", [False, True])
+def test_archived_lines_become_files_in_line_order(spark, workspace, gzip):
+    path = "a/dt=20240205/ünï 50%+[1].csv"
+    archived = literal_frame(spark, [(path, 3, "c"), (path, 1, "a"), (path, 2, "")], ARCHIVE_SCHEMA)
+    stage = unpack(archived, workspace, gzip)
+    name = path + (".gz" if gzip else "")
+    lines = sorted(stage.lines(stage.files()).collect())
+    assert lines == [(name, 1, "a"), (name, 2, ""), (name, 3, "c")]
+
+
+def test_an_archived_path_cannot_leave_the_stage(spark, workspace):
+    with pytest.raises(ValueError, match="leaves the stage"):
+        unpack(literal_frame(spark, [("../../escape", 1, "x")], ARCHIVE_SCHEMA), workspace)
