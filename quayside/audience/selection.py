@@ -46,10 +46,9 @@ class Audience:
             [(segment, 0) for segment in (*self.segments, WHOLE_AUDIENCE)],
             "segment string, copies bigint",
         )
-        return (
-            weighted.unionByName(nobody, allowMissingColumns=True)
-            .groupBy("segment")
-            .agg(F.sum("copies").alias("memberships"), F.count_distinct("person_id").alias("people"))
+        segments = weighted.unionByName(nobody, allowMissingColumns=True).groupBy("segment")
+        return segments.agg(
+            F.sum("copies").alias("memberships"), F.count_distinct("person_id").alias("people")
         )
 
     def people(self, members: DataFrame, profiles: DataFrame) -> DataFrame:

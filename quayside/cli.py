@@ -112,7 +112,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, job: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=parents)
+        summary = job.__doc__
+        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
         added.set_defaults(job=job)
         return added
 

@@ -1,4 +1,4 @@
-"""Person documents with nested children and places of residence, kept whole and flattened on use."""
+"""Person documents with nested children and cities, kept whole and flattened on use."""
 
 from __future__ import annotations
 
@@ -18,7 +18,8 @@ def families_feed(strip_nulls: bool = False) -> Feed:
     """
 
     def persons(line: Column) -> Column:
-        return json_values.documents(json_values.without_null_members(line) if strip_nulls else line)
+        kept = json_values.without_null_members(line) if strip_nulls else line
+        return json_values.documents(kept)
 
     layout = Layout(
         [Field("persons", persons, source="$")],

@@ -112,8 +112,8 @@ class TagMasking:
 
     def report(self, effective: DataFrame) -> DataFrame:
         """Add is_masked to effective tags: whether that tag is what masks the column."""
-        masked = (F.col("tag_name") == self.tag_name) & F.col("tag_value").eqNullSafe(self.tag_value)
-        return effective.withColumn("is_masked", masked)
+        has_value = F.col("tag_value").eqNullSafe(self.tag_value)
+        return effective.withColumn("is_masked", (F.col("tag_name") == self.tag_name) & has_value)
 
     def _mask_for(self, data_type: DataType) -> Mask:
         fitting = (mask for kind, mask in self.masks.items() if isinstance(data_type, kind))

@@ -125,7 +125,7 @@ class Loader:
     def preview(
         self, stage: Stage, rows: int, files: Files | None = None, **format_options
     ) -> DataFrame:
-        """Return the first records as table rows, or raise if one of them is bad. Writes nothing."""
+        """Return the first records as table rows, or raise if one is bad. Writes nothing."""
         checked = self._check(stage, self._pending(stage, files), format_options)
         first = checked.where(IS_RECORD).orderBy("file_path", "line_no").limit(rows)
         if problem := _first_problem(first):

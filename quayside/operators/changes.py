@@ -57,7 +57,9 @@ def state_at(log: DataFrame, point: Point | None = None) -> DataFrame:
     return live.select("row_id", *payload_columns(log))
 
 
-def net_changes(log: DataFrame, after: Point | None = None, until: Point | None = None) -> DataFrame:
+def net_changes(
+    log: DataFrame, after: Point | None = None, until: Point | None = None
+) -> DataFrame:
     """Return the least set of records with the same effect as all those of an interval.
 
     A row that came and went, or that was changed and changed back, does not appear.

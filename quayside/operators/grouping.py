@@ -16,8 +16,9 @@ def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFra
     reuse, at the price of shuffling the reduced side once more.
     """
     packed = F.struct(*key).alias("_key")
-    reduced = rows.groupBy(packed).agg(*aggregates) if aggregates else rows.select(packed).distinct()
-    return reduced.select("_key.*", "*").drop("_key")
+    if not aggregates:
+        return rows.select(packed).distinct().select("_key.*")
+    return rows.groupBy(packed).agg(*aggregates).select("_key.*", "*").drop("_key")
 
 
 def latest_per_key(

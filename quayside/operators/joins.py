@@ -77,7 +77,7 @@ def pairs_within(members: DataFrame, group: str, member: str, tile_side: int = 1
 
 
 def _first_places(array: Column) -> Column:
-    """Pair each distinct element with its first position, by a sort and not a search per element."""
+    """Pair each distinct element with its first position, by one sort and not many searches."""
 
     def firsts(pairs: Column) -> Column:
         def starts_run(pair: Column, place: Column) -> Column:

@@ -97,5 +97,5 @@ def _grams(column: str) -> Column:
 
 
 def _terms(rows: DataFrame, kind: str, term: Column) -> DataFrame:
-    entries = rows.select(F.lit(kind).alias("kind"), term.alias("term"), file_of_row().alias("file"))
+    entries = rows.select(F.lit(kind), term, file_of_row()).toDF("kind", "term", "file")
     return entries.where("term IS NOT NULL")

@@ -115,7 +115,7 @@ def _one_row_per_key(source: DataFrame, key: Sequence[str], latest_by: Sequence[
     valid = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in key))
     if not latest_by:
         valid = valid & (F.col("_n") == 1)
-    problem = F.concat(F.lit("merge source has a null or repeated key: "), F.to_json(F.struct(*key)))
+    problem = F.concat(F.lit("null or repeated key in the source: "), F.to_json(F.struct(*key)))
     return groups.where(F.assert_true(valid, problem).isNull()).select(*key, "_row.*")
 
 
@@ -131,7 +131,8 @@ def _matched_row(
 ) -> Column:
     if isinstance(clause, Delete):
         return _row(schema, unchanged, DELETED)
-    return _row(schema, unchanged | dict(shared if clause.values is None else clause.values), UPDATED)
+    assigned = shared if clause.values is None else clause.values
+    return _row(schema, {**unchanged, **assigned}, UPDATED)
 
 
 def _row(schema: StructType, values: Mapping[str, Column], action: str) -> Column:

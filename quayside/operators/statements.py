@@ -88,7 +88,8 @@ def merge_into(
     """Merge ``source`` into the table by the table's key. A named ``batch`` is merged once."""
     if table.has_batch(batch):
         return MergeCounts()
-    outcome = merge_outcome(table.read(), source, table.key, clauses, latest_by, keep_unmatched=False)
+    stored = table.read()
+    outcome = merge_outcome(stored, source, table.key, clauses, latest_by, keep_unmatched=False)
     with cached(outcome):
         actions = outcome.where(F.col(ACTION) != KEPT).groupBy(ACTION).count()
         counts = MergeCounts(**dict(actions.collect()))

@@ -34,7 +34,7 @@ def _seen_by(policy: Policy, rows: DataFrame, *roles: str) -> DataFrame:
 
 
 def patient_value_masking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show rare diagnoses and small areas disguised to analysts, and as stored to administrators."""
+    """Disguise rare diagnoses and small areas for analysts, but not for administrators."""
     seen = _seen_by(rules.PATIENT_VALUES, _patients(spark, data_dir), "ANALYST", "SYSADMIN")
     return seen.select("role_name", "record_id", "diagnosis", "state_code", "zip_code")
 
@@ -81,7 +81,8 @@ CONTACT_MASKING_SQL = """
 
 def _records_by_postal_code(patients: DataFrame) -> DataFrame:
     return patients.groupBy("zip_code").agg(
-        F.count("*").alias("record_count"), F.count_distinct("provider_name").alias("provider_count")
+        F.count("*").alias("record_count"),
+        F.count_distinct("provider_name").alias("provider_count"),
     )
 
 
@@ -96,7 +97,11 @@ def patient_row_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PATIENT_ROW_POLICY_SQL = """
-    SELECT role_name, zip_code, count(*) AS record_count, count(DISTINCT provider_name) provider_count
+    SELECT
+        role_name,
+        zip_code,
+        count(*) AS record_count,
+        count(DISTINCT provider_name) AS provider_count
     FROM (
         SELECT 'SYSADMIN' AS role_name, zip_code, provider_name FROM patient_records
         UNION ALL

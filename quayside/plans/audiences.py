@@ -25,7 +25,14 @@ WEEK = (date(2024, 2, 19), date(2024, 2, 25))
 PAGE_SIZE = 5_000
 
 _STATES = ("GA", "FL", "NC", "SC", "VA", "WV", "TX", "MO", "KS", "NV", "AL", "TN", "IL", "IN", "OH")
-_EXPORTED = ("person_id", "consumer_id", "first_name", "last_name", "personal_email", "mobile_phone")
+_EXPORTED = (
+    "person_id",
+    "consumer_id",
+    "first_name",
+    "last_name",
+    "personal_email",
+    "mobile_phone",
+)
 
 ADULTS = Audience(
     ("seg_100001", "seg_100003", "seg_100008", "seg_100021"),
@@ -46,7 +53,8 @@ def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audience_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size the adult audience of four segments in the last week, per segment and as a whole."""
-    return ADULTS.size(_memberships(spark, data_dir), read_table(spark, data_dir, "person_profiles"))
+    profiles = read_table(spark, data_dir, "person_profiles")
+    return ADULTS.size(_memberships(spark, data_dir), profiles)
 
 
 AUDIENCE_COUNT_SQL = f"""

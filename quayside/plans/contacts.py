@@ -13,7 +13,14 @@ from quayside.sources.frames import read_table
 ADVERTISING_AGENCIES = "7311"
 SMALL_COMPANIES = ("1 to 10", "11 to 25", "26 to 50", "51 to 100", "101 to 250")
 
-_BUSINESS = ("person_id", "business_email", "job_title", "company_name", "company_sic", "company_size")
+_BUSINESS = (
+    "person_id",
+    "business_email",
+    "job_title",
+    "company_name",
+    "company_sic",
+    "company_size",
+)
 _CONTACT = ("person_id", "first_name", "last_name", "mobile_phone", "company_name")
 _CONSUMER = ("person_id", "first_name", "last_name", "personal_email", "mobile_phone", "city")
 
@@ -130,7 +137,8 @@ def contact_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONTACT_FUNCTIONS_SQL = """
     WITH listed AS (
-        SELECT person_id, [personal_email] || coalesce(string_split(additional_emails, ','), []) AS a
+        SELECT
+            person_id, [personal_email] || coalesce(string_split(additional_emails, ','), []) AS a
         FROM person_profiles
     ), cleaned AS (
         SELECT

@@ -93,7 +93,7 @@ COLUMNAR_UNLOAD_RELOAD_SQL = """
 
 
 def customer_json_unload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unload one JSON object per customer with an array of order keys, and read the objects back."""
+    """Unload one JSON object per customer with an array of order keys, and read them back."""
     order_keys = (
         read_table(spark, data_dir, "orders")
         .groupBy(F.col("o_custkey").alias("c_custkey"))

@@ -103,8 +103,8 @@ TABLE_AS_OF_SQL = f"""
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members added, removed or changed between commit 40 and now, with what changed."""
     log = _log(spark, data_dir)
-    compared = changes.compare_snapshots(changes.state_at(log, 40), changes.state_at(log), ["row_id"])
-    return compared.selectExpr(
+    old, new = changes.state_at(log, 40), changes.state_at(log)
+    return changes.compare_snapshots(old, new, ["row_id"]).selectExpr(
         "row_id", "difference", "changed_columns", "old.fee AS old_fee", "new.fee AS new_fee"
     )
 

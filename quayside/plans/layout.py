@@ -35,7 +35,7 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge how well the feeds' loads are clustered on three columns, by overlap and depth."""
+    """Measure how well the feeds' loads are clustered on three columns, by overlap and depth."""
     ranges = {}
     for column, (table, load) in _ASSESSED.items():
         ranges[column] = clustering.file_ranges(

@@ -100,7 +100,8 @@ CUSTOMER_ORDER_MERGE_SQL = f"""
         c_custkey, c_name, o_orderkey, o_orderstatus, o_orderpriority,
         min(delivery) OVER (PARTITION BY c_custkey) AS first_delivery,
         delivery AS last_delivery
-    FROM (SELECT *, {_ORDER_DELIVERY} AS delivery FROM orders) JOIN customer ON o_custkey = c_custkey
+    FROM (SELECT *, {_ORDER_DELIVERY} AS delivery FROM orders)
+    JOIN customer ON o_custkey = c_custkey
     QUALIFY 1 = row_number() OVER (
         PARTITION BY c_custkey ORDER BY delivery DESC, o_orderdate DESC NULLS LAST, o_orderkey DESC
     )

@@ -107,7 +107,9 @@ def segment_membership_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.members.read()
 
 
-SEGMENT_MEMBERSHIP_STREAM_SQL = f"SELECT * FROM ({sql.MEMBERSHIPS}) WHERE event_date >= '2024-02-19'"
+SEGMENT_MEMBERSHIP_STREAM_SQL = f"""
+    SELECT * FROM ({sql.MEMBERSHIPS}) WHERE event_date >= '2024-02-19'
+"""
 
 
 def membership_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,8 @@ CARDINALITY_PROFILE_SQL = f"""
 
 def cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every column of the largest and the widest table."""
-    return _per_table(spark, data_dir, profiling.distinct_estimates, "topic_feed", "person_profiles")
+    tables = ("topic_feed", "person_profiles")
+    return _per_table(spark, data_dir, profiling.distinct_estimates, *tables)
 
 
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:

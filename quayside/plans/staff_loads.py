@@ -108,7 +108,9 @@ def load_error_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_ERROR_POLICIES_SQL = f"""
     WITH outcomes AS (
         SELECT *, policy = 'ABORT_STATEMENT' AND max(errors) OVER () > 0 AS aborted
-        FROM (SELECT *, unnest(['CONTINUE', 'SKIP_FILE', 'ABORT_STATEMENT']) AS policy FROM ({_FILES}))
+        FROM (
+            SELECT *, unnest(['CONTINUE', 'SKIP_FILE', 'ABORT_STATEMENT']) AS policy FROM ({_FILES})
+        )
     )
     SELECT
         policy,

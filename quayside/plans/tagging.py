@@ -159,7 +159,8 @@ COLUMN_CLASSIFICATION_SQL = f"""
         SELECT
             column_name,
             list(name ORDER BY fitting DESC, name) FILTER (fitting > 0.15 * filled) AS names,
-            {sql.hundredths("max(fitting) FILTER (fitting > 0.15 * filled)", "max(filled)")} AS share
+            {sql.hundredths("max(fitting) FILTER (fitting > 0.15 * filled)", "max(filled)")}
+                AS share
         FROM shares GROUP BY ALL
     )
     SELECT

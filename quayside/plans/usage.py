@@ -88,7 +88,8 @@ def queries_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUERIES_BY_DATABASE_SQL = """
-    SELECT database_name, count(*) AS query_count, sum(cloud_credits)::DECIMAL(28,9) AS cloud_credits
+    SELECT
+        database_name, count(*) AS query_count, sum(cloud_credits)::DECIMAL(28,9) AS cloud_credits
     FROM query_history
     GROUP BY database_name
 """
@@ -278,7 +279,11 @@ def query_time_since_creation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUERY_TIME_SINCE_CREATION_SQL = """
-    SELECT database_name, created_at, count(*) AS query_count, avg(total_elapsed_time) avg_elapsed_ms
+    SELECT
+        database_name,
+        created_at,
+        count(*) AS query_count,
+        avg(total_elapsed_time) AS avg_elapsed_ms
     FROM query_history
     JOIN (
         SELECT database_name, min(start_time) AS created_at

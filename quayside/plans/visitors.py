@@ -22,10 +22,12 @@ PLACEHOLDER_HASH = hashlib.sha256(b"none@blank.example").hexdigest()
 
 def visit_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the page visits with the people behind them, found by address or hash, then cookie."""
-    feed, profiles, visits = (
-        read_table(spark, data_dir, name) for name in ("pixel_feed", "person_profiles", "page_visits")
+    resolved = visitors.resolve_visits(
+        read_table(spark, data_dir, "pixel_feed"),
+        read_table(spark, data_dir, "person_profiles"),
+        read_table(spark, data_dir, "page_visits"),
     )
-    return Workspace(spark).store("resolved_visits", visitors.resolve_visits(feed, profiles, visits))
+    return Workspace(spark).store("resolved_visits", resolved)
 
 
 VISIT_RESOLUTION_SQL = """
@@ -68,7 +70,8 @@ def feed_cursor_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FEED_CURSOR_PAGE_SQL = """
     SELECT
-        row_number() OVER (ORDER BY created_at, feed_id, partner_uid, pixel_id, email_hash) AS row_no,
+        row_number() OVER (ORDER BY created_at, feed_id, partner_uid, pixel_id, email_hash)
+            AS row_no,
         created_at, feed_id, partner_uid, pixel_id, email_hash
     FROM pixel_feed
     WHERE created_at >= '2024-02-01 22:32:00' AND email_hash != sha256('none@blank.example')

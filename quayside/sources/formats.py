@@ -114,7 +114,8 @@ class DelimitedFormat(FileFormat):
         if self.enclosure is not None:
             quote, length = self.enclosure, F.length(token)
             is_enclosed = token.startswith(quote) & token.endswith(quote) & (length > 1)
-            value = value.when(is_enclosed, self._unescape(F.substring(token, 2, length - 2), quote))
+            inside = F.substring(token, 2, length - 2)
+            value = value.when(is_enclosed, self._unescape(inside, quote))
         return value.otherwise(self._unescape(token))
 
     def _unescape(self, text: Column, quote: str = "") -> Column:

@@ -69,7 +69,7 @@ class Table:
         self.spark = spark
         self.path = path.rstrip("/")
         self.name = self.path.rpartition("/")[2]
-        self.versions_path = f"{self.path}/versions"
+        self._versions_path = f"{self.path}/versions"
         self._data_path = f"{self.path}/data"
         self._fs = FileSystem(spark, self.path)
         self._latest = Version()
@@ -78,7 +78,7 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """Return the given version, by default the latest. Version 0 is before the first write."""
         if number is None:
-            self._latest = self.version(self._fs.count(self.versions_path))
+            self._latest = self.version(self._fs.count(self._versions_path))
             return self._latest
         if number == self._latest.number:
             return self._latest
@@ -86,6 +86,12 @@ class Table:
             return Version()
         return Version(**json.loads(self._fs.read_text(self._version_file(number))))
 
+    def version_stream(self, per_batch: int) -> DataFrame:
+        """Return the ``number`` of each past and future version as a stream."""
+        self._fs.make_folder(self._versions_path)
+        reader = self.spark.readStream.schema("number bigint")
+        return reader.option("maxFilesPerTrigger", per_batch).json(escape_glob(self._versions_path))
+
     def exists(self) -> bool:
         return self.version().number > 0
 
@@ -205,13 +211,13 @@ class Table:
         to whoever operates the storage.
         """
         latest = self.version().number
-        recent = range(max(1, latest - keep_versions + 1), latest + 1)
-        used = {name.partition("/")[0] for number in recent for name in self.version(number).folders}
+        recent = map(self.version, range(max(1, latest - keep_versions + 1), latest + 1))
+        used = {folder.partition("/")[0] for version in recent for folder in version.folders}
         stored = self._fs.names(self._data_path)
         return [f"{self._data_path}/{folder}" for folder in stored if folder not in used]
 
     def _version_file(self, number: int) -> str:
-        return f"{self.versions_path}/{number:012d}.json"
+        return f"{self._versions_path}/{number:012d}.json"
 
     def _require_partitions(self) -> None:
         if self.partition_by is None:
@@ -277,6 +283,6 @@ class Table:
         )
         pending = f"{self.path}/pending-{uuid.uuid4().hex}.json"
         self._fs.write_text(pending, json.dumps(dataclasses.asdict(version)))
-        self._fs.make_folder(self.versions_path)
+        self._fs.make_folder(self._versions_path)
         self._fs.rename(pending, self._version_file(version.number))
         self._latest = version

@@ -10,7 +10,6 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.sources.filesystem import escape_glob
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.table import Positions, Table
 from quayside.streaming.derived import DerivedTable
@@ -54,11 +53,7 @@ class Consumer:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start consuming in the background, polling at the interval ``every`` if one is given."""
-        versions = (
-            self.source.spark.readStream.schema("number bigint")
-            .option("maxFilesPerTrigger", self.writes_per_batch)
-            .json(escape_glob(self.source.versions_path))
-        )
+        versions = self.source.version_stream(self.writes_per_batch)
         checkpoint = f"{self.sink.table.path}/consumer/{self.source.name}"
         return start_query(versions, self._consume, checkpoint, every)
 

@@ -115,7 +115,9 @@ class Totals:
             self.table.create(self._with_averages(added).schema)
             both = self.table.read_keys(added).select(*added.columns).union(added)
             totals = both.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in parts))
-            self.table.replace_keys(added, self._with_averages(totals), positions=positions)
+            # A sum of decimal sums would have a wider type with every batch.
+            totals = self._with_averages(totals.to(added.schema.toNullable()))
+            self.table.replace_keys(added, totals, positions=positions)
 
     def _with_averages(self, totals: DataFrame) -> DataFrame:
         return totals.withColumns(

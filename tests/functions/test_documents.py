@@ -61,9 +61,7 @@ def test_xml_children_are_case_sensitive_trimmed_and_decoded(spark):
 
 
 def test_only_well_formed_xml_is_parsed(spark):
-    expected = {"<r/>": True, "<r></r>": True} | dict.fromkeys(
-        ["<r><Item>a</Item>", "<r><Item>a</r>", "<r></r>tail", "<r></r><r></r>", "<r>&</r>", "text"],
-        False,
-    )
-    parsed = evaluate(spark, lambda text: parse_xml(text, "Item array<string>").isNotNull(), expected)
+    broken = ["<r><a>1</a>", "<r><a>1</r>", "<r></r>tail", "<r></r><r></r>", "<r>&</r>", "text"]
+    expected = {"<r/>": True, "<r></r>": True} | dict.fromkeys(broken, False)
+    parsed = evaluate(spark, lambda text: parse_xml(text, "a array<string>").isNotNull(), expected)
     assert parsed == expected

@@ -37,7 +37,10 @@ def test_a_microsecond_across_new_year_crosses_every_boundary(spark, unit):
 
 
 def test_epoch_counts_down_before_1970(spark):
-    expected = {datetime(1969, 12, 31, 23, 59, 59, 999_500): -1, datetime(1970, 1, 1, 0, 0, 1): 1000}
+    expected = {
+        datetime(1969, 12, 31, 23, 59, 59, 999_500): -1,
+        datetime(1970, 1, 1, 0, 0, 1): 1000,
+    }
     counted = evaluate(spark, lambda time: to_epoch(time, "millisecond"), expected, "timestamp_ntz")
     assert counted == expected
 

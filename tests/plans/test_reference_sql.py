@@ -1,0 +1,30 @@
+import pytest
+
+from quayside.plans.catalog import PLANS, reference_sql
+from tests.oracle import assert_matches_sql
+from tests.support import physical_plan
+
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+@pytest.mark.parametrize("name", [name for name in PLANS if reference_sql(name)])
+def test_plan_equals_its_sql_without_slow_operators(spark, data_dir, duck, name):
+    result = PLANS[name](spark, data_dir)
+    plan = physical_plan(result)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    assert_matches_sql(result, duck, reference_sql(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [
+        ("audience_count", ["In(topic, [seg_100001", "LessThanOrEqual(exact_age,100)"]),
+        ("segment_list_overlap", ["GreaterThanOrEqual(event_date,2024-02-19)"]),
+        ("feed_cursor_page", ["GreaterThan(created_at,"]),
+        ("net_changes", ["GreaterThan(commit_seq,40)", "LessThanOrEqual(commit_seq,80)"]),
+        ("idle_cost_overview", ["GreaterThanOrEqual(start_time,2024-02-01T00:00)"]),
+    ],
+)
+def test_filters_reach_the_scan(spark, data_root, name, pushed):
+    plan = physical_plan(PLANS[name](spark, str(data_root / "sf0.001")), "formatted")
+    assert [condition for condition in pushed if condition not in plan] == []

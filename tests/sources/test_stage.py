@@ -58,7 +58,7 @@ def test_inventory_finds_new_updated_and_removed_files(stage, deliver, workspace
     for name, line in {"same": "old", "changed": "new", "added": "old"}.items():
         deliver(name, line)
     statuses = dict(inventory.refresh(stage).select("file_path", "status").collect())
-    assert statuses == {"same": "unchanged", "changed": "updated", "gone": "removed", "added": "new"}
+    assert statuses == dict(same="unchanged", changed="updated", gone="removed", added="new")
 
 
 def test_external_table_opens_only_refreshed_files_of_the_wanted_days(stage, deliver, workspace):

@@ -48,7 +48,10 @@ def values(rows: DataFrame, name: str) -> list:
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], inputs: Iterable, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    inputs: Iterable,
+    kind: str = "string",
 ) -> dict:
     """Return what a column function gives for each input."""
     rows = literal_frame(spark, [(value,) for value in inputs], f"value {kind}")
@@ -111,3 +114,16 @@ def state_of(log: Iterable[LogRecord], until: float = float("inf")) -> dict[int,
             if record.change_action == "INSERT":
                 live[record.row_id] = (record.member_id, record.tier, record.fee)
     return live
+
+
+def clusters_by_merging_sets(id_map: Iterable[tuple]) -> list[tuple[str, str, int]]:
+    """Return (person, least person of the cluster, size) for pairs of a hash and its people."""
+    by_hash: dict[str, set] = {}
+    for hashed, people in id_map:
+        if hashed:
+            by_hash.setdefault(hashed, set()).update(set(people or ()) - {None})
+    cluster_of: dict[str, set] = {}
+    for people in by_hash.values():
+        merged = people.union(*(cluster_of.get(person, ()) for person in people))
+        cluster_of.update(dict.fromkeys(merged, merged))
+    return [(person, min(cluster), len(cluster)) for person, cluster in cluster_of.items()]
