@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quayside.operators.grouping import per_key
 from quayside.operators.joins import pairs_within
 from quayside.operators.ordering import with_row_id
+from quayside.sources.frames import quoted
 
 _SINGLE_ADDRESSES = ("personal_email", "business_email")
 _ADDRESS_LISTS = ("additional_emails", "programmatic_emails")
@@ -75,15 +76,20 @@ def define_address_functions(spark: SparkSession) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
-def hashed_addresses(profiles: DataFrame) -> DataFrame:
-    """Return person_id, address_no, the cleaned email and its address_hash per personal address."""
-    define_address_functions(profiles.sparkSession)
+def hashed_addresses(
+    profiles: DataFrame, split: str = "personal_addresses", clean: str = "clean_address"
+) -> DataFrame:
+    """Return person_id, address_no, the cleaned email and its address_hash per personal address.
+
+    ``split`` and ``clean`` name functions of the session, written in SQL or Python, that have the
+    signatures of those in :func:`define_address_functions`.
+    """
     return profiles.sparkSession.sql(
-        """
+        f"""
         SELECT person_id, address_no, email, sha2(email, 256) AS address_hash
         FROM (
-            SELECT person_id, address_no, clean_address(address) AS email
-            FROM {profiles}, LATERAL personal_addresses(personal_email, additional_emails)
+            SELECT person_id, address_no, {quoted(clean)}(address) AS email
+            FROM {{profiles}}, LATERAL {quoted(split)}(personal_email, additional_emails)
         )
         WHERE email != ''
         """,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.grouping import per_key
+from quayside.operators.paging import page_at, paginate
 from quayside.sources.frames import literal_frame
 
 WHOLE_AUDIENCE = "ALL"
@@ -65,3 +66,18 @@ class Audience:
 def profiles_of(people: DataFrame, profiles: DataFrame) -> DataFrame:
     """Return every profile row of the person_id values in ``people``, which may be any list."""
     return profiles.join(per_key(people, ["person_id"]), "person_id", "left_semi")
+
+
+def export_pages(
+    people: DataFrame,
+    profiles: DataFrame,
+    columns: Sequence[str],
+    page_size: int,
+    page_no: int | None = None,
+) -> DataFrame:
+    """Return ``columns`` of :func:`profiles_of` in stable pages: all, or only ``page_no``."""
+    exported = profiles_of(people, profiles).select(*columns)
+    if page_no is None:
+        return paginate(exported, columns, page_size)
+    page = page_at(exported, columns, (page_no - 1) * page_size, page_size)
+    return page.select("row_no", F.lit(page_no).cast("bigint").alias("page_no"), *columns)

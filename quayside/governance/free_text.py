@@ -38,7 +38,7 @@ ORGANIZATION_WORDS = """ag associates bank center clinic co company corp corpora
     group health holdings hospital inc industries institute labs llc llp ltd partners plc services
     solutions systems technologies university"""
 OCCUPATION_WORDS = """accountant administrator advisor agent analyst architect assistant associate
-    attorney cashier ceo chef clerk consultant coordinator designer developer director doctor driver
+    attorney cashier ceo chef clerk consultant coordinator designer developer director doctor
     editor electrician engineer executive head intern lawyer lead manager mechanic nurse officer
     operator owner physician president professor representative scientist secretary specialist
     supervisor teacher technician therapist worker writer"""
@@ -70,9 +70,8 @@ def classify_free_text(rows: DataFrame) -> DataFrame:
     A probability is the estimated share of the column's non-null values that are of that kind.
     """
     value = F.col("column_value")
-    words = F.when(matches_whole(value, _SHORT_PHRASE), F.split(F.lower(value), "[ ,./()-]+"))
-    judged = column_values(rows).withColumn("words", words).withColumn("evidence", _evidence())
-    counts = judged.groupBy("column_name").agg(
+    cued = column_values(rows).withColumn("evidence", _evidence(value))
+    counts = cued.groupBy("column_name").agg(
         F.count(value).alias("filled_count"),
         F.approx_count_distinct(value).alias("distinct_count"),
         *(F.count_if(F.col("evidence") == name).alias(name) for name in (*CUE_RATES, NAME.name)),
@@ -85,21 +84,23 @@ def classify_free_text(rows: DataFrame) -> DataFrame:
     return suggest(counts.withColumns(_estimated_counts()), categories, *probabilities)
 
 
-def _evidence() -> Column:
+def _evidence(value: Column) -> Column:
     """Name the kind that a value has a cue of, or NAME for a proper noun without any."""
-    value = F.col("column_value")
 
-    def has_any(listed: str) -> Column:
-        return F.arrays_overlap("words", F.split(F.lit(listed), r"\s+"))
+    def one_of(listed: str) -> str:
+        return "(?i:" + "|".join(listed.split()) + ")"
+
+    def has_word(listed: str) -> Column:
+        return value.rlike(f"(?<![^ ,./(-]){one_of(listed)}(?![^ ,./)-])")
 
-    has_place_ending = matches_whole(value, rf"\S{{3,}}(?i:{'|'.join(PLACE_ENDINGS.split())})")
+    has_place_ending = matches_whole(value, r"\S{3,}" + one_of(PLACE_ENDINGS))
     return (
-        F.when(F.isnull("words"), None)
-        .when(value.rlike("[0-9]"), F.when(has_any(STREET_WORDS), STREET_ADDRESS.name))
-        .when(has_any(OCCUPATION_WORDS), OCCUPATION.name)
-        .when(has_any(ORGANIZATION_WORDS), _ORGANIZATION)
+        F.when(value.isNull() | ~matches_whole(value, _SHORT_PHRASE), None)
+        .when(value.rlike("[0-9]"), F.when(has_word(STREET_WORDS), STREET_ADDRESS.name))
+        .when(has_word(OCCUPATION_WORDS), OCCUPATION.name)
+        .when(has_word(ORGANIZATION_WORDS), _ORGANIZATION)
         .when(~matches_whole(value, _PROPER_NOUN), None)
-        .when(((F.size("words") > 1) & has_any(PLACE_WORDS)) | has_place_ending, CITY.name)
+        .when((value.contains(" ") & has_word(PLACE_WORDS)) | has_place_ending, CITY.name)
         .otherwise(NAME.name)
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.governance.masks import Mask
 from quayside.operators.merge import require_columns
 from quayside.operators.statements import delete_where, update_where
-from quayside.sources.frames import column
+from quayside.sources.frames import column, stack_labelled
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.table import Table
 
@@ -73,6 +73,10 @@ class Policy:
         }
         return stored.where(self._visible(role)).withColumns(masked)
 
+    def views(self, stored: DataFrame, roles: Collection[str]) -> DataFrame:
+        """Return the views of several roles under a column role_name, for auditing the policy."""
+        return stack_labelled("role_name", {role: self.view(stored, role) for role in roles})
+
     def update(
         self, table: KeyedTable, role: str, condition: Column, values: Mapping[str, Column]
     ) -> int:

@@ -1,12 +1,16 @@
-"""The policies in force for patient records and contact details."""
+"""The policies in force for patient records, contact details and tagged columns."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType
 
 from quayside.governance import masks
 from quayside.governance.policy import Policy, hide_rows, show_rows
+from quayside.governance.tags import TagMasking
 
 ADMINISTRATORS = ("SYSADMIN",)
 
@@ -72,6 +76,19 @@ CONTACT_DETAILS = Policy(
     },
 )
 
+SENSITIVITY = "sensitivity"
+
+RED_COLUMNS = TagMasking(
+    SENSITIVITY,
+    "red",
+    {
+        StringType: masks.constant("***MASKED***"),
+        NumericType: masks.constant(0),
+        DateType: masks.constant(date(1990, 1, 1)),
+    },
+    exempt=ADMINISTRATORS,
+)
+
 
 def define_mask_functions(spark: SparkSession) -> None:
     """Make mask_address, mask_state and mask_service_date callable in the session's SQL."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quayside.loading.loader import Loader, LoadResult
 from quayside.operators.compare import CheckFailed
 from quayside.sources.formats import DelimitedFormat
+from quayside.sources.frames import literal_frame, stack_labelled
 from quayside.sources.stage import Files, Stage
 
 
@@ -35,19 +36,22 @@ def missing_rows(staged: DataFrame, loaded: DataFrame, columns: Sequence[str]) -
     )
 
 
-def reconcile(staged: DataFrame, loaded: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Compare files and table per file_path: staged, loaded and missing rows."""
-
-    def per_file(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("file_path").agg(F.count("*").alias(name))
-
-    return (
-        per_file(staged, "staged_rows")
-        .join(per_file(loaded, "loaded_rows"), "file_path", "full")
-        .join(per_file(missing_rows(staged, loaded, columns), "missing_rows"), "file_path", "left")
-        .fillna(0)
-        .withColumn("reconciled", F.col("staged_rows") == F.col("loaded_rows"))
-    )
+def reconcile(
+    files: Files, staged: DataFrame, loaded: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Compare files and table: staged, loaded and missing rows per file_path."""
+    counted = {
+        "listed": literal_frame(staged.sparkSession, zip(files), "file_path string"),
+        "staged": staged.select("file_path"),
+        "loaded": loaded.select("file_path"),
+        "missing": missing_rows(staged, loaded, columns).select("file_path"),
+    }
+    counts = [
+        F.count_if(F.col("kind") == kind).alias(f"{kind}_rows")
+        for kind in ("staged", "loaded", "missing")
+    ]
+    per_file = stack_labelled("kind", counted).groupBy("file_path").agg(*counts)
+    return per_file.withColumn("reconciled", F.col("staged_rows") == F.col("loaded_rows"))
 
 
 def require_all_accounted(loader: Loader, stage: Stage, latest: LoadResult) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import utc_literal, utc_now
-from quayside.operators.compare import require_same_rows
+from quayside.operators.compare import CheckFailed
 from quayside.sources.table import Table
 from quayside.sources.workspace import materialize
 
@@ -122,19 +122,31 @@ def restore(log_table: Table, point: Point, now: datetime | None = None) -> Data
     the wanted one nothing is appended.
     """
     log = log_table.read()
-    wanted = state_at(log, point)
+    last_commit = log.agg(F.max("commit_seq")).first()[0] or 0
+    is_early = _at_or_before(point) & _at_or_before(last_commit)
     commit = {
-        "commit_seq": log.agg(F.max("commit_seq")).scalar() + 1,
+        "commit_seq": F.lit(last_commit + 1).cast(log.schema["commit_seq"].dataType),
         "commit_time": utc_literal(now or utc_now()),
     }
-    records = snapshot_changes(state_at(log), wanted, ["row_id"]).withColumns(commit)
-    records = materialize(records.select(*log.columns), "restoring-commit")
+    records = _way_back(log, is_early).withColumns(commit).select(*log.columns)
+    records = materialize(records, "restoring-commit")
     if not records.isEmpty():
-        require_same_rows(wanted, state_at(log.unionByName(records)), "the restored state")
+        if not _way_back(log.union(records), is_early).isEmpty():
+            raise CheckFailed(f"the commit would not restore {log_table.name} to {point}")
         log_table.append(records)
     return records
 
 
+def _way_back(log: DataFrame, is_early: Column) -> DataFrame:
+    """Return the records that lead from the final state to that of the early records alone."""
+    image = F.when(is_insert(), F.struct(*payload_columns(log)))
+    images = log.groupBy("row_id").agg(
+        F.max_by(image, _log_order()).alias("old"),
+        F.max_by(image, F.when(is_early, _log_order())).alias("new"),
+    )
+    return _as_records(images, ["row_id"])
+
+
 def _at_or_before(point: Point) -> Column:
     if isinstance(point, datetime):
         return F.col("commit_time") <= utc_literal(point)

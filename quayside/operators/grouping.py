@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 
 def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate by ``key`` (or just list the keys) for a join with rows that may have a hot key.
+    """Aggregate by ``key`` (or just list the keys) before or after a join that may have a hot key.
 
-    Spark splits a skewed join partition only if both sides come straight from a shuffle, and after
-    a plain ``groupBy`` it would reuse that shuffle for the join. Grouping by a struct prevents the
-    reuse, at the price of shuffling the reduced side once more.
+    Spark splits a skewed join partition only if no neighbouring step shares the join's shuffle, and
+    a plain ``groupBy`` on the join key would. Grouping by a struct prevents that, at the price of
+    shuffling the reduced rows once more.
     """
     packed = F.struct(*key).alias("_key")
     if not aggregates:

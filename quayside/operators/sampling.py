@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.fingerprint import fingerprint
+from quayside.sources.frames import literal_frame
 from quayside.sources.table import Table
 
 _DRAW_BITS = 53
@@ -35,7 +36,7 @@ def sample_result(rows: DataFrame, percent: float, seed: int) -> DataFrame:
 
 
 def sample_blocks(table: Table, percent: float, seed: int) -> DataFrame:
-    """Keep whole partitions of a table, whatever their size. The others are never opened."""
-    if table.partition_by is None:
-        raise ValueError(f"table {table.name} has no partitions to sample")
-    return table.read().where(drawn(percent, seed, table.partition_by))
+    """Keep whole partitions of a table, whatever their size. The others are not even listed."""
+    blocks = literal_frame(table.spark, zip([*table.partitions(), None]), "block string")
+    kept = blocks.where(drawn(percent, seed, "block")).collect()
+    return table.read_partitions(row.block for row in kept)

@@ -8,6 +8,7 @@ the largest tables look for such keys by row count and salt them.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.session import shuffle_partitions
+from quayside.sources.frames import column
 
 MAX_HOT_KEYS = 100
 
@@ -70,8 +72,9 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, hot: HotKeys | None =
         return left.join(right, key)
 
     def salted(rows: DataFrame, dealt: Collection[int], copied: Collection[int]) -> DataFrame:
+        plain = [column(name) for name, kind in rows.dtypes if not re.search("map|variant", kind)]
         # The partition separates exact copies and, unlike a random number, is the same in a retry.
-        own = F.pmod(F.xxhash64("*", F.spark_partition_id()), hot.salts).cast("int")
+        own = F.pmod(F.xxhash64(*plain, F.spark_partition_id()), hot.salts).cast("int")
         salts = (
             F.when(_hash(key).isin(*dealt), F.array(_SALT))
             .when(_hash(key).isin(*copied), F.sequence(F.lit(0), F.lit(hot.salts - 1)))
@@ -79,8 +82,8 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, hot: HotKeys | None =
         )
         return rows.dropna(subset=key).withColumn(_SALT, own).withColumn(_SALT, F.explode(salts))
 
-    sides = salted(left, hot.left, hot.right), salted(right, hot.right, hot.left)
-    return sides[0].join(sides[1], [key, _SALT]).drop(_SALT)
+    left, right = salted(left, hot.left, hot.right), salted(right, hot.right, hot.left)
+    return left.join(right, [key, _SALT]).drop(_SALT)
 
 
 def _hash(key: str) -> Column:

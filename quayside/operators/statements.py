@@ -36,22 +36,6 @@ class MergeCounts:
     deleted: int = 0
 
 
-def updated(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
-    """Return ``rows`` with ``values`` assigned where the condition holds; all see the old row."""
-    require_columns(rows, values)
-    return rows.withColumns(
-        {
-            name: F.when(condition, value.cast(rows.schema[name].dataType)).otherwise(F.col(name))
-            for name, value in values.items()
-        }
-    )
-
-
-def deleted(rows: DataFrame, condition: Column) -> DataFrame:
-    """Return ``rows`` without those where the condition holds."""
-    return rows.where(~condition.eqNullSafe(True))
-
-
 def insert_into(table: KeyedTable, rows: DataFrame) -> int:
     """Append rows by column name; columns that they lack become null."""
     stored = table.read()
@@ -62,20 +46,16 @@ def insert_into(table: KeyedTable, rows: DataFrame) -> int:
 
 
 def update_where(table: KeyedTable, condition: Column, values: Mapping[str, Column]) -> int:
-    """Assign ``values`` in the stored rows where the condition holds."""
+    """Assign ``values`` where the condition holds. All assignments see the old row."""
     matching = table.read().where(condition)
-    rewritten = updated(table.read_keys(matching), condition, values)
-    if affected := matching.count():
-        table.replace_keys(matching, rewritten)
-    return _reported("updated", affected, table)
+    require_columns(matching, values)
+    typed = {name: value.cast(matching.schema[name].dataType) for name, value in values.items()}
+    return _reported("updated", _replace_rows(table, condition, matching.withColumns(typed)), table)
 
 
 def delete_where(table: KeyedTable, condition: Column) -> int:
     """Remove the stored rows where the condition holds."""
-    matching = table.read().where(condition)
-    if affected := matching.count():
-        table.replace_keys(matching, deleted(table.read_keys(matching), condition))
-    return _reported("deleted", affected, table)
+    return _reported("deleted", _replace_rows(table, condition, table.read().limit(0)), table)
 
 
 def merge_into(
@@ -110,6 +90,16 @@ def upsert_latest(
         table.replace_keys(rows, latest_per_key(candidates, table.key, latest_by), batch)
 
 
+def _replace_rows(table: KeyedTable, condition: Column, replacements: DataFrame) -> int:
+    matching = table.read().where(condition)
+    if affected := matching.count():
+        if not table.unique:
+            bystanders = table.read_keys(matching).where(~condition.eqNullSafe(True))
+            replacements = replacements.union(bystanders)
+        table.replace_keys(matching, replacements)
+    return affected
+
+
 def _reported(verb: str, affected: int, table: KeyedTable) -> int:
     _log.info("%s %d rows of %s", verb, affected, table.name)
     return affected

@@ -6,36 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.governance import rules
-from quayside.governance.policy import MappedAccess, Policy
-from quayside.sources.frames import literal_frame, read_table, stack_labelled
+from quayside.sources.frames import read_table, stack_labelled
 from quayside.sources.workspace import Workspace
 
-# The diagnosis codes of each access class, and the grants as the access team has entered them.
-DIAGNOSIS_CLASSES = {
-    "red": ("F70", "W13", "F00"),
-    "orange": ("J09", "O81.0", "H60"),
-    "green": ("E65", "H03", "H30"),
-}
-GRANTS = (
-    ("PARTNER", "green"),
-    ("ETL_DEV", "green"),
-    ("ETL_DEV", "orange"),
-    ("ETL_DEV", "green"),
-    ("ETL_DEV", "orange"),
-)
-
 
 def _patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "patient_records")
 
 
-def _seen_by(policy: Policy, rows: DataFrame, *roles: str) -> DataFrame:
-    return stack_labelled("role_name", {role: policy.view(rows, role) for role in roles})
-
-
 def patient_value_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Disguise rare diagnoses and small areas for analysts, but not for administrators."""
-    seen = _seen_by(rules.PATIENT_VALUES, _patients(spark, data_dir), "ANALYST", "SYSADMIN")
+    seen = rules.PATIENT_VALUES.views(_patients(spark, data_dir), ["ANALYST", "SYSADMIN"])
     return seen.select("role_name", "record_id", "diagnosis", "state_code", "zip_code")
 
 
@@ -66,7 +47,7 @@ def patient_secure_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show contact details in full to an allowed role, and wholly or partly masked to a guest."""
     profiles = read_table(spark, data_dir, "person_profiles")
-    seen = _seen_by(rules.CONTACT_DETAILS, profiles, "ANALYST_FULL", "GUEST")
+    seen = rules.CONTACT_DETAILS.views(profiles, ["ANALYST_FULL", "GUEST"])
     return seen.select("role_name", "person_id", "mobile_phone", "personal_email", "zip_code")
 
 
@@ -112,29 +93,9 @@ PATIENT_ROW_POLICY_SQL = """
 """
 
 
-def patient_mapped_access(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each role the records whose diagnosis is in a class that a mapping table grants it."""
-    workspace = Workspace(spark)
-    access = MappedAccess("diagnosis", workspace.table("code_classes"), workspace.table("grants"))
-    codes = [(code, name) for name, listed in DIAGNOSIS_CLASSES.items() for code in listed]
-    access.classes.replace(literal_frame(spark, codes, "code string, access_class string"))
-    access.grants.replace(literal_frame(spark, GRANTS, "role_name string, access_class string"))
-    seen = _seen_by(Policy(rows=access), _patients(spark, data_dir), "PARTNER", "ETL_DEV", "GUEST")
-    return seen.select("role_name", "record_id", "patient_name", "diagnosis", "provider_name")
-
-
-PATIENT_MAPPED_ACCESS_SQL = """
-    SELECT 'PARTNER' AS role_name, record_id, patient_name, diagnosis, provider_name
-    FROM patient_records WHERE diagnosis IN ('E65', 'H03', 'H30')
-    UNION ALL
-    SELECT 'ETL_DEV', record_id, patient_name, diagnosis, provider_name
-    FROM patient_records WHERE diagnosis IN ('E65', 'H03', 'H30', 'J09', 'O81.0', 'H60')
-"""
-
-
 def policy_aware_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete and update as a restricted role, whose statements never reach the hidden records."""
-    table = Workspace(spark).keyed_table("patient_records", "record_id")
+    table = Workspace(spark).keyed_table("patient_records", "record_id", unique=True)
     table.replace(_patients(spark, data_dir))
     policy, role, diagnosis = rules.PATIENT_MAINTENANCE, "ETL_DEV", F.col("diagnosis")
     policy.delete(table, role, diagnosis.isin("F70", "H60"))

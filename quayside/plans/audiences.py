@@ -15,8 +15,7 @@ from quayside.audience.memberships import (
     estimated_reach,
     segment_lists,
 )
-from quayside.audience.selection import Audience, profiles_of
-from quayside.operators.paging import paginate
+from quayside.audience.selection import Audience, export_pages
 from quayside.plans import fragments as sql
 from quayside.sources.frames import read_table
 from quayside.sources.workspace import Workspace
@@ -75,7 +74,7 @@ def audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every profile row of a regional campaign's people, in stable pages."""
     profiles = read_table(spark, data_dir, "person_profiles")
     people = REGIONAL_CAMPAIGN.people(_memberships(spark, data_dir), profiles)
-    return paginate(profiles_of(people, profiles).select(*_EXPORTED), _EXPORTED, PAGE_SIZE)
+    return export_pages(people, profiles, _EXPORTED, PAGE_SIZE)
 
 
 AUDIENCE_EXPORT_SQL = f"""

@@ -52,6 +52,6 @@ def purpose(name: str) -> str:
     return inspect.getdoc(PLANS[name]).partition("\n")[0]
 
 
-def reference_sql(name: str) -> str | None:
+def equivalent_sql(name: str) -> str | None:
     """Return the DuckDB statement with the same result as a plan, if SQL can state it."""
     return getattr(inspect.getmodule(PLANS[name]), f"{name.upper()}_SQL", None)

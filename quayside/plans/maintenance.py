@@ -111,7 +111,7 @@ CUSTOMER_ORDER_MERGE_SQL = f"""
 def order_bulk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a bulk insert, an update and a delete on a stored table of orders."""
     orders = read_table(spark, data_dir, "orders")
-    table = Workspace(spark).keyed_table("orders", "o_orderkey")
+    table = Workspace(spark).keyed_table("orders", "o_orderkey", unique=True)
     early = "o_orderdate < TIMESTAMP_NTZ '2001-01-01'"
     table.replace(orders.where(early))
     insert_into(table, orders.where(f"({early}) IS NOT TRUE").drop("o_orderpriority"))

@@ -17,7 +17,7 @@ from quayside.plans import fragments as sql
 from quayside.plans.staging import load_feed, open_stage
 from quayside.session import side_by_side
 from quayside.sources.frames import literal_frame, stack_labelled
-from quayside.sources.stage import Stage
+from quayside.sources.stage import Files, Stage
 from quayside.sources.table import Table
 
 _AS_TEXT = (*EMPLOYEE_TEXT, "start_date_text")
@@ -225,6 +225,7 @@ def load_once_history(spark: SparkSession, data_dir: str) -> DataFrame:
         upload = Stage(spark, f"{stage.root}/{EMPLOYEES.folder}dt={day:%Y%m%d}")
         load = loader.load(upload, force=forced)
         offered += [(load.load_id, name, day, forced) for name in (*load.files, *load.skipped)]
+    loader.create_target(stage)
     schema = "load_id string, file_path string, delivered_on date, forced boolean"
     return (
         literal_frame(spark, offered, schema)
@@ -260,17 +261,18 @@ LOAD_ONCE_HISTORY_SQL = f"""
 """
 
 
-def _files_and_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _files_and_table(spark: SparkSession, data_dir: str) -> tuple[Files, DataFrame, DataFrame]:
     workspace, stage = open_stage(spark, data_dir, EMPLOYEES)
     employees = workspace.table("employees")
     load = EMPLOYEES.load(stage, employees)
     staged = reconcile.staged_rows(stage, load.files, EMPLOYEES.file_format, EMPLOYEE_TEXT)
-    return staged, employees.read()
+    return load.files, staged, employees.read()
 
 
 def load_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged staff rows that are nowhere in the table after the load."""
-    return reconcile.missing_rows(*_files_and_table(spark, data_dir), EMPLOYEE_TEXT)
+    _, staged, loaded = _files_and_table(spark, data_dir)
+    return reconcile.missing_rows(staged, loaded, EMPLOYEE_TEXT)
 
 
 LOAD_MISSING_ROWS_SQL = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.plans import fragments as sql
 from quayside.sources.frames import read_table
 from quayside.usage import costs, uptime, workload
-from quayside.usage.scope import Scope
+from quayside.usage.scope import EVERYTHING, Scope
 
 THIS_MONTH = Scope.month_so_far(today=date(2024, 2, 26))
 DOLLARS_PER_CREDIT = Decimal(4)
@@ -178,7 +178,7 @@ BILLED_VS_USED_SQL = """
 """
 
 
-def _periods(spark: SparkSession, data_dir: str, scope: Scope = Scope()) -> DataFrame:
+def _periods(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     return uptime.running_periods(read_table(spark, data_dir, "warehouse_events"), scope)
 
 

@@ -20,12 +20,22 @@ class KeyedTable:
 
     A change appends the new rows together with the keys it retires; reading leaves out rows whose
     key was retired later, by one anti join. After ``compact_after`` changes the live rows are
-    rewritten, which keeps that join small. A key may have several rows, and may be null.
+    rewritten, which keeps that join small. A key may be null, and may have several rows unless the
+    caller declares it ``unique``. That promise is not checked; it saves statements a second scan.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        *,
+        unique: bool = False,
+        compact_after: int = 32,
+    ):
         self.spark = spark
         self.key = list(key)
+        self.unique = unique
         self.compact_after = compact_after
         self._entries = Table(spark, path, partition_by=_KIND)
         self.path, self.name = self._entries.path, self._entries.name
@@ -46,7 +56,10 @@ class KeyedTable:
         """Return the live rows of a version, by default the latest."""
         number = self._entries.version(version).number
         rows = self._entries.read_partitions([_ROW], number).alias("stored")
-        retired = self._entries.read_partitions([_RETIRED], number).alias("chosen")
+        # Selecting the key from the full schema would make Spark guess these files to be far
+        # smaller than they are, and broadcast them.
+        narrow = [*self.key, _WRITTEN_IN]
+        retired = self._entries.read_partitions([_RETIRED], number, narrow).alias("chosen")
         later = F.col(f"chosen.{_WRITTEN_IN}") > F.col(f"stored.{_WRITTEN_IN}")
         return rows.join(retired, [*self._same_key(), later], "left_anti").drop(_KIND, _WRITTEN_IN)
 
@@ -64,7 +77,7 @@ class KeyedTable:
         if any(version.operation == REPLACE for version in versions):
             return None
         appended = [version.number for version in versions if version.operation == APPEND]
-        return self._entries.read_added(appended).select(*self.key)
+        return self._entries.read_added(appended, self.key)
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""

@@ -59,6 +59,10 @@ def _partition_value(folder: str) -> str:
     return unquote(folder.rpartition("=")[2])
 
 
+def _as_partition_values(values: Iterable[object]) -> set[str]:
+    return {_NULL_PARTITION if value is None else str(value) for value in values}
+
+
 class Table:
     """The table stored at ``path``, optionally with one sub-folder per value of a column.
 
@@ -113,15 +117,17 @@ class Table:
         state = self.version(version)
         return self._scan(state, state.folders)
 
-    def read_partitions(self, values: Iterable[object], version: int | None = None) -> DataFrame:
+    def read_partitions(
+        self, values: Iterable[object], version: int | None = None, columns: Sequence[str] = ()
+    ) -> DataFrame:
         """Return the rows of some partitions, without even listing the others."""
         state = self.version(version)
-        return self._scan(state, self._folders_of(state, values))
+        return self._scan(state, self._folders_of(state, values), columns)
 
-    def read_added(self, versions: Iterable[int]) -> DataFrame:
+    def read_added(self, versions: Iterable[int], columns: Sequence[str] = ()) -> DataFrame:
         """Return the rows that the given versions wrote."""
         folders = [folder for number in versions for folder in self.version(number).added]
-        return self._scan(self.version(), folders)
+        return self._scan(self.version(), folders, columns)
 
     def read_new_since(self, earlier: int, version: int) -> DataFrame:
         """Return the rows of a version that lie in files which an earlier version did not have."""
@@ -180,7 +186,7 @@ class Table:
         schema, state = self._matching_schema(rows), self.version()
         replaced = set(self._folders_of(state, values))
         added = self._write(rows)
-        strays = {_partition_value(folder) for folder in added} - set(map(str, values))
+        strays = {_partition_value(folder) for folder in added} - _as_partition_values(values)
         if strays:
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
         kept = [folder for folder in state.folders if folder not in replaced]
@@ -225,7 +231,7 @@ class Table:
 
     def _folders_of(self, state: Version, values: Iterable[object]) -> list[str]:
         self._require_partitions()
-        wanted = set(map(str, values))
+        wanted = _as_partition_values(values)
         return [folder for folder in state.folders if _partition_value(folder) in wanted]
 
     def _schema(self, state: Version) -> StructType:
@@ -243,8 +249,11 @@ class Table:
             )
         return stored
 
-    def _scan(self, state: Version, folders: Sequence[str]) -> DataFrame:
-        schema = self._schema(state)
+    def _scan(
+        self, state: Version, folders: Sequence[str], columns: Sequence[str] = ()
+    ) -> DataFrame:
+        stored = self._schema(state)
+        schema = StructType([stored[name] for name in columns]) if columns else stored
         if not folders:
             return empty_frame(self.spark, schema)
         paths = [escape_glob(f"{self._data_path}/{folder}") for folder in folders]

@@ -63,7 +63,8 @@ def unload(
     """Write ``rows`` as files into a new folder.
 
     An existing folder is refused, unless ``overwrite`` gives the function that clears it.
-    ``single_file`` has one task write everything, so it suits small hand-overs only.
+    ``single_file`` has one task write everything, so it suits small hand-overs only. To limit
+    files by bytes, see :func:`rows_per_file`.
     """
     if single_file and max_rows_per_file:
         raise ValueError("a single file cannot also have a size limit")
@@ -84,6 +85,12 @@ def unload(
     )
 
 
+def rows_per_file(rows: DataFrame, file_bytes: int) -> int:
+    """Return the ``max_rows_per_file`` that keeps files to about a size before compression."""
+    (row_bytes,) = rows.agg(F.avg(F.octet_length(F.to_json(F.struct("*"))) + 1)).first()
+    return max(1, int(file_bytes / (row_bytes or 1)))
+
+
 def read_export(
     spark: SparkSession, folder: str, export_format: ExportFormat, schema: StructType | str
 ) -> DataFrame:

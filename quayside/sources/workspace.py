@@ -67,8 +67,8 @@ class Workspace:
     def table(self, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(name), partition_by)
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key)
+    def keyed_table(self, name: str, *key: str, unique: bool = False) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), key, unique=unique)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a table and return its stored rows."""

@@ -37,13 +37,10 @@ def time_since_first(queries: DataFrame, query_type: str) -> DataFrame:
     """
     of_type = queries.where(F.col("query_type") == query_type)
     firsts = per_key(of_type, ["database_name"], F.min("start_time").alias("first_at"))
-    return (
-        queries.join(firsts, "database_name")
-        .where("start_time >= first_at")
-        .transform(
-            per_key,
-            ["database_name", "first_at"],
-            F.count("*").alias("query_count"),
-            F.avg("total_elapsed_time").alias("avg_elapsed_ms"),
-        )
+    since = queries.join(firsts, "database_name").where("start_time >= first_at")
+    return per_key(
+        since,
+        ["database_name", "first_at"],
+        F.count("*").alias("query_count"),
+        F.avg("total_elapsed_time").alias("avg_elapsed_ms"),
     )

@@ -4,6 +4,8 @@ import random
 from datetime import datetime
 from itertools import pairwise
 
+from pyspark.sql import functions as F
+
 from quayside.audience import contacts, networks, visitors
 from quayside.audience.identity import cluster_people
 from quayside.operators.paging import Cursor
@@ -46,6 +48,24 @@ def test_address_functions_are_callable_by_name(spark):
     assert bag(cleaned) == bag([(0, None), (1, ""), (2, "Éva@x")])
 
 
+def test_a_user_supplies_python_functions_in_their_place(spark):
+    @F.udtf(returnType="address_no int, address string")
+    class SplitAtSemicolons:
+        def eval(self, main, others):
+            yield from enumerate([main, *others.split(";")])
+
+    spark.udtf.register("at_semicolons", SplitAtSemicolons)
+    spark.udf.register("folded", lambda address: address.casefold())
+    profiles = literal_frame(
+        spark,
+        [("p", "Straße@x.example", ";B@x.example")],
+        "person_id string, personal_email string, additional_emails string",
+    )
+    listed = contacts.hashed_addresses(profiles, split="at_semicolons", clean="folded")
+    expected = [(0, "strasse@x.example"), (2, "b@x.example")]
+    assert bag(listed.select("address_no", "email")) == bag(expected)
+
+
 def test_an_address_counts_each_candidate_once_and_shows_one_whole_profile(spark):
     lists = [("ip", ",h1,,h2,h3"), ("ip", "h2,h2"), (None, "h1"), ("padded", " h1")]
     ip_hashes = literal_frame(spark, lists, "ip_address string, hash_list string")

@@ -1,13 +1,14 @@
 import random
 from collections import defaultdict
 from datetime import date
+from functools import partial
 
 import pytest
 
 from quayside.audience import memberships
-from quayside.audience.selection import Audience, profiles_of
+from quayside.audience.selection import Audience, export_pages, profiles_of
 from quayside.sources.frames import literal_frame
-from tests.support import bag, values
+from tests.support import bag
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -74,7 +75,10 @@ def test_an_audience_counts_pairs_and_people_and_shows_empty_segments(spark, inp
     assert bag(profiles_of(audience.people(counted, profiles), profiles)) == bag(PROFILES[:4])
 
 
-def test_a_supplied_list_of_people_serves_as_an_audience(spark):
-    listed = literal_frame(spark, [("r",), ("r",), (None,), ("unknown",)], "person_id string")
+def test_a_supplied_list_of_people_is_exported_page_by_page(spark):
+    listed = literal_frame(spark, zip(["r", "r", "p", None, "unknown"]), "person_id string")
     profiles = literal_frame(spark, PROFILES, "person_id string, age int")
-    assert values(profiles_of(listed, profiles), "person_id") == ["r"]
+    export = partial(export_pages, listed, profiles, profiles.columns, page_size=3)
+    expected = [(1, 1, "p", 30), (2, 1, "p", 31), (3, 1, "p", 99), (4, 2, "r", None)]
+    assert bag(export()) == bag(expected)
+    assert bag(export(page_no=2)) == bag(expected[3:])

@@ -68,6 +68,15 @@ def test_statements_count_rows_and_leave_null_conditions_alone(spark, table):
     assert bag(table.read()) == bag(remaining)
 
 
+def test_statements_on_a_unique_key_write_only_the_changed_rows(spark, workspace):
+    table = workspace.keyed_table("accounts", "id", unique=True)
+    table.replace(accounts(spark, *STORED[1:]))
+    statements.update_where(table, F.col("amount") > 30, {"name": F.lit("large")})
+    statements.delete_where(table, F.col("amount") < 30)
+    assert bag(table.read()) == bag([(1, "twin", None), (3, "c", 30), (None, "large", 40)])
+    assert set(values(table.changed_keys(1, 3), "id")) == {None, 2}
+
+
 def test_an_update_may_change_the_key(table):
     statements.update_where(table, F.col("id") == 2, {"id": F.lit(3)})
     assert values(table.read().where("id = 3"), "name") == ["b", "c"]

@@ -1,18 +1,18 @@
 import pytest
 
-from quayside.plans.catalog import PLANS, reference_sql
+from quayside.plans.catalog import PLANS, equivalent_sql
 from tests.oracle import assert_matches_sql
 from tests.support import physical_plan
 
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", [name for name in PLANS if reference_sql(name)])
+@pytest.mark.parametrize("name", [name for name in PLANS if equivalent_sql(name)])
 def test_plan_equals_its_sql_without_slow_operators(spark, data_dir, duck, name):
     result = PLANS[name](spark, data_dir)
     plan = physical_plan(result)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
-    assert_matches_sql(result, duck, reference_sql(name))
+    assert_matches_sql(result, duck, equivalent_sql(name))
 
 
 @pytest.mark.parametrize(

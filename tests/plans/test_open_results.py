@@ -11,7 +11,7 @@ from xml.etree import ElementTree
 from quayside.governance import rules
 from quayside.plans import access, audiences, document_loads, layout, networks, profiling, tagging
 from quayside.plans import fragments as sql
-from quayside.plans.catalog import PLANS, reference_sql
+from quayside.plans.catalog import PLANS, equivalent_sql
 from tests.support import bag, clusters_by_merging_sets
 
 
@@ -24,7 +24,7 @@ def is_binomial(kept, total, chance):
 
 
 def test_every_plan_without_sql_has_a_test_here():
-    without_sql = {f"test_{name}" for name in PLANS if not reference_sql(name)}
+    without_sql = {f"test_{name}" for name in PLANS if not equivalent_sql(name)}
     assert without_sql <= set(globals())
 
 

@@ -9,7 +9,15 @@ from quayside.operators.compare import CheckFailed
 from quayside.sources.backup import Backup
 from quayside.sources.external import FileView
 from quayside.sources.frames import literal_frame
-from quayside.sources.unload import GZIP_CSV, GZIP_JSON, ORC, PARQUET, read_export, unload
+from quayside.sources.unload import (
+    GZIP_CSV,
+    GZIP_JSON,
+    ORC,
+    PARQUET,
+    read_export,
+    rows_per_file,
+    unload,
+)
 from tests.support import bag, values
 
 SCHEMA = "text string, amount decimal(10,4), day date, at timestamp_ntz, last string"
@@ -59,6 +67,12 @@ def test_file_size_options(spark, workspace, options, files):
     assert len(spark.read.parquet(workspace.path("export")).inputFiles()) == files
 
 
+def test_a_size_in_bytes_becomes_a_number_of_rows(spark, tmp_path):
+    rows = spark.range(2_000).selectExpr("sha2(string(id), 256) AS text")
+    unload(rows, str(tmp_path / "export"), max_rows_per_file=rows_per_file(rows, 4_000))
+    assert 1_000 < max(file.stat().st_size for file in tmp_path.rglob("*.gz")) <= 4_000
+
+
 @pytest.mark.parametrize(("keep", "line"), [(False, '{"a":""}'), (True, '{"a":"","b":null}')])
 def test_null_members_are_written_only_on_request(spark, workspace, keep, line):
     rows = literal_frame(spark, [("", None)], "a string, b string")
