@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.ordering import OrderedRows, SortKey, range_sorted
-from quayside.session import shuffle_partitions
 from quayside.sources.frames import broadcast_if_few, literal_frame
 from quayside.sources.table import Table, file_of_row
 from quayside.sources.workspace import materialize
@@ -21,11 +20,12 @@ def write_clustered(
     """Replace ``table`` with files that are sorted inside and hold consecutive ranges of ``keys``.
 
     Keys are column names or expressions. A very frequent key spans several neighbouring files.
-    By default there are as many ``files`` as the session has shuffle partitions.
+    By default there are as many ``files`` as the rows come from, and at least one per core.
     """
     if table.partition_by is not None:
         raise ValueError("cluster a table without a partition column; lead with that key instead")
-    table.replace(range_sorted(rows, keys, files or shuffle_partitions(table.spark)))
+    files = files or max(len(rows.inputFiles()), table.spark.sparkContext.defaultParallelism, 2)
+    table.replace(range_sorted(rows, keys, files))
 
 
 def with_file_number(table: Table) -> DataFrame:

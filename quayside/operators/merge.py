@@ -97,7 +97,7 @@ def merge_outcome(
         if isinstance(clause, Insert)
     ]
     if additions:
-        known = paired.select(*(unchanged[name] for name in key)).distinct().alias("target")
+        known = per_key(paired.select("target.*"), key).alias("target")
         added = winners.join(known, same_key, "left_anti").select(F.coalesce(*additions))
         outcome = outcome.union(added.toDF("row").where("row IS NOT NULL"))
     return outcome.select("row.*")

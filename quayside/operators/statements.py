@@ -23,8 +23,8 @@ from quayside.operators.merge import (
     merge_outcome,
     require_columns,
 )
-from quayside.sources.frames import cached
 from quayside.sources.keyed_table import KeyedTable
+from quayside.sources.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -70,10 +70,10 @@ def merge_into(
         return MergeCounts()
     stored = table.read()
     outcome = merge_outcome(stored, source, table.key, clauses, latest_by, keep_unmatched=False)
-    with cached(outcome):
-        actions = outcome.where(F.col(ACTION) != KEPT).groupBy(ACTION).count()
-        counts = MergeCounts(**dict(actions.collect()))
-        table.replace_keys(outcome, outcome.where(F.col(ACTION) != DELETED).drop(ACTION), batch)
+    outcome = materialize(outcome, "merged")
+    actions = outcome.where(F.col(ACTION) != KEPT).groupBy(ACTION).count()
+    counts = MergeCounts(**dict(actions.collect()))
+    table.replace_keys(outcome, outcome.where(F.col(ACTION) != DELETED).drop(ACTION), batch)
     _log.info("merged into %s: %s", table.name, counts)
     return counts
 

@@ -15,7 +15,11 @@ def _patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_value_masking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disguise rare diagnoses and small areas for analysts, but not for administrators."""
+    """Disguise rare diagnoses and small areas for analysts, but not for administrators.
+
+    Such values can identify a patient even without a name. Returns every record as each of the two
+    roles sees it; the stored values do not change.
+    """
     seen = rules.PATIENT_VALUES.views(_patients(spark, data_dir), ["ANALYST", "SYSADMIN"])
     return seen.select("role_name", "record_id", "diagnosis", "state_code", "zip_code")
 
@@ -39,13 +43,20 @@ PATIENT_VALUE_MASKING_SQL = f"""
 
 
 def patient_secure_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish approved patient columns for a contractor, masking places and shifting dates."""
+    """Publish approved patient columns for a contractor, masking places and shifting dates.
+
+    The extract is written on its own, so its files hold no other column and no unmasked value.
+    Dates of rare diagnoses move later by 5 to 14 days.
+    """
     seen = rules.patient_extract_policy(spark).view(_patients(spark, data_dir), "CONTRACTOR")
     return Workspace(spark).store("patient_extract", seen.select(*rules.EXTRACT_COLUMNS))
 
 
 def contact_masking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show contact details in full to an allowed role, and wholly or partly masked to a guest."""
+    """Show contact details in full to an allowed role, and wholly or partly masked to a guest.
+
+    The guest still sees every row and enough of an address to test with, but cannot reach anyone.
+    """
     profiles = read_table(spark, data_dir, "person_profiles")
     seen = rules.CONTACT_DETAILS.views(profiles, ["ANALYST_FULL", "GUEST"])
     return seen.select("role_name", "person_id", "mobile_phone", "personal_email", "zip_code")
@@ -68,7 +79,11 @@ def _records_by_postal_code(patients: DataFrame) -> DataFrame:
 
 
 def patient_row_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the same postal-code report as two roles, one of them under a row rule and a mask."""
+    """Run the same postal-code report as two roles, one of them under a row rule and a mask.
+
+    The report knows nothing of the policy. Rows hidden from the analyst affect none of its figures,
+    and its groups are the masked codes.
+    """
     patients = _patients(spark, data_dir)
     reports = {
         role: _records_by_postal_code(rules.PATIENT_REPORTING.view(patients, role))
@@ -94,7 +109,11 @@ PATIENT_ROW_POLICY_SQL = """
 
 
 def policy_aware_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete and update as a restricted role, whose statements never reach the hidden records."""
+    """Delete and update as a restricted role, whose statements never reach the hidden records.
+
+    Two of the three statements aim at a diagnosis that the role cannot see. Returns the whole table
+    afterwards, as an administrator sees it.
+    """
     table = Workspace(spark).keyed_table("patient_records", "record_id", unique=True)
     table.replace(_patients(spark, data_dir))
     policy, role, diagnosis = rules.PATIENT_MAINTENANCE, "ETL_DEV", F.col("diagnosis")

@@ -51,7 +51,11 @@ def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audience_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size the adult audience of four segments in the last week, per segment and as a whole."""
+    """Size the adult audience of four segments in the last week, per segment and as a whole.
+
+    A customer sees these figures before ordering an export. Returns memberships and distinct people
+    for each segment, even an empty one, and for ALL, in which a person counts once.
+    """
     profiles = read_table(spark, data_dir, "person_profiles")
     return ADULTS.size(_memberships(spark, data_dir), profiles)
 
@@ -71,7 +75,11 @@ AUDIENCE_COUNT_SQL = f"""
 
 
 def audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every profile row of a regional campaign's people, in stable pages."""
+    """Export every profile row of a regional campaign's people, in stable pages.
+
+    The filter chooses people, not rows, so a person's other profile rows come along. Rows carry a
+    gapless row_no and a page_no, by which a download can be fetched in pieces.
+    """
     profiles = read_table(spark, data_dir, "person_profiles")
     people = REGIONAL_CAMPAIGN.people(_memberships(spark, data_dir), profiles)
     return export_pages(people, profiles, _EXPORTED, PAGE_SIZE)
@@ -94,7 +102,11 @@ AUDIENCE_EXPORT_SQL = f"""
 
 
 def segment_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the planning table that holds the size of every segment on every day."""
+    """Store the planning table that holds the size of every segment on every day.
+
+    Planners look sizes up here instead of counting memberships. A row has the day's memberships,
+    repeats included, and its distinct people.
+    """
     return Workspace(spark).store("segment_planner", daily_counts(_memberships(spark, data_dir)))
 
 
@@ -122,7 +134,11 @@ SEGMENT_AVAILABLE_DAYS_SQL = f"""
 
 
 def segment_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each person's segments per recent day, where one of three chosen ones is among them."""
+    """List each person's segments per recent day, where one of three chosen ones is among them.
+
+    The whole sorted list is kept, because the other segments show what else these people care
+    about.
+    """
     recent = _memberships(spark, data_dir).where(F.col("event_date") >= WEEK[0])
     return segment_lists(recent, containing_any=["seg_100002", "seg_100013", "seg_100040"])
 
@@ -141,10 +157,18 @@ SEGMENT_LIST_OVERLAP_SQL = f"""
 
 
 def segment_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different people each segment reached in the last week."""
+    """Estimate how many different people each segment reached in the last week.
+
+    An exact count shuffles every pair of segment and person. The estimate is typically within one
+    or two percent; the memberships beside it are exact.
+    """
     return estimated_reach(_memberships(spark, data_dir).where(F.col("event_date").between(*WEEK)))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the people whom the id map links through shared hashes, over any number of steps."""
+    """Group the people whom the id map links through shared hashes, over any number of steps.
+
+    One human often has several ids. Every listed person gets the least id of their cluster and its
+    size, and someone linked to nobody is a cluster of one.
+    """
     return cluster_people(read_table(spark, data_dir, "id_map"))

@@ -36,7 +36,11 @@ def _agency_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the contacts at small advertising agencies, in stable pages."""
+    """Find the contacts at small advertising agencies, in stable pages.
+
+    The industry code may stand anywhere in a company's list of codes. Every match appears on
+    exactly one page, and repeated profiles take consecutive numbers.
+    """
     return paginate(_agency_contacts(spark, data_dir), _BUSINESS, PAGE_SIZE)
 
 
@@ -61,7 +65,11 @@ PAGE_OFFSET_SQL = f"""
 
 
 def contact_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the profiles with a primary or secondary address that the pixel feed has seen."""
+    """Find the profiles with a primary or secondary address that the pixel feed has seen.
+
+    This adds names, phones and companies to a bare list of addresses. Each matching profile row
+    appears once, with the sorted addresses that matched.
+    """
     seen = read_table(spark, data_dir, "pixel_feed").select("email")
     return contacts.match_contacts(_profiles(spark, data_dir), seen, _CONTACT)
 
@@ -83,7 +91,11 @@ CONTACT_ENRICHMENT_SQL = f"""
 
 
 def person_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the profiles to the most recently updated row of each consumer."""
+    """Reduce the profiles to the most recently updated row of each consumer.
+
+    Deliveries repeat people. The kept values all come from the same row, source_rows says how many
+    there were, and rows without a consumer id are left out.
+    """
     consumers = _profiles(spark, data_dir).where("consumer_id IS NOT NULL")
     versions = consumers.select("consumer_id", *_CONSUMER, "last_updated")
     latest = latest_per_key(versions, ["consumer_id"], ["last_updated"], count_as="source_rows")
@@ -105,7 +117,10 @@ PERSON_DEDUPE_SQL = f"""
 
 
 def shared_email_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the hashed addresses that several people share, with how many they are."""
+    """List the hashed addresses that several people share, with how many they are.
+
+    A very large group points to a placeholder address and not to a household.
+    """
     return contacts.shared_hashes(_profiles(spark, data_dir))
 
 
@@ -119,7 +134,11 @@ SHARED_EMAIL_GROUPS_SQL = """
 
 
 def shared_email_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair up the different people who share a hashed address."""
+    """Pair up the different people who share a hashed address.
+
+    Such pairs are candidates for a household or a duplicate. Each appears once, the lesser id
+    first.
+    """
     return contacts.people_sharing_a_hash(_profiles(spark, data_dir))
 
 
@@ -131,7 +150,11 @@ SHARED_EMAIL_PAIRS_SQL = """
 
 
 def contact_functions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, clean and hash each profile's personal addresses with user-defined SQL functions."""
+    """List, clean and hash each profile's personal addresses with user-defined SQL functions.
+
+    Partners exchange SHA-256 hashes of trimmed, lower-case addresses. The main address is number 0
+    and the additional ones follow by position; empty ones are dropped but keep their number.
+    """
     contacts.define_address_functions(spark)
     return contacts.hashed_addresses(_profiles(spark, data_dir))
 

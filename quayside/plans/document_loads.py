@@ -15,7 +15,11 @@ from quayside.sources.frames import read_table
 
 
 def book_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn JSON book records into typed columns, setting aside those with an unreadable year."""
+    """Turn JSON book records into typed columns, setting aside those with an unreadable year.
+
+    A list of authors is kept as JSON text. The raw lines are stored too, so that other keys can be
+    extracted later.
+    """
     return load_feed(spark, data_dir, BOOKS, "books").read()
 
 
@@ -33,7 +37,11 @@ BOOK_JSON_LOAD_SQL = f"""
 
 
 def post_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load compressed social posts, picking nested user fields into a flat typed table."""
+    """Load compressed social posts, picking nested user fields into a flat typed table.
+
+    A missing key gives null. Lines that are not JSON objects, or whose counts are not whole
+    numbers, are stored as rejects.
+    """
     return load_feed(spark, data_dir, POSTS, "posts").read()
 
 
@@ -73,7 +81,10 @@ _PERSONS = f"""
 
 
 def family_children_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one document per person, and flatten the children into rows with their parent."""
+    """Store one document per person, and flatten the children into rows with their parent.
+
+    A line may hold one person or an array of them. People without children give no row.
+    """
     return families.children(_persons(spark, data_dir))
 
 
@@ -97,7 +108,11 @@ FAMILY_CHILDREN_FLATTEN_SQL = f"""
 
 
 def family_city_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the years within the cities within the persons, and total them per city."""
+    """Flatten the years within the cities within the persons, and total them per city.
+
+    A stay counts only if it lists years. Every listed year counts, but only whole numbers can be
+    the first or the last.
+    """
     return families.years_by_city(_persons(spark, data_dir))
 
 
@@ -127,7 +142,11 @@ FAMILY_CITY_YEARS_SQL = f"""
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the fields of the post files from all records, and create an empty table for them."""
+    """Infer the fields of the post files from all records, and create an empty table for them.
+
+    A sample would miss rare keys and mixed types. Returns each key path with its JSON kind and how
+    often it is present and null.
+    """
     workspace, stage = open_stage(spark, data_dir, POSTS)
     fields = infer_fields(POSTS.file_format.read(stage, POSTS.files(stage)), "record")
     workspace.table("posts").create(table_schema(fields))
@@ -165,12 +184,19 @@ JSON_SCHEMA_INFERENCE_SQL = f"""
 
 
 def auction_xml_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shred XML auction documents into one typed row per announcement."""
+    """Shred XML auction documents into one typed row per announcement.
+
+    A document that is not well-formed is rejected whole. Within a good one, a missing, empty or
+    unreadable element gives null. The raw documents are stored too.
+    """
     return load_feed(spark, data_dir, AUCTIONS, "auctions").read()
 
 
 def flatten_object(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the JSON properties of every event into one row per key."""
+    """Flatten the JSON properties of every event into one row per key.
+
+    This makes properties queryable without knowing their keys in advance.
+    """
     events = read_table(spark, data_dir, "events").select(
         "event_id", "event_type", json_values.parse_document(F.col("props")).alias("properties")
     )

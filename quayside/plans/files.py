@@ -25,7 +25,11 @@ MIGRATED_TABLES = {"person_profiles": GZIP_JSON, "pixel_feed": GZIP_CSV, "ip_has
 
 
 def account_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back up three tables to compressed files, restore and verify them, and profile the copies."""
+    """Back up three tables to compressed files, restore and verify them, and profile the copies.
+
+    A restored table goes live only if it equals its source row for row. Returns the counts and text
+    length of each restored column, as a record of the move.
+    """
     workspace = Workspace(spark)
 
     def migrate(name: str) -> DataFrame:
@@ -52,7 +56,11 @@ ACCOUNT_MIGRATION_SQL = f"""
 
 
 def columnar_unload_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unload the order lines as Parquet and ORC, load five fields back by name, and total them."""
+    """Unload the order lines as Parquet and ORC, load five fields back by name, and total them.
+
+    Returns the same figures per format, return flag and line status, which shows that either format
+    can carry a hand-over.
+    """
     workspace = Workspace(spark)
     lines = read_table(spark, data_dir, "lineitem")
     wanted = lines.select("l_orderkey", "l_returnflag", "l_linestatus", "l_quantity", "l_shipdate")
@@ -93,7 +101,11 @@ COLUMNAR_UNLOAD_RELOAD_SQL = """
 
 
 def customer_json_unload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unload one JSON object per customer with an array of order keys, and read them back."""
+    """Unload one JSON object per customer with an array of order keys, and read them back.
+
+    This is the shape that a document store imports. Null members are left out, and member_names
+    lists those that each object has.
+    """
     order_keys = (
         read_table(spark, data_dir, "orders")
         .groupBy(F.col("o_custkey").alias("c_custkey"))
@@ -131,7 +143,11 @@ CUSTOMER_JSON_UNLOAD_SQL = """
 
 
 def stage_view_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each customer's orders through a view over CSV files that also sees later unloads."""
+    """Total each customer's orders through a view over CSV files that also sees later unloads.
+
+    The files are queried in place and joined to the stored customers, so nothing has to be loaded
+    first. Customers without orders stay, with a count of 0.
+    """
     orders = read_table(spark, data_dir, "orders")
     folder = Workspace(spark).path("orders")
     early = "o_orderdate < TIMESTAMP_NTZ '1998-01-01'"
@@ -164,7 +180,11 @@ STAGE_VIEW_JOIN_SQL = """
 
 
 def external_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count recent tickets per delivery and state from the files, leaving older ones unopened."""
+    """Count recent tickets per delivery and state from the files, leaving older ones unopened.
+
+    The files are shown as a table whose computed columns are null where a field is unreadable, so
+    every record counts.
+    """
     workspace, stage = open_stage(spark, data_dir, TICKETS)
     tickets = ExternalTable(
         stage,
@@ -205,7 +225,11 @@ EXTERNAL_TABLE_QUERY_SQL = f"""
 
 
 def stage_inventory_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the staff files that are new, updated or removed between two uploads, by content."""
+    """Find the staff files that are new, updated or removed between two uploads, by content.
+
+    Uploading a file again changes its time but need not change its bytes. Returns each name with
+    its old and new size and MD5.
+    """
     workspace, stage = open_stage(spark, data_dir, EMPLOYEES)
     inventory = Inventory(workspace.table("staff_files"))
     inventory.refresh(Stage(spark, f"{stage.root}/{EMPLOYEES.folder}dt=20240205"))

@@ -52,7 +52,11 @@ def _net_changes(interval: str) -> str:
 
 
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the net effect on each row of commits 41 to 80, without consuming them."""
+    """Report the net effect on each row of commits 41 to 80, without consuming them.
+
+    An update is a DELETE of the old values and an INSERT of the new ones. A row that came and went,
+    or was changed back, does not appear, so a copy has the least to apply.
+    """
     return changes.net_changes(_log(spark, data_dir), after=40, until=80)
 
 
@@ -68,7 +72,10 @@ CHANGES_SINCE_SQL = _net_changes("commit_time > '2024-02-10 12:00:00'")
 
 
 def append_only_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the rows first inserted after a point in time, whatever happened to them later."""
+    """Report the rows first inserted after a point in time, whatever happened to them later.
+
+    This suits a reader that cares only about arrivals. Rows have the values they were born with.
+    """
     return changes.appended_rows(_log(spark, data_dir), after=_NOON)
 
 
@@ -80,7 +87,11 @@ APPEND_ONLY_CHANGES_SQL = f"""
 
 
 def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the members as they were at a time, ten minutes before now, and before commit 80."""
+    """Show the members as they were at a time, ten minutes before now, and before commit 80.
+
+    Each state is worked out from the log alone and named in the column as_of, so no snapshot has to
+    be kept.
+    """
     log, now = _log(spark, data_dir), datetime(2024, 2, 26)
     points = {
         "at_time": _NOON,
@@ -101,7 +112,11 @@ TABLE_AS_OF_SQL = f"""
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the members added, removed or changed between commit 40 and now, with what changed."""
+    """List the members added, removed or changed between commit 40 and now, with what changed.
+
+    The comparison uses only the two snapshots, so it also works for tables without a log. Null
+    equals null and nothing else.
+    """
     log = _log(spark, data_dir)
     old, new = changes.state_at(log, 40), changes.state_at(log)
     return changes.compare_snapshots(old, new, ["row_id"]).selectExpr(
@@ -129,7 +144,10 @@ SNAPSHOT_DIFF_SQL = f"""
 
 
 def restore_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo commit 80 and all later ones by appending a single commit; return its records."""
+    """Undo commit 80 and all later ones by appending a single commit; return its records.
+
+    History is kept, so the restore can itself be undone and consumers see it as ordinary changes.
+    """
     log = Workspace(spark).table("member_log")
     log.replace(_log(spark, data_dir))
     appended = changes.restore(log, changes.before_commit(80))
@@ -147,7 +165,11 @@ RESTORE_STATE_SQL = f"""
 
 
 def scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of every member with its validity interval and a surrogate key."""
+    """Store every version of every member with its validity interval and a surrogate key.
+
+    Facts can then be joined to the member as they were at the time. A version lasts until the
+    member's next one, and the latest has no end.
+    """
     details = ["full_name", "email", "full_address"]
     versions = history.versions_of(_log(spark, data_dir), "member_id", details)
     dimension = history.validity_intervals(versions, "member_id").select(

@@ -20,7 +20,11 @@ _ASSESSED = {
 
 
 def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the topic feed in order of day and topic, and report which files hold each pair."""
+    """Rewrite the topic feed in order of day and topic, and report which files hold each pair.
+
+    Readers that filter on day and topic can then skip most files. Files are numbered in key order,
+    and their ranges never interleave.
+    """
     table, keys = Workspace(spark).table("topic_feed"), ["event_date", "topic"]
     clustering.write_clustered(read_table(spark, data_dir, "topic_feed"), table, keys)
     return (
@@ -35,7 +39,11 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well the feeds' loads are clustered on three columns, by overlap and depth."""
+    """Measure how well the feeds' loads are clustered on three columns, by overlap and depth.
+
+    Each load counts as a file. Depth is how many files a lookup of one value may have to read, so 1
+    is ideal. Returns a histogram of depths per column.
+    """
     ranges = {}
     for column, (table, load) in _ASSESSED.items():
         ranges[column] = clustering.file_ranges(
@@ -86,7 +94,11 @@ CLUSTERING_REPORT_SQL = f"""
 
 
 def point_lookup_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search the visits for five cookies and for a piece of a link, opening only likely files."""
+    """Search the visits for five cookies and for a piece of a link, opening only likely files.
+
+    The table is ordered by time, which helps neither search, so a lookup table names the files that
+    can match. The rows are those that a full scan would find.
+    """
     workspace = Workspace(spark)
     visits = workspace.table("page_visits")
     clustering.write_clustered(read_table(spark, data_dir, "page_visits"), visits, ["created_at"])
@@ -117,13 +129,19 @@ POINT_LOOKUP_SEARCH_SQL = """
 
 
 def row_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a repeatable test copy of the topic feed that keeps each row with a chance of 3%."""
+    """Store a repeatable test copy of the topic feed that keeps each row with a chance of 3%.
+
+    Every row is drawn separately, exact copies included, so frequent keys keep their share.
+    """
     sample = sample_rows(read_table(spark, data_dir, "topic_feed"), percent=3, seed=82)
     return Workspace(spark).store("topic_sample", sample)
 
 
 def block_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sample of a tenth of the topic feed's loads, without reading the other loads."""
+    """Store a sample of a tenth of the topic feed's loads, without reading the other loads.
+
+    This is far cheaper than drawing rows but less even, since a load is kept whole or not at all.
+    """
     workspace = Workspace(spark)
     blocks = workspace.table("topic_feed", partition_by="loaded_at")
     blocks.replace(read_table(spark, data_dir, "topic_feed").hint("rebalance", "loaded_at"))

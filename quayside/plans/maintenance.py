@@ -25,7 +25,11 @@ _ORDER_DELIVERY = """
 
 
 def trial_fee_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start charging the members whose trial has ended, by a merge that only updates."""
+    """Start charging the members whose trial has ended, by a merge that only updates.
+
+    A trial ends thirty days after any sign-up date the log has for the member. Returns every member
+    with the fee before and after; members who have left are not brought back.
+    """
     log, today = read_table(spark, data_dir, "member_log"), date(2024, 3, 1)
     members = Workspace(spark).keyed_table("members", "member_id")
     members.replace(
@@ -75,7 +79,11 @@ MERGE_CONDITIONAL_SQL = f"""
 
 
 def customer_order_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert each delivery of customer orders into a table with each customer's latest order."""
+    """Upsert each delivery of customer orders into a table with each customer's latest order.
+
+    A delivery has several orders per customer, so the latest date and then the greatest key wins.
+    Rows record the delivery that inserted them and the one that last wrote them.
+    """
     workspace = Workspace(spark)
     customers, orders = (read_table(spark, data_dir, name) for name in ("customer", "orders"))
     kept = ["c_custkey", "c_name", "o_orderkey", "o_orderstatus", "o_orderpriority"]
@@ -109,7 +117,11 @@ CUSTOMER_ORDER_MERGE_SQL = f"""
 
 
 def order_bulk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a bulk insert, an update and a delete on a stored table of orders."""
+    """Run a bulk insert, an update and a delete on a stored table of orders.
+
+    Later orders are inserted without a priority. Pending orders are then finished, keeping their
+    old status as the priority, and low-priority orders are deleted. Returns the final table.
+    """
     orders = read_table(spark, data_dir, "orders")
     table = Workspace(spark).keyed_table("orders", "o_orderkey", unique=True)
     early = "o_orderdate < TIMESTAMP_NTZ '2001-01-01'"
@@ -137,7 +149,11 @@ ORDER_BULK_CHANGES_SQL = """
 
 
 def patch_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tidy the profiles' states in a checked copy and swap it in; count states in both versions."""
+    """Tidy the profiles' states in a checked copy and swap it in; count states in both versions.
+
+    Readers never see a half-patched table, and the previous version stays available for a swap
+    back.
+    """
     profiles = Workspace(spark).table("person_profiles")
     profiles.replace(read_table(spark, data_dir, "person_profiles"))
     tidy = empty_to_null(ascii_upper(F.trim("state_code")))

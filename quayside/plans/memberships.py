@@ -76,7 +76,11 @@ AUDIENCE_DAILY_RUN_SQL = f"""
 
 
 def topic_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pipe arriving topic files into the raw table, each once, dated by its delivery folder."""
+    """Pipe arriving topic files into the raw table, each once, dated by its delivery folder.
+
+    Suppliers send files at any hour and sometimes twice. Returns the raw table with each row's
+    file. No record is rejected: a missing field is null.
+    """
     workspace, stage = open_stage(spark, data_dir, TOPICS)
     traced = replace(TOPICS, layout=replace(TOPICS.layout, keep_source=True))
     raw = workspace.table("raw_topics", partition_by="event_date")
@@ -89,7 +93,11 @@ TOPIC_FILE_INGEST_SQL = _STAGED_TOPICS
 
 
 def segment_membership_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the stored table of who showed interest in which segment on which day."""
+    """Rebuild the stored table of who showed interest in which segment on which day.
+
+    This is the full computation, needed at the start and after the id map is replaced. A signal
+    gives a row for every person listed under its hash, and nothing is deduplicated.
+    """
     return _rebuilt(Workspace(spark), data_dir).read()
 
 
@@ -97,7 +105,11 @@ SEGMENT_MEMBERSHIP_REBUILD_SQL = sql.MEMBERSHIPS
 
 
 def segment_membership_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a week of memberships current while the signals are appended load by load."""
+    """Keep a week of memberships current while the signals are appended load by load.
+
+    A rebuild takes longer with every day of history; here each run joins only the new signals and
+    then expires old days. Returns the table as it stands after the last run.
+    """
     workspace = Workspace(spark)
     pipeline = _pipeline(workspace, data_dir)
     for signals in in_batches(read_table(spark, data_dir, "topic_feed"), by="loaded_at"):
@@ -113,7 +125,11 @@ SEGMENT_MEMBERSHIP_STREAM_SQL = f"""
 
 
 def membership_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the stored memberships older than a week, and count each day before and after."""
+    """Delete the stored memberships older than a week, and count each day before and after.
+
+    Audiences use only the last week, and this is the largest derived table. Whole days are removed
+    from storage; the retained days' files are not rewritten.
+    """
     workspace = Workspace(spark)
     table = _rebuilt(workspace, data_dir)
 
@@ -143,7 +159,11 @@ MEMBERSHIP_RETENTION_SQL = f"""
 
 
 def membership_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload three wrong days into the raw and membership tables; size each segment and day."""
+    """Reload three wrong days into the raw and membership tables; size each segment and day.
+
+    On those days a score was loaded in place of the topic, and the supplier has sent them again. A
+    day that came without records ends up empty, and all other days stay as they are.
+    """
     workspace, stage = open_stage(spark, data_dir, TOPICS)
     pipeline = _pipeline(workspace, data_dir)
     pipeline.add_signals(read_table(spark, data_dir, "topic_feed"))

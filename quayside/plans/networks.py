@@ -20,7 +20,10 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def ip_person_direct_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the people behind each network address's main hash."""
+    """Store the people behind each network address's main hash.
+
+    This is the narrowest and surest of the maps. Repeated rows on either side multiply.
+    """
     return Workspace(spark).store("ip_people", networks.by_main_hash(*_inputs(spark, data_dir)))
 
 
@@ -30,7 +33,11 @@ IP_PERSON_DIRECT_MAP_SQL = """
 
 
 def ip_person_leading_hashes_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the people behind each address's first sixteen hashes; export map and profiles."""
+    """Store the people behind each address's first sixteen hashes; export map and profiles.
+
+    Lists are ordered best first and can be very long, so their heads give most of the matches for a
+    fraction of the work. The exports are Parquet and are checked by row count.
+    """
     workspace = Workspace(spark)
     ip_hashes, profiles = _inputs(spark, data_dir)
     stored = workspace.store("ip_people", networks.by_leading_hashes(ip_hashes, profiles))
@@ -53,7 +60,11 @@ IP_PERSON_LEADING_HASHES_MAP_SQL = f"""
 
 
 def ip_person_confident_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store everyone whose hash is anywhere in the list of a confidently attributed address."""
+    """Store everyone whose hash is anywhere in the list of a confidently attributed address.
+
+    Leaving out addresses below a confidence of 0.5 is what makes whole lists affordable. Each match
+    has the position, from 0, at which its hash first occurs.
+    """
     people = networks.by_confident_lists(*_inputs(spark, data_dir), Decimal("0.5"))
     return Workspace(spark).store("ip_people", people)
 
@@ -79,7 +90,10 @@ IP_PERSON_CONFIDENT_MAP_SQL = f"""
 
 
 def ip_profile_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every known network address to one profile, and say how many people it might be."""
+    """Resolve every known network address to one profile, and say how many people it might be.
+
+    A caller that can show only one person uses candidate_count to tell how far to trust it.
+    """
     shown = ["first_name", "last_name", "personal_email"]
     return networks.resolve_addresses(*_inputs(spark, data_dir), shown)
 
@@ -101,7 +115,11 @@ IP_PROFILE_LOOKUP_SQL = f"""
 
 
 def ip_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the known addresses per /24 or /48 network, which a Python function works out."""
+    """Total the known addresses per /24 or /48 network, which a Python function works out.
+
+    Networks with very many hashes are offices or carriers, whose addresses say little about a
+    person.
+    """
     addresses = (
         read_table(spark, data_dir, "ip_hashes")
         .groupBy("ip_address")

@@ -24,7 +24,11 @@ def _per_table(
 
 
 def fill_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the share of filled values per column of requested tables, logging the bad requests."""
+    """Store the share of filled values per column of requested tables, logging the bad requests.
+
+    A falling rate is the first sign of a broken delivery. A malformed or unknown table name stores
+    no result and does not stop the other tables.
+    """
     workspace = Workspace(spark)
     job = FillRateJob(
         read=partial(read_table, spark, data_dir),
@@ -48,7 +52,10 @@ FILL_RATE_JOB_SQL = f"""
 
 
 def transpose_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the patient records as one row per column and value, with the name overridden."""
+    """Store the patient records as one row per column and value, with the name overridden.
+
+    In this shape one check can look at any column. Values become text, and nulls keep their rows.
+    """
     patients = read_table(spark, data_dir, "patient_records")
     values = profiling.transpose(patients, ["record_id"], {"patient_name": F.lit("JOHN")})
     return Workspace(spark).store("patient_values", values)
@@ -62,7 +69,10 @@ TRANSPOSE_ROWS_SQL = """
 
 
 def cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct values of the feeds' columns, and rank them as clustering keys."""
+    """Count the distinct values of the feeds' columns, and rank them as clustering keys.
+
+    A clustering key should start with the column that has the fewest values. The counts are exact.
+    """
     return _per_table(spark, data_dir, profiling.clustering_candidates, "topic_feed", "pixel_feed")
 
 
@@ -81,13 +91,20 @@ CARDINALITY_PROFILE_SQL = f"""
 
 
 def cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every column of the largest and the widest table."""
+    """Estimate the distinct values of every column of the largest and the widest table.
+
+    It takes one scan and shuffles only sketches. Estimates are typically within one or two percent,
+    and the row counts beside them are exact.
+    """
     tables = ("topic_feed", "person_profiles")
     return _per_table(spark, data_dir, profiling.distinct_estimates, *tables)
 
 
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the pixel feed with a hash of each row, for finding changed and repeated rows."""
+    """Store the pixel feed with a hash of each row, for finding changed and repeated rows.
+
+    The hash depends on the values alone, and tells null from empty text.
+    """
     feed = read_table(spark, data_dir, "pixel_feed")
     hashed = feed.withColumn("row_hash", fingerprint(feed.columns))
     return Workspace(spark).store("pixel_feed", hashed)

@@ -53,7 +53,11 @@ _FILES = f"""
 
 
 def employee_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staff files past their bad records, keeping rejects and a history per file."""
+    """Load the staff files past their bad records, keeping rejects and a history per file.
+
+    A record is bad unless it has exactly six fields and its start date is a date or null. Every
+    loaded row names its file and line, so it can be traced back.
+    """
     return load_feed(spark, data_dir, EMPLOYEES, "employees").read()
 
 
@@ -83,7 +87,11 @@ LOAD_ERROR_HISTORY_SQL = f"""
 
 
 def load_error_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staff files once under each error policy, and report what became of every file."""
+    """Load the staff files once under each error policy, and report what became of every file.
+
+    A bad record costs only itself under CONTINUE, its file under SKIP_FILE and the whole load under
+    ABORT_STATEMENT. Seeing them side by side helps to choose a policy for a feed.
+    """
     workspace, stage = open_stage(spark, data_dir, EMPLOYEES)
     files = EMPLOYEES.files(stage)
 
@@ -129,7 +137,10 @@ LOAD_ERROR_POLICIES_SQL = f"""
 
 
 def load_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every error that loading the staff files would meet, without loading anything."""
+    """List every error that loading the staff files would meet, without loading anything.
+
+    Each error has its file, line, column and raw record, so that the sender can fix it beforehand.
+    """
     workspace, stage = open_stage(spark, data_dir, EMPLOYEES)
     errors = EMPLOYEES.loader(workspace.table("employees")).validate(stage, EMPLOYEES.files(stage))
     return errors.select(
@@ -152,7 +163,11 @@ LOAD_VALIDATION_SQL = f"""
 
 
 def reject_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch a load's stored rejects and split them into text columns, ready for correction."""
+    """Fetch a load's stored rejects and split them into text columns, ready for correction.
+
+    The files are not read again and may be gone. field_count shows which records were short or
+    wide.
+    """
     workspace, stage = open_stage(spark, data_dir, EMPLOYEES)
     employees = workspace.table("employees")
     load = EMPLOYEES.load(stage, employees)
@@ -169,7 +184,11 @@ REJECT_REPAIR_SQL = f"""
 
 
 def load_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load under required columns, a default and length limits, rejecting or cutting long text."""
+    """Load under required columns, a default and length limits, rejecting or cutting long text.
+
+    Returns every six-field record under both length policies: its stored values if it was loaded,
+    or else the first column that was missing or too long.
+    """
     workspace, stage = open_stage(spark, data_dir, EMPLOYEES)
 
     def load_under(policy: str) -> DataFrame:
@@ -216,16 +235,21 @@ LOAD_COLUMN_RULES_SQL = f"""
 
 
 def load_once_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each upload of the staff files, skipping unchanged ones; then force the last again."""
+    """Load each upload of the staff files, skipping unchanged ones; then force the last again.
+
+    A file is skipped if one of the same name and content was loaded before. Returns what each load
+    did with each file. Forcing repeats rows, which is why it is never the default.
+    """
     workspace, stage = open_stage(spark, data_dir, EMPLOYEES)
     loader = EMPLOYEES.loader(workspace.table("employees"), match_content=True)
     days = list(stage.deliveries(EMPLOYEES.folder))
+    if not days:
+        loader.create_target(stage)
     offered = []
     for day, forced in [*((day, False) for day in days), *((day, True) for day in days[-1:])]:
         upload = Stage(spark, f"{stage.root}/{EMPLOYEES.folder}dt={day:%Y%m%d}")
         load = loader.load(upload, force=forced)
         offered += [(load.load_id, name, day, forced) for name in (*load.files, *load.skipped)]
-    loader.create_target(stage)
     schema = "load_id string, file_path string, delivered_on date, forced boolean"
     return (
         literal_frame(spark, offered, schema)
@@ -284,7 +308,11 @@ LOAD_MISSING_ROWS_SQL = f"""
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the staff load against its files, by counts and by rows that never arrived."""
+    """Check the staff load against its files, by counts and by rows that never arrived.
+
+    Files and table are read afresh, so the check does not depend on what the load reported. A file
+    is reconciled when the table has as many rows from it as it has records.
+    """
     return reconcile.reconcile(*_files_and_table(spark, data_dir), EMPLOYEE_TEXT)
 
 

@@ -24,7 +24,10 @@ def _with_last_commit(live: DataFrame) -> DataFrame:
 
 
 def change_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a copy of the members current by merging their inserts, updates and deletes."""
+    """Keep a copy of the members current by merging their inserts, updates and deletes.
+
+    Returns the copy after the last batch: every live row with the commit that last wrote it.
+    """
     workspace = Workspace(spark)
     copy = Mirror(workspace.keyed_table("members", "row_id"), _with_last_commit)
     replay(_commits(spark, data_dir), workspace.table("member_log"), copy)
@@ -38,7 +41,11 @@ CHANGE_STREAM_MERGE_SQL = f"""
 
 
 def version_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a ledger of all member versions: 0 is current, negative is older, 9999 is deleted."""
+    """Keep a ledger of all member versions: 0 is current, negative is older, 9999 is deleted.
+
+    An update moves all of a member's earlier rows down by one, so any version can be asked for by
+    its age. No row is ever removed.
+    """
     workspace = Workspace(spark)
     ledger = Ledger(workspace.keyed_table("member_ledger", "member_id"), ["full_name"])
     replay(_commits(spark, data_dir), workspace.table("member_log"), ledger)
@@ -76,7 +83,11 @@ VERSION_LEDGER_SQL = """
 
 
 def scd2_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the members' validity intervals current, even though the oldest versions come last."""
+    """Keep the members' validity intervals current, even though the oldest versions come last.
+
+    A late version shortens the stored interval that it falls into. The result equals a full
+    rebuild.
+    """
     workspace = Workspace(spark)
     table = workspace.keyed_table("member_history", *VERSION_ID)
     oldest, *newer = _commits(spark, data_dir)
@@ -98,7 +109,11 @@ def _paying_or_on_trial(live: DataFrame) -> DataFrame:
 
 
 def member_view_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a stored union of the paying and the trial members current from their changes."""
+    """Keep a stored union of the paying and the trial members current from their changes.
+
+    A member who pays while on trial is in both branches, and an update can move a member into or
+    out of either.
+    """
     workspace = Workspace(spark)
     view = Mirror(workspace.keyed_table("member_view", "row_id"), _paying_or_on_trial)
     replay(_commits(spark, data_dir), workspace.table("member_log"), view)
@@ -114,7 +129,11 @@ MEMBER_VIEW_REFRESH_SQL = f"""
 
 
 def member_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep member counts and fee figures per tier current under inserts, updates and deletes."""
+    """Keep member counts and fee figures per tier current under inserts, updates and deletes.
+
+    Each batch subtracts the old values of the rows it changes and adds the new ones. A tier
+    disappears with its last member.
+    """
     workspace = Workspace(spark)
     fees = workspace.keyed_table("member_fees", "row_id")
     mirror = Mirror(fees, lambda live: live.select("row_id", "tier", "fee"))
@@ -144,7 +163,11 @@ MEMBER_TOTALS_REFRESH_SQL = f"""
 
 
 def pricing_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a pricing summary per return flag and line status current as order lines arrive."""
+    """Keep a pricing summary per return flag and line status current as order lines arrive.
+
+    Only sums and counts are carried from batch to batch, so earlier lines are never read again.
+    Lines shipped after 1998-12-01, or without a date, do not count.
+    """
     workspace = Workspace(spark)
     discounted = F.col("l_extendedprice") * (1 - F.col("l_discount"))
     summary = Totals(

@@ -11,7 +11,11 @@ from quayside.sources.frames import read_table
 
 
 def id_map_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored hash-to-people map with its latest JSON delivery."""
+    """Replace the stored hash-to-people map with its latest JSON delivery.
+
+    Every delivery is complete, so no older row may survive. Lines that are not JSON objects are set
+    aside, and readers see the old map until the new one is whole.
+    """
     workspace, stage = open_stage(spark, data_dir, ID_MAP)
     id_map = workspace.table("id_map")
     id_map.replace(read_table(spark, data_dir, "id_map"))
@@ -30,7 +34,11 @@ ID_MAP_RELOAD_SQL = f"""
 
 
 def person_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the supplier's person files into a typed profile table ordered by age."""
+    """Load the supplier's person files into a typed profile table ordered by age.
+
+    The order lets age filters skip files. Empty text is null, and a record with an unreadable age
+    or update time is stored as a reject.
+    """
     return load_feed(spark, data_dir, PERSONS, "persons").read()
 
 
@@ -51,7 +59,11 @@ PERSON_DELIVERY_LOAD_SQL = f"""
 
 
 def ip_map_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the delivery of network addresses, turning its lists of hashes into arrays."""
+    """Load the delivery of network addresses, turning its lists of hashes into arrays.
+
+    Arrays spare later joins the splitting. A record with an unreadable confidence or count is
+    stored as a reject.
+    """
     return load_feed(spark, data_dir, IP_MAP, "ip_map").read()
 
 

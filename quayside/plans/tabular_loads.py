@@ -26,7 +26,11 @@ TICKET_ROUTES = {"nj": "NJ", "lc": "LC"}
 
 
 def population_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the population files that a pattern selects, padding short rows; add file and row."""
+    """Load the population files that a pattern selects, padding short rows; add file and row.
+
+    Notes lie among the CSV files and are not opened. Fields fill the columns strictly by position
+    and stay text, so nothing is rejected.
+    """
     return load_feed(spark, data_dir, POPULATION, "population").read()
 
 
@@ -44,7 +48,11 @@ POPULATION_LOAD_SQL = f"""
 
 
 def taxi_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load fully quoted trip files that have empty numbers and a JSON route inside one field."""
+    """Load fully quoted trip files that have empty numbers and a JSON route inside one field.
+
+    The route becomes an array of points. A record with any unreadable field is stored as a reject
+    that names the column.
+    """
     return load_feed(spark, data_dir, TAXI_TRIPS, "taxi_trips").read()
 
 
@@ -71,7 +79,11 @@ TAXI_TRIP_LOAD_SQL = f"""
 
 
 def mixed_layout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send the records of files that mix staff and bank rows to separate tables by field count."""
+    """Send the records of files that mix staff and bank rows to separate tables by field count.
+
+    Returns where each record went, read back from the three tables. Records that fit neither layout
+    are kept unsplit.
+    """
     workspace = Workspace(spark)
     stage = unpack(archived_lines(spark, data_dir, MIXED_FOLDER), workspace)
     targets = {workspace.table(name): columns for name, columns in MIXED_LAYOUTS.items()}
@@ -133,7 +145,11 @@ _TICKETS = f"""
 
 
 def ticket_stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pipe parking tickets into a staging table, from which consumers route them by state."""
+    """Pipe parking tickets into a staging table, from which consumers route them by state.
+
+    Each consumer has its own position, so a slow one holds up no other. Returns the rows of the
+    staging table and of both routed tables.
+    """
     workspace, staging = _piped_tickets(spark, data_dir)
     routes = [
         AppendRows(workspace.table(name), partial(_registered_in, state))

@@ -26,7 +26,11 @@ def _classified_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def column_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a category for each profile column from its values, and tag the certain ones."""
+    """Suggest a category for each profile column from its values, and tag the certain ones.
+
+    The probability is the share of non-null values that fit the category's pattern. Only 1.00 earns
+    a tag without review, and a tag that someone has set is never replaced.
+    """
     suggestions, _ = _classified_profiles(spark, data_dir)
     return suggestions.withColumn("auto_tagged", is_certain())
 
@@ -86,7 +90,11 @@ AUTO_TAG_SQL = f"""
 
 
 def free_text_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recognise the text columns that hold names, street addresses, cities or occupations."""
+    """Recognise the text columns that hold names, street addresses, cities or occupations.
+
+    These hold personal data but follow no pattern. Returns a row per text column with its likeliest
+    category, if any, and the probability of each. Column names play no part.
+    """
     suggestions = {}
     for name in ("person_profiles", "patient_records"):
         rows = read_table(spark, data_dir, name)

@@ -65,7 +65,10 @@ def _bills_and_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def credits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report this month's billed credits and cost per warehouse and day."""
+    """Report this month's billed credits and cost per warehouse and day.
+
+    Work that the platform books on no warehouse is left out.
+    """
     metering = read_table(spark, data_dir, "warehouse_metering")
     return costs.daily_credits(metering, DOLLARS_PER_CREDIT, THIS_MONTH)
 
@@ -83,7 +86,10 @@ CREDITS_BY_DAY_SQL = f"""
 
 
 def queries_by_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the queries of each database and total their cloud-service credits."""
+    """Count the queries of each database and total their cloud-service credits.
+
+    This shows which data causes the load. Queries without a database form a group of their own.
+    """
     return costs.credits_by_database(read_table(spark, data_dir, "query_history"))
 
 
@@ -96,7 +102,11 @@ QUERIES_BY_DATABASE_SQL = """
 
 
 def idle_cost_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split this month's cost of each warehouse and day into billed, executing and idle amounts."""
+    """Split this month's cost of each warehouse and day into billed, executing and idle amounts.
+
+    A query costs its running time times its warehouse's size and cluster number. What is billed
+    beyond that was idle; overlapping queries can make it negative.
+    """
     return costs.cost_overview(*_bills_and_queries(spark, data_dir), DOLLARS_PER_CREDIT, THIS_MONTH)
 
 
@@ -122,7 +132,11 @@ IDLE_COST_BY_DAY_SQL = _cost_totals("usage_date")
 
 
 def utilization_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each warehouse and day of this month as very active, active or dormant."""
+    """Rate each warehouse and day of this month as very active, active or dormant.
+
+    The rating follows the idle share of cost: up to 25 percent, up to 75, or more. Dormant
+    warehouses are the ones to shrink or to suspend sooner.
+    """
     return costs.utilization(*_bills_and_queries(spark, data_dir), DOLLARS_PER_CREDIT, THIS_MONTH)
 
 
@@ -148,7 +162,10 @@ UTILIZATION_CATEGORY_SQL = f"""
 
 
 def billed_vs_used(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the time and cost that all queries used with what the account was billed."""
+    """Compare the time and cost that all queries used with what the account was billed.
+
+    Returns three rows: ACTUAL use, the GIVEN bill, and IDLE_TIME_COST, the gap between them.
+    """
     usage = _bills_and_queries(spark, data_dir)
     return costs.used_against_billed(*usage, Decimal("1.94"), credits_per_second=Decimal("0.0003"))
 
@@ -209,7 +226,11 @@ _UPTIME = f"""
 
 
 def uptime_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how often and how long each warehouse ran on each day."""
+    """Report how often and how long each warehouse ran on each day.
+
+    Many short cycles mean that it suspends too eagerly. A period counts wholly for the day it
+    began.
+    """
     return uptime.uptime(_periods(spark, data_dir))
 
 
@@ -232,7 +253,11 @@ UPTIME_BY_WAREHOUSE_SQL = f"""
 
 
 def warehouse_event_numbering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the warehouse events in time order, over the whole table and per warehouse."""
+    """Number the warehouse events in time order, over the whole table and per warehouse.
+
+    The numbers have no gaps, so neighbouring events can be found by arithmetic. Identical events
+    take consecutive numbers.
+    """
     return uptime.number_events(read_table(spark, data_dir, "warehouse_events"))
 
 
@@ -250,7 +275,10 @@ WAREHOUSE_EVENT_NUMBERING_SQL = """
 
 
 def workload_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report gigabytes scanned, written, returned and spilled, and hours, per warehouse and day."""
+    """Report gigabytes scanned, written, returned and spilled, and hours, per warehouse and day.
+
+    Spilled data is the sign of a warehouse that is too small for its queries.
+    """
     return workload.daily_volume(read_table(spark, data_dir, "query_history"))
 
 
@@ -272,7 +300,10 @@ WORKLOAD_VOLUME_SQL = f"""
 
 
 def query_time_since_creation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the average query time in each database since a table was first built there."""
+    """Measure the average query time in each database since a table was first built there.
+
+    Earlier queries ran on a database without data of its own and would flatter the average.
+    """
     queries = read_table(spark, data_dir, "query_history")
     timed = workload.time_since_first(queries, "CREATE_TABLE_AS_SELECT")
     return timed.withColumnRenamed("first_at", "created_at")

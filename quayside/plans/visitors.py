@@ -21,7 +21,11 @@ PLACEHOLDER_HASH = hashlib.sha256(b"none@blank.example").hexdigest()
 
 
 def visit_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the page visits with the people behind them, found by address or hash, then cookie."""
+    """Store the page visits with the people behind them, found by address or hash, then cookie.
+
+    This turns anonymous traffic into named leads. A cookie may belong to several people, and each
+    distinct combination of person, feed row and visit appears once.
+    """
     resolved = visitors.resolve_visits(
         read_table(spark, data_dir, "pixel_feed"),
         read_table(spark, data_dir, "person_profiles"),
@@ -43,7 +47,11 @@ VISIT_RESOLUTION_SQL = """
 
 
 def unresolved_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each pixel's visitors whose cookie the feed has never resolved."""
+    """Find each pixel's visitors whose cookie the feed has never resolved.
+
+    They are the traffic that resolution misses. Returns their visits and the first and last of
+    them; visits without a cookie form one group per pixel.
+    """
     visits, feed = (read_table(spark, data_dir, name) for name in ("page_visits", "pixel_feed"))
     return visitors.unresolved_cookies(visits, feed)
 
@@ -62,7 +70,10 @@ UNRESOLVED_VISITORS_SQL = """
 
 
 def feed_cursor_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the page of resolved cookies at a time cursor, without the placeholder hash."""
+    """Fetch the page of resolved cookies at a time cursor, without the placeholder hash.
+
+    An application polls the feed this way, at a cost that does not grow as it reads further.
+    """
     feed = read_table(spark, data_dir, "pixel_feed")
     reader = visitors.FeedReader(feed, PLACEHOLDER_HASH, PAGE_SIZE)
     return reader.page(Cursor((datetime(2024, 2, 1, 22, 32),)))
@@ -80,7 +91,11 @@ FEED_CURSOR_PAGE_SQL = """
 
 
 def resolution_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean each delivery of resolved visitors and upsert it into one table by identity."""
+    """Clean each delivery of resolved visitors and upsert it into one table by identity.
+
+    Amounts lose their currency signs, separators and units, and records without an identity are set
+    aside. The latest record of an identity replaces all of its values, even with nulls.
+    """
     workspace, stage = open_stage(spark, data_dir, RESOLUTIONS)
     identities = workspace.keyed_table("identities", "identity_id")
     visitors.merge_resolutions(stage, workspace.table("resolutions", "delivered_on"), identities)

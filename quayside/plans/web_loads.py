@@ -14,7 +14,11 @@ _PAGE = "f[1] AS account_id, raw[2] AS title, raw[3] AS page_path, raw[4] AS url
 
 
 def visit_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export of page visits, removing stray quotes and converting times to UTC."""
+    """Load the export of page visits, removing stray quotes and converting times to UTC.
+
+    Unreadable coordinates become null, but an unreadable time rejects the record. That also catches
+    the records whose fields a semicolon in the title has shifted.
+    """
     return load_feed(spark, data_dir, VISITS, "visits").read()
 
 
@@ -32,7 +36,11 @@ VISIT_EXPORT_LOAD_SQL = f"""
 
 
 def track_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the tracking export, keeping each time as a UTC instant and its original offset."""
+    """Load the tracking export, keeping each time as a UTC instant and its original offset.
+
+    The offset, in minutes, preserves the visitor's local time. An unreadable time rejects the
+    record.
+    """
     return load_feed(spark, data_dir, TRACK, "track").read()
 
 
@@ -52,7 +60,11 @@ TRACK_EXPORT_LOAD_SQL = f"""
 
 
 def pixel_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the export of resolved cookies to the feed, checking that no record went missing."""
+    """Append the export of resolved cookies to the feed, checking that no record went missing.
+
+    New rows count as ingested at the start of their delivery day. Returns the whole feed
+    afterwards.
+    """
     workspace, stage = open_stage(spark, data_dir, RESOLVED_COOKIES)
     feed = workspace.table("pixel_feed")
     feed.replace(read_table(spark, data_dir, "pixel_feed"))

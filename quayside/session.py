@@ -17,12 +17,23 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next stage another shuffle.
+    # Split a hot join key early, and even where that costs the next stage another shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON object that names a member twice is read (the last one wins), not rejected.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every expression slows plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Incremental jobs repeat the same plans, whose generated code the default cache would evict.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On a single machine one JVM does all the work, for one user, and throughput is what counts.
+LOCAL_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 _JOBS_AT_ONCE = 4
@@ -39,7 +50,7 @@ def build_session(
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.ui.showConsoleProgress", "false")
+            .config(map=LOCAL_SETTINGS)
         )
     return builder.config(map=dict(settings or {})).getOrCreate()
 

@@ -8,7 +8,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from quayside.session import shuffle_partitions
 from quayside.sources.filesystem import FileSystem
 from quayside.sources.stage import Stage
 from quayside.sources.workspace import Workspace
@@ -24,7 +23,7 @@ def unpack(lines: DataFrame, workspace: Workspace, gzip: bool = False) -> Stage:
     """
     parts, root = workspace.path("unpacking"), workspace.path("stage")
     (
-        lines.repartition(shuffle_partitions(workspace.spark), "file_path")
+        lines.repartition(workspace.spark.sparkContext.defaultParallelism, "file_path")
         .sortWithinPartitions("file_path", "line_no")
         .select("file_path", "line_text")
         .write.partitionBy("file_path")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -63,8 +64,9 @@ def stack_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory and disk while the block uses them several times."""
-    rows.persist()
+    # Spark shares one cache among equal plans. The tag keeps concurrent jobs out of each other's.
+    own = rows.withColumn("_cache_tag", F.lit(uuid.uuid4().hex)).persist()
     try:
-        yield rows
+        yield own.drop("_cache_tag")
     finally:
-        rows.unpersist()
+        own.unpersist()

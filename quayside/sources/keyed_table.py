@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.sources.frames import empty_frame
+from quayside.sources.frames import empty_frame, quoted
 from quayside.sources.table import APPEND, COMPACT, REPLACE, Positions, Table
 
 _KIND, _ROW, _RETIRED = "entry_kind", "row", "retired"
@@ -54,19 +54,17 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the live rows of a version, by default the latest."""
-        number = self._entries.version(version).number
-        rows = self._entries.read_partitions([_ROW], number).alias("stored")
-        # Selecting the key from the full schema would make Spark guess these files to be far
-        # smaller than they are, and broadcast them.
-        narrow = [*self.key, _WRITTEN_IN]
-        retired = self._entries.read_partitions([_RETIRED], number, narrow).alias("chosen")
-        later = F.col(f"chosen.{_WRITTEN_IN}") > F.col(f"stored.{_WRITTEN_IN}")
-        return rows.join(retired, [*self._same_key(), later], "left_anti").drop(_KIND, _WRITTEN_IN)
+        rows, retired = self._rows_and_retired_keys(version)
+        return self._join(rows, retired, "<", "left_anti")
 
     def read_keys(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """Return the live rows whose key occurs in ``keys``."""
-        chosen = keys.select(*self.key).distinct().alias("chosen")
-        return self.read(version).alias("stored").join(chosen, self._same_key(), "left_semi")
+        rows, retired = self._rows_and_retired_keys(version)
+        # One join in place of two, since Spark cannot split a hot key between consecutive joins.
+        wanted = keys.select(*self.key, F.lit(0).alias(_WRITTEN_IN))
+        marks = wanted.union(retired).groupBy(*self.key)
+        since = marks.agg(F.max(_WRITTEN_IN).alias(_WRITTEN_IN), F.min(_WRITTEN_IN).alias("_least"))
+        return self._join(rows, since.where("_least = 0"), ">=", "left_semi")
 
     def changed_keys(self, after: int, until: int) -> DataFrame | None:
         """Return the keys touched after one version and up to another, possibly repeated.
@@ -112,8 +110,19 @@ class KeyedTable:
         """Rewrite the live rows, so that reading needs no join."""
         self._entries.replace(self._as_entries(self.read(), _ROW), operation=COMPACT)
 
-    def _same_key(self) -> list[Column]:
-        return [F.col(f"stored.{name}").eqNullSafe(F.col(f"chosen.{name}")) for name in self.key]
+    def _rows_and_retired_keys(self, version: int | None) -> tuple[DataFrame, DataFrame]:
+        number = self._entries.version(version).number
+        # Selecting the key from the full schema would make Spark guess these files to be far
+        # smaller than they are, and broadcast them.
+        retired = self._entries.read_partitions([_RETIRED], number, [*self.key, _WRITTEN_IN])
+        return self._entries.read_partitions([_ROW], number), retired
+
+    def _join(self, rows: DataFrame, keys: DataFrame, written: str, how: str) -> DataFrame:
+        """Match rows to keys, null included, comparing their versions by ``written``."""
+        tests = [f"stored.{name} <=> marked.{name}" for name in map(quoted, self.key)]
+        tests.append(f"stored.{_WRITTEN_IN} {written} marked.{_WRITTEN_IN}")
+        matched = rows.alias("stored").join(keys.alias("marked"), F.expr(" AND ".join(tests)), how)
+        return matched.drop(_KIND, _WRITTEN_IN)
 
     def _as_entries(self, rows: DataFrame, kind: str) -> DataFrame:
         return rows.withColumns({_WRITTEN_IN: F.lit(self.version_number() + 1), _KIND: F.lit(kind)})

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quayside.operators.grouping import per_key
 from quayside.operators.skew import skew_join
-from quayside.sources.frames import cached
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.table import Positions
 from quayside.sources.workspace import materialize
@@ -151,10 +150,10 @@ class StoredSummary(DerivedTable):
     def _update(self, changes: Sequence[Change], positions: Positions) -> None:
         (change,) = changes
         signed = self._signed(change.new_rows(), 1).union(self._signed(change.old_rows(), -1))
-        with cached(self._net(signed)) as difference:
-            stored = self.table.read_keys(difference).where("copies IS NOT NULL")
-            counts = self._net(stored.select(*difference.columns).union(difference))
-            self.table.replace_keys(difference, self._with_figures(counts), positions=positions)
+        difference = materialize(self._net(signed), "difference")
+        stored = self.table.read_keys(difference).where("copies IS NOT NULL")
+        counts = self._net(stored.select(*difference.columns).union(difference))
+        self.table.replace_keys(difference, self._with_figures(counts), positions=positions)
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         value = F.col(self._column).alias("value")

@@ -18,9 +18,9 @@ from quayside.operators.history import (
     validity_intervals,
     versions_of,
 )
-from quayside.sources.frames import cached
 from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.table import Positions, Table
+from quayside.sources.workspace import materialize
 
 # Turns each row into any number of rows, without regard to the other rows of its batch.
 RowWise = Callable[[DataFrame], DataFrame]
@@ -111,13 +111,13 @@ class Totals:
         for name, term in self.terms.items():
             parts |= {f"{name}_sum": F.sum(term), f"{name}_count": F.count(term)}
         groups = rows.where(self.where).groupBy(*self.table.key)
-        with cached(groups.agg(*(part.alias(name) for name, part in parts.items()))) as added:
-            self.table.create(self._with_averages(added).schema)
-            both = self.table.read_keys(added).select(*added.columns).union(added)
-            totals = both.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in parts))
-            # A sum of decimal sums would have a wider type with every batch.
-            totals = self._with_averages(totals.to(added.schema.toNullable()))
-            self.table.replace_keys(added, totals, positions=positions)
+        added = materialize(groups.agg(*(part.alias(name) for name, part in parts.items())))
+        self.table.create(self._with_averages(added).schema)
+        both = self.table.read_keys(added).select(*added.columns).union(added)
+        totals = both.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in parts))
+        # A sum of decimal sums would have a wider type with every batch.
+        totals = self._with_averages(totals.to(added.schema))
+        self.table.replace_keys(added, totals, positions=positions)
 
     def _with_averages(self, totals: DataFrame) -> DataFrame:
         return totals.withColumns(

@@ -4,8 +4,9 @@ from unittest.mock import Mock
 import pytest
 
 from quayside.sources.archive import unpack
-from quayside.sources.frames import literal_frame
+from quayside.sources.frames import cached, literal_frame
 from quayside.sources.workspace import shared_folder
+from tests.support import physical_plan
 
 ARCHIVE_SCHEMA = "file_path string, line_no bigint, line_text string"
 
@@ -31,6 +32,14 @@ def test_a_workspace_removes_nothing_outside_itself(workspace, tmp_path):
     assert Path(tmp_path).exists()
 
 
+def test_equal_plans_keep_their_own_caches(spark):
+    with cached(spark.range(3)) as outer:
+        with cached(spark.range(3)) as inner:
+            assert inner.columns == ["id"]
+        assert "InMemoryTableScan" in physical_plan(outer.select("id"))
+    assert "InMemoryTableScan" not in physical_plan(outer.select("id"))
+
+
 @pytest.mark.parametrize("gzip", [False, True])
 def test_archived_lines_become_files_in_line_order(spark, workspace, gzip):
     path = "a/dt=20240205/ünï 50%+[1].csv"
