@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import tokens
-from quayside.operators.grouping import latest_per_key
+from quayside.operators.grouping import latest_per_key, per_key
 from quayside.operators.joins import join_array
 from quayside.operators.skew import HotKeys, skew_join
 
@@ -54,12 +54,12 @@ def resolve_addresses(
     seen = ip_hashes.where("ip_address IS NOT NULL").select("ip_address", leading_hashes)
     owners = known.select("email_hash", "person_id")
     hot = HotKeys.find(seen, owners, "email_hash")
-    candidates = skew_join(seen.distinct(), owners.distinct(), "email_hash", hot)
+    candidates = skew_join(seen.distinct(), _in_bundles(owners), "email_hash", hot)
     chosen = (
-        candidates.select("ip_address", "person_id")
+        candidates.select("ip_address", "person_id", "people")
         .distinct()
         .groupBy("ip_address")
-        .agg(F.count("*").alias("candidate_count"), F.min("person_id").alias("person_id"))
+        .agg(F.sum("people").alias("candidate_count"), F.min("person_id").alias("person_id"))
     )
     versions = known.select(*dict.fromkeys(["person_id", "last_updated", *columns]))
     latest = latest_per_key(versions, ["person_id"], ["last_updated"])
@@ -87,6 +87,19 @@ def network_of(address: Column, v4_bits: int = 24, v6_bits: int = 48) -> Column:
     return networks(address)
 
 
+def _in_bundles(owners: DataFrame) -> DataFrame:
+    """Let one row stand for all the ``people`` who have a hash and no other.
+
+    No other hash can reach them a second time, so they can be counted without being listed. That
+    keeps a placeholder hash from pairing every address with every person.
+    """
+    hashes = F.min("email_hash") != F.max("email_hash")
+    kinds = per_key(owners, ["person_id"], hashes.alias("has_several"))
+    apart = F.when(F.col("has_several"), F.col("person_id")).alias("apart")
+    bundles = owners.distinct().join(kinds, "person_id").groupBy("email_hash", apart)
+    return bundles.agg(F.min("person_id").alias("person_id"), F.count("*").alias("people"))
+
+
 def _by_listed_hash(ip_hashes: DataFrame, profiles: DataFrame, **matching) -> DataFrame:
     hashes = tokens(F.col("hash_list")).alias("hashes")
     lists = ip_hashes.select("ip_address", F.col("email_hash").alias("main_hash"), hashes)

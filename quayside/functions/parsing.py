@@ -8,15 +8,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import matches_whole
+from quayside.functions.text import empty_to_null, matches_whole
 from quayside.functions.times import from_epoch
 
 _YEAR = "(?!0000)[0-9]{4}"
 
 # As browsers print it: Tue Feb 06 2024 14:03:22 GMT-0330 (zone name).
+_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _BROWSER_TIME = (
-    rf"[A-Za-z]{{3}} [A-Z][a-z]{{2}} [0-9]{{2}} {_YEAR} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    r" GMT[+-][0-9]{2}[0-5][0-9](?: \(.*\))?"
+    rf"(?s)\A\S+ ([A-Z][a-z]{{2}} [0-9]{{2}} {_YEAR} {_CLOCK} GMT[+-][0-9]{{2}}[0-5][0-9])"
+    r"(?: \(.*\))?\z"
 )
 
 # Seconds since 1970 of the first and the last moment of the years 1 to 9999.
@@ -58,15 +59,15 @@ def epoch_seconds(text: Column) -> Column:
 
 def browser_time(text: Column) -> Column:
     """Read a browser's date text as a UTC time, ignoring weekday and zone name."""
-    instant = F.try_to_timestamp(F.substring(text, 5, 29), F.lit("MMM dd yyyy HH:mm:ss 'GMT'Z"))
-    return F.when(matches_whole(text, _BROWSER_TIME), from_epoch(F.unix_seconds(instant)))
+    stamp = F.regexp_extract(text, _BROWSER_TIME, 1)
+    instant = F.try_to_timestamp(empty_to_null(stamp), F.lit("MMM dd yyyy HH:mm:ss 'GMT'Z"))
+    return from_epoch(F.unix_seconds(instant))
 
 
 def browser_offset(text: Column) -> Column:
     """Read the UTC offset of a browser's date text, in signed minutes."""
-    hours_and_minutes = F.substring(text, 29, 5).try_cast("int")
-    minutes = (hours_and_minutes / 100).cast("int") * 60 + hours_and_minutes % 100
-    return F.when(matches_whole(text, _BROWSER_TIME), minutes)
+    offset = F.substring(F.regexp_extract(text, _BROWSER_TIME, 1), -5, 5).try_cast("int")
+    return (offset / 100).cast("int") * 60 + offset % 100
 
 
 def number_matrix(text: Column) -> Column:

@@ -123,13 +123,20 @@ def day(text: str) -> str:
     return f"if(regexp_full_match({text}, '{shape}'), {month_first}, {iso_day(text)})"
 
 
+def _browser_part(text: str, group: int) -> str:
+    shape = r"(?s)^\S+ ([A-Z][a-z]{2} \d\d \d{4} \d\d:\d\d:\d\d) GMT([+-]\d\d[0-5]\d)( \(.*\))?$"
+    return f"regexp_extract({text}, '{shape}', {group})"
+
+
 def browser_offset(text: str) -> str:
-    minutes = f"try_cast({text}[30:31] AS INT) * 60 + try_cast({text}[32:33] AS INT)"
-    return f"(CASE {text}[25:29] WHEN ' GMT+' THEN 1 WHEN ' GMT-' THEN -1 END * ({minutes}))"
+    hours_and_minutes = f"try_cast({_browser_part(text, 2)} AS INT)"
+    return f"({hours_and_minutes} // 100 * 60 + {hours_and_minutes} % 100)"
 
 
 def browser_time(text: str) -> str:
-    return f"(try_strptime({text}[5:24], '%b %d %Y %H:%M:%S') - to_minutes({browser_offset(text)}))"
+    local = f"try_strptime({_browser_part(text, 1)}, '%b %d %Y %H:%M:%S')"
+    offset = browser_offset(text)
+    return f"if(abs({offset}) <= 18 * 60, {local} - to_minutes({offset}), NULL)"
 
 
 def readable(text: str, value: str) -> str:

@@ -29,9 +29,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# On a single machine one JVM does all the work, for one user, and throughput is what counts.
+# A local session has one user, so streaming queries may share its class loader and generated code.
 LOCAL_SETTINGS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

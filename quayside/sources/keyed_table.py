@@ -1,4 +1,4 @@
-"""Tables that are changed key by key, at a cost that follows the change and not the table."""
+"""Tables that are changed key by key, without rewriting the rows that stay the same."""
 
 from __future__ import annotations
 

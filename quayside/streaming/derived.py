@@ -52,6 +52,8 @@ class DerivedTable(ABC):
         self.table = table
         self._upstream = [source for source in sources if isinstance(source, DerivedTable)]
         self._sources = [item.table if item in self._upstream else item for item in sources]
+        if len({item.name for item in self._sources}) < len({item.path for item in self._sources}):
+            raise ValueError(f"the sources of {table.name} must have different names")
 
     def read(self) -> DataFrame:
         return self.table.read()

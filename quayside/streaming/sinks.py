@@ -84,12 +84,9 @@ class Intervals:
         arrived = versions_of(rows, self.key, self.columns)
         self.table.create(arrived.withColumn(END, F.col(START)).schema)
         earliest = per_key(arrived, [self.key], F.min(START).alias("earliest"))
-        reopened = (
-            self.table.read()
-            .join(earliest, self.key)
-            .where(f"{END} IS NULL OR {END} >= earliest")
-            .select(*arrived.columns)
-        )
+        touched = self.table.read().join(earliest, self.key)
+        reopened = touched.where(f"{END} IS NULL OR {END} >= earliest").select(*arrived.columns)
+        reopened = materialize(reopened, "reopened")
         intervals = validity_intervals(reopened.union(arrived), self.key)
         self.table.replace_keys(reopened, intervals, positions=positions)
 
@@ -111,7 +108,7 @@ class Totals:
         for name, term in self.terms.items():
             parts |= {f"{name}_sum": F.sum(term), f"{name}_count": F.count(term)}
         groups = rows.where(self.where).groupBy(*self.table.key)
-        added = materialize(groups.agg(*(part.alias(name) for name, part in parts.items())))
+        added = materialize(groups.agg(*(part.alias(name) for name, part in parts.items())), "sums")
         self.table.create(self._with_averages(added).schema)
         both = self.table.read_keys(added).select(*added.columns).union(added)
         totals = both.groupBy(*self.table.key).agg(*(F.sum(name).alias(name) for name in parts))

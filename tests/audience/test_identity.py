@@ -78,6 +78,14 @@ def test_an_address_counts_each_candidate_once_and_shows_one_whole_profile(spark
     assert bag(resolved) == bag([("ip", 2, "a", None)])
 
 
+def test_a_placeholder_hash_is_counted_without_pairing_everyone(spark):
+    crowd = spark.range(100_000)
+    ip_hashes = crowd.selectExpr("string(id) AS ip_address", "'placeholder' AS hash_list")
+    profiles = crowd.selectExpr("'placeholder' AS email_hash", "id AS person_id", "0 last_updated")
+    resolved = networks.resolve_addresses(ip_hashes, profiles, [])
+    assert resolved.groupBy("candidate_count").count().collect() == [(100_000, 100_000)]
+
+
 def test_networks_are_canonical(spark):
     expected = {
         "192.0.2.77": "192.0.2.0/24",

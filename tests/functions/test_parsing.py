@@ -8,7 +8,7 @@ from quayside.functions import parsing
 from tests.support import evaluate
 
 ISLAND = "Tue Feb 06 2024 22:03:22 GMT-0330 (Island Time)"
-SPRING = "Sun Mar 10 2024 02:30:00 GMT+0000"
+SPRING = "dom. Mar 10 2024 02:30:00 GMT+0000"
 
 # Each conversion with what it reads, and with text that it must refuse.
 CASES = {
