@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from quayside.governance.masks import HIDDEN, Mask
-from quayside.governance.policy import Policy
+from quayside.governance.policy import Policy, RowRule
 from quayside.operators.merge import Insert
 from quayside.operators.statements import delete_where, merge_into
 from quayside.sources.frames import literal_frame
@@ -25,12 +25,13 @@ ObjectPath = Sequence[str]
 LEVELS = ("database", "schema", "table", "column")
 
 _ASSIGNMENTS = "object_path array<string>, tag_name string, tag_value string"
+_COLUMNS = "column_path array<string>"
 
 
 def columns_of(spark: SparkSession, tables: Mapping[ObjectPath, DataFrame]) -> DataFrame:
     """Return the column_path of every column of the tables at the given paths."""
     paths = [([*path, name],) for path, rows in tables.items() for name in rows.columns]
-    return literal_frame(spark, paths, "column_path array<string>")
+    return literal_frame(spark, paths, _COLUMNS)
 
 
 class TagStore:
@@ -90,6 +91,16 @@ class TagStore:
         return found
 
 
+def hide_tagged_table(tags: TagStore, path: ObjectPath, tag_name: str, tag_value: str) -> RowRule:
+    """Return a row rule that hides all rows for as long as the table has or inherits a tag."""
+
+    def visible(role: str) -> Column:
+        table = literal_frame(tags.spark, [(list(path),)], _COLUMNS)
+        return F.lit(tags.search(table, tag_name, tag_value).isEmpty())
+
+    return visible
+
+
 @dataclass(frozen=True)
 class TagMasking:
     """Masks every column on which a tag has a given value, with one mask per data type.

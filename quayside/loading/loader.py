@@ -160,7 +160,7 @@ class Loader:
 
     def _check(self, stage: Stage, files: Files, format_options: dict) -> DataFrame:
         file_format = self.file_format.with_options(**format_options)
-        return self.layout.check(stage.lines(files, file_format.line_end), file_format)
+        return self.layout.check(file_format.lines(stage, files), file_format)
 
     def _store(
         self,

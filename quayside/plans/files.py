@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from quayside.feeds.tabular import EMPLOYEES, TICKETS
 from quayside.functions import parsing
 from quayside.functions.paths import file_name
+from quayside.loading.layout import Layout, text_fields
+from quayside.loading.loader import Loader
 from quayside.operators.profiling import column_profile
 from quayside.plans import fragments as sql
 from quayside.plans.staging import open_stage
 from quayside.session import side_by_side
 from quayside.sources.backup import Backup
 from quayside.sources.external import ExternalTable, FileView, Inventory
+from quayside.sources.formats import CSV
 from quayside.sources.frames import read_table, stack_labelled
 from quayside.sources.stage import Stage
 from quayside.sources.unload import GZIP_CSV, GZIP_JSON, ORC, PARQUET, read_export, unload
@@ -23,6 +26,9 @@ from quayside.sources.workspace import Workspace
 
 MIGRATED_TABLES = {"person_profiles": GZIP_JSON, "pixel_feed": GZIP_CSV, "ip_hashes": GZIP_CSV}
 
+_COMPANY = ("person_id", "company_name", "company_description")
+_ORDINARY_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def account_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up three tables to compressed files, restore and verify them, and profile the copies.
@@ -55,6 +61,25 @@ ACCOUNT_MIGRATION_SQL = f"""
 """
 
 
+def multiline_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand company descriptions over as ordinary CSV and load them back, line breaks and all.
+
+    Other systems write a line break inside a quoted field as it is. Such records are put together
+    again without one task having to read a whole file. The loaded table equals its source.
+    """
+    workspace = Workspace(spark)
+    stage, companies = Stage(spark, workspace.path("stage")), workspace.table("companies")
+    profiles = read_table(spark, data_dir, "person_profiles").select(*_COMPANY)
+    profiles.write.csv(stage.root, **_ORDINARY_CSV)
+    file_format = CSV.with_options(line_end="\n", null_tokens=("",), max_record_lines=100_000)
+    layout = Layout(text_fields(*_COMPANY), exact_field_count=True)
+    Loader(companies, file_format, layout).load(stage)
+    return companies.read()
+
+
+MULTILINE_CSV_LOAD_SQL = f"SELECT {', '.join(_COMPANY)} FROM person_profiles"
+
+
 def columnar_unload_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unload the order lines as Parquet and ORC, load five fields back by name, and total them.
 

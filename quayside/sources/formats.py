@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import json_values
-from quayside.functions.text import literal_pattern
+from quayside.functions.text import literal_pattern, without
 from quayside.functions.xml_values import parse_xml
+from quayside.sources.multiline import join_broken_lines
 from quayside.sources.stage import Files, Stage
 
 # A line end that no JSON or XML text can contain, for files that are one document of many lines.
@@ -34,13 +35,17 @@ class FileFormat(ABC):
     def with_options(self, **options) -> Self:
         return dataclasses.replace(self, **options)
 
+    def lines(self, stage: Stage, files: Files) -> DataFrame:
+        """Return file_path, line_no and the unparsed line of every record, header or blank."""
+        return stage.lines(files, self.line_end)
+
     def is_record(self) -> Column:
-        """Test a row of :meth:`Stage.lines`."""
+        """Test a row of :meth:`lines`."""
         return (F.col("line_no") > self.header_lines) & (F.col("line") != "")
 
     def read(self, stage: Stage, files: Files) -> DataFrame:
         """Query files in place: file_path, line_no, line and the parsed ``record``."""
-        lines = stage.lines(files, self.line_end).where(self.is_record())
+        lines = self.lines(stage, files).where(self.is_record())
         return lines.withColumn("record", self.parse(F.col("line")))
 
     @abstractmethod
@@ -67,7 +72,8 @@ class DelimitedFormat(FileFormat):
     Inside an ``enclosure`` the delimiter is text and a doubled enclosure stands for one. An
     enclosed field is never null, so ``""`` and ``"NULL"`` stay text. Spark's CSV parser reports
     neither that distinction nor a record's field count, which is why a pattern splits the line.
-    An ``escape`` character makes the following character plain text, in any field.
+    An ``escape`` character makes the following character plain text, in any field. Raising
+    ``max_record_lines`` lets enclosed fields hold line breaks, at the cost of sorting the lines.
     """
 
     delimiter: str = ","
@@ -75,12 +81,23 @@ class DelimitedFormat(FileFormat):
     escape: str | None = None
     null_tokens: tuple[str, ...] = ("", "NULL", "null")
     trim: bool = False
+    max_record_lines: int = 1
 
     def __post_init__(self):
         marks = [mark for mark in (self.delimiter, self.enclosure, self.escape) if mark is not None]
         if any(len(mark) != 1 for mark in marks) or len(set(marks)) != len(marks):
             raise ValueError("delimiter, enclosure and escape must be different single characters")
 
+    def lines(self, stage: Stage, files: Files) -> DataFrame:
+        lines = super().lines(stage, files)
+        if self.max_record_lines == 1 or self.enclosure is None:
+            return lines
+        text = F.col("line")
+        if self.escape is not None:
+            text = F.regexp_replace(text, f"(?s){literal_pattern(self.escape)}.", "")
+        quotes = F.length(text) - F.length(without(text, self.enclosure))
+        return join_broken_lines(lines, quotes, self.max_record_lines, self.line_end or "\n")
+
     def parse(self, line: Column) -> Column:
         return F.transform(self._tokens(line), self._decode)
 

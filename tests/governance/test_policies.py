@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from quayside.governance import masks, rules
 from quayside.governance.policy import MappedAccess, Policy, hide_rows
-from quayside.governance.tags import TagMasking, TagStore, columns_of
+from quayside.governance.tags import TagMasking, TagStore, columns_of, hide_tagged_table
 from quayside.sources.frames import literal_frame
 from tests.support import bag, evaluate, physical_plan, values
 
@@ -122,6 +122,14 @@ def test_retagging_changes_what_is_masked(spark, records, workspace):
     assert first_row() == (0, "***", "***", None)
 
 
+def test_an_inherited_tag_can_close_a_whole_table(spark, records, workspace):
+    tags = TagStore(spark, workspace.path("tags"))
+    policy = Policy(rows=hide_tagged_table(tags, TABLE, "level", "red"))
+    assert policy.view(records, "GUEST").count() == 4
+    tags.assign([(TABLE[:2], "level", "red")])
+    assert policy.view(records, "GUEST").isEmpty()
+
+
 def test_tags_are_searched_by_name_value_and_object(spark, records, workspace):
     tags, other = TagStore(spark, workspace.path("tags")), ("db", "sales", "records")
     tags.assign([(("db",), "level", "green"), (TABLE, "level", "red"), (other[:2], "owner", "me")])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import json_values
 from quayside.sources.formats import CSV, SEMICOLON_EXPORT, WHOLE_FILE, JsonFormat, XmlFormat
-from tests.support import evaluate, values
+from tests.support import bag, evaluate, values
 
 
 @pytest.mark.parametrize(
@@ -64,6 +64,28 @@ def test_a_field_of_a_million_characters_is_read_whole(spark, escape):
     assert parsed == ["a", 'x,"y' * 250_000, "b"]
 
 
+def test_records_with_line_breaks_are_joined_across_splits(
+    stage, deliver, configure, like_a_cluster
+):
+    configure({"spark.sql.files.maxPartitionBytes": 500})
+    chance, text = random.Random(11), io.StringIO()
+    records = [
+        [str(number), "".join(chance.choices('a,"\n', k=chance.randint(0, 12)))]
+        for number in range(400)
+    ]
+    csv.writer(text, lineterminator="\n").writerows(records)
+    deliver("notes.csv", text.getvalue())
+    file_format = CSV.with_options(max_record_lines=20, null_tokens=())
+    read = file_format.read(stage, stage.files()).collect()
+    assert bag(row.record for row in read) == bag(records)
+
+
+def test_a_stray_quote_swallows_no_lines(stage, deliver):
+    deliver("notes.csv", '1,5" nail', "2,b", '3,7" nail', '4,"d', 'e"', '5,"open', "6,f")
+    records = CSV.with_options(max_record_lines=2).read(stage, stage.files())
+    assert values(records, "line_no") == [1, 2, 3, 4, 6, 7]
+
+
 def test_ambiguous_marks_are_refused():
     with pytest.raises(ValueError, match="different single characters"):
         CSV.with_options(escape=",")
