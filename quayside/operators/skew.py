@@ -80,7 +80,8 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, hot: HotKeys | None =
             .when(_hash(key).isin(*copied), F.sequence(F.lit(0), F.lit(hot.salts - 1)))
             .otherwise(F.lit([0]))
         )
-        return rows.dropna(subset=key).withColumn(_SALT, own).withColumn(_SALT, F.explode(salts))
+        keyed = rows.where(F.isnotnull(key))
+        return keyed.withColumn(_SALT, own).withColumn(_SALT, F.explode(salts))
 
     left, right = salted(left, hot.left, hot.right), salted(right, hot.right, hot.left)
     return left.join(right, [key, _SALT]).drop(_SALT)

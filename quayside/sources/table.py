@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import posixpath
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -135,9 +136,11 @@ class Table:
         return self._scan(state, [folder for folder in state.folders if folder not in known])
 
     def files(self) -> list[str]:
-        """Return the names of the table's data files, which do not depend on where it is kept."""
+        """Return the table's data files by relative name, those of a write in the order written."""
         uris = self.read().inputFiles()
-        return sorted(_WRITE_FOLDER + uri.rpartition(f"/{_WRITE_FOLDER}")[2] for uri in uris)
+        names = [_WRITE_FOLDER + uri.rpartition(f"/{_WRITE_FOLDER}")[2] for uri in uris]
+        # Spark pads a file's number to five digits only, so longer names come later.
+        return sorted(names, key=lambda name: (posixpath.dirname(name), len(name), name))
 
     def read_files(self, files: Iterable[str]) -> DataFrame:
         """Return the rows of some of :meth:`files`."""

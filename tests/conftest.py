@@ -50,7 +50,9 @@ def deliver(stage):
         file = Path(stage.root, path)
         file.parent.mkdir(parents=True, exist_ok=True)
         content = "".join(line + line_end for line in lines).encode()
-        file.write_bytes(gzip.compress(content, mtime=0) if path.endswith(".gz") else content)
+        unfinished = file.with_name(".uploading")
+        unfinished.write_bytes(gzip.compress(content, mtime=0) if path.endswith(".gz") else content)
+        unfinished.replace(file)
 
     return write
 

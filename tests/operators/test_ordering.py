@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside.operators import paging
-from quayside.operators.ordering import OrderedRows, ascending, range_sorted
+from quayside.operators.ordering import OrderedRows, ascending, range_sorted, with_row_id
 from quayside.operators.paging import Cursor, next_cursor, page_after, page_at, paginate
 from quayside.sources.frames import literal_frame
 from tests.support import bag, largest_partition_share
@@ -56,6 +56,12 @@ def test_numbering_within_a_key_that_does_not_lead_the_order(skewed):
     assert bag(actual) == bag(skewed.select("*", in_key))
 
 
+def test_row_ids_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    rows = spark.range(200, numPartitions=4).selectExpr("nullif(id % 7, 0) AS value")
+    first_try, retry = (rows.sortWithinPartitions(F.rand(seed)) for seed in (1, 2))
+    assert bag(with_row_id(first_try, "row_id")) == bag(with_row_id(retry, "row_id"))
+
+
 def test_exact_copies_are_split_between_partitions(spark):
     copies = spark.range(4_000).select(F.lit("same").alias("key"))
     assert largest_partition_share(range_sorted(copies, ["key"], 8)) < 0.25

@@ -1,6 +1,7 @@
 """Pipes and consumers deliver every row once, wherever they are stopped."""
 
 import shutil
+import time
 from unittest.mock import patch
 
 import pytest
@@ -95,15 +96,17 @@ def test_a_lagging_consumer_catches_up_on_its_own(spark, consumer, workspace):
     assert values(odds.table.read(), "id") == [1, 3]
 
 
-def test_a_running_pipe_feeds_a_running_consumer(pipe, deliver, workspace):
+def test_a_running_pipe_feeds_a_running_consumer(spark, pipe, deliver, workspace):
     copy = AppendRows(workspace.table("copy"), lambda rows: rows)
-    jobs = [pipe, Consumer(pipe.loader.target, copy)]
-    queries = [job.start(every="100 milliseconds") for job in jobs]
+    consumer = Consumer(Table(spark, pipe.loader.target.path), copy)
+    queries = [job.start(every="100 milliseconds") for job in (pipe, consumer)]
+    deadline = time.monotonic() + 120
     try:
         for number in (1, 2):
             deliver(f"inbox/{number}.csv", str(number))
-            for query in queries:
-                query.processAllAvailable()
+            while workspace.table("copy").version().number < number:
+                assert time.monotonic() < deadline and all(query.isActive for query in queries)
+                time.sleep(0.1)
     finally:
         for query in queries:
             query.stop()
