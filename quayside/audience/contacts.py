@@ -8,10 +8,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.frames import quoted
 from quayside.operators.grouping import per_key
 from quayside.operators.joins import pairs_within
 from quayside.operators.ordering import with_row_id
-from quayside.sources.frames import quoted
 
 _SINGLE_ADDRESSES = ("personal_email", "business_email")
 _ADDRESS_LISTS = ("additional_emails", "programmatic_emails")

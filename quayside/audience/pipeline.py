@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.audience.memberships import memberships
 from quayside.feeds.suppliers import TOPICS
 from quayside.operators.retention import expire_days
-from quayside.sources.filesystem import Remover
 from quayside.sources.stage import Stage
-from quayside.sources.table import Table
 from quayside.streaming.consumer import Consumer
 from quayside.streaming.pipe import Pipe
 from quayside.streaming.sinks import AppendRows
+from quayside.tables.filesystem import Remover
+from quayside.tables.table import Table
 
 RETENTION_DAYS = 7
 

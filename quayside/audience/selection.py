@@ -9,9 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame
 from quayside.operators.grouping import per_key
 from quayside.operators.paging import page_at, paginate
-from quayside.sources.frames import literal_frame
 
 WHOLE_AUDIENCE = "ALL"
 

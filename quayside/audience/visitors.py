@@ -13,9 +13,9 @@ from quayside.operators.joins import join_any_key
 from quayside.operators.paging import Cursor, next_cursor, page_after
 from quayside.operators.skew import HotKeys, skew_join
 from quayside.operators.statements import upsert_latest
-from quayside.sources.keyed_table import KeyedTable
 from quayside.sources.stage import Stage
-from quayside.sources.table import Table
+from quayside.tables.keyed_table import KeyedTable
+from quayside.tables.table import Table
 
 FEED_ORDER = ("created_at", "feed_id", "partner_uid", "pixel_id", "email_hash")
 

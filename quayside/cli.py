@@ -16,7 +16,7 @@ from quayside.operators.retention import expire_days
 from quayside.plans.catalog import PLANS, purpose
 from quayside.session import build_session
 from quayside.sources.stage import Stage
-from quayside.sources.table import Table
+from quayside.tables.table import Table
 
 FEEDS = {
     feed.folder.rstrip("/"): feed

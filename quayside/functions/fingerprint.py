@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.sources.frames import column
+from quayside.frames import column
 
 # Spark's JSON and CSV writers cut times to milliseconds unless they are given these formats.
 EXACT_TIME_OPTIONS = {

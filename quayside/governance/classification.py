@@ -9,11 +9,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame
 from quayside.functions.numbers import hundredths
 from quayside.functions.text import matches_whole
 from quayside.governance.tags import ObjectPath
 from quayside.operators.profiling import transpose
-from quayside.sources.frames import literal_frame
 
 IDENTIFIER, QUASI_IDENTIFIER = "IDENTIFIER", "QUASI_IDENTIFIER"
 

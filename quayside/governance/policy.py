@@ -11,12 +11,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import column, stack_labelled
 from quayside.governance.masks import Mask
 from quayside.operators.merge import require_columns
 from quayside.operators.statements import delete_where, update_where
-from quayside.sources.frames import column, stack_labelled
-from quayside.sources.keyed_table import KeyedTable
-from quayside.sources.table import Table
+from quayside.tables.keyed_table import KeyedTable
+from quayside.tables.table import Table
 
 # Gives the condition under which a role sees a row. Null hides the row.
 RowRule = Callable[[str], Column]

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from quayside.frames import literal_frame
 from quayside.governance.masks import HIDDEN, Mask
 from quayside.governance.policy import Policy, RowRule
 from quayside.operators.merge import Insert
 from quayside.operators.statements import delete_where, merge_into
-from quayside.sources.frames import literal_frame
-from quayside.sources.keyed_table import KeyedTable
+from quayside.tables.keyed_table import KeyedTable
 
 ObjectPath = Sequence[str]
 

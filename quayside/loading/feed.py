@@ -8,7 +8,7 @@ from quayside.loading.layout import Layout
 from quayside.loading.loader import Loader, LoadResult, OnError
 from quayside.sources.formats import FileFormat
 from quayside.sources.stage import Files, Stage
-from quayside.sources.table import Table
+from quayside.tables.table import Table
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from quayside.functions import json_values
-from quayside.sources.workspace import materialize
+from quayside.tables.workspace import materialize
 
 MAX_COLUMNS = 10_000
 

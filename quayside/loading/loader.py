@@ -11,14 +11,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import broadcast_if_few, cached, literal_frame
 from quayside.functions.times import utc_now
 from quayside.loading.layout import ERROR, IS_RECORD, LINE, Layout, rejects_of
 from quayside.loading.log import LoadLog
-from quayside.sources.filesystem import Remover
 from quayside.sources.formats import FileFormat
-from quayside.sources.frames import broadcast_if_few, cached, literal_frame
 from quayside.sources.stage import Files, Stage
-from quayside.sources.table import Table
+from quayside.tables.filesystem import Remover
+from quayside.tables.table import Table
 
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.times import utc_literal
-from quayside.sources.table import Table
+from quayside.tables.table import Table
 
 
 class LoadLog:

@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import functions as F
 
+from quayside.frames import cached
 from quayside.sources.formats import DelimitedFormat
-from quayside.sources.frames import cached
 from quayside.sources.stage import Files, Stage
-from quayside.sources.table import Table
+from quayside.tables.table import Table
 
 
 def split_by_field_count(

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame, stack_labelled
 from quayside.loading.loader import Loader, LoadResult
 from quayside.operators.compare import CheckFailed
 from quayside.sources.formats import DelimitedFormat
-from quayside.sources.frames import literal_frame, stack_labelled
 from quayside.sources.stage import Files, Stage
 
 

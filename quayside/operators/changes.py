@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import utc_literal, utc_now
 from quayside.operators.compare import CheckFailed
-from quayside.sources.table import Table
-from quayside.sources.workspace import materialize
+from quayside.tables.table import Table
+from quayside.tables.workspace import materialize
 
 INSERT, DELETE = "INSERT", "DELETE"
 LOG_COLUMNS = ("row_id", "commit_seq", "commit_time", "change_action", "is_update")

@@ -8,10 +8,10 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.frames import broadcast_if_few, literal_frame
 from quayside.operators.ordering import OrderedRows, SortKey, range_sorted
-from quayside.sources.frames import broadcast_if_few, literal_frame
-from quayside.sources.table import Table, file_of_row
-from quayside.sources.workspace import materialize
+from quayside.tables.table import Table, file_of_row
+from quayside.tables.workspace import materialize
 
 
 def write_clustered(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.grouping import per_key
-from quayside.sources.workspace import materialize
+from quayside.tables.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

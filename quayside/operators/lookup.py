@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.sources.table import Table, file_of_row
+from quayside.tables.table import Table, file_of_row
 
 GRAM_LENGTH = 3
 

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.sources.frames import column
-from quayside.sources.workspace import materialize
+from quayside.frames import column
+from quayside.tables.workspace import materialize
 
 SortKey = Column | str
 

@@ -10,10 +10,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame
 from quayside.functions.times import utc_literal, utc_now
 from quayside.operators.profiling import fill_rates
-from quayside.sources.frames import literal_frame
-from quayside.sources.table import Table
+from quayside.tables.table import Table
 
 # Up to three plain identifiers: database.schema.table.
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*){0,2}", re.ASCII)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType, VariantType
 
+from quayside.frames import column, literal_frame, text_columns
 from quayside.functions.numbers import hundredths
-from quayside.sources.frames import column, literal_frame, text_columns
 
 _SEMI_STRUCTURED = (VariantType, ArrayType, MapType, StructType)
 

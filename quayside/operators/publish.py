@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 
 from quayside.operators.compare import CheckFailed
-from quayside.sources.table import Table
+from quayside.tables.table import Table
 
 # Takes the live rows and the written copy, and says whether the copy is acceptable.
 Check = Callable[[DataFrame, DataFrame], bool]

@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 from datetime import date, timedelta
 
-from quayside.sources.filesystem import Remover
-from quayside.sources.table import Table
+from quayside.tables.filesystem import Remover
+from quayside.tables.table import Table
 
 _log = logging.getLogger(__name__)
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame
 from quayside.functions.fingerprint import fingerprint
-from quayside.sources.frames import literal_frame
-from quayside.sources.table import Table
+from quayside.tables.table import Table
 
 _DRAW_BITS = 53
 

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import column
 from quayside.session import shuffle_partitions
-from quayside.sources.frames import column
 
 MAX_HOT_KEYS = 100
 

@@ -23,8 +23,8 @@ from quayside.operators.merge import (
     merge_outcome,
     require_columns,
 )
-from quayside.sources.keyed_table import KeyedTable
-from quayside.sources.workspace import materialize
+from quayside.tables.keyed_table import KeyedTable
+from quayside.tables.workspace import materialize
 
 _log = logging.getLogger(__name__)
 

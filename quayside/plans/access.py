@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.frames import read_table, stack_labelled
 from quayside.governance import rules
-from quayside.sources.frames import read_table, stack_labelled
-from quayside.sources.workspace import Workspace
+from quayside.tables.workspace import Workspace
 
 
 def _patients(spark: SparkSession, data_dir: str) -> DataFrame:

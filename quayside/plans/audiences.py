@@ -16,9 +16,9 @@ from quayside.audience.memberships import (
     segment_lists,
 )
 from quayside.audience.selection import Audience, export_pages
+from quayside.frames import read_table
 from quayside.plans import fragments as sql
-from quayside.sources.frames import read_table
-from quayside.sources.workspace import Workspace
+from quayside.tables.workspace import Workspace
 
 WEEK = (date(2024, 2, 19), date(2024, 2, 25))
 PAGE_SIZE = 5_000

@@ -1,50 +1,28 @@
-"""Finds the plans by name."""
+"""Finds the plans by name: every public function of this package that takes (spark, data_dir)."""
 
 from __future__ import annotations
 
+import importlib
 import inspect
-from collections.abc import Callable
+import pkgutil
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.plans import (
-    access,
-    audiences,
-    contacts,
-    document_loads,
-    files,
-    history,
-    layout,
-    maintenance,
-    memberships,
-    networks,
-    profiling,
-    staff_loads,
-    streams,
-    supplier_loads,
-    tabular_loads,
-    tagging,
-    usage,
-    visitors,
-    web_loads,
-)
+from quayside import plans
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (
-    *(memberships, audiences, contacts, networks, visitors),
-    *(supplier_loads, web_loads, staff_loads, tabular_loads, document_loads, files),
-    *(history, maintenance, streams),
-    *(usage, access, tagging, profiling, layout),
-)
-
-# Every public function that one of the modules defines is a plan.
-PLANS: dict[str, Plan] = {
-    name: member
-    for module in MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
-}
+
+def _find_plans() -> Iterator[Plan]:
+    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        for name, member in vars(importlib.import_module(found.name)).items():
+            is_public = inspect.isfunction(member) and not name.startswith("_")
+            if is_public and list(inspect.signature(member).parameters) == ["spark", "data_dir"]:
+                yield member
+
+
+PLANS = {plan.__name__: plan for plan in _find_plans()}
 
 
 def purpose(name: str) -> str:

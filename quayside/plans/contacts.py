@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.audience import contacts
+from quayside.frames import read_table
 from quayside.operators.grouping import latest_per_key
 from quayside.operators.paging import page_at, paginate
 from quayside.plans.audiences import PAGE_SIZE
-from quayside.sources.frames import read_table
 
 ADVERTISING_AGENCIES = "7311"
 SMALL_COMPANIES = ("1 to 10", "11 to 25", "26 to 50", "51 to 100", "101 to 250")

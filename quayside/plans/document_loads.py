@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from quayside.feeds import families
 from quayside.feeds.documents import AUCTIONS, BOOKS, POSTS
+from quayside.frames import read_table
 from quayside.functions import json_values
 from quayside.loading.inference import infer_fields, table_schema
 from quayside.plans import fragments as sql
 from quayside.plans.staging import load_feed, open_stage
-from quayside.sources.frames import read_table
 
 
 def book_json_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.feeds.tabular import EMPLOYEES, TICKETS
+from quayside.frames import read_table, stack_labelled
 from quayside.functions import parsing
 from quayside.functions.paths import file_name
 from quayside.loading.layout import Layout, text_fields
@@ -19,10 +20,9 @@ from quayside.session import side_by_side
 from quayside.sources.backup import Backup
 from quayside.sources.external import ExternalTable, FileView, Inventory
 from quayside.sources.formats import CSV
-from quayside.sources.frames import read_table, stack_labelled
 from quayside.sources.stage import Stage
 from quayside.sources.unload import GZIP_CSV, GZIP_JSON, ORC, PARQUET, read_export, unload
-from quayside.sources.workspace import Workspace
+from quayside.tables.workspace import Workspace
 
 MIGRATED_TABLES = {"person_profiles": GZIP_JSON, "pixel_feed": GZIP_CSV, "ip_hashes": GZIP_CSV}
 

@@ -7,10 +7,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.frames import read_table, stack_labelled
 from quayside.operators import changes, history
 from quayside.plans import fragments as sql
-from quayside.sources.frames import read_table, stack_labelled
-from quayside.sources.workspace import Workspace
+from quayside.tables.workspace import Workspace
 
 _NOON = datetime(2024, 2, 10, 12)
 _PAYLOAD = ("member_id", "full_name", "email", "full_address", "tier", "fee", "signup_date")

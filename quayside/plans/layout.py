@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.frames import read_table, stack_labelled
 from quayside.operators import clustering
 from quayside.operators.lookup import FileLookup
 from quayside.operators.sampling import sample_blocks, sample_result, sample_rows
-from quayside.sources.frames import read_table, stack_labelled
-from quayside.sources.workspace import Workspace
+from quayside.tables.workspace import Workspace
 
 # The columns whose clustering is assessed: their table, and the column that names a row's load.
 _ASSESSED = {

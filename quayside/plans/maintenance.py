@@ -7,14 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.frames import read_table, stack_labelled
 from quayside.functions.text import ascii_upper, empty_to_null
 from quayside.operators import changes
 from quayside.operators.merge import Delete, Insert, Update
 from quayside.operators.publish import no_rows_where, publish, same_row_count
 from quayside.operators.statements import delete_where, insert_into, merge_into, update_where
 from quayside.plans import fragments as sql
-from quayside.sources.frames import read_table, stack_labelled
-from quayside.sources.workspace import Workspace
+from quayside.tables.workspace import Workspace
 
 TRIAL_DAYS, FULL_FEE = 30, 90
 

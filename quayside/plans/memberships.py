@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from quayside.audience.memberships import as_counted, daily_counts, memberships
 from quayside.audience.pipeline import RETENTION_DAYS, MembershipPipeline, laid_out
 from quayside.feeds.suppliers import TOPICS
+from quayside.frames import read_table
 from quayside.functions.paths import delivery_day, uncompressed_path
 from quayside.operators.retention import expire_days
 from quayside.plans import fragments as sql
 from quayside.plans.staging import open_stage
-from quayside.sources.frames import read_table
-from quayside.sources.table import Table
-from quayside.sources.workspace import Workspace
 from quayside.streaming.pipe import Pipe
 from quayside.streaming.replay import in_batches
+from quayside.tables.table import Table
+from quayside.tables.workspace import Workspace
 
 # The first day that topic_feed does not cover, and the days that it holds wrongly.
 FIRST_NEW_DAY = date(2024, 2, 26)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.audience import networks
+from quayside.frames import read_table
 from quayside.plans import fragments as sql
 from quayside.sources.backup import Backup
-from quayside.sources.frames import read_table
 from quayside.sources.unload import PARQUET
-from quayside.sources.workspace import Workspace
+from quayside.tables.workspace import Workspace
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

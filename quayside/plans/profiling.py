@@ -8,12 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.frames import read_table, stack_labelled
 from quayside.functions.fingerprint import fingerprint
 from quayside.operators import profiling
 from quayside.operators.profiler import FillRateJob
 from quayside.plans import fragments as sql
-from quayside.sources.frames import read_table, stack_labelled
-from quayside.sources.workspace import Workspace
+from quayside.tables.workspace import Workspace
 
 
 def _per_table(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.feeds.tabular import EMPLOYEE_TEXT, EMPLOYEES
+from quayside.frames import literal_frame, stack_labelled
 from quayside.loading import reconcile
 from quayside.loading.layout import PARSING, Field, Layout
 from quayside.loading.loader import LoadAborted, OnError
@@ -16,9 +17,8 @@ from quayside.loading.log import LoadLog, load_history
 from quayside.plans import fragments as sql
 from quayside.plans.staging import load_feed, open_stage
 from quayside.session import side_by_side
-from quayside.sources.frames import literal_frame, stack_labelled
 from quayside.sources.stage import Files, Stage
-from quayside.sources.table import Table
+from quayside.tables.table import Table
 
 _AS_TEXT = (*EMPLOYEE_TEXT, "start_date_text")
 _REQUIRED = ("first_name", "email")

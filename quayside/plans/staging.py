@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.frames import read_table
 from quayside.loading.feed import Feed
 from quayside.sources.archive import unpack
-from quayside.sources.frames import read_table
 from quayside.sources.stage import Stage
-from quayside.sources.table import Table
-from quayside.sources.workspace import Workspace
+from quayside.tables.table import Table
+from quayside.tables.workspace import Workspace
 
 
 def archived_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.frames import read_table, stack_labelled
 from quayside.operators.changes import payload_columns
 from quayside.operators.history import VERSION_ID
 from quayside.plans import fragments as sql
-from quayside.sources.frames import read_table, stack_labelled
-from quayside.sources.workspace import Workspace
 from quayside.streaming.derived import StoredSummary
 from quayside.streaming.replay import in_batches, replay
 from quayside.streaming.sinks import Intervals, Ledger, Mirror, Totals
+from quayside.tables.workspace import Workspace
 
 
 def _commits(spark: SparkSession, data_dir: str) -> list[DataFrame]:

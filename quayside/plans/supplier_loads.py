@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feeds.suppliers import ID_MAP, IP_MAP, PERSONS
+from quayside.frames import read_table
 from quayside.plans import fragments as sql
 from quayside.plans.staging import load_feed, open_stage
-from quayside.sources.frames import read_table
 
 
 def id_map_reload(spark: SparkSession, data_dir: str) -> DataFrame:

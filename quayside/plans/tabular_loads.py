@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.feeds.tabular import MIXED_FOLDER, MIXED_LAYOUTS, POPULATION, TAXI_TRIPS, TICKETS
+from quayside.frames import stack_labelled
 from quayside.loading.log import LoadLog
 from quayside.loading.mixed import split_by_field_count
 from quayside.plans import fragments as sql
 from quayside.plans.staging import archived_lines, load_feed, open_stage
 from quayside.sources.archive import unpack
 from quayside.sources.formats import CSV_WITH_HEADER
-from quayside.sources.frames import stack_labelled
-from quayside.sources.table import Table
-from quayside.sources.workspace import Workspace
 from quayside.streaming.consumer import Consumer, run_together
 from quayside.streaming.pipe import Pipe
 from quayside.streaming.sinks import AppendRows
+from quayside.tables.table import Table
+from quayside.tables.workspace import Workspace
 
 # The table that receives the tickets of each routed registration state.
 TICKET_ROUTES = {"nj": "NJ", "lc": "LC"}

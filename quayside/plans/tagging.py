@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.frames import read_table, stack_labelled, text_columns
 from quayside.governance.classification import certain_tags, classify, is_certain
 from quayside.governance.free_text import classify_free_text
 from quayside.governance.tags import TagStore
 from quayside.plans import fragments as sql
-from quayside.sources.frames import read_table, stack_labelled, text_columns
-from quayside.sources.workspace import Workspace
+from quayside.tables.workspace import Workspace
 
 # Database, schema and name of the table whose columns are tagged.
 PROFILES = ("warehouse", "audience", "person_profiles")

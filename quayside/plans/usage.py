@@ -7,8 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.frames import read_table
 from quayside.plans import fragments as sql
-from quayside.sources.frames import read_table
 from quayside.usage import costs, uptime, workload
 from quayside.usage.scope import EVERYTHING, Scope
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.audience import visitors
 from quayside.feeds.suppliers import RESOLUTIONS
+from quayside.frames import read_table
 from quayside.operators.paging import Cursor
 from quayside.plans import fragments as sql
 from quayside.plans.audiences import PAGE_SIZE
 from quayside.plans.staging import open_stage
-from quayside.sources.frames import read_table
-from quayside.sources.workspace import Workspace
+from quayside.tables.workspace import Workspace
 
 # What suppliers send when they do not know the address.
 PLACEHOLDER_HASH = hashlib.sha256(b"none@blank.example").hexdigest()

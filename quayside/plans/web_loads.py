@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.feeds.web import RESOLVED_COOKIES, TRACK, VISITS
+from quayside.frames import read_table
 from quayside.loading.reconcile import require_all_accounted
 from quayside.plans import fragments as sql
 from quayside.plans.staging import load_feed, open_stage
-from quayside.sources.frames import read_table
 
 _PAGE = "f[1] AS account_id, raw[2] AS title, raw[3] AS page_path, raw[4] AS url"
 

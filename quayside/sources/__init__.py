@@ -1 +1 @@
-"""Where data lives: stages of raw files, file formats, stored tables and exports."""
+"""Files coming in and going out: stages, formats, external tables, exports and backups."""

@@ -8,9 +8,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from quayside.sources.filesystem import FileSystem
 from quayside.sources.stage import Stage
-from quayside.sources.workspace import Workspace
+from quayside.tables.filesystem import FileSystem
+from quayside.tables.workspace import Workspace
 
 _RENAMES_AT_ONCE = 8
 

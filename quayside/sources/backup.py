@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quayside.operators.compare import CheckFailed, require_same_rows
-from quayside.sources.filesystem import Remover
-from quayside.sources.table import Table
 from quayside.sources.unload import ExportFormat, read_export, unload
+from quayside.tables.filesystem import Remover
+from quayside.tables.table import Table
 
 
 @dataclass(frozen=True)

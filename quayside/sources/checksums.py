@@ -11,8 +11,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.filesystem import escape_glob
-from quayside.sources.frames import literal_frame
+from quayside.frames import literal_frame
+from quayside.tables.filesystem import escape_glob
 
 # Spark's binary file source holds a whole file in one value, so larger files are streamed.
 MAX_IN_MEMORY_BYTES = 256 * 1024 * 1024

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from quayside.functions.paths import delivery_day
 from quayside.sources.formats import DelimitedFormat
 from quayside.sources.stage import Stage, collect_files
-from quayside.sources.table import Table
 from quayside.sources.unload import ExportFormat, read_export
+from quayside.tables.table import Table
 
 
 @dataclass(frozen=True)

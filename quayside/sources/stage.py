@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.frames import broadcast_if_few, literal_frame
 from quayside.functions.paths import delivery_day, file_name
 from quayside.functions.text import matches_whole
 from quayside.session import size_setting
 from quayside.sources.checksums import file_checksums
-from quayside.sources.filesystem import FileSystem, escape_glob
-from quayside.sources.frames import broadcast_if_few, literal_frame
+from quayside.tables.filesystem import FileSystem, escape_glob
 
 # Chosen files of a stage: their sizes in bytes, by path relative to the stage.
 Files = Mapping[str, int]

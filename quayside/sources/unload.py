@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.frames import column, text_columns
 from quayside.functions.fingerprint import EXACT_TIME_OPTIONS
-from quayside.sources.filesystem import FileSystem, Remover
-from quayside.sources.frames import column, text_columns
+from quayside.tables.filesystem import FileSystem, Remover
 
 # Text in CSV exports is escaped, so that every record is one line and no value looks like the
 # null marker \N. The backslash becomes its octal code, which keeps the escapes unambiguous.

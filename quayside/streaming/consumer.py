@@ -10,10 +10,10 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.sources.keyed_table import KeyedTable
-from quayside.sources.table import Positions, Table
 from quayside.streaming.derived import DerivedTable
 from quayside.streaming.queries import start_query
+from quayside.tables.keyed_table import KeyedTable
+from quayside.tables.table import Positions, Table
 
 _log = logging.getLogger(__name__)
 

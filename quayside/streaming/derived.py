@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.grouping import per_key
 from quayside.operators.skew import skew_join
-from quayside.sources.keyed_table import KeyedTable
-from quayside.sources.table import Positions
-from quayside.sources.workspace import materialize
+from quayside.tables.keyed_table import KeyedTable
+from quayside.tables.table import Positions
+from quayside.tables.workspace import materialize
 
 
 class Refresh(StrEnum):

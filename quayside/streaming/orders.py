@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from quayside.sources.keyed_table import KeyedTable
 from quayside.streaming.derived import StoredJoin
+from quayside.tables.keyed_table import KeyedTable
 
 CUSTOMER_ORDER = ("c_custkey", "c_name", "o_orderkey", "o_orderstatus", "o_orderpriority")
 ORDER_LINE = (*CUSTOMER_ORDER, "l_linenumber", "l_partkey")

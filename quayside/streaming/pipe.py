@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.loading.loader import Loader
-from quayside.sources.filesystem import Remover
 from quayside.sources.stage import Stage, collect_files
 from quayside.streaming.queries import start_query
+from quayside.tables.filesystem import Remover
 
 
 @dataclass(frozen=True)

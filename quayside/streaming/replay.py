@@ -8,9 +8,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.sources.table import Table
 from quayside.streaming.consumer import Consumer, Sink
 from quayside.streaming.derived import DerivedTable
+from quayside.tables.table import Table
 
 
 def in_batches(rows: DataFrame, by: str, batches: int = 3) -> list[DataFrame]:

@@ -18,9 +18,9 @@ from quayside.operators.history import (
     validity_intervals,
     versions_of,
 )
-from quayside.sources.keyed_table import KeyedTable
-from quayside.sources.table import Positions, Table
-from quayside.sources.workspace import materialize
+from quayside.tables.keyed_table import KeyedTable
+from quayside.tables.table import Positions, Table
+from quayside.tables.workspace import materialize
 
 # Turns each row into any number of rows, without regard to the other rows of its batch.
 RowWise = Callable[[DataFrame], DataFrame]

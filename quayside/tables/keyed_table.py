@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.sources.frames import empty_frame, quoted
-from quayside.sources.table import APPEND, COMPACT, REPLACE, Positions, Table
+from quayside.frames import empty_frame, quoted
+from quayside.tables.table import APPEND, COMPACT, REPLACE, Positions, Table
 
 _KIND, _ROW, _RETIRED = "entry_kind", "row", "retired"
 _WRITTEN_IN = "_written_in"

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.sources.filesystem import FileSystem, escape_glob
-from quayside.sources.frames import empty_frame, quoted
+from quayside.frames import empty_frame, quoted
+from quayside.tables.filesystem import FileSystem, escape_glob
 
 APPEND, REPLACE, COMPACT = "append", "replace", "compact"
 

@@ -10,9 +10,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.sources.filesystem import FileSystem, Remover
-from quayside.sources.keyed_table import KeyedTable
-from quayside.sources.table import Table
+from quayside.tables.filesystem import FileSystem, Remover
+from quayside.tables.keyed_table import KeyedTable
+from quayside.tables.table import Table
 
 
 def shared_folder(spark: SparkSession) -> str:

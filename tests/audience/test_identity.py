@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from quayside.audience import contacts, networks, visitors
 from quayside.audience.identity import cluster_people
+from quayside.frames import literal_frame
 from quayside.operators.paging import Cursor
-from quayside.sources.frames import literal_frame
 from tests.support import bag, clusters_by_merging_sets, crash_on_commit, evaluate, values
 
 

@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from quayside.audience.pipeline import MembershipPipeline
-from quayside.sources.frames import literal_frame
+from quayside.frames import literal_frame
 from tests.support import bag, crash_on_commit
 
 TODAY = date(2024, 2, 28)

@@ -7,7 +7,7 @@ import pytest
 
 from quayside.audience import memberships
 from quayside.audience.selection import Audience, export_pages, profiles_of
-from quayside.sources.frames import literal_frame
+from quayside.frames import literal_frame
 from tests.support import bag
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")

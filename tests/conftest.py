@@ -8,7 +8,7 @@ import pytest
 
 from quayside import build_session
 from quayside.sources.stage import Stage
-from quayside.sources.workspace import Workspace
+from quayside.tables.workspace import Workspace
 
 pytest.register_assert_rewrite("tests.oracle")
 

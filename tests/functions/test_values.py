@@ -4,12 +4,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame
 from quayside.functions.fingerprint import fingerprint
 from quayside.functions.numbers import exact_sum, hundredths
 from quayside.functions.paths import delivery_day
 from quayside.functions.text import ascii_upper, tokens
 from quayside.functions.times import boundaries_between, to_epoch, utc_literal
-from quayside.sources.frames import literal_frame
 from tests.support import evaluate
 
 

@@ -3,10 +3,10 @@
 from decimal import Decimal
 from itertools import zip_longest
 
+from quayside.frames import literal_frame
 from quayside.governance.classification import certain_tags, classify
 from quayside.governance.free_text import classify_free_text
 from quayside.governance.tags import TagStore
-from quayside.sources.frames import literal_frame
 from tests.support import bag
 
 GIVEN = """Maria|James|Aisha|Wei|Olga|Tomás|Priya|Noah|Fatima|Liam|Chloé|Kenji|Amara|Lucas|Ingrid

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from quayside.frames import literal_frame
 from quayside.governance import masks, rules
 from quayside.governance.policy import MappedAccess, Policy, hide_rows
 from quayside.governance.tags import TagMasking, TagStore, columns_of, hide_tagged_table
-from quayside.sources.frames import literal_frame
 from tests.support import bag, evaluate, physical_plan, values
 
 TABLE = ("db", "care", "records")

@@ -4,8 +4,8 @@ from datetime import timedelta
 
 import pytest
 
+from quayside.frames import literal_frame
 from quayside.operators import changes
-from quayside.sources.frames import literal_frame
 from tests.support import LOG_SCHEMA, bag, random_log, state_of
 
 RECORDS = random_log(seed=6)

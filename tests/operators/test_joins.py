@@ -6,10 +6,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame
 from quayside.operators.grouping import latest_per_key, per_key
 from quayside.operators.joins import join_any_key, join_array, pairs_within
 from quayside.operators.skew import HotKeys, skew_join
-from quayside.sources.frames import literal_frame
 from tests.support import bag, largest_partition_share, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")

@@ -6,11 +6,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame
 from quayside.operators import clustering
 from quayside.operators.lookup import FileLookup
 from quayside.operators.sampling import sample_blocks, sample_result, sample_rows
-from quayside.sources.frames import literal_frame
-from quayside.sources.table import Table
+from quayside.tables.table import Table
 from tests.support import bag, values
 
 

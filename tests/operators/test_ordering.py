@@ -5,10 +5,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame
 from quayside.operators import paging
 from quayside.operators.ordering import OrderedRows, ascending, range_sorted, with_row_id
 from quayside.operators.paging import Cursor, next_cursor, page_after, page_at, paginate
-from quayside.sources.frames import literal_frame
 from tests.support import bag, largest_partition_share
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")

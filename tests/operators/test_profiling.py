@@ -4,9 +4,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame
 from quayside.operators import profiling
 from quayside.operators.profiler import FillRateJob
-from quayside.sources.frames import literal_frame
 from tests.support import bag, physical_plan, values
 
 SCHEMA = "`odd.name` string, day date, items array<int>"

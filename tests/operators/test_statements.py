@@ -5,12 +5,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame
 from quayside.operators import statements
 from quayside.operators.compare import CheckFailed
 from quayside.operators.merge import Delete, Insert, Update, merge
 from quayside.operators.publish import no_rows_where, publish, same_row_count, swap_back
 from quayside.operators.retention import expire_days
-from quayside.sources.frames import literal_frame
 from tests.support import bag, values
 
 STORED = [(1, "a", 10), (1, "twin", None), (2, "b", 20), (3, "c", 30), (None, "keyless", 40)]

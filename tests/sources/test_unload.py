@@ -5,10 +5,10 @@ from decimal import Decimal
 
 import pytest
 
+from quayside.frames import literal_frame
 from quayside.operators.compare import CheckFailed
 from quayside.sources.backup import Backup
 from quayside.sources.external import FileView
-from quayside.sources.frames import literal_frame
 from quayside.sources.unload import (
     GZIP_CSV,
     GZIP_JSON,

@@ -10,11 +10,11 @@ from quayside.functions import parsing
 from quayside.loading.layout import Field, Layout
 from quayside.loading.loader import Loader, OnError
 from quayside.sources.formats import CSV
-from quayside.sources.table import Table
 from quayside.streaming.consumer import Consumer, run_together
 from quayside.streaming.pipe import Pipe
 from quayside.streaming.replay import in_batches
 from quayside.streaming.sinks import AppendRows
+from quayside.tables.table import Table
 from tests.support import bag, crash_on_commit, values
 
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quayside.frames import literal_frame
 from quayside.operators.history import VERSION_ID
 from quayside.operators.statements import delete_where, insert_into, update_where
-from quayside.sources.frames import literal_frame
 from quayside.streaming.derived import Refresh, StoredSummary
 from quayside.streaming.orders import ORDER_LINE, customer_order_lines, customer_orders
 from quayside.streaming.replay import replay

@@ -15,8 +15,8 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources.filesystem import FileSystem
-from quayside.sources.frames import literal_frame
+from quayside.frames import literal_frame
+from quayside.tables.filesystem import FileSystem
 
 LOG_SCHEMA = """row_id bigint, commit_seq bigint, commit_time timestamp_ntz, change_action string,
     is_update boolean, member_id bigint, tier string, fee int"""

@@ -3,9 +3,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.sources.frames import literal_frame
-from quayside.sources.keyed_table import KeyedTable
-from quayside.sources.table import Table
+from quayside.frames import literal_frame
+from quayside.tables.keyed_table import KeyedTable
+from quayside.tables.table import Table
 from tests.support import bag, crash_on_commit, values
 
 MONDAY, TUESDAY = date(2024, 2, 5), date(2024, 2, 6)

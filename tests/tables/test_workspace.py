@@ -3,13 +3,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from quayside.sources.archive import unpack
-from quayside.sources.frames import cached, literal_frame
-from quayside.sources.workspace import shared_folder
+from quayside.frames import cached
+from quayside.tables.workspace import shared_folder
 from tests.support import physical_plan
 
-ARCHIVE_SCHEMA = "file_path string, line_no bigint, line_text string"
-
 
 def cluster_session(settings):
     context = Mock(master="yarn", getCheckpointDir=lambda: None)
@@ -38,18 +35,3 @@ def test_equal_plans_keep_their_own_caches(spark):
             assert inner.columns == ["id"]
         assert "InMemoryTableScan" in physical_plan(outer.select("id"))
     assert "InMemoryTableScan" not in physical_plan(outer.select("id"))
-
-
-@pytest.mark.parametrize("gzip", [False, True])
-def test_archived_lines_become_files_in_line_order(spark, workspace, gzip):
-    path = "a/dt=20240205/ünï 50%+[1].csv"
-    archived = literal_frame(spark, [(path, 3, "c"), (path, 1, "a"), (path, 2, "")], ARCHIVE_SCHEMA)
-    stage = unpack(archived, workspace, gzip)
-    name = path + (".gz" if gzip else "")
-    lines = sorted(stage.lines(stage.files()).collect())
-    assert lines == [(name, 1, "a"), (name, 2, ""), (name, 3, "c")]
-
-
-def test_an_archived_path_cannot_leave_the_stage(spark, workspace):
-    with pytest.raises(ValueError, match="leaves the stage"):
-        unpack(literal_frame(spark, [("../../escape", 1, "x")], ARCHIVE_SCHEMA), workspace)

@@ -3,7 +3,7 @@ import pytest
 from quayside.cli import main
 from quayside.loading.loader import LoadAborted
 from quayside.plans.catalog import PLANS
-from quayside.sources.table import Table
+from quayside.tables.table import Table
 from tests.support import values
 
 

@@ -1,7 +1,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
-from quayside.sources.frames import literal_frame
+from quayside.frames import literal_frame
 from quayside.usage import costs, uptime
 from quayside.usage.scope import Scope
 from tests.support import bag, values
