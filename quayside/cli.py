@@ -86,6 +86,12 @@ def run_retention(options: Namespace) -> None:
     expire_days(Table(build_session(), options.table), options.today, options.retention_days)
 
 
+def list_unused(options: Namespace) -> None:
+    """List the folders that a table's current rows do not need, so that they can be deleted."""
+    for folder in Table(build_session(), options.table).unused_folders(keep_versions=1):
+        print(folder)
+
+
 def run_profiler(options: Namespace) -> None:
     """Store the share of filled values per column of a table in Spark's catalog."""
     spark = build_session()
@@ -142,5 +148,6 @@ def _parser() -> ArgumentParser:
     backfill = command("backfill", run_backfill, stage, warehouse)
     backfill.add_argument("days", type=date.fromisoformat, nargs="+")
     command("expire", run_retention, table, retention)
+    command("unused", list_unused, table)
     command("profile", run_profiler, warehouse).add_argument("table_name")
     return parser

@@ -214,15 +214,16 @@ class Table:
         self._commit(REPLACE, self._schema(version), version.folders, [])
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """Return the folders of old and failed writes that the latest versions do not need.
+        """Return the expired, replaced and abandoned folders that the latest versions lack.
 
         Deleting them, while nothing writes to the table and its consumers have caught up, is left
         to whoever operates the storage.
         """
         latest = self.version().number
         recent = map(self.version, range(max(1, latest - keep_versions + 1), latest + 1))
-        used = {folder.partition("/")[0] for version in recent for folder in version.folders}
-        stored = self._fs.names(self._data_path)
+        used = {folder for version in recent for folder in version.folders}
+        writes = self._fs.names(self._data_path)
+        stored = [folder for write in writes for folder in self._folders_in(write)]
         return [f"{self._data_path}/{folder}" for folder in stored if folder not in used]
 
     def _version_file(self, number: int) -> str:
@@ -264,13 +265,15 @@ class Table:
         return reader.parquet(*paths).selectExpr(*map(quoted, schema.names))
 
     def _write(self, rows: DataFrame) -> list[str]:
-        folder = _WRITE_FOLDER + uuid.uuid4().hex
-        path = f"{self._data_path}/{folder}"
+        write = _WRITE_FOLDER + uuid.uuid4().hex
+        rows.write.parquet(f"{self._data_path}/{write}", partitionBy=self.partition_by)
+        return self._folders_in(write)
+
+    def _folders_in(self, write: str) -> list[str]:
         if self.partition_by is None:
-            rows.write.parquet(path)
-            return [folder]
-        rows.write.partitionBy(self.partition_by).parquet(path)
-        return [f"{folder}/{name}" for name in self._fs.names(path) if "=" in name]
+            return [write]
+        names = self._fs.names(f"{self._data_path}/{write}")
+        return [f"{write}/{name}" for name in names if "=" in name]
 
     def _commit(
         self,

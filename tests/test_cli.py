@@ -34,7 +34,7 @@ def test_a_load_can_be_validated_and_aborted(stage, deliver, tmp_path, capsys):
         main([*load, "--on-error", "ABORT_STATEMENT"])
 
 
-def test_the_audience_jobs_run_from_files_to_memberships(spark, stage, deliver, tmp_path):
+def test_the_audience_jobs_run_from_files_to_memberships(spark, stage, deliver, tmp_path, capsys):
     folders = ["--stage", stage.root, "--warehouse", str(tmp_path)]
     members = str(tmp_path / "memberships")
     deliver("idmap/dt=20240201/map.json", '{"SHA256_LC_HEM": "h", "UP_IDS": ["p"]}')
@@ -49,6 +49,10 @@ def test_the_audience_jobs_run_from_files_to_memberships(spark, stage, deliver,
     main(["expire", "--table", members, "--today", "2024-02-28", "--retention-days", "1"])
     assert values(Table(spark, members).read(), "segment") == ["repaired"]
 
+    capsys.readouterr()
+    main(["unused", "--table", members])
+    assert sorted(folder[-2:] for folder in capsys.readouterr().out.split()) == ["19", "26", "27"]
+
 
 def test_the_profiler_reads_the_catalog(spark, tmp_path):
     spark.range(1).createOrReplaceTempView("numbers")
