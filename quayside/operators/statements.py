@@ -42,7 +42,7 @@ def insert_into(table: KeyedTable, rows: DataFrame) -> int:
     require_columns(stored, dict(rows.dtypes))
     before = table.version_number()
     table.insert(rows.to(stored.schema))
-    return _reported("inserted", table.changed_keys(before, table.version_number()).count(), table)
+    return _reported("inserted", table.read_written(before, table.version_number()).count(), table)
 
 
 def update_where(table: KeyedTable, condition: Column, values: Mapping[str, Column]) -> int:

@@ -10,6 +10,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import stack_labelled
 from quayside.operators.grouping import per_key
 from quayside.operators.skew import skew_join
 from quayside.tables.keyed_table import KeyedTable
@@ -27,18 +28,21 @@ class Refresh(StrEnum):
 
 @dataclass(frozen=True)
 class Change:
-    """The ``keys`` of a source that were touched between two of its versions."""
+    """What happened to a source between two versions: the old rows went and the new rows came."""
 
     source: KeyedTable
     old_version: int
     new_version: int
-    keys: DataFrame
+    retired_keys: DataFrame
 
     def old_rows(self) -> DataFrame:
-        return self.source.read_keys(self.keys, self.old_version)
+        return self.source.read_keys(self.retired_keys, self.old_version)
 
     def new_rows(self) -> DataFrame:
-        return self.source.read_keys(self.keys, self.new_version)
+        return self.source.read_written(self.old_version, self.new_version)
+
+    def all_rows(self) -> DataFrame:
+        return self.source.read(self.new_version)
 
 
 class DerivedTable(ABC):
@@ -89,8 +93,9 @@ class DerivedTable(ABC):
 class StoredJoin(DerivedTable):
     """Chosen ``columns`` of the inner join of ``child`` rows with the ``parent`` they refer to.
 
-    ``reference`` is the child column that holds the parent's key. The result has the child's key.
-    Only children that changed, or whose parent did, are joined again.
+    ``reference`` is the child column that holds the parent's key. The result has the child's key,
+    which must be unique or include that column. Only children that changed, or whose parent did,
+    are joined again.
     """
 
     def __init__(
@@ -105,6 +110,8 @@ class StoredJoin(DerivedTable):
         (self._parent_key,) = self._sources[0].key
         if table.key != self._sources[1].key:
             raise ValueError(f"table {table.name} must have the key of the child table")
+        if not (self._sources[1].unique or reference in table.key):
+            raise ValueError(f"the child's key must be unique or include {reference}")
         self._reference = reference
         self._columns = list(dict.fromkeys([*columns, *table.key]))
 
@@ -115,15 +122,15 @@ class StoredJoin(DerivedTable):
 
     def _update(self, changes: Sequence[Change], positions: Positions) -> None:
         parent, child = changes
-        changed_parents = per_key(parent.keys.toDF(self._reference), [self._reference])
-        children = child.source.read(child.new_version)
-        dependants = children.join(changed_parents, self._reference, "left_semi")
-        stale = materialize(child.keys.union(dependants.select(*self.table.key)).distinct(), "keys")
-        inputs = [
-            parent.source.read(parent.new_version),
-            child.source.read_keys(stale, child.new_version),
-        ]
-        self.table.replace_keys(stale, self._compute(inputs), positions=positions)
+        touched = parent.retired_keys.union(parent.new_rows().select(self._parent_key))
+        changed_parents = per_key(touched.toDF(self._reference), [self._reference])
+        dependants = child.all_rows().join(changed_parents, self._reference, "left_semi")
+        newcomers = child.new_rows().join(changed_parents, self._reference, "left_anti")
+        causes = {"parent": self._needed(dependants), "child": self._needed(newcomers)}
+        stale = materialize(stack_labelled("_changed", causes), "stale")
+        rejoined_keys = stale.where("_changed = 'parent'").select(*self.table.key)
+        rows = self._compute([parent.all_rows(), stale])
+        self.table.replace_keys(child.retired_keys.union(rejoined_keys), rows, positions=positions)
 
     def _needed(self, rows: DataFrame) -> DataFrame:
         needed = (*self._columns, self._reference, self._parent_key)
@@ -182,5 +189,5 @@ def _change(source: KeyedTable, seen: Positions, latest: Positions) -> Change |
     if source.name not in seen:
         return None
     versions = seen[source.name], latest[source.name]
-    keys = source.changed_keys(*versions)
+    keys = source.retired_keys(*versions)
     return None if keys is None else Change(source, *versions, keys)

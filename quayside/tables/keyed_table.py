@@ -54,8 +54,12 @@ class KeyedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """Return the live rows of a version, by default the latest."""
-        rows, retired = self._rows_and_retired_keys(version)
-        return self._join(rows, retired, "<", "left_anti")
+        return self._live(version).drop(_KIND, _WRITTEN_IN)
+
+    def read_written(self, after: int, until: int) -> DataFrame:
+        """Return the rows written after one version that are live in another."""
+        is_new = F.col(_WRITTEN_IN) > after if until > after else F.lit(False)
+        return self._live(until).where(is_new).drop(_KIND, _WRITTEN_IN)
 
     def read_keys(self, keys: DataFrame, version: int | None = None) -> DataFrame:
         """Return the live rows whose key occurs in ``keys``."""
@@ -64,10 +68,11 @@ class KeyedTable:
         wanted = keys.select(*self.key, F.lit(0).alias(_WRITTEN_IN))
         marks = wanted.union(retired).groupBy(*self.key)
         since = marks.agg(F.max(_WRITTEN_IN).alias(_WRITTEN_IN), F.min(_WRITTEN_IN).alias("_least"))
-        return self._join(rows, since.where("_least = 0"), ">=", "left_semi")
+        live = self._join(rows, since.where("_least = 0"), ">=", "left_semi")
+        return live.drop(_KIND, _WRITTEN_IN)
 
-    def changed_keys(self, after: int, until: int) -> DataFrame | None:
-        """Return the keys touched after one version and up to another, possibly repeated.
+    def retired_keys(self, after: int, until: int) -> DataFrame | None:
+        """Return the keys whose rows were removed or replaced after one version, up to another.
 
         Returns ``None`` if the whole table was replaced in between.
         """
@@ -75,7 +80,8 @@ class KeyedTable:
         if any(version.operation == REPLACE for version in versions):
             return None
         appended = [version.number for version in versions if version.operation == APPEND]
-        return self._entries.read_added(appended, self.key)
+        entries = self._entries.read_added(appended, [*self.key, _KIND])
+        return entries.where(F.col(_KIND) == _RETIRED).drop(_KIND)
 
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -108,7 +114,11 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the live rows, so that reading needs no join."""
-        self._entries.replace(self._as_entries(self.read(), _ROW), operation=COMPACT)
+        self._entries.replace(self._live(), operation=COMPACT)
+
+    def _live(self, version: int | None = None) -> DataFrame:
+        rows, retired = self._rows_and_retired_keys(version)
+        return self._join(rows, retired, "<", "left_anti")
 
     def _rows_and_retired_keys(self, version: int | None) -> tuple[DataFrame, DataFrame]:
         number = self._entries.version(version).number
@@ -121,8 +131,7 @@ class KeyedTable:
         """Match rows to keys, null included, comparing their versions by ``written``."""
         tests = [f"stored.{name} <=> marked.{name}" for name in map(quoted, self.key)]
         tests.append(f"stored.{_WRITTEN_IN} {written} marked.{_WRITTEN_IN}")
-        matched = rows.alias("stored").join(keys.alias("marked"), F.expr(" AND ".join(tests)), how)
-        return matched.drop(_KIND, _WRITTEN_IN)
+        return rows.alias("stored").join(keys.alias("marked"), F.expr(" AND ".join(tests)), how)
 
     def _as_entries(self, rows: DataFrame, kind: str) -> DataFrame:
         return rows.withColumns({_WRITTEN_IN: F.lit(self.version_number() + 1), _KIND: F.lit(kind)})

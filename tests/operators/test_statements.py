@@ -74,7 +74,7 @@ def test_statements_on_a_unique_key_write_only_the_changed_rows(spark, workspace
     statements.update_where(table, F.col("amount") > 30, {"name": F.lit("large")})
     statements.delete_where(table, F.col("amount") < 30)
     assert bag(table.read()) == bag([(1, "twin", None), (3, "c", 30), (None, "large", 40)])
-    assert set(values(table.changed_keys(1, 3), "id")) == {None, 2}
+    assert set(values(table.retired_keys(1, 3), "id")) == {None, 2}
 
 
 def test_an_update_may_change_the_key(table):

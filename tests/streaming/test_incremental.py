@@ -104,7 +104,7 @@ def test_a_summary_forgets_deleted_extremes_and_emptied_groups(spark, workspace)
 
 def test_a_chain_of_joins_follows_its_sources_and_resumes_after_a_stop(spark, workspace):
     def source(name, schema, *rows):
-        table = workspace.keyed_table(name, schema.split()[0])
+        table = workspace.keyed_table(name, schema.split()[0], unique=name != "lines")
         table.replace(literal_frame(spark, rows, schema))
         return table
 
@@ -116,7 +116,8 @@ def test_a_chain_of_joins_follows_its_sources_and_resumes_after_a_stop(spark, wo
         *[(key, owner, "P", None) for key, owner in enumerate([1, 1, 2, 3, 4, None])],
     )
     repeated_lines = [(key, number, 7) for key in range(7) for number in (1, 1, 2)]
-    lines = source("lines", "l_orderkey int, l_linenumber int, l_partkey int", *repeated_lines)
+    line = "l_orderkey int, l_linenumber int, l_partkey int"
+    lines = source("lines", line, *repeated_lines)
     upstream = customer_orders(workspace.path("upstream"), customers, orders)
     downstream = customer_order_lines(workspace.path("downstream"), upstream, lines)
 
@@ -135,7 +136,13 @@ def test_a_chain_of_joins_follows_its_sources_and_resumes_after_a_stop(spark, wo
     assert upstream.refresh() == Refresh.NONE
     assert downstream.refresh() == Refresh.INCREMENTAL
     assert_current()
-    assert {row.l_orderkey for row in downstream.table.changed_keys(1, 2).collect()} == {0, 1, 2, 4}
+    assert {row.l_orderkey for row in downstream.table.retired_keys(1, 2).collect()} == {0, 1, 2, 4}
+
+    insert_into(lines, literal_frame(spark, [(3, 9, 7), (4, 9, 7), (None, 9, 7)], line))
+    update_where(customers, F.col("c_custkey") == 4, {"c_name": F.lit("renamed")})
+    lines.compact()
+    assert downstream.refresh() == Refresh.INCREMENTAL
+    assert_current()
 
     customers.replace(literal_frame(spark, [(1, "only")], customer))
     assert downstream.refresh() == Refresh.FULL

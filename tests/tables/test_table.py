@@ -71,14 +71,15 @@ def test_replacing_keys_handles_null_repeated_and_returning_keys(spark, workspac
     table.insert(keyed(spark, ("a", 6)))
     assert bag(table.read()) == bag([("a", 6), ("b", 3), (None, 5)])
     assert bag(table.read_keys(keyed(spark, (None, 0)), version=1)) == bag([(None, 4)])
-    assert set(values(table.changed_keys(1, 3), "key")) == {"a", None}
+    assert set(values(table.retired_keys(1, 3), "key")) == {"a", None}
 
 
-def test_compaction_changes_neither_rows_nor_changed_keys(spark, workspace):
+def test_compaction_changes_neither_rows_nor_retired_keys(spark, workspace):
     table = KeyedTable(spark, workspace.path("amounts"), ["key"], compact_after=2)
     table.replace(keyed(spark, ("a", 0), ("b", 0)))
     for amount in (1, 2, 3):
         table.replace_keys(keyed(spark, ("a", 0)), keyed(spark, ("a", amount)))
     assert table.version_number() == 5
     assert bag(table.read()) == bag([("a", 3), ("b", 0)])
-    assert set(values(table.changed_keys(1, 5), "key")) == {"a"}
+    assert set(values(table.retired_keys(1, 5), "key")) == {"a"}
+    assert bag(table.read_written(1, 5)) == bag([("a", 3)])
