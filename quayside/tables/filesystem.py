@@ -32,6 +32,10 @@ class FileSystem:
         """Return the normalised absolute path, without scheme and authority."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()
 
+    def uri(self, path: str) -> str:
+        """Return the absolute path with its scheme and authority, not percent-encoded."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
