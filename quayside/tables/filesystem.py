@@ -6,14 +6,36 @@ PySpark has no public API for these, so this is the only module that talks to th
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A caller's function that deletes one file or folder. The library never deletes a path it was
 # given; jobs that free storage (purge, retention, overwrite) hand the path to such a function.
 Remover = Callable[[str], None]
 
+# How Hadoop prints a file's status.
+_STATUS = re.compile(
+    r"path=.*/(.*?); isDirectory=(?:true|false; length=(\d+)).*?; modification_time=(-?\d+)", re.S
+)
+
+
+class FileEntry(NamedTuple):
+    path: str
+    size: int
+    modified_millis: int
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """Return the size of the sources that ``rows`` are read from, as far as Spark knows it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+    # A source of unknown size reports the greatest long.
+    return sum(size for size in sizes if size < 2**63 - 1)
+
 
 def escape_glob(path: str) -> str:
     """Quote the characters that Spark's readers would take for wildcards."""
@@ -43,6 +65,21 @@ class FileSystem:
         """Return the sorted names of a folder's entries."""
         return sorted(entry.getPath().getName() for entry in self._entries(folder))
 
+    def walk(self, folder: str, wanted: Callable[[str], bool]) -> Iterator[FileEntry]:
+        """Yield the files below a folder by relative path, entering only ``wanted`` paths."""
+        as_sequence = getattr(self._jvm, "scala.Predef").genericWrapArray
+        pending = [""]
+        while pending:
+            below = pending.pop()
+            # One call fetches a whole folder; asking for each entry's fields would take thousands.
+            entries = self._entries(f"{folder}/{below}")
+            for status in as_sequence(entries).mkString("\0").split("\0") if entries else ():
+                name, size, modified = _STATUS.search(status).groups()
+                if wanted(below + name) and size is None:
+                    pending.append(f"{below}{name}/")
+                elif wanted(below + name):
+                    yield FileEntry(below + name, int(size), int(modified))
+
     def count(self, folder: str) -> int:
         """Return the number of entries in a folder, 0 if it does not exist."""
         return len(self._entries(folder))
@@ -54,7 +91,11 @@ class FileSystem:
         """Move a file to a name that must still be free."""
         if self.exists(destination):
             raise FileExistsError(destination)
-        if not self._fs.rename(self._path(source), self._path(destination)):
+        fs = self._fs
+        if ":" in destination.rpartition("/")[2] and fs.getScheme() == "file":
+            # The local file system cannot name the checksum file that it would move along.
+            fs = fs.getRawFileSystem()
+        if not fs.rename(self._path(source), self._path(destination)):
             raise OSError(f"cannot rename {source} to {destination}")
 
     def read_text(self, path: str) -> str:
@@ -85,5 +126,15 @@ class FileSystem:
 
         return remove
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Create a folder under a fresh name, and delete that folder when the block ends."""
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def _entries(self, folder: str) -> Sequence:
         return self._fs.listStatus(self._path(folder)) if self.exists(folder) else []

@@ -7,6 +7,9 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,8 @@ from quayside.tables.filesystem import FileSystem, Remover
 from quayside.tables.keyed_table import KeyedTable
 from quayside.tables.table import Table
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder.
@@ -46,10 +51,21 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
+    if (cleanup := _cleanup.get()) is not None:
+        prefix = f"{shared_folder(spark)}/{label}"
+        path = cleanup.enter_context(FileSystem(spark, path).temporary_folder(prefix)) + "/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Delete what the block materializes when it ends, by which time its results are stored."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 class Workspace:
     """A new folder for the stages and tables of one run.
 
