@@ -10,7 +10,7 @@ from quayside.functions.paths import file_name
 from quayside.functions.text import empty_to_null, without
 from quayside.loading.feed import Feed
 from quayside.loading.layout import Field, Layout, text_fields
-from quayside.sources.formats import CSV, CSV_WITH_HEADER
+from quayside.sources.formats import CSV, CSV_WITH_HEADER, DelimitedFormat
 
 EMPLOYEE_TEXT = ("first_name", "last_name", "email", "street_address", "city")
 
@@ -81,6 +81,37 @@ TICKETS = Feed(
     ),
 )
 
+# A database dump: nothing is enclosed, and a backslash escapes commas and line breaks.
+_ESCAPED_DUMP = DelimitedFormat(
+    header_lines=1,
+    line_end="\n",
+    enclosure=None,
+    escape="\\",
+    null_tokens=("", r"\N", "NULL", "null"),
+    trim=True,
+    multiline=True,
+    date_format="dd/MM/yyyy",
+    timestamp_format="dd/MM/yyyy HH:mm:ss",
+)
+
+CONTACTS = Feed(
+    "contacts/",
+    _ESCAPED_DUMP,
+    Layout(
+        [
+            Field("contact_id", parsing.whole_number),
+            *text_fields("full_name", "company_name", "address"),
+            Field("employee_count", parsing.whole_number),
+            Field("verified_on", _ESCAPED_DUMP.date),
+            Field("updated_at", _ESCAPED_DUMP.timestamp),
+            Field("notes"),
+        ],
+        exact_field_count=True,
+        keep_source=True,
+    ),
+    gzip=True,
+)
+
 # Files that mix two kinds of record, and the columns of the table for each kind.
 MIXED_FOLDER = "mixed/"
 MIXED_LAYOUTS = {

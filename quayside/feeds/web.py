@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column
 
 from quayside.functions import parsing
@@ -32,6 +34,11 @@ VISITS = Feed(
     ),
 )
 
+# The table of page visits does not keep the account.
+STORED_VISITS = replace(
+    VISITS, layout=replace(VISITS.layout, transform=lambda rows: rows.drop("account_id"))
+)
+
 # Spark stores no offset with a time, so each time fills two columns.
 TRACK = Feed(
     "track/",

@@ -2,31 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import parsing
 from quayside.functions.arrays import evaluate_once
 
-_END_MARK = "end of document"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's equal keys win. Spark offers this only for a whole session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(line: Column, allow_arrays: bool = False) -> Column:
     """Parse text that is exactly one JSON object (or array, if allowed); otherwise give null."""
-    # Spark stops reading after the first value. A mark behind the text shows what follows it.
-    marked = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARK}"]')))
+    # Spark stops reading after the first value. A mark behind the text shows what follows it, and
+    # no text can imitate a mark that is its own hash.
+    mark = F.md5(line)
+    marked = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), mark, F.lit('"]')))
 
     def only_value(items: Column) -> Column:
         document = F.get(items, 0)
         wanted = is_object(document)
         if allow_arrays:
             wanted = wanted | elements(document).isNotNull()
-        return F.when((text(F.get(items, 1)) == _END_MARK) & wanted, document)
+        return F.when((text(F.get(items, 1)) == mark) & wanted, document)
 
     return evaluate_once(elements(marked), only_value)
 
 
+def parse_objects(document: Column) -> Column:
+    """Parse exactly one object, or one array, into an array of objects; otherwise give null.
+
+    Each element is a variant of its own, so the document may exceed the size limit of a variant.
+    """
+    mark, is_array = F.md5(document), document.rlike(r"\A\s*+\[")
+    listed = F.when(is_array, document).otherwise(F.concat(F.lit("["), document, F.lit("]")))
+    marked = F.concat(F.lit("["), listed, F.lit(',["'), mark, F.lit('"]]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def objects(parts: Column) -> Column:
+        items = F.get(parts, 0)
+        is_whole = text(F.get(F.get(parts, 1), 0)) == mark
+        is_one = is_array | ((F.size(items) == 1) & is_object(F.get(items, 0)))
+        return F.when(is_whole & is_one, F.filter(items, is_object))
+
+    return evaluate_once(F.from_json(marked, "array<array<variant>>", strict), objects)
+
+
 def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<_:variant>").isNotNull()
 
@@ -38,7 +63,11 @@ def value_at(value: Column, path: str) -> Column:
 
 
 def text(value: Column, path: str = "$") -> Column:
-    """Return a string's content, null for null, and compact JSON for anything else."""
+    """Return a string's content, null for null, and compact JSON for anything else.
+
+    The JSON is canonical, so that equal values give equal text: keys are sorted, a decimal loses
+    its trailing zeros (``10.0`` is ``10``), and a number with an exponent is spelled as a double.
+    """
     return F.try_variant_get(value, path, "string")
 
 

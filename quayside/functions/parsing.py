@@ -5,10 +5,12 @@ Spark's casts are too forgiving for a load: they take ``' 7 '``, ``'1e3'`` or th
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import empty_to_null, matches_whole
+from quayside.functions.text import empty_to_null, literal_pattern, matches_whole
 from quayside.functions.times import from_epoch
 
 _YEAR = "(?!0000)[0-9]{4}"
@@ -20,6 +22,16 @@ _BROWSER_TIME = (
     r"(?: \(.*\))?\z"
 )
 
+# The fields of a date pattern: the digits that each takes, and its value where a pattern lacks it.
+_TIME_FIELDS = {
+    "yyyy": (_YEAR, "1970"),
+    "MM": ("[0-9]{2}", "01"),
+    "dd": ("[0-9]{2}", "01"),
+    "HH": ("[01][0-9]|2[0-3]", "00"),
+    "mm": ("[0-5][0-9]", "00"),
+    "ss": ("[0-5][0-9]", "00"),
+}
+
 # Seconds since 1970 of the first and the last moment of the years 1 to 9999.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
@@ -51,6 +63,20 @@ def calendar_date(text: Column) -> Column:
     return F.when(matches_whole(text, month_first), reordered).otherwise(iso_date(text))
 
 
+def patterned_time(text: Column, pattern: str) -> Column:
+    """Read a real time without a zone, written exactly in a pattern such as dd/MM/yyyy HH:mm:ss."""
+    parts = re.split(f"({'|'.join(_TIME_FIELDS)})", pattern)
+    if re.search("[A-SU-Za-z]", "".join(parts[::2])):
+        raise ValueError(f"{pattern} may use only T and the fields {', '.join(_TIME_FIELDS)}")
+    shape = "".join(
+        f"(?<{part}>{_TIME_FIELDS[part][0]})" if part in _TIME_FIELDS else literal_pattern(part)
+        for part in parts
+    )
+    fields = (f"${{{name}}}" if name in parts else usual for name, (_, usual) in _TIME_FIELDS.items())
+    reordered = F.regexp_replace(text, shape, "{}-{}-{} {}:{}:{}".format(*fields))
+    return F.when(matches_whole(text, shape), reordered.try_cast("timestamp_ntz"))
+
+
 def epoch_seconds(text: Column) -> Column:
     """Read whole seconds since 1970 as a UTC time within the years 1 to 9999."""
     seconds = whole_number(text)

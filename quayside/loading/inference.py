@@ -6,34 +6,45 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DoubleType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import StructField, StructType
 
 from quayside.functions import json_values
 from quayside.tables.workspace import materialize
 
 MAX_COLUMNS = 10_000
 
-_COLUMN_TYPES = {
-    "string": StringType(),
-    "number": DoubleType(),
-    "boolean": BooleanType(),
-    "array": ArrayType(VariantType()),
+_PRECISION, _SCALE = (
+    f"nvl(try_cast(regexp_extract(spark_type, '^DECIMAL.([0-9]+),([0-9]+)', {group}) AS int), 0)"
+    for group in (1, 2)
+)
+# What the choice of a column type needs to know about a value, and how that adds up over values.
+_FACTS = {
+    "has_members": ("bool_or", "spark_type LIKE 'OBJECT<_%>'"),
+    "all_bigint": ("bool_and", "spark_type IN ('BIGINT', 'VOID')"),
+    "all_double": ("bool_and", "spark_type IN ('DOUBLE', 'VOID')"),
+    "any_double": ("bool_or", "spark_type = 'DOUBLE'"),
+    "whole_digits": ("max", f"if(spark_type = 'BIGINT', 19, {_PRECISION} - {_SCALE})"),
+    "scale": ("max", _SCALE),
 }
+# A column type that holds every value of a path exactly. Only an exponent makes a double.
+_COLUMN_TYPE = """CASE
+    WHEN inferred_type IN ('string', 'boolean') THEN inferred_type
+    WHEN inferred_type = 'array' THEN 'array<variant>'
+    WHEN inferred_type = 'object' AND has_members THEN NULL
+    WHEN inferred_type != 'number' THEN 'variant'
+    WHEN all_bigint THEN 'bigint'
+    WHEN all_double THEN 'double'
+    WHEN any_double OR whole_digits + scale > 38 THEN 'variant'
+    ELSE format_string('decimal(38,%d)', scale)
+END"""
 
 
 def infer_fields(documents: DataFrame, column: str) -> DataFrame:
     """Describe every key path of the JSON objects in a variant column. Arrays are not entered.
 
     Returns key_path, inferred_type (a JSON kind, or ``variant`` where kinds differ),
-    present_count, null_count and is_nullable.
+    present_count, null_count, is_nullable and column_type, which is null for an object whose
+    members have paths of their own.
 
     Documents of the same shape have the same paths and kinds, so one pass reduces them to a
     counted example per shape. Only those are taken apart, one level of nesting at a time.
@@ -47,16 +58,14 @@ def infer_fields(documents: DataFrame, column: str) -> DataFrame:
     levels = [_members(shapes.withColumn("key_path", F.lit(None).cast("string")))]
     while not (objects := levels[-1].where("kind = 'object'")).isEmpty():
         levels.append(_members(objects))
+    members = reduce(DataFrame.unionByName, levels)
 
     # A key with a dot can spell the same path as a nested key; a document still counts once.
-    per_shape = (
-        reduce(DataFrame.unionByName, levels)
-        .groupBy("key_path", "shape", "documents")
-        .agg(
-            F.expr("bool_or(kind = 'null')").alias("holds_null"),
-            F.expr("min(nullif(kind, 'null'))").alias("first_kind"),
-            F.expr("max(nullif(kind, 'null'))").alias("last_kind"),
-        )
+    per_shape = members.groupBy("key_path", "shape", "documents").agg(
+        F.expr("bool_or(kind = 'null')").alias("holds_null"),
+        F.expr("min(nullif(kind, 'null'))").alias("first_kind"),
+        F.expr("max(nullif(kind, 'null'))").alias("last_kind"),
+        *(F.expr(f"{merge}({fact})").alias(name) for name, (merge, fact) in _FACTS.items()),
     )
     first_kind = F.min("first_kind")
     inferred_type = (
@@ -71,22 +80,25 @@ def infer_fields(documents: DataFrame, column: str) -> DataFrame:
             inferred_type.alias("inferred_type"),
             F.sum("documents").alias("present_count"),
             F.expr("sum(if(holds_null, documents, 0))").alias("null_count"),
+            *(F.expr(f"{merge}({name})").alias(name) for name, (merge, _) in _FACTS.items()),
         )
         .withColumn("is_nullable", (F.col("null_count") > 0) | (F.col("present_count") < total))
+        .withColumn("column_type", F.expr(_COLUMN_TYPE))
+        .drop(*_FACTS)
     )
 
 
 def table_schema(fields: DataFrame) -> StructType:
-    """Turn the result of :func:`infer_fields` into a schema with one column per leaf path."""
-    leaves = fields.where("inferred_type != 'object'").orderBy("key_path").take(MAX_COLUMNS + 1)
+    """Turn the result of :func:`infer_fields` into a schema with one column per leaf path.
+
+    No table can usefully have over ``MAX_COLUMNS`` columns. Such documents use their keys as data,
+    and get the single variant column ``document``.
+    """
+    leaves = fields.where("column_type IS NOT NULL").orderBy("key_path").take(MAX_COLUMNS + 1)
     if len(leaves) > MAX_COLUMNS:
-        raise ValueError(f"over {MAX_COLUMNS} key paths; keep these documents as a variant column")
-    return StructType(
-        [
-            StructField(row.key_path, _COLUMN_TYPES.get(row.inferred_type, VariantType()))
-            for row in leaves
-        ]
-    )
+        return StructType.fromDDL("document variant")
+    types = {name: StructType.fromDDL(name) for name in {row.column_type for row in leaves}}
+    return StructType([StructField(row.key_path, types[row.column_type]) for row in leaves])
 
 
 def _members(objects: DataFrame) -> DataFrame:
@@ -96,5 +108,6 @@ def _members(objects: DataFrame) -> DataFrame:
         "documents",
         F.concat_ws(".", "key_path", "key").alias("key_path"),
         json_values.kind(F.col("value")).alias("kind"),
+        F.schema_of_variant("value").alias("spark_type"),
         F.col("value").alias("node"),
     )

@@ -77,21 +77,17 @@ class Layout:
     keep_source: bool = False
 
     def check(self, lines: DataFrame, file_format: FileFormat) -> DataFrame:
-        """Parse and convert numbered lines in one pass, keeping every line.
+        """Parse and convert lines in one pass, keeping every line and the columns that place it.
 
-        The result has file_path, line_no, the typed fields, ``LINE``, ``IS_RECORD`` and ``ERROR``:
-        null, or a struct of category, column_name and message.
+        Adds the typed fields, ``LINE``, ``IS_RECORD`` and ``ERROR``: null, or a struct of category,
+        column_name and message. Once the lines have numbers, apply :func:`without_header`.
         """
-        carried = [*_SOURCE_COLUMNS, LINE, IS_RECORD]
-        record = F.col("record")
-        parsed = lines.select(
-            *_SOURCE_COLUMNS,
+        places, record = lines.drop("line", "unclosed").columns, F.col("record")
+        carried = [*places, LINE, IS_RECORD]
+        raw = file_format.with_records(lines).select(
+            *places,
             F.col("line").alias(LINE),
-            file_format.is_record().alias(IS_RECORD),
-            file_format.parse(F.col("line")).alias("record"),
-        )
-        raw = parsed.select(
-            *carried,
+            (F.col("line") != "").alias(IS_RECORD),
             self._malformed(record, file_format).alias(_MALFORMED),
             *self._raw_values(record, file_format),
         )
@@ -147,6 +143,14 @@ class Layout:
                 yield _error(F.length(item.name) > item.max_length, TOO_LONG, item.name, message)
 
 
+def without_header(checked: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Mark the header lines of numbered, checked lines as neither records nor errors."""
+    in_body = F.col("line_no") > file_format.header_lines
+    return checked.withColumns(
+        {IS_RECORD: F.col(IS_RECORD) & in_body, ERROR: F.when(in_body, F.col(ERROR))}
+    )
+
+
 def rejects_of(checked: DataFrame) -> DataFrame:
     """Return file_path, line_no, category, column_name, message and rejected_record."""
     return checked.where(f"{ERROR} IS NOT NULL").selectExpr(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
 from enum import StrEnum
 from functools import cached_property
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from quayside.frames import broadcast_if_few, cached, literal_frame
 from quayside.functions.times import utc_now
-from quayside.loading.layout import ERROR, IS_RECORD, LINE, Layout, rejects_of
+from quayside.loading.layout import ERROR, IS_RECORD, LINE, Layout, rejects_of, without_header
 from quayside.loading.log import LoadLog
 from quayside.sources.formats import FileFormat
 from quayside.sources.stage import Files, Stage
 from quayside.tables.filesystem import Remover
 from quayside.tables.table import Table
+from quayside.tables.workspace import freeing_scratch
 
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
 
@@ -97,8 +99,8 @@ class Loader:
         checksums = self._choose(stage, files, skip_known=not (force or replace))
         chosen = {path: files[path] for path in checksums}
         if chosen or replace or not (self.target.exists() and self.log.exists()):
-            checked = self._check(stage, chosen, format_options)
-            self._store(checked, checksums, load_id, replace)
+            with freeing_scratch(), self._read_once(stage, chosen, format_options) as checked:
+                self._store(checked, checksums, load_id, replace)
         if purge is not None:
             clean = self.report(load_id).where(F.col("status") == LOADED)
             for row in clean.select("file_path").toLocalIterator():
@@ -160,7 +162,21 @@ class Loader:
 
     def _check(self, stage: Stage, files: Files, format_options: dict) -> DataFrame:
         file_format = self.file_format.with_options(**format_options)
-        return self.layout.check(file_format.lines(stage, files), file_format)
+        checked = self.layout.check(file_format.lines(stage, files), file_format)
+        return without_header(checked, file_format)
+
+    @contextmanager
+    def _read_once(self, stage: Stage, files: Files, format_options: dict) -> Iterator[DataFrame]:
+        """Hold the checked lines for all writes of a load, numbering them from the cache."""
+        file_format = self.file_format.with_options(**format_options)
+        needed = F.when(F.lit(self.keep_raw) | F.col(ERROR).isNotNull(), F.col(LINE))
+        if file_format.joins_lines:
+            with cached(self._check(stage, files, format_options).withColumn(LINE, needed)) as rows:
+                yield rows
+            return
+        checked = self.layout.check(stage.scan(files, file_format.line_end), file_format)
+        with cached(checked.withColumn(LINE, needed)) as rows, cached(stage.splits(rows)) as splits:
+            yield without_header(stage.numbered(rows, splits, files), file_format)
 
     def _store(
         self,
@@ -169,35 +185,34 @@ class Loader:
         load_id: str,
         replace: bool | Collection[object],
     ) -> None:
-        if not self.keep_raw:
-            checked = checked.withColumn(LINE, F.expr(f"if({ERROR} IS NULL, NULL, {LINE})"))
         now = utc_now()
-        with cached(checked):
-            problem = _first_problem(checked) if self.on_error == OnError.ABORT_STATEMENT else None
-            report = self._file_report(checked, aborted=problem is not None)
-            if self.match_content:
-                report = report.join(self._as_frame(checksums), "file_path")
-            else:
-                report = report.withColumn("md5", F.lit(None).cast("string"))
-            rejects = rejects_of(checked)
-            if problem:
-                self.log.record(load_id, now, report, rejects, aborted=True)
-                raise LoadAborted(problem)
-            raw = checked.where(IS_RECORD).selectExpr("file_path", "line_no", f"{LINE} AS record")
-            self.log.record(load_id, now, report, rejects, raw if self.keep_raw else None)
-            accepted = checked
-            if self.on_error == OnError.SKIP_FILE:
-                bad_files = broadcast_if_few(rejects.select("file_path").distinct(), len(checksums))
-                accepted = checked.join(bad_files, "file_path", "left_anti")
-            rows = self.layout.good_rows(accepted)
-            if replace is True:
-                self.target.replace(rows, batch=load_id)
-            elif replace:
-                self.target.replace_partitions(replace, rows, batch=load_id)
-            else:
-                self.target.append(rows, batch=load_id)
-
-    def _file_report(self, checked: DataFrame, aborted: bool) -> DataFrame:
+        problem = _first_problem(checked) if self.on_error == OnError.ABORT_STATEMENT else None
+        report = self._file_report(checked, checksums, aborted=problem is not None)
+        rejects = rejects_of(checked)
+        if problem:
+            self.log.record(load_id, now, report, rejects, aborted=True)
+            raise LoadAborted(problem)
+        raw = checked.where(IS_RECORD).selectExpr("file_path", "line_no", f"{LINE} AS record")
+        self.log.record(load_id, now, report, rejects, raw if self.keep_raw else None)
+        accepted = checked
+        if self.on_error == OnError.SKIP_FILE:
+            bad_files = broadcast_if_few(rejects.select("file_path").distinct(), len(checksums))
+            accepted = checked.join(bad_files, "file_path", "left_anti")
+        rows = self.layout.good_rows(accepted)
+        if replace is True:
+            self.target.replace(rows, batch=load_id)
+        elif replace:
+            self.target.replace_partitions(replace, rows, batch=load_id)
+        else:
+            self.target.append(rows, batch=load_id)
+
+    def _file_report(
+        self, checked: DataFrame, checksums: dict[str, str | None], aborted: bool
+    ) -> DataFrame:
+        # The list of files gives a row even to one without any line.
+        lines = checked.select("file_path", "line_no", IS_RECORD, ERROR).unionByName(
+            self._as_frame(checksums), allowMissingColumns=True
+        )
         parsed, errors = F.count_if(F.col(IS_RECORD)), F.count(ERROR)
         held_back = F.lit(aborted) if self.on_error != OnError.SKIP_FILE else errors > 0
         loaded = F.when(held_back, 0).otherwise(parsed - errors)
@@ -206,13 +221,14 @@ class Loader:
             .when(errors > 0, PARTIALLY_LOADED)
             .otherwise(LOADED)
         )
-        return checked.groupBy("file_path").agg(
+        return lines.groupBy("file_path").agg(
             F.lit(self.on_error.value).alias("on_error"),
             parsed.alias("rows_parsed"),
             errors.alias("errors_seen"),
             F.expr(f"min(line_no) FILTER (WHERE {ERROR} IS NOT NULL)").alias("first_error_line"),
             loaded.alias("rows_loaded"),
             status.alias("status"),
+            (F.max("md5") if self.match_content else F.lit(None).cast("string")).alias("md5"),
         )
 
 

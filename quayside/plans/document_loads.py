@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.feeds import families
+from quayside.feeds.document_files import AUCTION_FILES, FAMILY_FILES, records_by_file
 from quayside.feeds.documents import AUCTIONS, BOOKS, POSTS
 from quayside.frames import read_table
 from quayside.functions import json_values
 from quayside.loading.inference import infer_fields, table_schema
 from quayside.plans import fragments as sql
 from quayside.plans.staging import load_feed, open_stage
+from quayside.session import side_by_side
+from quayside.sources.archive import unpack
+from quayside.tables.workspace import Workspace
 
 
 def book_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +154,7 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, stage = open_stage(spark, data_dir, POSTS)
     fields = infer_fields(POSTS.file_format.read(stage, POSTS.files(stage)), "record")
     workspace.table("posts").create(table_schema(fields))
-    return fields
+    return fields.drop("column_type")
 
 
 JSON_SCHEMA_INFERENCE_SQL = f"""
@@ -192,11 +196,31 @@ def auction_xml_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_feed(spark, data_dir, AUCTIONS, "auctions").read()
 
 
+def document_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load JSON and XML files that are one document each, into one typed table per format.
+
+    A file that is not exactly one well-formed document is rejected whole, and the load goes on.
+    Returns every record with its file and place, and one row for each rejected or empty file.
+    """
+    workspace = Workspace(spark)
+    stage = unpack(read_table(spark, data_dir, "staged_documents"), workspace)
+    feeds = {"persons": FAMILY_FILES, "announcements": AUCTION_FILES}
+
+    def load(name: str) -> DataFrame:
+        loader = feeds[name].loader(workspace.table(name))
+        loader.load(stage, feeds[name].files(stage))
+        return records_by_file(loader)
+
+    persons, announcements = side_by_side(spark, load, feeds).values()
+    return persons.unionByName(announcements, allowMissingColumns=True)
+
+
 def flatten_object(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the JSON properties of every event into one row per key.
 
     This makes properties queryable without knowing their keys in advance.
     """
+    json_values.allow_repeated_keys(spark)
     events = read_table(spark, data_dir, "events").select(
         "event_id", "event_type", json_values.parse_document(F.col("props")).alias("properties")
     )

@@ -21,13 +21,21 @@ from quayside.sources.backup import Backup
 from quayside.sources.external import ExternalTable, FileView, Inventory
 from quayside.sources.formats import CSV
 from quayside.sources.stage import Stage
-from quayside.sources.unload import GZIP_CSV, GZIP_JSON, ORC, PARQUET, read_export, unload
+from quayside.sources.unload import (
+    BACKUP_CSV,
+    GZIP_CSV,
+    GZIP_JSON,
+    ORC,
+    PARQUET,
+    ExportFormat,
+    read_export,
+    unload,
+)
 from quayside.tables.workspace import Workspace
 
-MIGRATED_TABLES = {"person_profiles": GZIP_JSON, "pixel_feed": GZIP_CSV, "ip_hashes": GZIP_CSV}
+MIGRATED_TABLES = {"person_profiles": GZIP_JSON, "pixel_feed": BACKUP_CSV, "ip_hashes": BACKUP_CSV}
 
 _COMPANY = ("person_id", "company_name", "company_description")
-_ORDINARY_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def account_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +78,8 @@ def multiline_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     stage, companies = Stage(spark, workspace.path("stage")), workspace.table("companies")
     profiles = read_table(spark, data_dir, "person_profiles").select(*_COMPANY)
-    profiles.write.csv(stage.root, **_ORDINARY_CSV)
-    file_format = CSV.with_options(line_end="\n", null_tokens=("",), max_record_lines=100_000)
+    unload(profiles, stage.root, ExportFormat("csv", "none"))
+    file_format = CSV.with_options(line_end="\n", null_tokens=("",), multiline=True)
     layout = Layout(text_fields(*_COMPANY), exact_field_count=True)
     Loader(companies, file_format, layout).load(stage)
     return companies.read()

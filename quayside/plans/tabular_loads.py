@@ -7,8 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.feeds.tabular import MIXED_FOLDER, MIXED_LAYOUTS, POPULATION, TAXI_TRIPS, TICKETS
-from quayside.frames import stack_labelled
+from quayside.feeds.tabular import (
+    CONTACTS,
+    MIXED_FOLDER,
+    MIXED_LAYOUTS,
+    POPULATION,
+    TAXI_TRIPS,
+    TICKETS,
+)
+from quayside.frames import read_table, stack_labelled
+from quayside.functions.paths import uncompressed_path
 from quayside.loading.log import LoadLog
 from quayside.loading.mixed import split_by_field_count
 from quayside.plans import fragments as sql
@@ -191,3 +199,16 @@ PIPE_REJECTS_SQL = f"""
     FROM ({_TICKETS})
     WHERE bad_column IS NOT NULL
 """
+
+
+def escaped_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load compressed contact dumps with backslash escapes, padding and day-first dates.
+
+    An escaped line break lets a record span any number of lines. Records with other than eight
+    fields, or with an unreadable value, are stored as rejects. Rows keep their file and first line.
+    """
+    workspace = Workspace(spark)
+    stage = unpack(read_table(spark, data_dir, "staged_escaped"), workspace, CONTACTS.gzip)
+    contacts = workspace.table("contacts")
+    CONTACTS.load(stage, contacts)
+    return contacts.read().withColumn("file_path", uncompressed_path(F.col("file_path")))

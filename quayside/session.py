@@ -21,8 +21,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that names a member twice is read (the last one wins), not rejected.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every expression slows plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Incremental jobs repeat the same plans, whose generated code the default cache would evict.

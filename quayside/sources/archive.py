@@ -40,7 +40,7 @@ def unpack(lines: DataFrame, workspace: Workspace, gzip: bool = False) -> Stage:
 
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
         list(pool.map(publish, [name for name in fs.names(parts) if "=" in name]))
-    return Stage(workspace.spark, root)
+    return Stage(workspace.spark, root, ignored="")
 
 
 def _inside_stage(path: str) -> str:

@@ -15,14 +15,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions import json_values
-from quayside.functions.text import literal_pattern, without
+from quayside.functions import json_values, parsing
+from quayside.functions.text import literal_pattern, matches_whole
 from quayside.functions.xml_values import parse_xml
-from quayside.sources.multiline import join_broken_lines
-from quayside.sources.stage import Files, Stage
-
-# A line end that no JSON or XML text can contain, for files that are one document of many lines.
-WHOLE_FILE = "\0"
+from quayside.sources.multiline import BETWEEN, ENCLOSED, ESCAPED, join_broken_lines
+from quayside.sources.stage import WHOLE_FILE, Files, Stage
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -35,18 +32,23 @@ class FileFormat(ABC):
     def with_options(self, **options) -> Self:
         return dataclasses.replace(self, **options)
 
+    @property
+    def joins_lines(self) -> bool:
+        """Whether lines must be numbered before they can be parsed."""
+        return False
+
     def lines(self, stage: Stage, files: Files) -> DataFrame:
         """Return file_path, line_no and the unparsed line of every record, header or blank."""
         return stage.lines(files, self.line_end)
 
-    def is_record(self) -> Column:
-        """Test a row of :meth:`lines`."""
-        return (F.col("line_no") > self.header_lines) & (F.col("line") != "")
+    def with_records(self, lines: DataFrame) -> DataFrame:
+        """Add the parsed ``record`` to rows that have a ``line``."""
+        return lines.withColumn("record", self.parse(F.col("line")))
 
     def read(self, stage: Stage, files: Files) -> DataFrame:
         """Query files in place: file_path, line_no, line and the parsed ``record``."""
-        lines = self.lines(stage, files).where(self.is_record())
-        return lines.withColumn("record", self.parse(F.col("line")))
+        is_record = (F.col("line_no") > self.header_lines) & (F.col("line") != "")
+        return self.with_records(self.lines(stage, files).where(is_record))
 
     @abstractmethod
     def parse(self, line: Column) -> Column:
@@ -72,8 +74,13 @@ class DelimitedFormat(FileFormat):
     Inside an ``enclosure`` the delimiter is text and a doubled enclosure stands for one. An
     enclosed field is never null, so ``""`` and ``"NULL"`` stay text. Spark's CSV parser reports
     neither that distinction nor a record's field count, which is why a pattern splits the line.
-    An ``escape`` character makes the following character plain text, in any field. Raising
-    ``max_record_lines`` lets enclosed fields hold line breaks, at the cost of sorting the lines.
+
+    Attributes:
+        escape: Makes the following character plain text, in any field.
+        trim: Drop the unescaped spaces and tabs around a field.
+        multiline: Let a line break be text, where it is enclosed or escaped. This shuffles the
+            lines. An enclosure counts only at the start of a field, so ``5" nail`` opens none.
+        date_format, timestamp_format: The patterns that :meth:`date` and :meth:`timestamp` read.
     """
 
     delimiter: str = ","
@@ -81,29 +88,72 @@ class DelimitedFormat(FileFormat):
     escape: str | None = None
     null_tokens: tuple[str, ...] = ("", "NULL", "null")
     trim: bool = False
-    max_record_lines: int = 1
+    multiline: bool = False
+    date_format: str = "yyyy-MM-dd"
+    timestamp_format: str = "yyyy-MM-dd HH:mm:ss"
 
     def __post_init__(self):
         marks = [mark for mark in (self.delimiter, self.enclosure, self.escape) if mark is not None]
         if any(len(mark) != 1 for mark in marks) or len(set(marks)) != len(marks):
             raise ValueError("delimiter, enclosure and escape must be different single characters")
 
+    @property
+    def joins_lines(self) -> bool:
+        return self.multiline
+
+    @property
+    def expectation(self) -> str:
+        return "part of a record whose fields are all closed"
+
     def lines(self, stage: Stage, files: Files) -> DataFrame:
         lines = super().lines(stage, files)
-        if self.max_record_lines == 1 or self.enclosure is None:
+        if not self.multiline:
             return lines
-        text = F.col("line")
-        if self.escape is not None:
-            text = F.regexp_replace(text, f"(?s){literal_pattern(self.escape)}.", "")
-        quotes = F.length(text) - F.length(without(text, self.enclosure))
-        return join_broken_lines(lines, quotes, self.max_record_lines, self.line_end or "\n")
+        # A line that goes on with a field reads as if it had begun that field itself.
+        openings = ("", self.enclosure or "", (self.escape or "") * 2)
+        states = [self._end_state(F.concat(F.lit(opening), "line")) for opening in openings]
+        return join_broken_lines(lines, states, self.line_end or "\n")
+
+    def with_records(self, lines: DataFrame) -> DataFrame:
+        if not self.multiline:
+            return super().with_records(lines)
+        record = F.when(~F.col("unclosed"), self.parse(F.col("line")))
+        return lines.withColumn("record", record).drop("unclosed")
 
     def parse(self, line: Column) -> Column:
-        return F.transform(self._tokens(line), self._decode)
+        tokens = self._tokens(line)
+        return F.transform(F.transform(tokens, self._trimmed) if self.trim else tokens, self._decode)
 
     def value(self, record: Column, source: int | str) -> Column:
         return F.get(record, int(source) - 1)
 
+    def date(self, text: Column) -> Column:
+        return parsing.patterned_time(text, self.date_format).cast("date")
+
+    def timestamp(self, text: Column) -> Column:
+        return parsing.patterned_time(text, self.timestamp_format)
+
+    @property
+    def _padding(self) -> str:
+        return "[" + " \t".replace(self.delimiter, "") + "]*+" if self.trim else ""
+
+    def _end_state(self, text: Column) -> Column:
+        """Say how text that begins a record ends."""
+        delimiter = literal_pattern(self.delimiter)
+        state = F.when(F.col("line_no") <= self.header_lines, BETWEEN)
+        if self.enclosure is not None:
+            quote, pad = literal_pattern(self.enclosure), self._padding
+            opened = quote + self._text_up_to(quote)
+            closed = f"{pad}(?:{opened}{quote})*+"
+            field = f"{closed}(?!{quote}){self._text_up_to(delimiter)}{delimiter}"
+            # The added character takes the place of the line break, which may be escaped.
+            ended = F.concat(text, F.lit("\n"))
+            state = state.when(matches_whole(ended, f"(?s)(?:{field})*+{closed}{opened}"), ENCLOSED)
+        if self.escape is not None:
+            escapes = F.length(text) - F.length(F.rtrim(text, F.lit(self.escape)))
+            state = state.when(escapes % 2 == 1, ESCAPED)
+        return state.otherwise(BETWEEN)
+
     def _tokens(self, line: Column) -> Column:
         delimiter = literal_pattern(self.delimiter)
         plain = F.split(line, delimiter)
@@ -112,12 +162,19 @@ class DelimitedFormat(FileFormat):
             return plain
         field = self._text_up_to(delimiter)
         if self.enclosure is not None:
-            quote, pad = literal_pattern(self.enclosure), " *+" if self.trim else ""
+            quote, pad = literal_pattern(self.enclosure), self._padding
             field = f"{pad}(?:{quote}{self._text_up_to(quote)}{quote})++{pad}|{field}"
         ended = F.concat(line, F.lit(self.delimiter))
         matched = F.regexp_extract_all(ended, F.lit(f"(?s)({field}){delimiter}"))
         return F.when(reduce(or_, marks), matched).otherwise(plain)
 
+    def _trimmed(self, token: Column) -> Column:
+        if self.escape is None:
+            return F.btrim(token, F.lit(" \t"))
+        escape = literal_pattern(self.escape)
+        kept = rf"(?:[ \t]*+(?:[^ \t{escape}]++|{escape}.?+))*+"
+        return F.regexp_extract(token, rf"(?s)\A[ \t]*+({kept})", 1)
+
     def _text_up_to(self, stop: str) -> str:
         # Possessive quantifiers keep the match linear and off the stack, however long the field.
         if self.escape is None:
@@ -126,7 +183,6 @@ class DelimitedFormat(FileFormat):
         return rf"(?:[^{stop}{escape}]++|{escape}(?:.(?!\z))?+)*+"
 
     def _decode(self, token: Column) -> Column:
-        token = F.trim(token) if self.trim else token
         value = F.when(token.isin(*self.null_tokens), None)
         if self.enclosure is not None:
             quote, length = self.enclosure, F.length(token)
@@ -150,6 +206,10 @@ class JsonFormat(FileFormat):
 
     outer_arrays: bool = False
 
+    def with_records(self, lines: DataFrame) -> DataFrame:
+        json_values.allow_repeated_keys(lines.sparkSession)
+        return super().with_records(lines)
+
     def parse(self, line: Column) -> Column:
         return json_values.parse_document(line, allow_arrays=self.outer_arrays)
 
@@ -164,6 +224,23 @@ class JsonFormat(FileFormat):
         return "a JSON object or array" if self.outer_arrays else "a JSON object"
 
 
+@dataclass(frozen=True, kw_only=True)
+class JsonFileFormat(JsonFormat):
+    """One JSON object, or one array, per file; the record is the array of the file's objects."""
+
+    line_end: str | None = WHOLE_FILE
+    outer_arrays: bool = True
+
+    def parse(self, line: Column) -> Column:
+        return json_values.parse_objects(line)
+
+    def value(self, record: Column, source: int | str) -> Column:
+        return record
+
+    def as_text(self, value: Column) -> Column:
+        return value
+
+
 @dataclass(frozen=True, kw_only=True)
 class XmlFormat(FileFormat):
     """One XML document per line; ``schema`` describes the root's children, named by sources."""

@@ -1,42 +1,90 @@
-"""Join the lines of delimited records whose quoted fields hold line breaks.
+"""Join the lines of delimited records whose fields hold line breaks.
 
-Spark's ``multiLine`` option reads such a file in a single task. But whether a line ends inside a
-field depends only on whether the file has had an odd number of quotes so far, and that is a running
-sum which many tasks can compute together.
+Spark's ``multiLine`` option reads such a file in a single task, because the meaning of a line
+depends on all the lines before it. But a line can begin in only three states, so its effect can be
+worked out for each of them in advance. These *moves* are composed over blocks of lines, and over
+blocks of blocks; the true state is then handed down again. No step sees more than one block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.grouping import per_key
-from quayside.operators.ordering import OrderedRows
+from quayside.tables.workspace import materialize
+
+# Where a line can end: between records, inside an enclosed field, or after an escape character.
+STATES = BETWEEN, ENCLOSED, ESCAPED = 0, 1, 2
 
-_SPAN = ("file_path", "span")
+BLOCK_SIZE = 256
+_LEVELS = 3
 
 
-def join_broken_lines(lines: DataFrame, quotes: Column, max_lines: int, line_end: str) -> DataFrame:
-    """Turn numbered lines into records, each with the number of its first line.
+def join_broken_lines(lines: DataFrame, end_states: Sequence[Column], line_end: str) -> DataFrame:
+    """Turn numbered lines into records of any length, each with the number of its first line.
 
-    ``quotes`` counts the enclosing characters of a line. A quote that is not closed within
-    ``max_lines`` is taken for a stray one, and the lines after it stay records of their own.
+    ``end_states`` gives the state in which a line ends for each state in which it may begin. From a
+    record whose enclosure is never closed, the lines stay apart and are marked ``unclosed``.
     """
-    toggled = lines.withColumn("toggles", quotes % 2)
-    counted = (
-        OrderedRows.by(toggled, ["file_path", "line_no"], unique=True)
-        .with_running_sums({"so_far": F.col("toggles")}, within=["file_path"])
-        .rows()
+    moves = F.array(
+        *(
+            _position(end, F.when(F.lit(begin == BETWEEN), F.col("line_no")))
+            for begin, end in zip(STATES, end_states, strict=True)
+        )
     )
-    # The n-th span runs from the line of toggle 2n - 1 to that of toggle 2n.
-    in_span = F.expr("toggles = 1 OR so_far % 2 = 1")
-    broken = counted.where(in_span).withColumn("span", F.expr("(so_far + 1) div 2"))
-    is_record = (F.sum("toggles") == 2) & (F.count("*") <= max_lines)
-    starts = per_key(broken, _SPAN, F.when(is_record, F.min("line_no")).alias("start"))
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    steps = lines.select("file_path", F.col("line_no").alias("place"), moves.alias("moves"), "line")
+    steps = materialize(steps, "line-moves")
+    walked = materialize(_walk(steps, _LEVELS).select("*", "after.*").drop("after"), "line-states")
+
+    last = per_key(walked, ["file_path"], F.max(F.struct("place", "state", "start")).alias("last"))
+    open_ends = last.where(f"last.state = {ENCLOSED}").selectExpr("file_path", "last.start AS open_from")
+    is_whole = F.expr(f"start = place AND state = {BETWEEN}")
+    unclosed = F.col("start").eqNullSafe(F.col("open_from"))
+    goes_on = (F.col("state") != BETWEEN) & ~unclosed
+    piece = F.struct("place", F.concat("line", F.when(goes_on, line_end).otherwise("")).alias("text"))
     joined = (
-        broken.join(starts, list(_SPAN))
-        .groupBy("file_path", F.coalesce("start", "line_no"))
-        .agg(F.array_join(pieces, line_end))
+        walked.where(~is_whole)
+        .join(open_ends, "file_path", "left")
+        .groupBy("file_path", F.when(unclosed, F.col("place")).otherwise(F.col("start")), unclosed)
+        .agg(F.array_join(F.sort_array(F.collect_list(piece))["text"], ""))
+    )
+    whole = walked.where(is_whole)
+    return whole.selectExpr("file_path", "place AS line_no", "false AS unclosed", "line").union(joined)
+
+
+def _walk(steps: DataFrame, levels: int) -> DataFrame:
+    """Replace the moves of a file's steps by the position ``after`` each step."""
+    block = F.expr(f"place DIV {BLOCK_SIZE}") if levels > 1 else F.lit(0)
+    members = F.sort_array(F.collect_list(F.struct(*steps.drop("file_path").columns)))
+    blocks = steps.groupBy("file_path", block.alias("block")).agg(members.alias("members"))
+    if levels == 1:
+        entered = blocks.withColumn("before", _position(F.lit(BETWEEN), F.lit(None)))
+    else:
+        composed = F.array(
+            *(F.aggregate("members.moves", _position(F.lit(state), F.lit(None)), _move) for state in STATES)
+        )
+        above = blocks.select("file_path", F.col("block").alias("place"), composed.alias("moves"))
+        entries = _walk(above, levels - 1).selectExpr("file_path", "place AS block", "before")
+        entered = blocks.join(entries, ["file_path", "block"])
+    path = F.aggregate(
+        "members.moves",
+        F.array("before"),
+        lambda so_far, moves: F.concat(so_far, F.array(_move(F.element_at(so_far, -1), moves))),
     )
-    return counted.where(~in_span).select(*lines.columns).union(joined)
+    before, after = (F.slice("path", first, F.size("members")) for first in (1, 2))
+    stops = F.arrays_zip("members", before.alias("before"), after.alias("after"))
+    placed = entered.withColumn("path", path).select("file_path", F.inline(stops))
+    return placed.select("file_path", "members.*", "before", "after").drop("moves")
+
+
+def _position(state: Column, start: Column) -> Column:
+    """A state, and the line on which the current record started, if that is known."""
+    return F.struct(state.alias("state"), start.cast("bigint").alias("start"))
+
+
+def _move(position: Column, moves: Column) -> Column:
+    taken = F.get(moves, position["state"])
+    return _position(taken["state"], F.coalesce(taken["start"], position["start"]))

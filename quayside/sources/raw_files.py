@@ -1,56 +1,72 @@
-"""Content hashes of files of any size, computed on the executors."""
+"""Work on the stored bytes of whole files, streamed on the executors.
+
+Spark's binary file source holds a file in one value and passes over some names. So files of every
+size and name are opened through ``pyarrow.fs``, with the credentials of the executors' environment.
+"""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Mapping, Sequence
+import shutil
+import sys
+from collections.abc import Callable, Collection, Iterator, Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.frames import literal_frame
-from quayside.tables.filesystem import escape_glob
+from quayside.session import shuffle_partitions
+
+# Task code travels with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_BUFFER_BYTES = 8 * 1024 * 1024
+
+
+def locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Return the file system and the path of a URI as Hadoop writes it, without percent codes."""
+    return pyarrow.fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
+
 
-# Spark's binary file source holds a whole file in one value, so larger files are streamed.
-MAX_IN_MEMORY_BYTES = 256 * 1024 * 1024
+def open_bytes(uri: str) -> pa.NativeFile:
+    files, path = locate(uri)
+    return files.open_input_stream(path, compression=None)
 
 
-def file_checksums(
-    spark: SparkSession, sizes: Mapping[str, int], in_memory_bytes: int = MAX_IN_MEMORY_BYTES
-) -> DataFrame:
-    """Return path and md5 for the files in ``sizes``, which maps full paths to byte counts."""
-    small = [path for path, size in sizes.items() if size <= in_memory_bytes]
-    large = [path for path, size in sizes.items() if size > in_memory_bytes]
-    hashed = literal_frame(spark, [], "path string, md5 string")
-    if small:
-        hashed = hashed.union(_open(spark, small).select("path", F.md5("content")))
-    if large:
-        hashed = hashed.union(_hash_in_chunks(_open(spark, large).select("path")))
-    return hashed
+def file_checksums(spark: SparkSession, root_uri: str, paths: Collection[str]) -> DataFrame:
+    """Return file_path and md5 of files given relative to a folder."""
 
+    def md5(path: str) -> str:
+        digest = hashlib.md5(usedforsecurity=False)
+        with open_bytes(f"{root_uri}/{path}") as stream:
+            while chunk := stream.read(_BUFFER_BYTES):
+                digest.update(chunk)
+        return digest.hexdigest()
 
-def _open(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([escape_glob(path) for path in paths])
+    return _for_each(spark, paths, md5).toDF("file_path", "md5")
 
 
-def _hash_in_chunks(files: DataFrame) -> DataFrame:
-    # Nested, so that it travels by value and the executors need not import this package.
-    def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def copy_files(spark: SparkSession, destinations: Mapping[str, str]) -> None:
+    """Copy each source URI to its destination, in a folder that exists."""
+
+    def copy(source: str) -> str:
+        files, path = locate(destinations[source])
+        with open_bytes(source) as stream, files.open_output_stream(path, None) as written:
+            shutil.copyfileobj(stream, written, _BUFFER_BYTES)
+        return path
+
+    _for_each(spark, destinations, copy).write.save(format="noop", mode="overwrite")
+
+
+def _for_each(spark: SparkSession, paths: Collection[str], work: Callable[[str], str]) -> DataFrame:
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests = []
-            for location in batch.column("path").to_pylist():
-                filesystem, path = pyarrow.fs.FileSystem.from_uri(
-                    quote(location.replace("s3a://", "s3://", 1), safe="/:@")
-                )
-                digest = hashlib.md5(usedforsecurity=False)
-                with filesystem.open_input_stream(path, compression=None) as stream:
-                    while chunk := stream.read(8 * 1024 * 1024):
-                        digest.update(chunk)
-                digests.append(digest.hexdigest())
-            yield batch.append_column("md5", pa.array(digests, pa.string()))
-
-    return files.mapInArrow(hash_batches, "path string, md5 string")
+            results = [work(path) for path in batch["path"].to_pylist()]
+            yield batch.append_column("result", pa.array(results, pa.string()))
+
+    tasks = max(1, min(len(paths), shuffle_partitions(spark)))
+    listed = literal_frame(spark, zip(paths), "path string").repartition(tasks)
+    return listed.mapInArrow(in_task, "path string, result string")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 from collections.abc import Collection, Mapping
 from datetime import date
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,14 +15,26 @@ from quayside.frames import broadcast_if_few, literal_frame
 from quayside.functions.paths import delivery_day, file_name
 from quayside.functions.text import matches_whole
 from quayside.session import size_setting
-from quayside.sources.checksums import file_checksums
+from quayside.sources.raw_files import copy_files, file_checksums
 from quayside.tables.filesystem import FileSystem, escape_glob
+from quayside.tables.workspace import Workspace
 
 # Chosen files of a stage: their sizes in bytes, by path relative to the stage.
 Files = Mapping[str, int]
 
+# The names that writers give to their own markers and to files that they have not finished.
+UNFINISHED = r"_SUCCESS|_temporary|.*\.(?:_COPYING_|uploading)"
+
+# In place of a line end, for files that are one document of many lines.
+WHOLE_FILE = ""
+
+# A stream of arrivals remembers a path for this long, and reports no file that is older.
+_REMEMBERED_DAYS = 7
+# Spark's readers skip these names without a word, or fail on them.
+_AWKWARD = r"(?:^|/)[_.]|:|\._COPYING_$"
+_SPLIT = ["_uri", "_split_start"]
+_SCAN_SCHEMA = "_uri string, _split_start bigint, _serial bigint, line string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_LINES_SCHEMA = "file_path string, line_no bigint, line string"
 
 
 def collect_files(listing: DataFrame) -> dict[str, int]:
@@ -28,11 +43,15 @@ def collect_files(listing: DataFrame) -> dict[str, int]:
 
 
 class Stage:
-    """The files below ``root``. All paths are relative to it."""
+    """The files below ``root``, empty ones included. All paths are relative to it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Only files and folders whose whole name matches the regular expression ``ignored`` are left out.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, ignored: str = UNFINISHED):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.ignored = ignored
         self._fs = FileSystem(spark, self.root)
 
     def listing(
@@ -43,24 +62,25 @@ class Stage:
         pattern: str | None = None,
         days: Collection[date] | None = None,
     ) -> DataFrame:
-        """List non-empty files without opening them.
+        """List files without opening them.
 
         Files are chosen by path ``prefix``, by an explicit list of paths, by a regular expression
         that must match the whole path, and by the day of their ``dt=YYYYMMDD`` folder. The columns
         are file_path, file_name, delivered_on, size and modified_at.
         """
-        folder = f"{self.root}/{prefix.rpartition('/')[0]}"
-        if self._fs.exists(folder):
-            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-            found = reader.load(escape_glob(folder))
-        else:
-            found = literal_frame(self.spark, [], _BINARY_FILE_SCHEMA)
-        path = F.col("file_path")
-        listing = self._describe(found).where(path.startswith(prefix))
+        folder = prefix[: prefix.rfind("/") + 1]
+
+        def wanted(path: str) -> bool:
+            is_ignored = re.fullmatch(self.ignored, posixpath.basename(path))
+            return (folder + path).startswith(prefix) and not is_ignored
+
+        found = self._fs.walk(f"{self.root}/{folder}", wanted)
+        entries = literal_frame(self.spark, found, "path string, length bigint, millis bigint")
+        listing = _described(entries, F.concat(F.lit(folder), "path"), F.timestamp_millis("millis"))
         if names is not None:
-            listing = listing.where(path.isin(*names))
+            listing = listing.where(F.col("file_path").isin(*names))
         if pattern is not None:
-            listing = listing.where(matches_whole(path, pattern))
+            listing = listing.where(matches_whole(F.col("file_path"), pattern))
         if days is not None:
             listing = listing.where(F.col("delivered_on").isin(*days))
         return listing
@@ -78,56 +98,91 @@ class Stage:
         return by_day
 
     def arrivals(self, folder: str = "", files_per_batch: int = 10_000) -> DataFrame:
-        """Return the listing of a sub-folder as a stream in which every path appears once."""
+        """Return the listing of a sub-folder as a stream. It may miss the :meth:`stragglers`."""
         watched = f"{self.root}/{folder}"
         self._fs.make_folder(watched)
-        return self._describe(
+        found = (
             self.spark.readStream.format("binaryFile")
             .schema(_BINARY_FILE_SCHEMA)
-            # With Spark's default age limit, old files would be ignored and old paths forgotten.
-            .options(recursiveFileLookup=True, maxFileAge="36500d")
+            .options(recursiveFileLookup=True, maxFileAge=f"{_REMEMBERED_DAYS}d")
             .option("maxFilesPerTrigger", files_per_batch)
             .load(escape_glob(watched))
         )
+        listing = _described(found, self._relative(F.col("path")), F.col("modificationTime"))
+        parts = F.split("file_path", "/")
+        return listing.where(~F.exists(parts, lambda name: matches_whole(name, self.ignored)))
+
+    def stragglers(self, folder: str = "") -> dict[str, int]:
+        """Return the files that Spark's file streams pass over: awkwardly named, empty or old."""
+        is_old = F.expr(f"modified_at < now() - INTERVAL {_REMEMBERED_DAYS - 1} DAYS")
+        passed_over = F.col("file_path").rlike(_AWKWARD) | (F.col("size") == 0) | is_old
+        return collect_files(self.listing(posixpath.join(folder, "")).where(passed_over))
 
     def checksums(self, files: Files) -> DataFrame:
         """Return file_path and the md5 of the stored bytes of each file."""
-        sizes = {f"{self.root}/{path}": size for path, size in files.items()}
-        hashed = file_checksums(self.spark, sizes)
-        return hashed.select(self._relative(F.col("path")).alias("file_path"), "md5")
+        return file_checksums(self.spark, self._fs.uri(self.root), files)
 
     def lines(self, files: Files, line_end: str | None = None) -> DataFrame:
         """Read files, compressed or not, as file_path, line_no (from 1) and line.
 
-        Large files are read in many splits at once and no line is shuffled: a first pass counts
-        the lines of each split, which tells the second pass where each split's numbers start.
+        Large files are read in many splits at once and no line is shuffled or stored: a first pass
+        counts the lines of each split, which tells the second where each split's numbers start.
         Without ``line_end``, lines end at a line feed, a carriage return or both.
         """
-        if not files:
-            return literal_frame(self.spark, [], _LINES_SCHEMA)
         self._pin_split_size()
-        paths = [escape_glob(f"{self.root}/{path}") for path in files]
-        raw = self.spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "value AS line",
+        scanned = self.scan(files, line_end)
+        return self.numbered(scanned, self.splits(scanned), files)
+
+    def scan(self, files: Files, line_end: str | None = None) -> DataFrame:
+        """Read each ``line`` with its place in a split, in columns that begin with ``_``.
+
+        A caller that caches these rows, or rows made from them, can number them in a single read.
+        """
+        awkward = {path for path in files if re.search(_AWKWARD, path)}
+        scanned = self._read([f"{self.root}/{path}" for path in files if path not in awkward], line_end)
+        return scanned.union(self._read_copies(awkward, line_end)) if awkward else scanned
+
+    def splits(self, scanned: DataFrame) -> DataFrame:
+        """Return for each split of a :meth:`scan` its file and the shift of its line numbers."""
+        so_far = F.sum(F.count("*")).over(Window.partitionBy("_uri").orderBy("_split_start"))
+        location = F.url_decode(F.replace("_uri", F.lit("+"), F.lit("%2B")))
+        shifts = scanned.groupBy(*_SPLIT).agg((so_far - F.max("_serial")).alias("_shift"))
+        return shifts.withColumn("file_path", self._relative(location))
+
+    def numbered(self, scanned: DataFrame, splits: DataFrame, files: Files) -> DataFrame:
+        """Replace the places of a :meth:`scan` by file_path and line_no."""
+        others = scanned.drop(*_SPLIT, "_serial").columns
+        joined = scanned.join(broadcast_if_few(splits, self._most_splits(files)), _SPLIT)
+        return joined.select("file_path", F.expr("_serial + _shift AS line_no"), *others)
+
+    def _read(self, paths: Collection[str], line_end: str | None) -> DataFrame:
+        if not paths:
+            return literal_frame(self.spark, [], _SCAN_SCHEMA)
+        text = self.spark.read.text(
+            [escape_glob(path) for path in paths],
+            wholetext=line_end == WHOLE_FILE,
+            lineSep=line_end or None,
+            recursiveFileLookup=True,
         )
-        so_far = Window.partitionBy("uri").orderBy("split_start")
-        location = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-        splits = (
-            raw.groupBy("uri", "split_start")
-            .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-            .select(
-                "uri",
-                "split_start",
-                self._relative(location).alias("file_path"),
-                (F.sum("lines").over(so_far) - F.col("last_serial")).alias("shift"),
-            )
+        return text.selectExpr(
+            "_metadata.file_path AS _uri",
+            "_metadata.file_block_start AS _split_start",
+            "monotonically_increasing_id() AS _serial",
+            "value AS line",
         )
-        splits = broadcast_if_few(splits, self._most_splits(files))
-        numbered = raw.join(splits, ["uri", "split_start"])
-        return numbered.selectExpr("file_path", "serial + shift AS line_no", "line")
+
+    def _read_copies(self, paths: Collection[str], line_end: str | None) -> DataFrame:
+        """Read files through copies with plain names, under their own URIs."""
+        folder = Workspace(self.spark, "copies").root
+        folder, root = FileSystem(self.spark, folder).uri(folder), self._fs.uri(self.root)
+        uris = [f"{root}/{path}" for path in paths]
+        # The suffix tells Spark how a file is compressed.
+        suffixes = (re.search(r"(\.[a-z0-9]+)?$", path)[0] for path in paths)
+        copies = [f"{folder}/{place}{suffix}" for place, suffix in enumerate(suffixes)]
+        copy_files(self.spark, dict(zip(uris, copies)))
+        place = F.substring_index(file_name(F.col("_uri")), ".", 1).cast("int")
+        original = F.get(F.lit([quote(uri, safe="/:") for uri in uris]), place)
+        return self._read(copies, line_end).withColumn("_uri", original)
 
     def _pin_split_size(self) -> None:
         """Make both passes split alike; by default split size follows the live executor count."""
@@ -137,7 +192,8 @@ class Stage:
 
     def _most_splits(self, files: Files) -> int:
         split_bytes = size_setting(self.spark, "spark.sql.files.maxPartitionBytes")
-        least_tasks = int(self.spark.conf.get("spark.sql.files.minPartitionNum"))
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        least_tasks = int(self.spark.conf.get("spark.sql.files.minPartitionNum", cores))
         return len(files) + max(least_tasks, sum(files.values()) // split_bytes)
 
     def _relative(self, location: Column) -> Column:
@@ -145,12 +201,12 @@ class Stage:
         root = self._fs.absolute(f"{self.root}/").rstrip("/") + "/"
         return F.substr(absolute, F.lit(len(root) + 1))
 
-    def _describe(self, found: DataFrame) -> DataFrame:
-        path = self._relative(F.col("path"))
-        return found.select(
-            path.alias("file_path"),
-            file_name(path).alias("file_name"),
-            delivery_day(path).alias("delivered_on"),
-            F.col("length").alias("size"),
-            F.col("modificationTime").alias("modified_at"),
-        )
+
+def _described(found: DataFrame, path: Column, modified_at: Column) -> DataFrame:
+    return found.select(
+        path.alias("file_path"),
+        file_name(path).alias("file_name"),
+        delivery_day(path).alias("delivered_on"),
+        F.col("length").alias("size"),
+        modified_at.alias("modified_at"),
+    )

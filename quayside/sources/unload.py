@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,18 @@ from quayside.frames import column, text_columns
 from quayside.functions.fingerprint import EXACT_TIME_OPTIONS
 from quayside.tables.filesystem import FileSystem, Remover
 
-# Text in CSV exports is escaped, so that every record is one line and no value looks like the
+# Text in CSV backups is escaped, so that every record is one line and no value looks like the
 # null marker \N. The backslash becomes its octal code, which keeps the escapes unambiguous.
 _CSV_ESCAPES = (("\\", r"\134"), ("\n", r"\n"), ("\r", r"\r"), ("\0", r"\000"))
-_CSV_OPTIONS = {
-    "nullValue": r"\N",
-    "escape": '"',
-    "quoteAll": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_ESCAPED_OPTIONS = {"nullValue": r"\N", "quoteAll": True}
+_ORDINARY_READING = {
+    "multiLine": True,
+    "lineSep": "\n",
+    # Under a null marker that no text equals, Spark tells the two kinds of empty field apart.
+    "nullValue": uuid4().hex,
+    # The default is the character 0, which would then be dropped from the text.
+    "charToEscapeQuoteEscaping": '"',
 }
 
 
@@ -29,23 +33,33 @@ _CSV_OPTIONS = {
 class ExportFormat:
     """A Spark data source (csv, json, parquet, orc, or avro where installed) and its options.
 
-    ``header`` applies to CSV. ``keep_nulls`` writes the null members that JSON otherwise omits.
+    CSV is the ordinary kind (RFC 4180) with an optional ``header``: null is an empty field, and
+    empty text a quoted one. ``escaped`` CSV is for backups that only :func:`read_export` reads.
+    ``keep_nulls`` writes the null members that JSON otherwise omits.
     """
 
     source: str
     compression: str
     header: bool = False
+    escaped: bool = False
     keep_nulls: bool = False
 
     def options(self) -> dict[str, object]:
         if self.source == "csv":
-            return {**EXACT_TIME_OPTIONS, **_CSV_OPTIONS, "header": self.header}
+            own = _ESCAPED_OPTIONS if self.escaped else {}
+            return {**EXACT_TIME_OPTIONS, **_CSV_OPTIONS, **own, "header": self.header}
         if self.source == "json":
             return {**EXACT_TIME_OPTIONS, "ignoreNullFields": not self.keep_nulls}
         return {}
 
+    def reading_options(self) -> dict[str, object]:
+        if self.source == "csv" and not self.escaped:
+            return self.options() | _ORDINARY_READING
+        return self.options()
+
 
 GZIP_CSV = ExportFormat("csv", "gzip")
+BACKUP_CSV = ExportFormat("csv", "gzip", escaped=True)
 GZIP_JSON = ExportFormat("json", "gzip")
 PARQUET = ExportFormat("parquet", "snappy")
 ORC = ExportFormat("orc", "snappy")
@@ -62,27 +76,32 @@ def unload(
 ) -> None:
     """Write ``rows`` as files into a new folder.
 
-    An existing folder is refused, unless ``overwrite`` gives the function that clears it.
+    An existing folder is refused, unless ``overwrite`` gives the function that clears it. That is
+    called only once the new export is complete beside the old one, which ``rows`` may read.
     ``single_file`` has one task write everything, so it suits small hand-overs only. To limit
     files by bytes, see :func:`rows_per_file`.
     """
     if single_file and max_rows_per_file:
         raise ValueError("a single file cannot also have a size limit")
-    if FileSystem(rows.sparkSession, folder).exists(folder):
-        if overwrite is None:
-            raise FileExistsError(f"{folder} already holds an export")
-        overwrite(folder)
-    if export_format.source == "csv":
+    files = FileSystem(rows.sparkSession, folder)
+    replacing = files.exists(folder)
+    if replacing and overwrite is None:
+        raise FileExistsError(f"{folder} already holds an export")
+    if export_format.escaped:
         rows = _replace_in_text(rows, _CSV_ESCAPES)
     if single_file:
         rows = rows.repartition(1)
+    written = f"{folder.rstrip('/')}.new-{uuid4().hex}" if replacing else folder
     rows.write.save(
-        folder,
+        written,
         format=export_format.source,
         compression=export_format.compression,
         maxRecordsPerFile=max_rows_per_file or 0,
         **export_format.options(),
     )
+    if replacing:
+        overwrite(folder)
+        files.rename(written, folder)
 
 
 def rows_per_file(rows: DataFrame, file_bytes: int) -> int:
@@ -101,9 +120,9 @@ def read_export(
         schema=schema,
         recursiveFileLookup=True,
         mode="FAILFAST",
-        **export_format.options(),
+        **export_format.reading_options(),
     )
-    if export_format.source == "csv":
+    if export_format.escaped:
         return _replace_in_text(rows, [pair[::-1] for pair in reversed(_CSV_ESCAPES)])
     return rows
 

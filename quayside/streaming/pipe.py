@@ -19,7 +19,8 @@ class Pipe:
 
     The stream carries file names only. Executors read the files as a bulk load, which gives a pipe
     the same line numbers, rejects and history. That history is also what makes a replayed
-    micro-batch, or a lost checkpoint, load nothing twice.
+    micro-batch, or a lost checkpoint, load nothing twice. Files that Spark's stream does not report
+    are loaded at the start and along with every batch.
     """
 
     stage: Stage
@@ -31,6 +32,8 @@ class Pipe:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start loading in the background, polling at the interval ``every`` if one is given."""
+        if stragglers := self.stage.stragglers(self.folder):
+            self.loader.load(self.stage, stragglers, purge=self.purge)
         arrivals = self.stage.arrivals(self.folder, self.files_per_batch)
         return start_query(arrivals, self._load, f"{self.loader.target.path}/pipe", every)
 
@@ -40,4 +43,5 @@ class Pipe:
         self.loader.create_target(self.stage)
 
     def _load(self, listing: DataFrame) -> None:
-        self.loader.load(self.stage, collect_files(listing), purge=self.purge)
+        files = collect_files(listing) | self.stage.stragglers(self.folder)
+        self.loader.load(self.stage, files, purge=self.purge)

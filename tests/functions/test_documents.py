@@ -31,6 +31,28 @@ def test_text_is_the_content_of_strings_and_compact_json_otherwise(spark):
     assert evaluate(spark, member(json_values.text), expected) == expected
 
 
+def test_no_text_can_imitate_the_end_of_a_document(spark):
+    crafted = ['{"text":"bad"},"end of document"] junk', '[{}],["end of document"]] junk']
+    for parse in (json_values.parse_document, json_values.parse_objects):
+        assert all(evaluate(spark, lambda line: parse(line).isNull(), crafted).values())
+
+
+def test_a_file_is_one_object_or_one_array(spark):
+    broken = ["[{},]", '{"a":1,}', "{}\n{}", "{},{}", "[{}],[{}]", "[{}", "\n", "7", "[NaN]", "{'a':1}"]
+    expected = {'\n {"a":\n1}\n': 1, "[{}, 7, null, [{}], {}]": 2, "[]": 0} | dict.fromkeys(broken)
+    assert evaluate(spark, lambda text: F.size(json_values.parse_objects(text)), expected) == expected
+
+
+def test_json_as_text_is_canonical(spark):
+    expected = {
+        '{"a": 10.0}': "10",
+        '{"a": 1e3}': "1000.0",
+        '{"a": 9007199254740993}': "9007199254740993",
+        '{"a": {"z": 1.50, "b": 2}}': '{"b":2,"z":1.5}',
+    }
+    assert evaluate(spark, member(json_values.text), expected) == expected
+
+
 def test_whole_numbers_may_be_bare_or_quoted(spark):
     expected = {'{"a": 7}': 7, '{"a": "-7"}': -7} | dict.fromkeys(
         ['{"a": 7.0}', '{"a": [7]}', '{"a": " 7"}', '{"a": true}', '{"a": 99999999999999999999}']

@@ -133,7 +133,7 @@ def test_inference_sees_every_path_and_kind(stage, deliver):
         '{"cut": ',
     )
     fields = infer_fields(JSON_LINES.read(stage, stage.files()), "record")
-    assert bag(fields) == bag(
+    assert bag(fields.drop("column_type")) == bag(
         [
             ("id", "number", 3, 0, False),
             ("ID", "null", 1, 1, True),
@@ -145,3 +145,28 @@ def test_inference_sees_every_path_and_kind(stage, deliver):
         ]
     )
     assert table_schema(fields).names == ["ID", "id", "tags", "user", "user.geo.lat", "user.name"]
+
+
+def test_inferred_columns_hold_every_value_exactly(stage, deliver):
+    deliver(
+        "numbers.json",
+        '{"id": 9007199254740993, "price": 1.25, "mass": 1e30, "any": 1e30, "extra": {}}',
+        '{"id": null, "price": 99999999999999999999, "mass": 2e-3, "any": 9007199254740993}',
+    )
+    schema = table_schema(infer_fields(JSON_LINES.read(stage, stage.files()), "record"))
+    assert schema.simpleString() == (
+        "struct<any:variant,extra:variant,id:bigint,mass:double,price:decimal(38,2)>"
+    )
+
+
+def test_documents_with_too_many_paths_still_get_their_report(stage, deliver):
+    deliver("wide.json", "{" + ",".join(f'"k{key}":1' for key in range(10_001)) + "}")
+    fields = infer_fields(JSON_LINES.read(stage, stage.files()), "record")
+    assert table_schema(fields).names == ["document"] and fields.count() == 10_001
+
+
+def test_a_repeated_key_loads_in_any_session(stage, deliver, workspace, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": False})
+    deliver("books/a.json", '{"_id":"dup","title":"a","title":"b"}')
+    documents.BOOKS.load(stage, workspace.table("books"))
+    assert bag(workspace.table("books").read().select("oid", "title")) == bag([("dup", "b")])

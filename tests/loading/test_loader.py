@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.functions import parsing
 from quayside.functions.times import utc_now
@@ -161,3 +162,25 @@ def test_mixed_records_each_land_in_one_table_even_after_a_stop(workspace, stage
     assert values(ones.read(), "x") == ["b,c"]
     assert bag(twos.read().select("x", "y")) == bag([("a", None)])
     assert values(rejects.read(), "rejected_record") == ["d,e,f"]
+
+
+def test_hidden_looking_and_empty_files_are_loaded_once(loader, stage, deliver):
+    for name in ("_b.csv", ".c.csv", "d-10:30.csv"):
+        deliver(name, f"{name},")
+    deliver("empty.csv")
+    assert statuses(loader, loader.load(stage)).keys() == stage.files().keys()
+    assert values(loader.target.read(), "name") == [".c.csv", "_b.csv", "a", "b", "c", "d-10:30.csv"]
+    assert loader.load(stage).files == {}
+
+
+def test_a_load_reads_each_line_once_and_numbers_it_across_splits(
+    spark, loader, stage, deliver, configure, monkeypatch
+):
+    configure({"spark.sql.files.maxPartitionBytes": 1_000, "spark.sql.files.openCostInBytes": 10})
+    deliver("large/bad.csv", "header", *map(str, range(2, 2_001)))
+    reads, scan = spark.sparkContext.accumulator(0), stage.scan
+    counting = F.udf(lambda line: reads.add(1) or line).asNondeterministic()
+    monkeypatch.setattr(stage, "scan", lambda *files: scan(*files).withColumn("line", counting("line")))
+    loader.load(stage, stage.files("large/"), header_lines=1)
+    assert loader.log.rejects().where("line_no = bigint(rejected_record)").count() == 1_999
+    assert reads.value == 2_000

@@ -24,6 +24,8 @@ ROUGHENED = {
     "warehouse_metering": (["start_time"], "warehouse_name"),
     "warehouse_events": (["event_name", "event_time"], "event_time"),
     "staged_lines": (["file_path", "line_no", "line_text"], None),
+    "staged_documents": (["file_path", "line_no", "line_text"], None),
+    "staged_escaped": (["file_path", "line_no", "line_text"], None),
     "customer": (["c_custkey"], None),
     "orders": (["o_orderkey"], "o_custkey"),
     "lineitem": (["l_orderkey"], "l_orderkey"),
@@ -34,6 +36,8 @@ NEVER_REPEATED = {
     "patient_records",
     "query_history",
     "staged_lines",
+    "staged_documents",
+    "staged_escaped",
     "customer",
     "orders",
 }

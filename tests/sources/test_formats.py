@@ -1,12 +1,15 @@
 import csv
 import io
 import random
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.functions import json_values
-from quayside.sources.formats import CSV, SEMICOLON_EXPORT, WHOLE_FILE, JsonFormat, XmlFormat
+from quayside.sources import multiline
+from quayside.sources.formats import CSV, SEMICOLON_EXPORT, JsonFormat, XmlFormat
+from quayside.sources.stage import WHOLE_FILE
 from tests.support import bag, evaluate, values
 
 
@@ -64,26 +67,61 @@ def test_a_field_of_a_million_characters_is_read_whole(spark, escape):
     assert parsed == ["a", 'x,"y' * 250_000, "b"]
 
 
-def test_records_with_line_breaks_are_joined_across_splits(
-    stage, deliver, configure, like_a_cluster
+@pytest.mark.parametrize(
+    "dialect",
+    [
+        {"quotechar": '"'},
+        {"quotechar": '"', "escapechar": "\\", "doublequote": False},
+        {"quotechar": None, "escapechar": "\\", "quoting": csv.QUOTE_NONE},
+    ],
+)
+def test_records_with_line_breaks_are_joined_across_splits_and_blocks(
+    stage, deliver, configure, like_a_cluster, monkeypatch, dialect
 ):
     configure({"spark.sql.files.maxPartitionBytes": 500})
+    monkeypatch.setattr(multiline, "BLOCK_SIZE", 4)
     chance, text = random.Random(11), io.StringIO()
     records = [
-        [str(number), "".join(chance.choices('a,"\n', k=chance.randint(0, 12)))]
+        [str(number), *("".join(chance.choices('a,"\n\\', k=chance.randint(0, 8))) for _ in "ab")]
         for number in range(400)
     ]
-    csv.writer(text, lineterminator="\n").writerows(records)
+    records[200][1] = "line\n" * 1_000
+    csv.writer(text, lineterminator="\n", **dialect).writerows(records)
     deliver("notes.csv", text.getvalue())
-    file_format = CSV.with_options(max_record_lines=20, null_tokens=())
+    marks = {"enclosure": dialect["quotechar"], "escape": dialect.get("escapechar")}
+    file_format = CSV.with_options(multiline=True, null_tokens=(), **marks)
     read = file_format.read(stage, stage.files()).collect()
     assert bag(row.record for row in read) == bag(records)
 
 
-def test_a_stray_quote_swallows_no_lines(stage, deliver):
-    deliver("notes.csv", '1,5" nail', "2,b", '3,7" nail', '4,"d', 'e"', '5,"open', "6,f")
-    records = CSV.with_options(max_record_lines=2).read(stage, stage.files())
-    assert values(records, "line_no") == [1, 2, 3, 4, 6, 7]
+def test_only_a_leading_quote_opens_a_field_and_an_unclosed_one_is_malformed(stage, deliver):
+    lines = ['1,5" nail,x', "2,plain,y", '3,7" nail,z', '4,"d', "", 'e",w', '5,"open', "6,f"]
+    deliver("notes.csv", *lines)
+    records = CSV.with_options(multiline=True).read(stage, stage.files())
+    assert dict(records.select("line_no", "record").collect()) == {
+        1: ["1", '5" nail', "x"],
+        2: ["2", "plain", "y"],
+        3: ["3", '7" nail', "z"],
+        4: ["4", "d\n\ne", "w"],
+        7: None,
+        8: None,
+    }
+
+
+def test_padding_goes_before_escapes_are_resolved(spark):
+    file_format = CSV.with_options(enclosure=None, escape="\\", trim=True, null_tokens=("", r"\N"))
+    expected = {"\t\\ a\\  ," + r' \N ,\\N,\N\ , ,"b\,': [" a ", None, r"\N", "N ", None, '"b,']}
+    assert evaluate(spark, file_format.parse, expected) == expected
+
+
+def test_dates_and_times_follow_the_format_exactly(spark):
+    file_format = CSV.with_options(date_format="dd/MM/yyyy", timestamp_format="dd.MM.yyyy HH:mm")
+    unreadable = ["30/02/2024", "1/02/2024", "01/02/24", "2024-02-01", "01/02/2024 ", "", None]
+    days = {"29/02/2024": date(2024, 2, 29)} | dict.fromkeys(unreadable)
+    assert evaluate(spark, file_format.date, days) == days
+    times = {"10.03.2024 02:30": datetime(2024, 3, 10, 2, 30)}
+    times |= dict.fromkeys(["10.03.2024 24:00", "10x03x2024 02:30", "10.03.2024"])
+    assert evaluate(spark, file_format.timestamp, times) == times
 
 
 def test_ambiguous_marks_are_refused():

@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.sources.checksums import file_checksums
 from quayside.sources.external import ExternalTable, Inventory
 from quayside.sources.formats import CSV
+from quayside.sources.stage import Stage
 from tests.support import bag, largest_partition_share, values
 
 
@@ -41,24 +41,32 @@ def test_other_line_ends(stage, deliver, written, declared):
     assert bag(lines) == bag([(1, "a"), (2, ""), (3, "b")])
 
 
-@pytest.mark.parametrize("in_memory_bytes", [0, 1_000])
-def test_small_and_large_files_hash_alike(spark, stage, deliver, in_memory_bytes):
-    deliver("some file.csv.gz", "content")
-    file = Path(stage.root, "some file.csv.gz")
-    hashed = file_checksums(spark, {str(file): file.stat().st_size}, in_memory_bytes)
-    assert values(hashed, "md5") == [hashlib.md5(file.read_bytes()).hexdigest()]
+def test_every_file_is_listed_read_and_hashed_whatever_its_name(spark, stage, deliver):
+    paths = ["a b+c.csv", "_b.csv.gz", ".c.csv", "a-10:30.csv", "_late/d 100%+.csv", "e; length=1"]
+    for path in [*paths, "_SUCCESS", "_temporary/part", "f.csv._COPYING_"]:
+        deliver(path, "first", path)
+    deliver("empty.csv")
+    files = stage.files()
+    assert list(files) == sorted([*paths, "empty.csv"])
+    assert bag(stage.lines(files).where("line_no = 2")) == bag((path, 2, path) for path in paths)
+    digests = {path: hashlib.md5(Path(stage.root, path).read_bytes()).hexdigest() for path in files}
+    assert dict(stage.checksums(files).collect()) == digests
+    assert len(Stage(spark, stage.root, ignored="").files()) == len(files) + 3
 
 
 def test_inventory_finds_new_updated_and_removed_files(stage, deliver, workspace):
     inventory = Inventory(workspace.table("files"))
-    for name in ("same", "changed", "gone"):
+    for name in ("same", "changed", "gone", "emptied"):
         deliver(name, "old")
-    assert values(inventory.refresh(stage), "status") == ["new"] * 3
+    assert values(inventory.refresh(stage), "status") == ["new"] * 4
     Path(stage.root, "gone").unlink()
+    deliver("emptied")
     for name, line in {"same": "old", "changed": "new", "added": "old"}.items():
         deliver(name, line)
     statuses = dict(inventory.refresh(stage).select("file_path", "status").collect())
-    assert statuses == dict(same="unchanged", changed="updated", gone="removed", added="new")
+    assert statuses == dict(
+        same="unchanged", changed="updated", emptied="updated", gone="removed", added="new"
+    )
 
 
 def test_external_table_opens_only_refreshed_files_of_the_wanted_days(stage, deliver, workspace):

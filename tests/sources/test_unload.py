@@ -1,3 +1,5 @@
+import csv
+import gzip
 import random
 from dataclasses import replace
 from datetime import date, datetime
@@ -10,6 +12,7 @@ from quayside.operators.compare import CheckFailed
 from quayside.sources.backup import Backup
 from quayside.sources.external import FileView
 from quayside.sources.unload import (
+    BACKUP_CSV,
     GZIP_CSV,
     GZIP_JSON,
     ORC,
@@ -32,7 +35,8 @@ def awkward_rows():
 
 
 @pytest.mark.parametrize(
-    "export_format", [GZIP_CSV, replace(GZIP_CSV, header=True), GZIP_JSON, PARQUET, ORC]
+    "export_format",
+    [BACKUP_CSV, GZIP_CSV, replace(GZIP_CSV, header=True), GZIP_JSON, PARQUET, ORC],
 )
 def test_every_value_survives_backup_and_restore(spark, workspace, export_format):
     source, restored = literal_frame(spark, awkward_rows(), SCHEMA), workspace.table("restored")
@@ -40,6 +44,23 @@ def test_every_value_survives_backup_and_restore(spark, workspace, export_format
     assert bag(restored.read()) == bag(awkward_rows())
 
 
+def test_an_ordinary_reader_gets_the_text_of_an_export_unchanged(spark, tmp_path):
+    texts = literal_frame(spark, awkward_rows(), SCHEMA).select("text", "last")
+    unload(texts, str(tmp_path / "export"), single_file=True)
+    with gzip.open(next(tmp_path.glob("export/*.gz")), "rt", newline="") as file:
+        assert bag(csv.reader(file)) == bag(texts.fillna(""))
+
+
+def test_an_export_survives_a_failed_overwrite_and_can_replace_itself(spark, workspace):
+    folder = workspace.path("export")
+    unload(spark.range(3), folder)
+    with pytest.raises(Exception, match="simulated"):
+        unload(spark.range(1).where("raise_error('simulated') IS NULL"), folder, overwrite=workspace.remove)
+    stored = read_export(spark, folder, GZIP_CSV, "id bigint")
+    unload(stored.where("id > 0"), folder, overwrite=workspace.remove)
+    assert values(read_export(spark, folder, GZIP_CSV, "id bigint"), "id") == [1, 2]
+
+
 def test_a_backup_that_differs_from_its_source_is_not_restored(spark, workspace):
     backup = Backup.create(spark.range(3), workspace.path("backup"), PARQUET)
     target, source = workspace.table("restored"), spark.range(3).union(spark.range(1))
