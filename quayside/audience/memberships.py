@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.profiling import estimate_distinct
-from quayside.operators.skew import skew_join
+from quayside.operators.skew import HotKeys, skew_join
 
 # 2^13 registers per segment give a standard error of 1.1 percent.
 _REACH_SKETCH_BITS = 13
@@ -26,15 +26,20 @@ def memberships(topics: DataFrame, id_map: DataFrame) -> DataFrame:
     return skew_join(signals, listed_people(id_map), "email_hash").drop("email_hash")
 
 
-def counted_memberships(topics: DataFrame, id_map: DataFrame) -> DataFrame:
+def counted_memberships(
+    topics: DataFrame, id_map: DataFrame, few_segments: bool = False
+) -> DataFrame:
     """Return the memberships with ``copies``, counting equal signals before the join.
 
     A placeholder hash that carries a third of all signals enters the join with one row per segment
-    and day. Filters on segment and event_date still reach the scan of ``topics``.
+    and day, and is salted because each of those meets all its people. If the caller goes on to
+    keep only ``few_segments``, there is nothing to spread, and that filter reaches the scan.
     """
     signals = topics.groupBy("email_hash", "event_date", F.col("topic").alias("segment"))
     counted = signals.agg(F.count("*").alias("copies"))
-    return counted.join(listed_people(id_map), "email_hash").drop("email_hash")
+    people = listed_people(id_map)
+    hot = HotKeys() if few_segments else HotKeys.find(topics, people, "email_hash")
+    return skew_join(counted, people, "email_hash", hot).drop("email_hash")
 
 
 def as_counted(stored: DataFrame) -> DataFrame:

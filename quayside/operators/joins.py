@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,20 @@ from quayside.operators.grouping import per_key
 from quayside.operators.skew import skew_join
 from quayside.session import shuffle_partitions
 
+_KEY = "_join_key"
+
 
 def join_any_key(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
     """Inner join on ``l1 = r1 OR l2 = r2 ...``; rows that match on several keys pair up once.
 
-    Each key is one equi-join that leaves out the pairs that an earlier key has found.
+    Each key is one salted equi-join that leaves out the pairs that an earlier key has found.
     """
     equal = [F.col(left_key) == F.col(right_key) for left_key, right_key in keys]
-    branches = [
-        left.join(right, [match, *(~earlier.eqNullSafe(True) for earlier in equal[:place])])
-        for place, match in enumerate(equal)
-    ]
+    branches = []
+    for place, names in enumerate(keys):
+        sides = (rows.withColumn(_KEY, F.col(name)) for rows, name in zip((left, right), names))
+        found_before = reduce(or_, equal[:place], F.lit(False)).eqNullSafe(True)
+        branches.append(skew_join(*sides, _KEY).where(~found_before).drop(_KEY))
     return reduce(DataFrame.unionByName, branches)
 
 

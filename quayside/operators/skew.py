@@ -1,4 +1,4 @@
-"""An inner join that spreads the rows of hot keys over all tasks.
+"""A join that spreads the rows of hot keys over all tasks.
 
 Adaptive execution splits a join partition by its compressed size. The rows of a placeholder key
 are much alike and compress so well that they can hold up a stage long before that, so the joins of
@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,47 +22,59 @@ from quayside.session import shuffle_partitions
 
 MAX_HOT_KEYS = 100
 
-_SAMPLED_SHARE = 0.05
-_SALTS_PER_PARTITION = 8
+_SALTS_PER_PARTITION = 32
 _SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that dominate each side of a join, and the pieces to cut them into."""
+    """Hashes of the keys that dominate each side of a join, and the pieces to cut them into.
+
+    ``fans_out`` says that one of them is frequent on both sides, so that the result is far larger
+    than the inputs.
+    """
 
     left: Collection[int] = ()
     right: Collection[int] = ()
     salts: int = 1
+    fans_out: bool = False
 
     @classmethod
     def find(cls, left: DataFrame, right: DataFrame, key: str) -> HotKeys:
-        """Find the keys that would fill over half a shuffle partition, by a sketch of fixed size.
+        """Find the keys whose pairs would fill over half a partition, by sketches of fixed size.
 
         Only the key column is read. A key that is missed costs time, never rows.
         """
-        # The lowest bit tells the sides apart, so that one sketch serves both.
         left_marks, right_marks = (
-            rows.select(key).dropna().sample(_SAMPLED_SHARE, seed=0).select(_hash(key) + side)
+            rows.select(key).dropna().select(F.lit(side).alias("side"), _hash(key).alias("mark"))
             for side, rows in enumerate((left, right))
         )
-        marks = left_marks.union(right_marks).toDF("mark")
-        top, total = marks.selectExpr(f"approx_top_k(mark, {MAX_HOT_KEYS})", "count(*)").first()
+        tops = (f"approx_top_k(mark, {MAX_HOT_KEYS}) FILTER (WHERE side = {side})" for side in (0, 1))
+        *frequent, total = left_marks.union(right_marks).selectExpr(*tops, "count(*)").first()
+        lefts, rights = (Counter(dict(top)) for top in frequent)
+        pairs = {mark: max(1, lefts[mark]) * max(1, rights[mark]) for mark in lefts | rights}
+        total += sum(pairs.values()) - (lefts | rights).total()
         rows_per_partition = total / shuffle_partitions(left.sparkSession)
-        hot = {mark: count for mark, count in top if count > max(1, rows_per_partition / 2)}
+        hot = [mark for mark in pairs if pairs[mark] > max(1, rows_per_partition / 2)]
         if not hot:
             return cls()
         # A key that is hot on both sides is cut on the side where it has more rows.
-        side_of = {mark - mark % 2: mark % 2 for mark in sorted(hot, key=hot.get)}
         return cls(
-            left=[hashed for hashed, side in side_of.items() if side == 0],
-            right=[hashed for hashed, side in side_of.items() if side == 1],
-            salts=math.ceil(_SALTS_PER_PARTITION * max(hot.values()) / rows_per_partition),
+            left=[mark for mark in hot if lefts[mark] >= rights[mark]],
+            right=[mark for mark in hot if lefts[mark] < rights[mark]],
+            salts=math.ceil(_SALTS_PER_PARTITION * max(pairs.values()) / rows_per_partition),
+            fans_out=any((lefts & rights)[mark] > 1 for mark in hot),
         )
 
 
-def skew_join(left: DataFrame, right: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
-    """Return ``left.join(right, key)``, where the key has the same type on both sides.
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    hot: HotKeys | None = None,
+    how: Literal["inner", "left"] = "inner",
+) -> DataFrame:
+    """Return ``left.join(right, key, how)``, where the key has the same type on both sides.
 
     The rows of a hot key are dealt out over ``hot.salts`` tasks, and its rows on the other side are
     copied to each of them. Pass ``hot`` if cheaper inputs than these show the same keys.
@@ -68,24 +82,32 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, hot: HotKeys | None =
     if left.schema[key].dataType != right.schema[key].dataType:
         raise TypeError(f"{key} must have the same type on both sides")
     hot = hot or HotKeys.find(left, right, key)
+    if how == "left":
+        # A copy of a left row that met no partner in its task would be kept as partnerless.
+        hot = replace(hot, right=())
     if not (hot.left or hot.right):
-        return left.join(right, key)
+        return left.join(right, key, how)
 
     def salted(rows: DataFrame, dealt: Collection[int], copied: Collection[int]) -> DataFrame:
         plain = [column(name) for name, kind in rows.dtypes if not re.search("map|variant", kind)]
         # The partition separates exact copies and, unlike a random number, is the same in a retry.
         own = F.pmod(F.xxhash64(*plain, F.spark_partition_id()), hot.salts).cast("int")
         salts = (
-            F.when(_hash(key).isin(*dealt), F.array(_SALT))
+            F.when(_hash(key).isin(*dealt) | F.isnull(key), F.array(_SALT))
             .when(_hash(key).isin(*copied), F.sequence(F.lit(0), F.lit(hot.salts - 1)))
             .otherwise(F.lit([0]))
         )
-        keyed = rows.where(F.isnotnull(key))
-        return keyed.withColumn(_SALT, own).withColumn(_SALT, F.explode(salts))
+        keyed = rows if how == "left" and rows is left else rows.where(F.isnotnull(key))
+        keyed = keyed.withColumn(_SALT, own).withColumn(_SALT, F.explode(salts))
+        # Spark merges partitions by their input, which would undo the split of a large output.
+        tasks = shuffle_partitions(rows.sparkSession)
+        return keyed.repartition(tasks, key, _SALT) if hot.fans_out else keyed
 
-    left, right = salted(left, hot.left, hot.right), salted(right, hot.right, hot.left)
-    return left.join(right, [key, _SALT]).drop(_SALT)
+    joined = salted(left, hot.left, hot.right).join(
+        salted(right, hot.right, hot.left), [key, _SALT], how
+    )
+    return joined.drop(_SALT)
 
 
 def _hash(key: str) -> Column:
-    return F.shiftleft(F.xxhash64(key), 1)
+    return F.xxhash64(key)

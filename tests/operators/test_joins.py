@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.audience.memberships import counted_memberships
 from quayside.frames import literal_frame
 from quayside.operators.grouping import latest_per_key, per_key
 from quayside.operators.joins import join_any_key, join_array, pairs_within
@@ -97,3 +98,21 @@ def test_latest_per_key_keeps_one_whole_row(spark):
     rows = literal_frame(spark, versions, "key string, version int, text string")
     latest = latest_per_key(rows, ["key"], ["version"], count_as="rows")
     assert bag(latest) == bag([("a", 2, None, 3), (None, 1, "x", 1)])
+
+
+def test_a_left_join_keeps_partnerless_rows_once(spark):
+    left, right = with_hot_key(spark, "fact"), spark.range(9_000).selectExpr("id % 2 * 4 AS key")
+    assert bag(skew_join(left, right.distinct(), "key", how="left")) == bag(left)
+    assert skew_join(spark.range(2, 5).toDF("key"), right, "key", how="left").count() == 2 + 4_500
+
+
+def test_a_hash_that_is_hot_on_both_sides_is_spread_although_the_inputs_are_small(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": True})
+    feed = spark.range(6_000).selectExpr("if(id % 3 = 0, 0, id) AS email_hash", "id AS topic", "0 event_date")
+    people = spark.range(10_000).selectExpr("if(id % 100 = 0, 0, id) AS hashed", "-id - 1 AS person")
+    id_map = people.selectExpr("hashed AS email_hash", "array(person) AS person_ids")
+    for joined in (
+        join_any_key(feed, people, [("email_hash", "hashed"), ("topic", "person")]),
+        counted_memberships(feed, id_map),
+    ):
+        assert joined.count() == 2_000 * 100 + 3_960 and largest_partition_share(joined) < 0.2
