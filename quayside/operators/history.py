@@ -31,6 +31,13 @@ def validity_intervals(versions: DataFrame, key: str) -> DataFrame:
     return ordered.with_next(END, START, within=[key]).rows()
 
 
+def reopened_versions(intervals: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """Return the versions whose interval does not end before their key's first ``changed`` one."""
+    earliest = per_key(changed, [key], F.min(START).alias("earliest"))
+    reopened = intervals.join(earliest, key).where(f"{END} IS NULL OR {END} >= earliest")
+    return reopened.select(*changed.columns)
+
+
 def surrogate_key(key: str) -> Column:
     """Return the key, a hyphen and the version's start in milliseconds since 1970."""
     return F.concat_ws("-", key, to_epoch(F.col(START), "millisecond"))

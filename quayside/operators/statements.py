@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import cached
 from quayside.operators.grouping import latest_per_key
 from quayside.operators.merge import (
     ACTION,
@@ -24,7 +25,7 @@ from quayside.operators.merge import (
     require_columns,
 )
 from quayside.tables.keyed_table import KeyedTable
-from quayside.tables.workspace import materialize
+from quayside.tables.workspace import freeing_scratch, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -47,17 +48,18 @@ def insert_into(table: KeyedTable, rows: DataFrame) -> int:
 
 def update_where(table: KeyedTable, condition: Column, values: Mapping[str, Column]) -> int:
     """Assign ``values`` where the condition holds. All assignments see the old row."""
-    matching = table.read().where(condition)
-    require_columns(matching, values)
-    typed = {name: value.cast(matching.schema[name].dataType) for name, value in values.items()}
-    return _reported("updated", _replace_rows(table, condition, matching.withColumns(typed)), table)
+    stored = table.read()
+    require_columns(stored, values)
+    typed = {name: value.cast(stored.schema[name].dataType) for name, value in values.items()}
+    return _reported("updated", _replace_rows(table, condition, typed), table)
 
 
 def delete_where(table: KeyedTable, condition: Column) -> int:
     """Remove the stored rows where the condition holds."""
-    return _reported("deleted", _replace_rows(table, condition, table.read().limit(0)), table)
+    return _reported("deleted", _replace_rows(table, condition, None), table)
 
 
+@freeing_scratch()
 def merge_into(
     table: KeyedTable,
     source: DataFrame,
@@ -90,13 +92,15 @@ def upsert_latest(
         table.replace_keys(rows, latest_per_key(candidates, table.key, latest_by), batch)
 
 
-def _replace_rows(table: KeyedTable, condition: Column, replacements: DataFrame) -> int:
-    matching = table.read().where(condition)
-    if affected := matching.count():
-        if not table.unique:
-            bystanders = table.read_keys(matching).where(~condition.eqNullSafe(True))
-            replacements = replacements.union(bystanders)
-        table.replace_keys(matching, replacements)
+def _replace_rows(table: KeyedTable, condition: Column, values: dict[str, Column] | None) -> int:
+    """Update the matching rows, or without ``values`` delete them, evaluating the matches once."""
+    with cached(table.read().where(condition)) as matching:
+        if affected := matching.count():
+            replacements = matching.limit(0) if values is None else matching.withColumns(values)
+            if not table.unique:
+                bystanders = table.read_keys(matching).where(~condition.eqNullSafe(True))
+                replacements = replacements.union(bystanders)
+            table.replace_keys(matching, replacements)
     return affected
 
 

@@ -12,12 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.streaming.derived import DerivedTable
 from quayside.streaming.queries import start_query
+from quayside.streaming.sinks import AppendRows
 from quayside.tables.keyed_table import KeyedTable
 from quayside.tables.table import Positions, Table
+from quayside.tables.workspace import freeing_scratch
 
 _log = logging.getLogger(__name__)
 
 
+class SourceReplaced(Exception):
+    """Consumed rows have left the source, and the sink cannot undo them. It must be rebuilt."""
+
+
 class Sink(Protocol):
     """Keeps ``table`` current from batches of new rows."""
 
@@ -36,6 +42,9 @@ class Consumer:
     result: it moves only once that is safe, and it makes a replayed batch do nothing. Consumers of
     one source are independent of each other. The ``downstream`` tables are refreshed after every
     batch.
+
+    If rows that were consumed are later replaced or dropped, :class:`AppendRows` derives its rows
+    again. Any other sink stops the stream with :class:`SourceReplaced`.
     """
 
     source: Table
@@ -67,12 +76,21 @@ class Consumer:
 
     def _consume(self, versions: DataFrame) -> None:
         newest = max((version.number for version in versions.collect()), default=0)
-        unseen = range(self.position() + 1, newest + 1)
-        if unseen:
-            self.sink.apply(self.source.read_added(unseen), {self.source.name: newest})
+        if (position := self.position()) < newest:
+            with freeing_scratch():
+                self._advance(position, newest)
             _log.info("%s has consumed %s up to %d", self.sink.table.name, self.source.name, newest)
         self._refresh_downstream()
 
+    def _advance(self, position: int, newest: int) -> None:
+        consumed, current = (self.source.version(number).folders for number in (position, newest))
+        if set(consumed) <= set(current):
+            self.sink.apply(self.source.read_new_since(position, newest), {self.source.name: newest})
+        elif isinstance(self.sink, AppendRows):
+            self.sink.rederive(self.source, position, newest)
+        else:
+            raise SourceReplaced(f"{self.source.name} lost rows that {self.sink.table.name} reflects")
+
     def _refresh_downstream(self) -> None:
         if self.sink.table.exists():
             for table in self.downstream:

@@ -5,17 +5,20 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from enum import StrEnum
+from enum import Flag, StrEnum, auto
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.frames import stack_labelled
 from quayside.operators.grouping import per_key
+from quayside.operators.history import reopened_versions, validity_intervals
 from quayside.operators.skew import skew_join
 from quayside.tables.keyed_table import KeyedTable
 from quayside.tables.table import Positions
-from quayside.tables.workspace import materialize
+from quayside.tables.workspace import freeing_scratch, materialize
+
+_LONE_PARENT, _IS_FIGURES = "_lone_parent", "_is_figures"
 
 
 class Refresh(StrEnum):
@@ -26,6 +29,15 @@ class Refresh(StrEnum):
     FULL = "full"
 
 
+class Partnerless(Flag):
+    """Whose rows a stored join keeps even when they have no partner."""
+
+    NEITHER = 0
+    PARENTS = auto()
+    CHILDREN = auto()
+    BOTH = PARENTS | CHILDREN
+
+
 @dataclass(frozen=True)
 class Change:
     """What happened to a source between two versions: the old rows went and the new rows came."""
@@ -62,6 +74,7 @@ class DerivedTable(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @freeing_scratch()
     def refresh(self) -> Refresh:
         """Bring derived sources up to date, then this table.
 
@@ -91,11 +104,12 @@ class DerivedTable(ABC):
 
 
 class StoredJoin(DerivedTable):
-    """Chosen ``columns`` of the inner join of ``child`` rows with the ``parent`` they refer to.
+    """Chosen ``columns`` of the join of ``child`` rows with the ``parent`` they refer to.
 
     ``reference`` is the child column that holds the parent's key. The result has the child's key,
     which must be unique or include that column. Only children that changed, or whose parent did,
-    are joined again.
+    are joined again. A ``partnerless`` parent is stored under its own key, and looked at again only
+    if it changed or if a child of it came or went.
     """
 
     def __init__(
@@ -105,6 +119,7 @@ class StoredJoin(DerivedTable):
         child: KeyedTable | DerivedTable,
         reference: str,
         columns: Sequence[str],
+        partnerless: Partnerless = Partnerless.NEITHER,
     ):
         super().__init__(table, parent, child)
         (self._parent_key,) = self._sources[0].key
@@ -114,11 +129,19 @@ class StoredJoin(DerivedTable):
             raise ValueError(f"the child's key must be unique or include {reference}")
         self._reference = reference
         self._columns = list(dict.fromkeys([*columns, *table.key]))
+        self._child_key, self._partnerless = table.key, partnerless
+        if Partnerless.PARENTS in partnerless:
+            self.table = KeyedTable(table.spark, table.path, [*table.key, _LONE_PARENT])
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop(_LONE_PARENT)
 
     def _compute(self, inputs: Sequence[DataFrame]) -> DataFrame:
         parents, children = inputs
-        children = self._needed(children).withColumn(self._parent_key, F.col(self._reference))
-        return skew_join(children, self._needed(parents), self._parent_key).select(*self._columns)
+        rows = self._joined(parents, children)
+        if Partnerless.PARENTS in self._partnerless:
+            rows = rows.unionByName(self._childless(parents, children), allowMissingColumns=True)
+        return rows
 
     def _update(self, changes: Sequence[Change], positions: Positions) -> None:
         parent, child = changes
@@ -128,60 +151,115 @@ class StoredJoin(DerivedTable):
         newcomers = child.new_rows().join(changed_parents, self._reference, "left_anti")
         causes = {"parent": self._needed(dependants), "child": self._needed(newcomers)}
         stale = materialize(stack_labelled("_changed", causes), "stale")
-        rejoined_keys = stale.where("_changed = 'parent'").select(*self.table.key)
-        rows = self._compute([parent.all_rows(), stale])
-        self.table.replace_keys(child.retired_keys.union(rejoined_keys), rows, positions=positions)
+        keys = child.retired_keys.union(stale.where("_changed = 'parent'").select(*self._child_key))
+        rows = self._joined(parent.all_rows(), stale)
+        if Partnerless.PARENTS in self._partnerless:
+            moved = child.old_rows().union(child.new_rows()).select(self._reference)
+            affected = materialize(touched.union(moved).distinct(), "affected")
+            parents = parent.source.read_keys(affected, parent.new_version)
+            lone = self._childless(parents, child.all_rows())
+            rows = rows.unionByName(lone, allowMissingColumns=True)
+            keys = keys.unionByName(self._as_lone(affected), allowMissingColumns=True)
+        self.table.replace_keys(keys, rows, positions=positions)
+
+    def _joined(self, parents: DataFrame, children: DataFrame) -> DataFrame:
+        how = "left" if Partnerless.CHILDREN in self._partnerless else "inner"
+        parents = self._needed(parents).withColumn(self._reference, F.col(self._parent_key))
+        joined = skew_join(self._needed(children), parents, self._reference, how=how)
+        return joined.select(*self._columns)
+
+    def _childless(self, parents: DataFrame, children: DataFrame) -> DataFrame:
+        referred = per_key(children, [self._reference]).toDF(self._parent_key)
+        lone = self._as_lone(parents.join(referred, self._parent_key, "left_anti"))
+        return lone.select(_LONE_PARENT, *(name for name in lone.columns if name in self._columns))
+
+    def _as_lone(self, parents: DataFrame) -> DataFrame:
+        # As a struct, even a null key differs from the null that the joined rows have here.
+        return parents.withColumn(_LONE_PARENT, F.struct(self._parent_key))
 
     def _needed(self, rows: DataFrame) -> DataFrame:
         needed = (*self._columns, self._reference, self._parent_key)
         return rows.select(*(name for name in rows.columns if name in needed))
 
 
+class StoredIntervals(DerivedTable):
+    """The validity intervals of a source of versions, which may be added, corrected or withdrawn.
+
+    Both tables are keyed by version. Only intervals from a ``key``'s earliest change on are
+    rewritten, whether the change is at a version's old start or at its new one.
+    """
+
+    def __init__(self, table: KeyedTable, versions: KeyedTable | DerivedTable, key: str):
+        super().__init__(table, versions)
+        self._key = key
+
+    def _compute(self, inputs: Sequence[DataFrame]) -> DataFrame:
+        return validity_intervals(*inputs, self._key)
+
+    def _update(self, changes: Sequence[Change], positions: Positions) -> None:
+        (change,) = changes
+        changed = change.old_rows().union(change.new_rows())
+        reopened = materialize(reopened_versions(self.table.read(), changed, self._key), "reopened")
+        remaining = reopened.join(change.retired_keys, self.table.key, "left_anti")
+        intervals = self._compute([remaining.unionByName(change.new_rows())])
+        self.table.replace_keys(reopened, intervals, positions=positions)
+
+
 class StoredSummary(DerivedTable):
     """Figures of one ``column`` of the source per key of the table, under any kind of change.
 
     A row has row_count, and value_count, value_sum, value_avg, value_min and value_max of the
     non-null values. A maximum cannot be undone by subtraction, so the table also stores how often
-    each value occurs in its group. A change adjusts those counts, and the figures follow from them.
+    each value occurs in its group. A change rewrites only its own values' counts and the figures.
     """
 
     def __init__(self, table: KeyedTable, source: KeyedTable | DerivedTable, column: str):
-        super().__init__(table, source)
-        self._column = column
+        self._group, self._column = table.key, column
+        by_value = KeyedTable(table.spark, table.path, [*table.key, "value", _IS_FIGURES])
+        super().__init__(by_value, source)
 
     def read(self) -> DataFrame:
-        return self.table.read().where("copies IS NULL").drop("value", "copies")
+        return self.table.read().where(_IS_FIGURES).drop("value", "copies", _IS_FIGURES)
 
     def _compute(self, inputs: Sequence[DataFrame]) -> DataFrame:
-        (rows,) = inputs
-        return self._with_figures(self._net(self._signed(rows, 1)))
+        counts = self._net(self._signed(*inputs, 1))
+        return self._entries(counts, self._figures(counts))
 
     def _update(self, changes: Sequence[Change], positions: Positions) -> None:
         (change,) = changes
         signed = self._signed(change.new_rows(), 1).union(self._signed(change.old_rows(), -1))
         difference = materialize(self._net(signed), "difference")
-        stored = self.table.read_keys(difference).where("copies IS NOT NULL")
-        counts = self._net(stored.select(*difference.columns).union(difference))
-        self.table.replace_keys(difference, self._with_figures(counts), positions=positions)
+        group = F.struct(*self._group).alias("_group")
+        stored = self.table.read().where(~F.col(_IS_FIGURES)).select(*difference.columns, group)
+        stored = stored.join(difference.select(group).distinct(), "_group", "left_semi")
+        both = stack_labelled("_part", {"stored": stored.drop("_group"), "change": difference})
+        counts = self._net(both, F.bool_or(F.col("_part") == "change").alias("_changed"))
+        rows = self._entries(counts.where("_changed").drop("_changed"), self._figures(counts))
+        keys = self._entries(difference, difference.select(*self._group))
+        self.table.replace_keys(keys, rows, positions=positions)
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         value = F.col(self._column).alias("value")
-        return rows.select(*self.table.key, value, F.lit(sign).alias("copies"))
+        return rows.select(*self._group, value, F.lit(sign).alias("copies"))
 
-    def _net(self, counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy(*self.table.key, "value").agg(F.sum("copies").alias("copies"))
+    def _net(self, counts: DataFrame, *more: Column) -> DataFrame:
+        totals = counts.groupBy(*self._group, "value").agg(F.sum("copies").alias("copies"), *more)
         return totals.where("copies != 0")
 
-    def _with_figures(self, counts: DataFrame) -> DataFrame:
-        figures = counts.groupBy(*self.table.key).agg(
+    def _figures(self, counts: DataFrame) -> DataFrame:
+        figures = counts.groupBy(*self._group).agg(
             F.expr("sum(copies) AS row_count"),
             F.expr("sum(if(value IS NULL, 0, copies)) AS value_count"),
             F.expr("sum(value * copies) AS value_sum"),
             F.expr("min(value) AS value_min"),
             F.expr("max(value) AS value_max"),
         )
-        figures = figures.selectExpr("*", "try_divide(double(value_sum), value_count) AS value_avg")
-        return counts.unionByName(figures, allowMissingColumns=True)
+        return figures.selectExpr("*", "try_divide(double(value_sum), value_count) AS value_avg")
+
+    def _entries(self, counts: DataFrame, figures: DataFrame) -> DataFrame:
+        return counts.withColumn(_IS_FIGURES, F.lit(False)).unionByName(
+            figures.withColumn(_IS_FIGURES, F.lit(True)), allowMissingColumns=True
+        )
 
 
 def _change(source: KeyedTable, seen: Positions, latest: Positions) -> Change | None:

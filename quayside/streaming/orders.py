@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from quayside.streaming.derived import StoredJoin
+from quayside.streaming.derived import Partnerless, StoredJoin
 from quayside.tables.keyed_table import KeyedTable
 
 CUSTOMER_ORDER = ("c_custkey", "c_name", "o_orderkey", "o_orderstatus", "o_orderpriority")
 ORDER_LINE = (*CUSTOMER_ORDER, "l_linenumber", "l_partkey")
 
 
-def customer_orders(path: str, customers: KeyedTable, orders: KeyedTable) -> StoredJoin:
+def customer_orders(
+    path: str,
+    customers: KeyedTable,
+    orders: KeyedTable,
+    partnerless: Partnerless = Partnerless.NEITHER,
+) -> StoredJoin:
     """Define the table at ``path`` that holds every order with its customer."""
     table = KeyedTable(orders.spark, path, orders.key)
-    return StoredJoin(table, customers, orders, "o_custkey", CUSTOMER_ORDER)
+    # An order without a customer can still say whom it refers to.
+    columns = (*CUSTOMER_ORDER, "o_custkey") if partnerless else CUSTOMER_ORDER
+    return StoredJoin(table, customers, orders, "o_custkey", columns, partnerless)
 
 
 def customer_order_lines(path: str, orders: StoredJoin, lines: KeyedTable) -> StoredJoin:

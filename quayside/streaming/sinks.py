@@ -8,13 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.frames import cached
 from quayside.operators.changes import is_insert, last_records
-from quayside.operators.grouping import per_key
 from quayside.operators.history import (
     END,
     START,
     advance_ledger,
     new_ledger_rows,
+    reopened_versions,
     validity_intervals,
     versions_of,
 )
@@ -36,6 +37,16 @@ class AppendRows:
     def apply(self, rows: DataFrame, positions: Positions) -> None:
         self.table.append(self.derive(rows), positions=positions)
 
+    def rederive(self, source: Table, earlier: int, version: int) -> None:
+        """Follow a source that lost rows: by partition if both tables share one, else in full."""
+        positions = {source.name: version}
+        if source.partition_by and source.partition_by == self.table.partition_by:
+            changed = source.changed_partitions(earlier, version)
+            rows = self.derive(source.read_partitions(changed, version))
+            self.table.replace_partitions(changed, rows, positions=positions)
+        else:
+            self.table.replace(self.derive(source.read(version)), positions=positions)
+
 
 @dataclass(frozen=True)
 class Mirror:
@@ -49,8 +60,8 @@ class Mirror:
     view: RowWise
 
     def apply(self, rows: DataFrame, positions: Positions) -> None:
-        live = last_records(rows).where(is_insert())
-        self.table.replace_keys(rows, self.view(live), positions=positions)
+        with cached(last_records(rows)) as last:
+            self.table.replace_keys(last, self.view(last.where(is_insert())), positions=positions)
 
 
 @dataclass(frozen=True)
@@ -83,10 +94,7 @@ class Intervals:
     def apply(self, rows: DataFrame, positions: Positions) -> None:
         arrived = versions_of(rows, self.key, self.columns)
         self.table.create(arrived.withColumn(END, F.col(START)).schema)
-        earliest = per_key(arrived, [self.key], F.min(START).alias("earliest"))
-        touched = self.table.read().join(earliest, self.key)
-        reopened = touched.where(f"{END} IS NULL OR {END} >= earliest").select(*arrived.columns)
-        reopened = materialize(reopened, "reopened")
+        reopened = materialize(reopened_versions(self.table.read(), arrived, self.key), "reopened")
         intervals = validity_intervals(reopened.union(arrived), self.key)
         self.table.replace_keys(reopened, intervals, positions=positions)
 

@@ -78,7 +78,7 @@ class Table:
         self._data_path = f"{self.path}/data"
         self._fs = FileSystem(spark, self.path)
         self._latest = Version()
-        self.partition_by = self.version().partition_by if self.exists() else partition_by
+        self.partition_by = self._latest.partition_by if self.exists() else partition_by
 
     def version(self, number: int | None = None) -> Version:
         """Return the given version, by default the latest. Version 0 is before the first write."""
@@ -113,6 +113,11 @@ class Table:
         folders = self.version().folders if added_by is None else self.version(added_by).added
         return sorted(set(map(_partition_value, folders)) - {_NULL_PARTITION})
 
+    def changed_partitions(self, earlier: int, version: int) -> set[str]:
+        """Return the partitions, as text, that gained or lost rows between two versions."""
+        before, after = (set(self.version(number).folders) for number in (earlier, version))
+        return set(map(_partition_value, before ^ after))
+
     def read(self, version: int | None = None) -> DataFrame:
         """Return the rows of a version. Later writes do not affect the DataFrame."""
         state = self.version(version)
@@ -172,7 +177,7 @@ class Table:
     ) -> None:
         """Add rows with the table's columns, creating the table if needed."""
         if not self.has_batch(batch):
-            schema, kept = self._matching_schema(rows), self.version().folders
+            schema, kept = self._matching_schema(rows), self._latest.folders
             self._commit(APPEND, schema, kept, self._write(rows), batch, positions)
 
     def replace_partitions(
@@ -186,7 +191,7 @@ class Table:
         """Replace some partitions with ``rows``; one that gets no new rows ends up empty."""
         if self.has_batch(batch):
             return
-        schema, state = self._matching_schema(rows), self.version()
+        schema, state = self._matching_schema(rows), self._latest
         replaced = set(self._folders_of(state, values))
         added = self._write(rows)
         strays = {_partition_value(folder) for folder in added} - _as_partition_values(values)
@@ -244,9 +249,9 @@ class Table:
         return StructType.fromJson(state.schema).toNullable()
 
     def _matching_schema(self, rows: DataFrame) -> StructType:
-        if not self.exists():
+        if self._latest.schema is None:
             return rows.schema
-        stored = self._schema(self.version())
+        stored = self._schema(self._latest)
         if dict(rows.dtypes) != {item.name: item.dataType.simpleString() for item in stored}:
             raise ValueError(
                 f"table {self.name} holds {stored.simpleString()}, not {rows.schema.simpleString()}"

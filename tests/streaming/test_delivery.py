@@ -1,5 +1,6 @@
 """Pipes and consumers deliver every row once, wherever they are stopped."""
 
+import os
 import shutil
 import time
 from unittest.mock import patch
@@ -13,8 +14,10 @@ from quayside.sources.formats import CSV
 from quayside.streaming.consumer import Consumer, run_together
 from quayside.streaming.pipe import Pipe
 from quayside.streaming.replay import in_batches
-from quayside.streaming.sinks import AppendRows
+from quayside.streaming.sinks import AppendRows, Totals
+from quayside.tables.filesystem import FileSystem
 from quayside.tables.table import Table
+from quayside.tables.workspace import shared_folder
 from tests.support import bag, crash_on_commit, values
 
 
@@ -45,6 +48,35 @@ def test_a_pipe_loads_each_path_once(pipe, deliver):
     assert values(pipe.loader.log.rejects(), "rejected_record") == ["not a number"]
 
 
+def test_a_pipe_also_loads_what_the_file_stream_passes_over(pipe, deliver):
+    for number, name in enumerate(["new.csv", "old.csv", "_b.csv", "c-10:30.csv", "d.uploading"]):
+        deliver(f"inbox/{name}", str(number))
+    os.utime(f"{pipe.stage.root}/inbox/old.csv", (0, 0))
+    pipe.run()
+    pipe.run()
+    assert values(pipe.loader.target.read(), "id") == [0, 1, 2, 3]
+
+
+def test_a_replaced_source_is_derived_again_or_stops_its_consumer(spark, consumer, workspace):
+    totals = Consumer(consumer.source, Totals(workspace.keyed_table("totals", "id"), {}))
+    consumer.source.append(spark.range(3))
+    run_together([consumer, totals])
+    consumer.source.replace(consumer.source.read())
+    consumer.run()
+    assert values(consumer.sink.table.read(), "id") == [0, 2]
+    with pytest.raises(Exception, match="SourceReplaced"):
+        totals.run()
+    assert values(totals.sink.table.read(), "row_count") == [1, 1, 1]
+
+
+def test_a_consumer_leaves_no_scratch_tables(spark, consumer, workspace):
+    folder = shared_folder(spark)
+    before = FileSystem(spark, folder).names(folder)
+    consumer.source.append(spark.range(3))
+    Consumer(consumer.source, Totals(workspace.keyed_table("totals", "id"), {})).run()
+    assert FileSystem(spark, folder).names(folder) == before
+
+
 def test_a_pipe_survives_a_crash_and_a_lost_checkpoint(pipe, deliver):
     deliver("inbox/a.csv", "1")
     with crash_on_commit(pipe.loader.target.path):

@@ -7,9 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside.frames import literal_frame
-from quayside.operators.history import VERSION_ID
+from quayside.operators.history import START, VERSION_ID, versions_of
 from quayside.operators.statements import delete_where, insert_into, update_where
-from quayside.streaming.derived import Refresh, StoredSummary
+from quayside.streaming.derived import Partnerless, Refresh, StoredIntervals, StoredJoin, StoredSummary
 from quayside.streaming.orders import ORDER_LINE, customer_order_lines, customer_orders
 from quayside.streaming.replay import replay
 from quayside.streaming.sinks import Intervals, Ledger, Mirror, Totals
@@ -102,6 +102,59 @@ def test_a_summary_forgets_deleted_extremes_and_emptied_groups(spark, workspace)
     assert summary.refresh() == Refresh.NONE
 
 
+def test_one_new_row_rewrites_one_count_of_a_wide_group(spark, workspace):
+    fees = workspace.keyed_table("fees", "id")
+    fees.replace(spark.range(5_000).selectExpr("id", "'a' AS tier", "id AS fee"))
+    summary = StoredSummary(workspace.keyed_table("summary", "tier"), fees, "fee")
+    summary.refresh()
+    insert_into(fees, fees.read().where("id = 7").withColumn("id", F.lit(-1)))
+    summary.refresh()
+    assert summary.table.read_written(1, 2).count() == 2
+    assert bag(summary.read().select("row_count", "value_max")) == bag([(5_001, 4_999)])
+
+
+@pytest.mark.parametrize(
+    ("partnerless", "how"),
+    [(Partnerless.PARENTS, "left"), (Partnerless.CHILDREN, "right"), (Partnerless.BOTH, "full")],
+)
+def test_rows_gain_and_lose_their_partners_in_an_outer_join(spark, workspace, partnerless, how):
+    teams, people = (workspace.keyed_table(key, key, unique=True) for key in ("team", "person"))
+    teams.replace(literal_frame(spark, zip([1, 2, 3, None]), "team int"))
+    person = "person int, plays_for int"
+    people.replace(literal_frame(spark, enumerate([1, 1, 2, 4, None]), person))
+    columns = ["team", "person", "plays_for"]
+    table = workspace.keyed_table("joined", "person")
+    joined = StoredJoin(table, teams, people, "plays_for", columns, partnerless)
+    joined.refresh()
+    for change in (
+        lambda: update_where(people, F.col("plays_for") < 3, {"plays_for": F.col("person") + 1}),
+        lambda: update_where(teams, F.col("team") == 2, {"team": F.lit(4)}),
+        lambda: delete_where(people, F.col("person").isin(0, 3)),
+    ):
+        change()
+        assert [joined.refresh(), joined.refresh()] == [Refresh.INCREMENTAL, Refresh.NONE]
+        expected = teams.read().join(people.read(), F.expr("team = plays_for"), how)
+        assert bag(joined.read()) == bag(expected)
+
+
+def test_intervals_follow_versions_that_move_or_are_withdrawn(log, workspace):
+    versions = workspace.keyed_table("versions", *VERSION_ID, unique=True)
+    versions.replace(versions_of(log, "member_id", ["tier"]))
+    history = StoredIntervals(workspace.keyed_table("history", *VERSION_ID), versions, "member_id")
+    history.refresh()
+    moved = {START: F.expr(f"{START} + INTERVAL 1 HOUR * (row_id % 5 - 2)")}
+    end = F.lead(START).over(Window.partitionBy("member_id").orderBy(START, "commit_seq", "row_id"))
+    for change in (
+        lambda: update_where(versions, F.col("commit_seq").between(6, 7), moved),
+        lambda: update_where(versions, F.col("commit_seq") == 9, {"member_id": F.lit(3)}),
+        lambda: delete_where(versions, F.col("commit_seq") == 12),
+    ):
+        change()
+        assert history.refresh() == Refresh.INCREMENTAL
+        assert bag(history.read()) == bag(versions.read().select("*", end))
+    assert history.table.read_written(3, 4).count() < versions.read().count() / 4
+
+
 def test_a_chain_of_joins_follows_its_sources_and_resumes_after_a_stop(spark, workspace):
     def source(name, schema, *rows):
         table = workspace.keyed_table(name, schema.split()[0], unique=name != "lines")
