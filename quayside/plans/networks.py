@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.audience import networks
 from quayside.frames import read_table
+from quayside.functions.addresses import network_of
 from quayside.plans import fragments as sql
 from quayside.sources.backup import Backup
 from quayside.sources.unload import PARQUET
@@ -115,7 +116,7 @@ IP_PROFILE_LOOKUP_SQL = f"""
 
 
 def ip_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the known addresses per /24 or /48 network, which a Python function works out.
+    """Total the known addresses per /24 or /48 network.
 
     Networks with very many hashes are offices or carriers, whose addresses say little about a
     person.
@@ -125,7 +126,7 @@ def ip_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("ip_address")
         .agg(F.sum("hash_count").alias("hashes"), F.max("distribution_pct").alias("confidence"))
     )
-    return addresses.groupBy(networks.network_of(F.col("ip_address")).alias("network")).agg(
+    return addresses.groupBy(network_of(F.col("ip_address")).alias("network")).agg(
         F.count("ip_address").alias("addresses"),
         F.sum("hashes").alias("hashes"),
         F.max("confidence").alias("best_confidence"),

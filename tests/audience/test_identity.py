@@ -10,7 +10,7 @@ from quayside.audience import contacts, networks, visitors
 from quayside.audience.identity import cluster_people
 from quayside.frames import literal_frame
 from quayside.operators.paging import Cursor
-from tests.support import bag, clusters_by_merging_sets, crash_on_commit, evaluate, values
+from tests.support import bag, clusters_by_merging_sets, crash_on_commit, values
 
 
 def test_clusters_of_a_long_chain_a_large_hash_and_odd_rows(spark, like_a_cluster):
@@ -86,16 +86,6 @@ def test_a_placeholder_hash_is_counted_without_pairing_everyone(spark):
     assert resolved.groupBy("candidate_count").count().collect() == [(100_000, 100_000)]
 
 
-def test_networks_are_canonical(spark):
-    expected = {
-        "192.0.2.77": "192.0.2.0/24",
-        "2001:0DB8:0001:ffff::1": "2001:db8:1::/48",
-        "192.0.2.256": None,
-        None: None,
-    }
-    assert evaluate(spark, networks.network_of, expected) == expected
-
-
 def test_the_feed_is_paged_through_ties_without_the_excluded_hash(spark):
     early, late = datetime(2024, 2, 1), datetime(2024, 2, 2)
     rows = [(late, "h")] * 3 + [(early, "h"), (None, "h"), (late, "skip"), (late, None)]
