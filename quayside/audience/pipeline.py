@@ -78,12 +78,9 @@ class MembershipPipeline:
         Only those days' files are read, and a day without records ends up empty. The files count
         as loaded, so a later :meth:`ingest` does not add them again.
         """
-        self.extend()
         files = TOPICS.files(stage, days=days)
         TOPICS.loader(self.raw).load(stage, files, replace=days)
-        repaired = self._derive(self.raw.read_partitions(days))
-        consumed = {self.raw.name: self.raw.version().number}
-        self.members.replace_partitions(days, repaired, positions=consumed)
+        self.extend()
         _log.info("replaced %d days from %d files", len(days), len(files))
 
     def _derive(self, topics: DataFrame) -> DataFrame:
@@ -91,5 +88,9 @@ class MembershipPipeline:
 
 
 def laid_out(members: DataFrame) -> DataFrame:
-    """Order memberships inside their files, so that Parquet's statistics can skip segments."""
-    return members.sortWithinPartitions("event_date", "segment")
+    """Cut memberships into ranges, so that a task writes few days and a segment lies in few files.
+
+    The person is part of the order only to let a very large segment span several ranges.
+    """
+    order = ("event_date", "segment", "person_id")
+    return members.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.audience.memberships import as_counted
 from quayside.frames import literal_frame
 from quayside.operators.grouping import per_key
 from quayside.operators.paging import page_at, paginate
+from quayside.tables.table import Table
 
 WHOLE_AUDIENCE = "ALL"
 
@@ -63,6 +66,32 @@ class Audience:
         return members.where(in_range & F.col("segment").isin(*self.segments))
 
 
+class AudienceSize(NamedTuple):
+    memberships: int
+    people: int
+
+
+@dataclass(frozen=True)
+class AudienceService:
+    """Answers requests from the stored ``members`` table as it is at the time of each request."""
+
+    members: Table
+    profiles: DataFrame
+
+    def count(self, audience: Audience) -> AudienceSize:
+        sizes = audience.size(as_counted(self._days_of(audience)), self.profiles)
+        return AudienceSize(*sizes.where(F.col("segment") == WHOLE_AUDIENCE).drop("segment").first())
+
+    def export(self, audience: Audience) -> DataFrame:
+        """Return every profile row of the audience's people."""
+        return profiles_of(audience.people(self._days_of(audience), self.profiles), self.profiles)
+
+    def _days_of(self, audience: Audience) -> DataFrame:
+        stored = map(date.fromisoformat, self.members.partitions())
+        days = [day for day in stored if audience.first_day <= day <= audience.last_day]
+        return self.members.read_partitions(days)
+
+
 def profiles_of(people: DataFrame, profiles: DataFrame) -> DataFrame:
     """Return every profile row of the person_id values in ``people``, which may be any list."""
     return profiles.join(per_key(people, ["person_id"]), "person_id", "left_semi")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.feeds.suppliers import RESOLUTIONS
+from quayside.feeds.web import RESOLVED_COOKIES, STORED_VISITS
+from quayside.loading.reconcile import require_all_accounted
 from quayside.operators.grouping import per_key
 from quayside.operators.joins import join_any_key
 from quayside.operators.paging import Cursor, next_cursor, page_after
@@ -23,6 +26,8 @@ _PERSON = ("person_id", "first_name", "last_name", "personal_email")
 _COOKIE = ("email_hash", "partner_uid", "pixel_id", "feed_created_at")
 _VISIT = ("page_path", "title", "url", "visit_created_at")
 
+_log = logging.getLogger(__name__)
+
 
 def resolve_visits(feed: DataFrame, profiles: DataFrame, visits: DataFrame) -> DataFrame:
     """Return each distinct combination of a person, a feed row of theirs and a visit of its cookie.
@@ -42,6 +47,33 @@ def resolve_visits(feed: DataFrame, profiles: DataFrame, visits: DataFrame) -> D
     return joined.select(*_PERSON, *_COOKIE, *_VISIT)
 
 
+@dataclass(frozen=True)
+class VisitorJob:
+    """The monthly job that extends ``visits`` and ``feed`` and rebuilds ``resolved`` from them."""
+
+    visits: Table
+    feed: Table
+    profiles: DataFrame
+    resolved: Table
+
+    def run(self, visit_exports: Stage, cookie_exports: Stage) -> dict[str, int]:
+        """Append the new exports, resolve all visits, and return the row counts of the inputs.
+
+        If a staged record was neither appended nor rejected, the job stops and the resolved table
+        stays as it was. Running it again without new files changes no row.
+        """
+        for loader, stage in (
+            (STORED_VISITS.loader(self.visits), visit_exports),
+            (RESOLVED_COOKIES.loader(self.feed), cookie_exports),
+        ):
+            require_all_accounted(loader, stage, loader.load(stage))
+        inputs = {"feed": self.feed.read(), "profiles": self.profiles, "visits": self.visits.read()}
+        counts = {name: rows.count() for name, rows in inputs.items()}
+        _log.info("resolving visits from these rows: %s", counts)
+        self.resolved.replace(resolve_visits(**inputs))
+        return counts
+
+
 def unresolved_cookies(visits: DataFrame, feed: DataFrame) -> DataFrame:
     """Return visits, first_visit and last_visit per pixel and cookie that the feed lacks."""
     visitors = visits.groupBy("pixel_id", "cookie_sync_id").agg(

@@ -8,7 +8,9 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from quayside.audience.pipeline import RETENTION_DAYS, MembershipPipeline
-from quayside.feeds import documents, families, suppliers, tabular, web
+from quayside.audience.selection import Audience, AudienceService
+from quayside.audience.visitors import VisitorJob
+from quayside.feeds import document_files, documents, families, suppliers, tabular, web
 from quayside.functions.times import utc_now
 from quayside.loading.loader import OnError
 from quayside.operators.profiler import FillRateJob
@@ -33,6 +35,9 @@ FEEDS = {
         tabular.POPULATION,
         tabular.TAXI_TRIPS,
         tabular.TICKETS,
+        tabular.CONTACTS,
+        document_files.FAMILY_FILES,
+        document_files.AUCTION_FILES,
         documents.BOOKS,
         documents.POSTS,
         documents.AUCTIONS,
@@ -72,7 +77,7 @@ def load_files(options: Namespace) -> None:
 def run_daily(options: Namespace) -> None:
     """Ingest new topic files, add their memberships and expire old days."""
     pipeline, stage = _pipeline(options)
-    pipeline.run(stage, options.today, options.retention_days)
+    pipeline.run(stage, options.today, options.retention_days, options.expired)
 
 
 def run_backfill(options: Namespace) -> None:
@@ -83,7 +88,29 @@ def run_backfill(options: Namespace) -> None:
 
 def run_retention(options: Namespace) -> None:
     """Drop the old days of a table that is partitioned by date."""
-    expire_days(Table(build_session(), options.table), options.today, options.retention_days)
+    table = Table(build_session(), options.table)
+    expire_days(table, options.today, options.retention_days, options.expired)
+
+
+def run_visitors(options: Namespace) -> None:
+    """Load the new visit and cookie exports, and rebuild the table of resolved visits."""
+    spark = build_session()
+    names = ("page_visits", "pixel_feed", "resolved_visits")
+    visits, feed, resolved = (Table(spark, f"{options.warehouse}/{name}") for name in names)
+    folders = (web.VISITS.folder, web.RESOLVED_COOKIES.folder)
+    job = VisitorJob(visits, feed, spark.read.parquet(options.profiles), resolved)
+    job.run(*(Stage(spark, f"{options.stage}/{folder}") for folder in folders))
+
+
+def serve_audience(options: Namespace) -> None:
+    """Count an audience from the stored memberships, and optionally export its profiles."""
+    spark = build_session()
+    members = Table(spark, f"{options.warehouse}/memberships")
+    service = AudienceService(members, spark.read.parquet(options.profiles))
+    audience = Audience(options.segments, *options.days, options.where)
+    print(service.count(audience))
+    if options.output:
+        service.export(audience).write.parquet(options.output)
 
 
 def list_unused(options: Namespace) -> None:
@@ -129,6 +156,13 @@ def _parser() -> ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="folder that holds the job's tables")
     retention.add_argument("--today", type=date.fromisoformat, default=utc_now().date())
     retention.add_argument("--retention-days", type=int, default=RETENTION_DAYS)
+    retention.add_argument(
+        "--print-expired",
+        dest="expired",
+        action="store_const",
+        const=print,
+        help="print each expired folder, for the storage's own tool to delete",
+    )
 
     command("list", list_plans)
 
@@ -147,6 +181,14 @@ def _parser() -> ArgumentParser:
     command("daily", run_daily, stage, warehouse, retention)
     backfill = command("backfill", run_backfill, stage, warehouse)
     backfill.add_argument("days", type=date.fromisoformat, nargs="+")
+    visitors = command("visitors", run_visitors, stage, warehouse)
+    audience = command("audience", serve_audience, warehouse)
+    for job in (visitors, audience):
+        job.add_argument("--profiles", required=True, help="the person profiles, as Parquet")
+    audience.add_argument("segments", nargs="+")
+    audience.add_argument("--days", type=date.fromisoformat, nargs=2, required=True)
+    audience.add_argument("--where", default="true", help="SQL condition on a profile row")
+    audience.add_argument("--output", help="new folder for the profiles, as Parquet")
     command("expire", run_retention, table, retention)
     command("unused", list_unused, table)
     command("profile", run_profiler, warehouse).add_argument("table_name")

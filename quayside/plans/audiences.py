@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.audience.identity import cluster_people
@@ -13,10 +13,12 @@ from quayside.audience.memberships import (
     counted_memberships,
     daily_counts,
     estimated_reach,
+    memberships,
     segment_lists,
 )
-from quayside.audience.selection import Audience, export_pages
-from quayside.frames import read_table
+from quayside.audience.pipeline import laid_out
+from quayside.audience.selection import Audience, AudienceService, export_pages
+from quayside.frames import read_table, stack_labelled
 from quayside.plans import fragments as sql
 from quayside.tables.workspace import Workspace
 
@@ -38,6 +40,13 @@ ADULTS = Audience(
     *WEEK,
     "consumer_id IS NOT NULL AND exact_age BETWEEN 20 AND 100",
 )
+NICHE = Audience(
+    ("seg_100034", "seg_100055", "seg_100089"),
+    date(2024, 2, 13),
+    date(2024, 2, 22),
+    "consumer_id IS NOT NULL",
+)
+REQUESTS = {"broad": ADULTS, "niche": NICHE}
 REGIONAL_CAMPAIGN = Audience(
     ("seg_100001", "seg_100002", "seg_100005"),
     *WEEK,
@@ -45,9 +54,11 @@ REGIONAL_CAMPAIGN = Audience(
 )
 
 
-def _memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+def _memberships(
+    spark: SparkSession, data_dir: str, where: Column | str = "true", few_segments: bool = False
+) -> DataFrame:
     topics, id_map = (read_table(spark, data_dir, name) for name in ("topic_feed", "id_map"))
-    return counted_memberships(topics, id_map)
+    return counted_memberships(topics.where(where), id_map, few_segments)
 
 
 def audience_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +68,7 @@ def audience_count(spark: SparkSession, data_dir: str) -> DataFrame:
     for each segment, even an empty one, and for ALL, in which a person counts once.
     """
     profiles = read_table(spark, data_dir, "person_profiles")
-    return ADULTS.size(_memberships(spark, data_dir), profiles)
+    return ADULTS.size(_memberships(spark, data_dir, few_segments=True), profiles)
 
 
 AUDIENCE_COUNT_SQL = f"""
@@ -81,7 +92,7 @@ def audience_export(spark: SparkSession, data_dir: str) -> DataFrame:
     gapless row_no and a page_no, by which a download can be fetched in pieces.
     """
     profiles = read_table(spark, data_dir, "person_profiles")
-    people = REGIONAL_CAMPAIGN.people(_memberships(spark, data_dir), profiles)
+    people = REGIONAL_CAMPAIGN.people(_memberships(spark, data_dir, few_segments=True), profiles)
     return export_pages(people, profiles, _EXPORTED, PAGE_SIZE)
 
 
@@ -101,6 +112,45 @@ AUDIENCE_EXPORT_SQL = f"""
 """
 
 
+def audience_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the last week's memberships once, then count and export two audiences from them.
+
+    A request reads a few files of the stored table instead of joining the raw feed, and finds
+    nothing on days that have expired. Returns each audience's profile rows beside its two counts.
+    """
+    topics, id_map = (read_table(spark, data_dir, name) for name in ("topic_feed", "id_map"))
+    members = Workspace(spark).table("memberships", partition_by="event_date")
+    members.replace(laid_out(memberships(topics.where(F.col("event_date") >= WEEK[0]), id_map)))
+    service = AudienceService(members, read_table(spark, data_dir, "person_profiles"))
+    served = {}
+    for name, audience in REQUESTS.items():
+        size = service.count(audience)._asdict()
+        counts = (F.lit(count).cast("bigint").alias(kind) for kind, count in size.items())
+        served[name] = service.export(audience).select(*counts, *_EXPORTED)
+    return stack_labelled("audience", served)
+
+
+AUDIENCE_SERVING_SQL = " UNION ALL ".join(
+    f"""(
+        WITH pairs AS (
+            SELECT person_id
+            FROM ({sql.MEMBERSHIPS}) JOIN person_profiles USING (person_id)
+            WHERE segment IN {audience.segments} AND event_date >= '2024-02-19'
+                AND event_date BETWEEN '{audience.first_day}' AND '{audience.last_day}'
+                AND {audience.profile_filter}
+        )
+        SELECT
+            '{name}' AS audience,
+            (SELECT count(*) FROM pairs) AS memberships,
+            (SELECT count(DISTINCT person_id) FROM pairs) AS people,
+            {", ".join(_EXPORTED)}
+        FROM person_profiles
+        WHERE person_id IN (FROM pairs)
+    )"""
+    for name, audience in REQUESTS.items()
+)
+
+
 def segment_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the planning table that holds the size of every segment on every day.
 
@@ -139,7 +189,7 @@ def segment_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     The whole sorted list is kept, because the other segments show what else these people care
     about.
     """
-    recent = _memberships(spark, data_dir).where(F.col("event_date") >= WEEK[0])
+    recent = _memberships(spark, data_dir, F.col("event_date") >= WEEK[0])
     return segment_lists(recent, containing_any=["seg_100002", "seg_100013", "seg_100040"])
 
 
@@ -162,7 +212,7 @@ def segment_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     An exact count shuffles every pair of segment and person. The estimate is typically within one
     or two percent; the memberships beside it are exact.
     """
-    return estimated_reach(_memberships(spark, data_dir).where(F.col("event_date").between(*WEEK)))
+    return estimated_reach(_memberships(spark, data_dir, F.col("event_date").between(*WEEK)))
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

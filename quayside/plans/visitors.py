@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.audience import visitors
 from quayside.feeds.suppliers import RESOLUTIONS
+from quayside.feeds.web import RESOLVED_COOKIES, VISITS
 from quayside.frames import read_table
 from quayside.operators.paging import Cursor
 from quayside.plans import fragments as sql
 from quayside.plans.audiences import PAGE_SIZE
-from quayside.plans.staging import open_stage
+from quayside.plans.staging import archived_lines, open_stage
+from quayside.plans.web_loads import PIXEL_FEED_LOAD_SQL, VISIT_EXPORT_LOAD_SQL
+from quayside.sources.archive import unpack
+from quayside.sources.stage import Stage
 from quayside.tables.workspace import Workspace
 
 # What suppliers send when they do not know the address.
@@ -46,6 +50,30 @@ VISIT_RESOLUTION_SQL = """
 """
 
 
+def visit_resolution_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the monthly visitor job: load both new exports, check the counts, resolve all visits.
+
+    A new cookie can identify an old visit and the other way round, so the resolved table is rebuilt
+    from the whole of both tables. Returns that table.
+    """
+    workspace, folders = Workspace(spark), (VISITS.folder, RESOLVED_COOKIES.folder)
+    visit_lines, cookie_lines = (archived_lines(spark, data_dir, folder) for folder in folders)
+    stage = unpack(visit_lines.union(cookie_lines), workspace)
+    visits, feed, resolved = map(workspace.table, ("page_visits", "pixel_feed", "resolved_visits"))
+    for table in (visits, feed):
+        table.replace(read_table(spark, data_dir, table.name))
+    job = visitors.VisitorJob(visits, feed, read_table(spark, data_dir, "person_profiles"), resolved)
+    job.run(*(Stage(spark, f"{stage.root}/{folder}", stage.ignored) for folder in folders))
+    return resolved.read()
+
+
+VISIT_RESOLUTION_RUN_SQL = f"""
+    WITH pixel_feed AS ({PIXEL_FEED_LOAD_SQL}),
+    page_visits AS (FROM page_visits UNION ALL BY NAME ({VISIT_EXPORT_LOAD_SQL}))
+    {VISIT_RESOLUTION_SQL}
+"""
+
+
 def unresolved_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each pixel's visitors whose cookie the feed has never resolved.
 

@@ -2,8 +2,10 @@ from datetime import date
 
 import pytest
 
-from quayside.audience.pipeline import MembershipPipeline
+from quayside.audience.pipeline import MembershipPipeline, laid_out
+from quayside.audience.selection import Audience, AudienceService
 from quayside.frames import literal_frame
+from quayside.tables.table import file_of_row
 from tests.support import bag, crash_on_commit
 
 TODAY = date(2024, 2, 28)
@@ -53,7 +55,8 @@ def test_a_stopped_run_is_completed_by_the_next(pipeline, stage, deliver_topics,
     assert bag(pipeline.members.read()) == bag([(february(27), "s", "q")])
 
 
-def test_a_backfill_replaces_only_its_days_and_can_be_repeated(pipeline, stage, deliver_topics):
+@pytest.mark.parametrize("repeated", [True, False])
+def test_a_stopped_backfill_replaces_only_its_days(pipeline, stage, deliver_topics, repeated):
     for day in (22, 23, 24):
         deliver_topics(day, "h2,s,wrong")
     pipeline.run(stage, TODAY)
@@ -64,10 +67,33 @@ def test_a_backfill_replaces_only_its_days_and_can_be_repeated(pipeline, stage,
 
     with crash_on_commit(pipeline.members.path):
         pipeline.backfill(stage, [february(22), february(23)])
-    pipeline.backfill(stage, [february(22), february(23)])
+    if repeated:
+        pipeline.backfill(stage, [february(22), february(23)])
     pipeline.run(stage, TODAY)
 
     expected = [(february(22), "right", "q"), (february(24), "wrong", "q")]
     assert bag(pipeline.members.read()) == bag(expected)
     assert pipeline.raw.partitions() == ["2024-02-22", "2024-02-24"]
     assert pipeline.members.read_partitions([february(24)]).inputFiles() == untouched
+
+
+def test_a_request_sees_the_days_added_and_expired(spark, pipeline, stage, deliver_topics):
+    profiles = literal_frame(spark, [("p", 30), ("p", 3), ("q", 40)], "person_id string, age int")
+    service = AudienceService(pipeline.members, profiles)
+    adults = Audience(["s"], february(1), TODAY, "age > 17")
+    deliver_topics(20, "h1,high,s")
+    pipeline.run(stage, february(21))
+    assert service.count(adults) == (2, 1) and bag(service.export(adults)) == bag([("p", 30), ("p", 3)])
+    deliver_topics(27, "h2,high,s")
+    pipeline.run(stage, TODAY)
+    assert service.count(adults) == (1, 1) and bag(service.export(adults)) == bag([("q", 40)])
+    assert service.count(Audience(["s"], february(1), february(2))) == (0, 0)
+
+
+def test_a_day_of_a_segment_lies_in_few_files(spark, pipeline, like_a_cluster):
+    members = spark.range(40_000, numPartitions=8).selectExpr(
+        "DATE'2024-02-01' + int(id % 20) AS event_date", "id % 7 AS segment", "id AS person_id"
+    )
+    pipeline.members.replace(laid_out(members))
+    places = pipeline.members.read().select("event_date", "segment", file_of_row()).distinct()
+    assert len(pipeline.members.files()) < 20 + 8 and places.count() < 20 * 7 + 8
