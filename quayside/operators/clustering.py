@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -10,22 +11,30 @@ from pyspark.sql import functions as F
 
 from quayside.frames import broadcast_if_few, literal_frame
 from quayside.operators.ordering import OrderedRows, SortKey, range_sorted
+from quayside.tables.filesystem import stored_bytes
 from quayside.tables.table import Table, file_of_row
 from quayside.tables.workspace import materialize
 
+FILE_BYTES = 128 * 1024 * 1024
+
 
 def write_clustered(
-    rows: DataFrame, table: Table, keys: Sequence[SortKey], files: int | None = None
+    rows: DataFrame,
+    table: Table,
+    keys: Sequence[SortKey],
+    files: int | None = None,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Replace ``table`` with files that are sorted inside and hold consecutive ranges of ``keys``.
 
     Keys are column names or expressions. A very frequent key spans several neighbouring files.
-    By default there are as many ``files`` as the rows come from, and at least one per core.
+    There is a file for every ``file_bytes`` of the stored input, and at least ``files`` of them, by
+    default one per core.
     """
     if table.partition_by is not None:
         raise ValueError("cluster a table without a partition column; lead with that key instead")
-    files = files or max(len(rows.inputFiles()), table.spark.sparkContext.defaultParallelism, 2)
-    table.replace(range_sorted(rows, keys, files))
+    least = files or max(table.spark.sparkContext.defaultParallelism, 2)
+    table.replace(range_sorted(rows, keys, max(least, math.ceil(stored_bytes(rows) / file_bytes))))
 
 
 def with_file_number(table: Table) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.ordering import range_sorted
 from quayside.tables.table import Table, file_of_row
 
 GRAM_LENGTH = 3
@@ -48,8 +49,9 @@ class FileLookup:
             *(_terms(rows, name, F.col(name).cast("string")) for name in self.equality),
             *(_terms(rows, _gram_kind(name), F.explode(_grams(name))) for name in self.substring),
         ]
-        # Sorted entries let Parquet's statistics skip most of the lookup table itself.
-        entries = reduce(DataFrame.union, terms).distinct().sortWithinPartitions("kind", "term")
+        # With entries in ranges, Parquet's statistics skip most files of the lookup table itself.
+        entries = reduce(DataFrame.union, terms).distinct()
+        entries = range_sorted(entries, entries.columns, unique=True)
         self.entries.append(entries, positions={self.table.name: current})
 
     def equal_to(self, column: str, values: Collection[object]) -> SearchResult:

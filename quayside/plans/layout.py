@@ -11,6 +11,9 @@ from quayside.operators.lookup import FileLookup
 from quayside.operators.sampling import sample_blocks, sample_result, sample_rows
 from quayside.tables.workspace import Workspace
 
+# A search reads whole files, so a table that is searched gets many small ones.
+_SEARCHABLE_FILES = {"files": 64, "file_bytes": 16 * 1024 * 1024}
+
 # The columns whose clustering is assessed: their table, and the column that names a row's load.
 _ASSESSED = {
     "event_date": ("topic_feed", "loaded_at"),
@@ -101,7 +104,8 @@ def point_lookup_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark)
     visits = workspace.table("page_visits")
-    clustering.write_clustered(read_table(spark, data_dir, "page_visits"), visits, ["created_at"])
+    rows = read_table(spark, data_dir, "page_visits")
+    clustering.write_clustered(rows, visits, ["created_at"], **_SEARCHABLE_FILES)
     lookup = FileLookup(
         visits, workspace.table("visit_lookup"), equality=["cookie_sync_id"], substring=["url"]
     )
