@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from quayside.frames import literal_frame
 from quayside.functions.numbers import hundredths
 from quayside.functions.text import matches_whole
-from quayside.governance.tags import ObjectPath
 from quayside.operators.profiling import transpose
 
-IDENTIFIER, QUASI_IDENTIFIER = "IDENTIFIER", "QUASI_IDENTIFIER"
+IDENTIFIER, QUASI_IDENTIFIER, SENSITIVE = "IDENTIFIER", "QUASI_IDENTIFIER", "SENSITIVE"
 
 # A category is suggested above the first share. Below the second, runners-up are listed too.
 LEAST_SHARE, CONFIDENT_SHARE = Decimal("0.15"), Decimal("0.80")
@@ -61,7 +60,12 @@ def column_values(rows: DataFrame) -> DataFrame:
     return literal_frame(rows.sparkSession, blanks, schema).union(transpose(rows).dropna())
 
 
-def suggest(counts: DataFrame, categories: Iterable[Category], *keep: Column) -> DataFrame:
+def suggest(
+    counts: DataFrame,
+    categories: Iterable[Category],
+    *keep: Column,
+    least_share: Decimal = LEAST_SHARE,
+) -> DataFrame:
     """Choose a category for each column, from its filled_count and a count named for each category.
 
     Returns column_name, semantic_category, privacy_category, probability, alternates and ``keep``.
@@ -70,7 +74,7 @@ def suggest(counts: DataFrame, categories: Iterable[Category], *keep: Column) ->
         f"struct(-{item.name} AS rank, '{item.name}' AS name, '{item.privacy}' AS privacy)"
         for item in categories
     )
-    ranked = f"filter(sort_array(array({scores})), it -> -it.rank > filled_count * {LEAST_SHARE})"
+    ranked = f"filter(sort_array(array({scores})), it -> -it.rank > filled_count * {least_share})"
     best = F.get("ranked", 0)
     probability = share_of_column(-best["rank"])
     alternates = F.filter(
@@ -94,9 +98,9 @@ def is_certain() -> Column:
     return F.col("probability").eqNullSafe(1)
 
 
-def certain_tags(suggestions: DataFrame, table_path: ObjectPath) -> DataFrame:
+def certain_tags(suggestions: DataFrame, table_path: Sequence[str | Column]) -> DataFrame:
     """Turn the suggestions of probability 1.00 into assignments of both categories as tags."""
-    column_path = F.array_append(F.lit(list(table_path)), F.col("column_name"))
+    column_path = F.array(*map(F.lit, table_path), "column_name")
     return (
         suggestions.where(is_certain())
         .withColumn("object_path", column_path)

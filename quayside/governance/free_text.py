@@ -1,118 +1,112 @@
 """Recognise columns of names, street addresses, cities and occupations from their values.
 
-No pattern tells the city "Austin" from the name "Austin". A column can be told, though, because
-some of its values give themselves away: by a street type, a job word or an ending such as -ville.
-If about half of all cities have such a cue, then every value that has it speaks for one more
-value that merely looks like a proper noun. The proper nouns that no cue speaks for count as names,
-provided that they vary as names do. Companies have cues too, so that they are not taken for people.
+No pattern describes these, so a logistic regression on character n-grams learns them from columns
+that someone has labelled. It knows only the vocabulary that it was shown. To keep it from guessing
+beyond that, each example also appears with its letters exchanged, labelled as none of the kinds:
+being a capitalised word is then no evidence of anything.
 """
 
 from __future__ import annotations
 
+import random
+from collections.abc import Iterable
+from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
-from operator import add
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import matches_whole
+from quayside.frames import cached
 from quayside.governance.classification import (
     IDENTIFIER,
     QUASI_IDENTIFIER,
     Category,
-    column_values,
     share_of_column,
     suggest,
 )
+from quayside.operators.profiling import value_counts
 
 NAME = Category("NAME", IDENTIFIER)
 STREET_ADDRESS = Category("STREET_ADDRESS", IDENTIFIER)
 CITY = Category("CITY", QUASI_IDENTIFIER)
 OCCUPATION = Category("OCCUPATION", QUASI_IDENTIFIER)
-_ORGANIZATION = "ORGANIZATION"
-
-# Words and word endings that are typical of each kind of value.
-STREET_WORDS = """alley ave avenue blvd boulevard box circle close court crescent ct dr drive
-    highway hwy lane ln parkway pkwy pl place rd road row square st street terrace trail way"""
-ORGANIZATION_WORDS = """ag associates bank center clinic co company corp corporation foundation gmbh
-    group health holdings hospital inc industries institute labs llc llp ltd partners plc services
-    solutions systems technologies university"""
-OCCUPATION_WORDS = """accountant administrator advisor agent analyst architect assistant associate
-    attorney cashier ceo chef clerk consultant coordinator designer developer director doctor
-    editor electrician engineer executive head intern lawyer lead manager mechanic nurse officer
-    operator owner physician president professor representative scientist secretary specialist
-    supervisor teacher technician therapist worker writer"""
-PLACE_WORDS = """bay beach city creek east el falls fort grove harbor haven heights hill hills
-    hollow island lake las los mount new north park point port rapids ridge saint san santa south
-    springs town vale valley village west"""
-PLACE_ENDINGS = """boro borough bridge burg burgh bury by chester dale dorf field ford furt grad ham
-    heim land mere mont mouth polis pool port side stad stadt stead ton town view ville wich wick
-    wood worth"""
-
-# The share of a kind's values that is expected to show one of its cues.
-CUE_RATES = {STREET_ADDRESS.name: 1.0, OCCUPATION.name: 0.7, _ORGANIZATION: 0.6, CITY.name: 0.45}
-
-# With fewer distinct values than this, proper nouns are more likely labels than names.
-LEAST_DISTINCT_NAMES = 25
-
-# Up to eight words, without the signs of mail addresses and links.
-_SHORT_PHRASE = r"[^\s@:]++(?: [^\s@:]++){0,7}"
-_CAPITALISED = r"\p{Lu}[\p{L}\p{M}'’.-]*+"
-# Capitalised words, perhaps with initials or particles such as "de"; a lone acronym is not one.
-_PROPER_NOUN = (
-    rf"(?=.*?(?:\p{{Ll}}| )){_CAPITALISED}(?:,? (?:\p{{Ll}}{{1,3}} ){{0,2}}{_CAPITALISED}){{0,3}}"
-)
-
-
-def classify_free_text(rows: DataFrame) -> DataFrame:
-    """Return a suggestion per column, and the probability of each of the four categories.
-
-    A probability is the estimated share of the column's non-null values that are of that kind.
-    """
-    value = F.col("column_value")
-    cued = column_values(rows).withColumn("evidence", _evidence(value))
-    counts = cued.groupBy("column_name").agg(
-        F.count(value).alias("filled_count"),
-        F.approx_count_distinct(value).alias("distinct_count"),
-        *(F.count_if(F.col("evidence") == name).alias(name) for name in (*CUE_RATES, NAME.name)),
-    )
-    categories = (NAME, STREET_ADDRESS, CITY, OCCUPATION)
-    probabilities = [
-        share_of_column(F.col(item.name)).alias(f"{item.name.lower()}_probability")
-        for item in categories
-    ]
-    return suggest(counts.withColumns(_estimated_counts()), categories, *probabilities)
-
-
-def _evidence(value: Column) -> Column:
-    """Name the kind that a value has a cue of, or NAME for a proper noun without any."""
-
-    def one_of(listed: str) -> str:
-        return "(?i:" + "|".join(listed.split()) + ")"
-
-    def has_word(listed: str) -> Column:
-        return value.rlike(f"(?<![^ ,./(-]){one_of(listed)}(?![^ ,./)-])")
-
-    has_place_ending = matches_whole(value, r"\S{3,}" + one_of(PLACE_ENDINGS))
-    return (
-        F.when(value.isNull() | ~matches_whole(value, _SHORT_PHRASE), None)
-        .when(value.rlike("[0-9]"), F.when(has_word(STREET_WORDS), STREET_ADDRESS.name))
-        .when(has_word(OCCUPATION_WORDS), OCCUPATION.name)
-        .when(has_word(ORGANIZATION_WORDS), _ORGANIZATION)
-        .when(~matches_whole(value, _PROPER_NOUN), None)
-        .when((value.contains(" ") & has_word(PLACE_WORDS)) | has_place_ending, CITY.name)
-        .otherwise(NAME.name)
-    )
-
-
-def _estimated_counts() -> dict[str, Column]:
-    """Share out the proper nouns without a cue among the kinds whose cues speak for them."""
-    uncued = F.col(NAME.name)
-    claims = {name: F.col(name) * (1 / rate - 1) for name, rate in CUE_RATES.items()}
-    claimed = reduce(add, claims.values())
-    granted = F.least(F.try_divide(uncued, claimed), F.lit(1.0))
-    enough = F.least("filled_count", F.lit(LEAST_DISTINCT_NAMES))
-    variety = F.least(F.try_divide("distinct_count", enough), F.lit(1.0))
-    estimates = {name: F.col(name) + claim * granted for name, claim in claims.items()}
-    estimates[NAME.name] = (uncued - claimed * granted) * variety**2
-    return {name: F.round(count).cast("bigint") for name, count in estimates.items()}
+CATEGORIES = (NAME, STREET_ADDRESS, CITY, OCCUPATION)
+
+# The model's classes by number. None is every other kind of text.
+_CLASSES = (*CATEGORIES, None)
+_GRAM_LENGTHS = (2, 3, 4)
+_DECOYS = 4
+
+
+@dataclass(frozen=True)
+class FreeTextClassifier:
+    model: PipelineModel
+
+    @classmethod
+    def fit(
+        cls, labelled: Iterable[tuple[DataFrame, Category | None]], max_examples: int = 1_000
+    ) -> FreeTextClassifier:
+        """Learn from one-column tables, each with its category or None.
+
+        Of each, at most ``max_examples`` distinct values are used, chosen by hash. Every class
+        weighs the same, however many examples it has.
+        """
+
+        def chosen(values: DataFrame, category: Category | None) -> DataFrame:
+            distinct = values.toDF("value").dropna().distinct()
+            sample = distinct.orderBy(F.xxhash64("value")).limit(max_examples)
+            return sample.withColumn("label", F.lit(_CLASSES.index(category)))
+
+        with cached(reduce(DataFrame.union, (chosen(*column) for column in labelled))) as examples:
+            sizes = dict(examples.groupBy("label").count().collect())
+            weights = F.lit([1 / sizes.get(label, 1) for label in range(len(_CLASSES))])
+            weighted = examples.withColumn("weight", F.get(weights, "label"))
+            decoys = weighted.select(
+                F.explode(F.array(*(_respelled("value", seed) for seed in range(_DECOYS)))),
+                F.lit(_CLASSES.index(None)),
+                F.col("weight") / _DECOYS,
+            )
+            stages = [
+                HashingTF(inputCol="grams", outputCol="counts", numFeatures=2**15),
+                Normalizer(inputCol="counts", outputCol="features"),
+                LogisticRegression(weightCol="weight", maxIter=25, regParam=1e-5, standardization=False),
+            ]
+            return cls(Pipeline(stages=stages).fit(_with_grams(weighted.union(decoys), "value")))
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Return a suggestion per column, and the probability of each of the four categories.
+
+        A column's probability is the mean over all its non-null values, each scored whole.
+        """
+        values = _with_grams(value_counts(rows), "column_value")
+        copies = F.when(F.isnotnull("column_value"), F.col("copies")).otherwise(0)
+        chances = vector_to_array(F.col("probability"))
+        expected = (
+            F.round(F.sum(copies * chances[place])).cast("bigint").alias(category.name)
+            for place, category in enumerate(CATEGORIES)
+        )
+        columns = self.model.transform(values).groupBy("column_name")
+        probabilities = (
+            share_of_column(F.col(category.name)).alias(f"{category.name.lower()}_probability")
+            for category in CATEGORIES
+        )
+        counts = columns.agg(F.sum(copies).alias("filled_count"), *expected)
+        return suggest(counts, CATEGORIES, *probabilities, least_share=Decimal("0.5"))
+
+
+def _with_grams(rows: DataFrame, name: str) -> DataFrame:
+    padded = F.concat_ws(" ", F.lit(""), F.lower(name), F.lit(""))
+    grams = (F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{n}}}))")) for n in _GRAM_LENGTHS)
+    return rows.withColumn("grams", F.concat(*grams))
+
+
+def _respelled(name: str, seed: int) -> Column:
+    """Exchange vowels for vowels and consonants for consonants, which keeps a text word-like."""
+    groups, chance = ("aeiou", "bcdfghjklmnpqrstvwxyz"), random.Random(seed)
+    shuffled = (letter for group in groups for letter in chance.sample(group, len(group)))
+    return F.translate(F.lower(name), "".join(groups), "".join(shuffled))

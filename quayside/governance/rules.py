@@ -112,13 +112,15 @@ def define_mask_functions(spark: SparkSession) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
 
 
-def patient_extract_policy(spark: SparkSession, secret: str = "") -> Policy:
+def patient_extract_policy(spark: SparkSession, secret: str) -> Policy:
     """Return the policy for extracts that leave the organisation.
 
     Both dates of a record move by the same number of days, and by the same number in every
     extract, so durations stay true and comparing extracts reveals nothing. The number is drawn from
     ``secret`` and from columns that the extract does not have.
     """
+    if not secret:
+        raise ValueError("without a secret, anyone who knows a patient could undo the date shift")
     define_mask_functions(spark)
     private = F.concat_ws("|", F.lit(secret), "record_id", "patient_name", "birth_date")
     shifted = masks.sql_function("mask_service_date", "diagnosis", F.xxhash64(F.sha2(private, 256)))

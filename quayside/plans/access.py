@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +48,12 @@ def patient_secure_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish approved patient columns for a contractor, masking places and shifting dates.
 
     The extract is written on its own, so its files hold no other column and no unmasked value.
-    Dates of rare diagnoses move later by 5 to 14 days.
+    Dates of rare diagnoses move later by 5 to 14 days. To repeat the same shifts in a later
+    extract, set ``spark.quayside.extract.secret``; otherwise they come from a secret used once.
     """
-    seen = rules.patient_extract_policy(spark).view(_patients(spark, data_dir), "CONTRACTOR")
+    secret = spark.conf.get("spark.quayside.extract.secret", None) or secrets.token_hex()
+    policy = rules.patient_extract_policy(spark, secret)
+    seen = policy.view(_patients(spark, data_dir), "CONTRACTOR")
     return Workspace(spark).store("patient_extract", seen.select(*rules.EXTRACT_COLUMNS))
 
 

@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.feeds.tabular import MIXED_FOLDER, MIXED_LAYOUTS, POPULATION
 from quayside.frames import read_table, stack_labelled, text_columns
+from quayside.governance import free_text
 from quayside.governance.classification import certain_tags, classify, is_certain
-from quayside.governance.free_text import classify_free_text
+from quayside.governance.sensitive import named_categories, scan_columns
 from quayside.governance.tags import TagStore
 from quayside.plans import fragments as sql
+from quayside.plans.staging import archived_lines
+from quayside.sources.archive import unpack
+from quayside.sources.formats import CSV_WITH_HEADER
 from quayside.tables.workspace import Workspace
 
 # Database, schema and name of the table whose columns are tagged.
 PROFILES = ("warehouse", "audience", "person_profiles")
 
+# The columns that a steward has labelled, by table. None marks text of any other kind.
+LABELLED = {
+    "person_profiles": {
+        "first_name": free_text.NAME,
+        "last_name": free_text.NAME,
+        "city": free_text.CITY,
+        "job_title": free_text.OCCUPATION,
+        "company_name": None,
+        "company_description": None,
+        "personal_email": None,
+        "mobile_phone": None,
+        "zip_code": None,
+    },
+    "patient_records": {"address_line": free_text.STREET_ADDRESS},
+}
+
 
 def _classified_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TagStore]:
     workspace = Workspace(spark)
@@ -89,14 +114,89 @@ AUTO_TAG_SQL = f"""
 """
 
 
+def sensitive_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find salaries, birth dates, countries and coordinates in two tables and two deliveries.
+
+    Salaries are sensitive by themselves; the others identify a person in combination. Returns every
+    column with its category, if it has one. The certain ones are tagged, so they can be searched.
+    """
+    workspace = Workspace(spark)
+    census, mixed = (archived_lines(spark, data_dir, at) for at in (POPULATION.folder, MIXED_FOLDER))
+    stage = unpack(census.union(mixed), workspace)
+    countries = CSV_WITH_HEADER.read(stage, POPULATION.files(stage))
+    staff = CSV_WITH_HEADER.read(stage, stage.files(MIXED_FOLDER))
+    tables = {
+        "patient_records": read_table(spark, data_dir, "patient_records"),
+        "page_visits": read_table(spark, data_dir, "page_visits"),
+        "population": countries.selectExpr("record[0] AS country"),
+        "staff": staff.where(F.size("record") == len(MIXED_LAYOUTS["staff"])).selectExpr(
+            "record[10] AS birth_date", "record[14] AS join_date", "record[25] AS salary"
+        ),
+    }
+    categories = named_categories(today=date(2024, 2, 29))
+    scanned = {name: scan_columns(rows, categories) for name, rows in tables.items()}
+    found = workspace.store("findings", stack_labelled("table_name", scanned).drop("alternates"))
+    tags = TagStore(spark, workspace.path("tags"))
+    tags.add_missing(certain_tags(found, ("warehouse", "scanned", F.col("table_name"))))
+    return found
+
+
+SENSITIVE_COLUMN_SCAN_SQL = f"""
+    WITH staff AS (FROM ({sql.csv_records(MIXED_FOLDER)}) WHERE len(f) = 37),
+    cells(table_name, column_name, value) AS (
+        {sql.cells("patient_records", "page_visits")}
+        UNION ALL SELECT 'population', 'country', f[1] FROM ({sql.csv_records(POPULATION.folder)})
+            WHERE file_path LIKE '%.csv'
+        UNION ALL SELECT 'staff', 'birth_date', f[11] FROM staff
+        UNION ALL SELECT 'staff', 'join_date', f[15] FROM staff
+        UNION ALL SELECT 'staff', 'salary', f[26] FROM staff
+    ), judged AS (
+        SELECT *, CASE
+            WHEN column_name = 'salary' AND {sql.number("value")} > 0 THEN 'SALARY'
+            WHEN column_name = 'birth_date'
+                AND {sql.day("value")} BETWEEN '1900-01-01' AND '2024-02-29' THEN 'DATE_OF_BIRTH'
+            WHEN column_name = 'country' AND regexp_full_match(value, '[^0-9]+') THEN 'COUNTRY'
+            WHEN column_name = 'lat' AND abs(try_cast(value AS DOUBLE)) <= 90 THEN 'LATITUDE'
+            WHEN column_name = 'lon' AND abs(try_cast(value AS DOUBLE)) <= 180 THEN 'LONGITUDE'
+        END AS category
+        FROM cells
+    )
+    SELECT
+        table_name,
+        column_name,
+        if(count(category) > 0.15 * count(value), max(category), NULL) AS semantic_category,
+        CASE semantic_category = 'SALARY'
+            WHEN true THEN 'SENSITIVE' WHEN false THEN 'QUASI_IDENTIFIER'
+        END AS privacy_category,
+        if(
+            semantic_category IS NULL, NULL, {sql.hundredths("count(category)", "count(value)")}
+        )::DECIMAL(3,2) AS probability
+    FROM judged
+    GROUP BY table_name, column_name
+"""
+
+
+def learn_free_text(tables: Mapping[str, DataFrame]) -> free_text.FreeTextClassifier:
+    """Fit the classifier on the ``LABELLED`` columns of the tables."""
+    return free_text.FreeTextClassifier.fit(
+        (tables[table].select(name), category)
+        for table, columns in LABELLED.items()
+        for name, category in columns.items()
+    )
+
+
 def free_text_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise the text columns that hold names, street addresses, cities or occupations.
 
-    These hold personal data but follow no pattern. Returns a row per text column with its likeliest
-    category, if any, and the probability of each. Column names play no part.
+    These hold personal data but follow no pattern, so a model learns them from ten labelled columns
+    and then scores every value of every text column. Returns a row per column with its likeliest
+    category, if any, the probability of each, and whether the column was labelled.
     """
+    tables = {name: read_table(spark, data_dir, name) for name in LABELLED}
+    classifier = learn_free_text(tables)
     suggestions = {}
-    for name in ("person_profiles", "patient_records"):
-        rows = read_table(spark, data_dir, name)
-        suggestions[name] = classify_free_text(rows.select(*text_columns(rows)))
+    for name, rows in tables.items():
+        suggested = classifier.classify(rows.select(*text_columns(rows)))
+        was_labelled = F.col("column_name").isin(*LABELLED[name])
+        suggestions[name] = suggested.withColumn("was_labelled", was_labelled)
     return stack_labelled("table_name", suggestions)

@@ -1,30 +1,15 @@
-"""The people, companies and street addresses here are made up."""
+"""The values here are made up."""
 
+from datetime import date
 from decimal import Decimal
 from itertools import zip_longest
 
 from quayside.frames import literal_frame
 from quayside.governance.classification import certain_tags, classify
-from quayside.governance.free_text import classify_free_text
-from quayside.governance.tags import TagStore
+from quayside.governance.sensitive import named_categories, scan_columns
+from quayside.governance.tags import TagStore, columns_of
 from tests.support import bag
 
-GIVEN = """Maria|James|Aisha|Wei|Olga|Tomás|Priya|Noah|Fatima|Liam|Chloé|Kenji|Amara|Lucas|Ingrid
-|Austin|Sofia|Omar|Hannah|Diego|Yuki|Elena|Samuel|Zoe|Mateo|Nadia|Peter|Leila|Clayton|Grace"""
-FAMILY = """Smith|García|Okafor|Chen|Ivanova|O'Brien|Patel|Müller|Haddad|Hamilton|Dubois|Sato|Baker
-|Rossi|Larsen|Nguyen|Kowalski|Silva|Cohen|Park|Crawford|Ali|Novak|Jones-Lee|Costa|Kim|Hill|Singh"""
-CITIES = """Chicago|Houston|Phoenix|San Diego|Dallas|Austin|Jacksonville|Fort Worth|Columbus|Seattle
-|Denver|Boston|Nashville|Detroit|Portland|Memphis|Las Vegas|Baltimore|Milwaukee|Tucson|Fresno|Omaha
-|Kansas City|Atlanta|Long Beach|Miami|Oakland|Minneapolis|Tulsa|Pittsburgh"""
-JOBS = """Senior Software Engineer|registered nurse|Plumber|VP of Sales|Head of People|Pharmacist
-|Crane Operator|Chief Financial Officer|barista|Teacher|Marketing Coordinator|Data Scientist II"""
-STREETS = "12 Elm St|4500 N. Example Blvd, Suite 2|PO Box 17|7b Nowhere Lane|1 Broadway|88 oak ave"
-COMPANIES = "Velzin Ltd.|Orvgav|Joltal Holdings|Muneph, Inc.|Thukam Systems|Ilvyar|Rudbri Group"
-
-
-def listed(text):
-    return text.replace("\n", "").split("|")
-
 
 def as_table(spark, columns):
     schema = ", ".join(f"{name} string" for name in columns)
@@ -61,23 +46,25 @@ def test_automatic_tags_never_replace_existing_ones(spark, workspace):
     )
 
 
-def test_free_text_columns_of_another_vocabulary_are_recognised(spark):
-    full_names = [f"{given} {family}" for given, family in zip(listed(GIVEN), listed(FAMILY))]
-    labelled = [
-        (listed(GIVEN), "NAME"),
-        (listed(FAMILY), "NAME"),
-        (full_names, "NAME"),
-        ([name.upper() for name in full_names], "NAME"),
-        (listed(CITIES), "CITY"),
-        (listed(JOBS), "OCCUPATION"),
-        (listed(STREETS), "STREET_ADDRESS"),
-        (listed(COMPANIES), None),
-        (["Small", "Medium", "Large"] * 20, None),
-        (["NY", "TX", "F70", "a@x.example", "555-0100", ""], None),
-        (["The manager lives at 12 Elm St and " + "writes long notes " * 5_000], None),
-        ([None], None),
-    ]
-    columns = {f"c{place}": values for place, (values, _) in enumerate(labelled)}
-    found = {row.column_name: row for row in classify_free_text(as_table(spark, columns)).collect()}
-    assert [found[name].semantic_category for name in columns] == [label for _, label in labelled]
-    assert all(0.5 < row.probability <= 1 for row in found.values() if row.semantic_category)
+def test_sensitive_columns_need_a_telling_name_and_fitting_values(spark, workspace):
+    columns = {
+        "Net_SALARY": ["1", "0", "-5", " 7", "2.5", "", None],
+        "salaryman": ["1"],
+        "birth_country": ["2/29/2024", "Erewhon", "1899-12-31", "2024-03-01"],
+        "home_lat": ["90", "-90"],
+        "lon": ["180"] * 3 + ["180.1"] * 17,
+    }
+    rows = as_table(spark, columns).selectExpr("*", "double('NaN') AS salary", "1e-9 AS longitude")
+    found = scan_columns(rows, named_categories(date(2024, 2, 29)))
+    assert found.count() == 7 and bag(found.dropna().drop("alternates")) == bag(
+        [
+            ("Net_SALARY", "SALARY", "SENSITIVE", Decimal("0.33")),
+            ("birth_country", "COUNTRY", "QUASI_IDENTIFIER", Decimal("0.25")),
+            ("home_lat", "LATITUDE", "QUASI_IDENTIFIER", Decimal("1.00")),
+            ("longitude", "LONGITUDE", "QUASI_IDENTIFIER", Decimal("1.00")),
+        ]
+    )
+    tags, table = TagStore(spark, workspace.path("tags")), ("db", "schema", "table")
+    tags.add_missing(certain_tags(found, table))
+    tagged = tags.search(columns_of(spark, {table: rows}), "privacy_category", "QUASI_IDENTIFIER")
+    assert {row.column_path[-1] for row in tagged.collect()} == {"home_lat", "longitude"}
