@@ -1,15 +1,28 @@
 """Plans whose result SQL cannot state, checked by brute force or by what they guarantee."""
 
+import json
 import math
 import re
 import socket
 from collections import Counter
-from datetime import date
-from itertools import pairwise
+from contextlib import suppress
+from datetime import date, datetime
+from itertools import pairwise, starmap
 from xml.etree import ElementTree
 
+import numpy as np
+
 from quayside.governance import rules
-from quayside.plans import access, audiences, document_loads, layout, networks, profiling, tagging
+from quayside.plans import (
+    access,
+    audiences,
+    document_loads,
+    layout,
+    networks,
+    profiling,
+    tabular_loads,
+    tagging,
+)
 from quayside.plans import fragments as sql
 from quayside.plans.catalog import PLANS, equivalent_sql
 from tests.support import bag, clusters_by_merging_sets
@@ -93,6 +106,87 @@ def test_auction_xml_load(spark, data_dir, duck):
     assert bag(document_loads.auction_xml_load(spark, data_dir)) == bag(expected)
 
 
+def staged_files(duck, table):
+    content = "string_agg(line_text || chr(10), '' ORDER BY line_no)"
+    return fetch(duck, f"SELECT file_path, {content} FROM {table} GROUP BY ALL")
+
+
+def test_document_file_load(spark, data_dir, duck):
+    def text(value, *path):
+        for key in path:
+            value = value.get(key) if isinstance(value, dict) else None
+        return value if isinstance(value, str | None) else json.dumps(value, separators=",:")
+
+    def persons(content):
+        document = json.loads(content)
+        for person in document if isinstance(document, list) else [document]:
+            if isinstance(person, dict):
+                children = person.get("children")
+                names = [text(one, "name") for one in children] if isinstance(children, list) else None
+                yield text(person, "fullName"), text(person, "phoneNumber", "areaCode"), names, *[None] * 4
+
+    def day(written):
+        for pattern in ("%Y-%m-%d", "%m/%d/%Y"):
+            with suppress(ValueError):
+                return datetime.strptime(written, pattern).date()
+
+    def announcements(content):
+        for item in ElementTree.fromstring(content.lstrip()).findall("AuctionAnnouncement"):
+            names = ("SecurityType", "MaturityDate", "OfferingAmount", "Remarks")
+            kind, due, amount, remarks = ((item.findtext(name) or "").strip() for name in names)
+            amount = float(amount) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", amount) else None
+            yield None, None, None, kind or None, day(due), amount, remarks or None
+
+    expected = []
+    for path, content in staged_files(duck, "staged_documents"):
+        try:
+            records, status = list((persons if "family" in path else announcements)(content)), "empty"
+        except (ValueError, ElementTree.ParseError):
+            records, status = [], "rejected"
+        loaded = [(path, "loaded", place, *record) for place, record in enumerate(records)]
+        expected += loaded or [(path, status, *[None] * 8)]
+    assert bag(document_loads.document_file_load(spark, data_dir)) == bag(expected)
+
+
+def test_escaped_csv_load(spark, data_dir, duck):
+    def records(content):
+        line_no, start, fields = 2, 2, [[]]
+        for symbol in re.findall(r"(?s)\\?.", content.partition("\n")[2] + "\n"):
+            line_no += symbol.endswith("\n")
+            if symbol == "\n":
+                yield start, fields
+                start, fields = line_no, [[]]
+            elif symbol == ",":
+                fields.append([])
+            else:
+                fields[-1].append(symbol)
+
+    def value(symbols, shape):
+        filled = [place for place, symbol in enumerate(symbols) if symbol not in " \t"]
+        symbols = filled and symbols[filled[0] : filled[-1] + 1]
+        if "".join(symbols) in ("", r"\N", "NULL", "null"):
+            return None
+        pattern, convert = shape
+        if not re.fullmatch(pattern, text := "".join(symbol[-1] for symbol in symbols), re.A | re.S):
+            raise ValueError(text)
+        return convert(text)
+
+    whole, text = (r"-?\d+", lambda digits: int(np.int64(int(digits)))), (".*", str)
+    day = r"\d\d/\d\d/\d{4}", lambda written: datetime.strptime(written, "%d/%m/%Y").date()
+    time = day[0] + r" \d\d:\d\d:\d\d", lambda written: datetime.strptime(written, "%d/%m/%Y %H:%M:%S")
+    shapes, expected = [whole, text, text, text, whole, day, time, text], []
+    for path, content in staged_files(duck, "staged_escaped"):
+        for line_no, fields in records(content):
+            with suppress(ValueError, OverflowError):
+                expected.append((path, line_no, *starmap(value, zip(fields, shapes, strict=True))))
+    assert bag(tabular_loads.escaped_csv_load(spark, data_dir)) == bag(expected)
+
+
+def test_the_equality_search_opens_a_minority_of_the_files(spark, data_root):
+    found = layout.point_lookup_search(spark, str(data_root / "sf0.1"))
+    assert 0 < len(found.where("search_kind = 'equality'").inputFiles()) < 64 / 3
+
+
 def test_patient_secure_extract(spark, data_dir, duck):
     pairs = "('AA/4', 'DU/9', 'GV/33', 'MH/55', 'NP/56', 'OT/9', 'TT/4')"
     statement = f"""
