@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.frames import read_table
 from quayside.llm import stages, warc
 from quayside.llm.language import LanguageModel
-from quayside.llm.licenses import LicenseScanner
+from quayside.llm.licenses import WORD, LicenseScanner
 from quayside.llm.neighbours import VectorIndex
 from quayside.llm.packing import pack
 from quayside.llm.quality import CompressionClassifier
@@ -48,7 +49,22 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, storing equal payloads once, and list what the archives hold."""
     folder = scratch_path(spark, "warc")
     warc.archive_pages(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
-    return warc.page_index(warc.read_chunks(spark, folder)).drop("archive")
+    return warc.page_index(warc.read_chunks(spark, folder)).drop("url", "archive")
+
+
+ARCHIVED_PAGES_SQL = """
+    SELECT * EXCLUDE (first),
+        if(payload_bytes >= 100 AND page_id > first, 'revisit', 'response') AS record_type,
+        if(record_type = 'revisit', first, NULL) AS refers_to
+    FROM (
+        SELECT
+            page_id,
+            strlen(coalesce(html, '')) AS payload_bytes,
+            sha256(coalesce(html, '')) AS payload_digest,
+            min(page_id) OVER (PARTITION BY payload_digest) AS first
+        FROM pages
+    )
+"""
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +103,33 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return LicenseScanner().scan(read_table(spark, data_dir, "documents"))
 
 
+LICENSE_PHRASES_SQL = f"""
+    WITH texts AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}'
+        ) AS words
+        FROM documents
+    ), places AS (
+        SELECT doc_id, place - 1 AS word, CASE
+            WHEN word IN ('mit', 'apache') AND lead(word) OVER onward = 'license' THEN word
+            WHEN word = 'general' AND lead(word) OVER onward = 'public'
+                AND lead(word, 2) OVER onward = 'license' THEN 'gpl'
+        END AS label
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+        WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+        QUALIFY label IS NOT NULL
+    )
+    SELECT
+        doc_id,
+        len(words) AS n_words,
+        count(word) AS n_base,
+        min(word) AS first_word,
+        max(word) AS last_word,
+        coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+    FROM texts LEFT JOIN places USING (doc_id)
+    GROUP BY ALL
+"""
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
