@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import os
 import string
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from quayside.llm.words import Words, blocks, offsets, owners, ranges
 
@@ -20,7 +20,6 @@ ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "piece int, start bigint, length bigint, ids binary"
 
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 1_000
 # Latin-1 letters followed by nothing but ASCII punctuation.
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[[:punct:]]*$"
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -40,12 +39,11 @@ class WordTokenizer:
 
     def __init__(self, path: str | None = None):
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-        complete, merges = (Tokenizer.from_file(str(file)) for _ in range(2))
-        merges.normalizer = None
-        merges.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self._stems, self._others = _Memory(merges), _Memory(complete)
+        tokenizer = Tokenizer.from_file(str(file))
+        self._stems = _Memory(partial(_merged_ids, tokenizer))
+        self._others = _Memory(partial(_complete_ids, tokenizer))
         ids, _ = self.encode(Words.of(pa.array([_PROBE])))
-        if ids.tolist() != complete.encode(_PROBE, add_special_tokens=False).ids:
+        if ids.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError(f"{file} cannot be applied word by word")
 
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -71,25 +69,33 @@ class WordTokenizer:
 class _Memory:
     """Tokenizes each word once, remembering a bounded number of them."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, tokenize: Callable[[Iterable[str]], Iterator[list[int]]]):
+        self._tokenize = tokenize
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
 
     def ids(self, words: pa.Array) -> pa.Array:
-        encoded = words.dictionary_encode()
-        known = self._words[:_REMEMBERED_WORDS]
-        merged = pa.concat_arrays([known, encoded.dictionary]).dictionary_encode()
-        new = merged.dictionary[len(known) :].to_numpy(zero_copy_only=False)
-        learned = map(self._tokenize, batched(new, _WORDS_PER_CALL))
-        self._words = merged.dictionary
-        self._ids = pa.concat_arrays([self._ids[: len(known)], *learned])
-        return self._ids.take(merged.indices[len(known) :].take(encoded.indices))
-
-    def _tokenize(self, words: tuple[str, ...]) -> pa.Array:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
+        encoded, known = words.dictionary_encode(), self._words[:_REMEMBERED_WORDS]
+        # Looking up the known words among the block's needs only a small hash table.
+        wanted_as = pc.index_in(known, encoded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(encoded.dictionary), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = encoded.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        learned = pa.array(self._tokenize(new.to_numpy(zero_copy_only=False)), self._ids.type)
+        self._words = pa.concat_arrays([known, new])
+        self._ids = pa.concat_arrays([self._ids[: len(known)], learned])
+        return self._ids.take(places[encoded.indices.to_numpy()])
+
+
+def _merged_ids(tokenizer: Tokenizer, stems: Iterable[str]) -> Iterator[list[int]]:
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    alphabet = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
+    return ([token.id for token in merge(stem.translate(alphabet))] for stem in stems)
+
+
+def _complete_ids(tokenizer: Tokenizer, words: Iterable[str]) -> Iterator[list[int]]:
+    return (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
 
 
 def token_pieces(
