@@ -19,9 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns and no direction. The label of a component is one of its nodes.
 
-    In each step every node hops twice to the neighbour with the least hash, and the edges are
-    rewritten between the nodes reached. The hash changes per step, so the graph shrinks by a
-    constant factor whatever its shape: a chain of a million links takes about sixteen steps, each
+    In each step every node chooses the one with the least hash within two hops, and the edges are
+    rewritten between the nodes chosen. The hash changes per step, so the graph shrinks by a
+    constant factor whatever its shape: a chain of a million links takes about a dozen steps, each
     cheaper than the last. Steps are stored, which cuts their lineage and survives lost executors.
     """
     links = _store_links(edges.toDF("node", "neighbour"))
@@ -52,10 +52,11 @@ def _choose(links: DataFrame, step: int) -> DataFrame:
     def ranked(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), name).alias("rank"), F.col(name).alias("node"))
 
-    best = F.least(ranked("node"), ranked("neighbour")).alias("best")
-    offers = links.select(F.explode(F.array("node", "neighbour")).alias("node"), best)
-    first_hop = per_key(offers, ["node"], F.min("best")["node"].alias("via"))
-    return first_hop.join(first_hop.toDF("via", "component"), "via").select("node", "component")
+    both_ways = links.union(links.select("neighbour", "node"))
+    near = per_key(both_ways, ["neighbour"], F.min(F.least(*map(ranked, links.columns))).alias("best"))
+    # A neighbour's best is at least as good as the node itself, so a star collapses in one step.
+    offers = both_ways.join(near, "neighbour")
+    return per_key(offers, ["node"], F.min("best")["node"].alias("component"))
 
 
 def _contract(links: DataFrame, chosen: DataFrame) -> DataFrame:
