@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from quayside.llm.words import offsets, portions, ranges, text_function, utf8
 from quayside.operators.components import connected_components
 from quayside.operators.grouping import per_key
+from quayside.operators.skew import HotKeys, skew_join
 from quayside.tables.workspace import materialize
 
 BITS = 64
@@ -71,8 +72,9 @@ def group_fingerprints(hashed: DataFrame, max_distance: int = 3, tile: int = 512
     )
     labelled = materialize(labelled, "simhash-labels")
     names = per_key(labelled, ["label"], F.min("first_id").alias("component_id"))
-    named = labelled.join(names, "label").select("fingerprint", "component_id")
-    return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = skew_join(labelled, names, "label").select("fingerprint", "component_id")
+    grouped = skew_join(hashed, named, "fingerprint", HotKeys.find(hashed, distinct, "fingerprint"))
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, tile: int) -> DataFrame:

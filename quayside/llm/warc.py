@@ -19,7 +19,6 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,8 @@ from pyspark.sql.types import StructType
 
 from quayside.llm.warc_format import read_records, write_record
 from quayside.operators.grouping import per_key
+from quayside.operators.skew import skew_join
+from quayside.sources.raw_files import locate, open_bytes
 from quayside.tables.filesystem import FileSystem, escape_glob
 from quayside.tables.workspace import materialize
 
@@ -88,7 +89,7 @@ def archive_pages(
         "WARC-Refers-To-Date": F.when(revisits, date),
         "Content-Type": F.lit("application/http; msgtype=response"),
     }
-    records = described.join(originals, "digest", "left").select(
+    records = skew_join(described, originals, "digest", how="left").select(
         "record_id",
         F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values())).alias("headers"),
         F.format_string(_HTTP_HEADER, "size").cast("binary").alias("http_header"),
@@ -163,7 +164,7 @@ def page_index(chunks: DataFrame) -> DataFrame:
         "record_id AS original_id", "page_id AS refers_to", "payload_bytes", "payload_digest"
     )
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    resolved = revisits.join(originals, "original_id", "left")
+    resolved = skew_join(revisits, originals, "original_id", how="left")
     return resolved.unionByName(responses, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url", "archive"
     )
@@ -186,7 +187,7 @@ def _write(
     batches: Iterator[pa.RecordBatch], folder: str, archive_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get()
-    files, folder = _locate(folder)
+    files, folder = locate(folder)
     parts = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE))
     records = _records(row for part in parts for row in part.to_pylist())
     for serial, first in enumerate(records):
@@ -215,12 +216,7 @@ def _read(
     batches: Iterator[pa.RecordBatch], chunk_bytes: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for archive in (path for batch in batches for path in batch["path"].to_pylist()):
-        files, path = _locate(archive)
-        with files.open_input_stream(path, compression=None) as raw:
-            file = gzip.GzipFile(fileobj=raw) if path.endswith(".gz") else io.BufferedReader(raw)
+        with open_bytes(archive) as raw:
+            file = gzip.GzipFile(fileobj=raw) if archive.endswith(".gz") else io.BufferedReader(raw)
             for chunks in batched(read_records(file, chunk_bytes), _ROWS_AT_ONCE):
                 yield pa.record_batch([[archive] * len(chunks), *zip(*chunks)], schema=schema)
-
-
-def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
