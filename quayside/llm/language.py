@@ -90,7 +90,9 @@ class LanguageModel:
             own = np.arange(len(leader)), leader
             rivals = np.where(found > 0, -np.inf, totals)
             rivals[own] = totals[own]
-            scores[readable] = found[own] * np.exp(totals[own] - np.logaddexp.reduce(rivals, axis=1))
+            scores[readable] = found[own] * np.exp(
+                totals[own] - np.logaddexp.reduce(rivals, axis=1)
+            )
 
         names = pa.array([*self.languages, UNDETERMINED])
         text, language = np.nonzero(shares)
@@ -112,7 +114,9 @@ class LanguageModel:
         sizes = -(-np.diff(bounds) // SPAN_WORDS)
         text_of = owners(bounds)
         span_of = offsets(sizes)[text_of] + (np.arange(len(ids)) - bounds[text_of]) // SPAN_WORDS
-        evidence = np.array([np.bincount(span_of, scores[ids]) for scores in (*by_word, background)])
+        evidence = np.array(
+            [np.bincount(span_of, scores[ids]) for scores in (*by_word, background)]
+        )
         # The n-grams of different lengths overlap and so tell the same thing several times.
         evidence = (evidence - evidence.max(axis=0)) / LONGEST_NGRAM
         return evidence.clip(min=-_MOST_EVIDENCE), sizes
@@ -150,7 +154,9 @@ class _Spans:
                 break
             growing, likelihood = growing[better], raised[better]
             shares[:, growing] = wider[:, better]
-            spans = _Spans(spans.likelihoods[:, np.repeat(better, spans.sizes)], spans.sizes[better])
+            spans = _Spans(
+                spans.likelihoods[:, np.repeat(better, spans.sizes)], spans.sizes[better]
+            )
         return shares
 
 
@@ -166,7 +172,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 totals[lang] = totals.get(lang, 0.0) + counts
     for lang, counts in totals.items():
         used = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(used)), "bucket": used, "count": counts[used]})
+        yield pa.record_batch(
+            {"lang": pa.repeat(lang, len(used)), "bucket": used, "count": counts[used]}
+        )
 
 
 def _lettered(texts: pa.Array) -> Words:

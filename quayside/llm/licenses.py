@@ -2,9 +2,9 @@
 
 A block matches a template if it contains at least a given share of the template's distinct words.
 Words are ordered from rare to common by the number of blocks in the corpus that hold them, and the
-prefix, length and positional filters of Xiao, Wang, Lin and Yu (WWW 2008) pick the candidates, which
-are verified. No match is lost. Only built-in functions are used, and the texts are read once and
-never shuffled. What is gathered or broadcast has at most one row per word of the templates.
+prefix, length and positional filters of Xiao, Wang, Lin and Yu (WWW 2008) pick the candidates,
+which are verified. No match is lost. Only built-in functions are used, and the texts are read once
+and never shuffled. What is gathered or broadcast has at most one row per word of the templates.
 """
 
 from __future__ import annotations
@@ -113,13 +113,15 @@ class LicenseScanner:
         lowered = F.translate(
             F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase
         )
-        blocks = F.transform(
-            F.split(lowered, self.separator), lambda block: F.regexp_extract_all(block, F.lit(WORD), 0)
-        )
         vocabulary = self._vocabulary()
-        relevant = F.transform(
-            "blocks", lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
-        )
+
+        def words_of(block: Column) -> Column:
+            return F.regexp_extract_all(block, F.lit(WORD), 0)
+
+        def in_templates(words: Column) -> Column:
+            return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
+
+        blocks = F.transform(F.split(lowered, self.separator), words_of)
         read = (
             documents.select("doc_id", blocks.alias("blocks"))
             .withColumn("words", F.flatten("blocks"))
@@ -127,7 +129,7 @@ class LicenseScanner:
                 "doc_id",
                 F.size("words").cast("bigint").alias("n_words"),
                 F.concat(*(_places(*entry) for entry in self.phrases.items())).alias("places"),
-                relevant.alias("blocks"),
+                F.transform("blocks", in_templates).alias("blocks"),
             )
         )
         return materialize(read, "license-words")

@@ -46,7 +46,9 @@ def tokens_and_topic(text: Column | str, tokenizer: WordTokenizer, topics: int =
         keywords = np.zeros(len(texts), np.int64)
         keywords[wordy] = np.maximum.reduceat(salience << 16 | hashes, bounds[:-1][wordy]) & 0xFFFF
         topic = pa.array(keywords % topics, mask=~wordy).cast(pa.string())
-        return pa.StructArray.from_arrays([tokenizer.count(words) + 1, topic], ["n_tokens", "topic"])
+        return pa.StructArray.from_arrays(
+            [tokenizer.count(words) + 1, topic], ["n_tokens", "topic"]
+        )
 
     return text_function(describe, "n_tokens bigint, topic string")(text)
 
@@ -61,7 +63,9 @@ def tempered_targets(
     targets = {}
     for name in dimensions:
         sizes = documents.groupBy(_value(name)).agg(F.sum(_tokens()).alias("tokens"))
-        weights = sizes.where("tokens > 0").select("value", F.pow("tokens", exponent).alias("weight"))
+        weights = sizes.where("tokens > 0").select(
+            "value", F.pow("tokens", exponent).alias("weight")
+        )
         largest = weights.dropna().orderBy(F.desc("weight"), "value").limit(named)
         own = dict(largest.collect())
         rest = weights.where(F.isnull("value") | ~F.col("value").isin(*own)).agg(F.sum("weight"))

@@ -2,7 +2,7 @@
 
 Each table's buckets are dealt into cells that fit a task. A query travels only to the cells whose
 buckets it probes, is scored exactly against the vectors in those buckets, and the best of all
-tables are merged. A cell with too many vectors or queries is cut into tiles, so no bucket is capped.
+tables are merged. A crowded cell is cut into tiles of vectors and queries, so no bucket is capped.
 
 Both vectors and queries are rows of ``vec_id`` and ``embedding``. A vector that is null or zero, or
 has a null or non-finite component, takes no part; nor does a row without an id. Shorter vectors are
@@ -69,7 +69,8 @@ class VectorIndex:
         chosen = materialize(chosen, "tuning-queries")
         true = self._without_hashes()._search(chosen, k)
         pairs = true.join(F.broadcast(chosen.toDF("query_id", "query")), "query_id")
-        known = self.vectors.join(F.broadcast(pairs), "vec_id").select("query", "embedding").toArrow()
+        known = self.vectors.join(F.broadcast(pairs), "vec_id")
+        known = known.select("query", "embedding").toArrow()
         if not known.num_rows:
             return self
         sides = (_matrix(side.combine_chunks(), self.hashing.dimension) for side in known.columns)
@@ -93,7 +94,7 @@ class VectorIndex:
         return _best(found.union(again).drop("rank"), k)
 
     def recall(self, queries: DataFrame, k: int) -> float | None:
-        """Return the share of the queries' true neighbours that is found; None if they have none."""
+        """Return the share of the queries' true neighbours that is found, if they have any."""
         found = self.nearest(queries, k).select("query_id", "vec_id", F.lit(1).alias("hit"))
         true = self._without_hashes().nearest(queries, k)
         hits = true.join(found, ["query_id", "vec_id"], "left")
@@ -178,7 +179,9 @@ def _visits(batches: Iterator[pa.RecordBatch], hashing: HashTables, cells: int):
                 visited, counts = np.unique(stops, return_counts=True)
                 in_turn = buckets.ravel()[np.argsort(stops, kind="stable")]
                 probed = pa.ListArray.from_arrays(offsets(counts), in_turn)
-                yield _extended(batch.take(visited // cells), table, visited % cells, buckets=probed)
+                yield _extended(
+                    batch.take(visited // cells), table, visited % cells, buckets=probed
+                )
 
 
 def _extended(batch: pa.RecordBatch, table: int, cells: np.ndarray, **more) -> pa.RecordBatch:
@@ -197,7 +200,9 @@ def _rerank(entries: pa.Table, visits: pa.Table, dimension: int, k: int) -> pa.T
         _matrix(side["embedding"].combine_chunks(), dimension) for side in (entries, visits)
     )
     found = []
-    for query_id, query, probed in zip(visits["vec_id"].to_numpy(), queries, visits["buckets"].to_numpy()):
+    for query_id, query, probed in zip(
+        visits["vec_id"].to_numpy(), queries, visits["buckets"].to_numpy()
+    ):
         starts = np.searchsorted(buckets, probed)
         rows = ranges(starts, np.searchsorted(buckets, probed, side="right") - starts)
         rows = rows[ids[rows] != query_id]

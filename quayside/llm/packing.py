@@ -64,7 +64,9 @@ def assemble(packed: DataFrame) -> DataFrame:
     mask. A group has at most as many rows as a sequence has tokens.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "ids")))
-    grouped = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
+    grouped = packed.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"), parts.alias("parts")
+    )
     return grouped.select(
         "sequence_id",
         "length",

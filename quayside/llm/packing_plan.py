@@ -23,7 +23,7 @@ class Pattern(NamedTuple):
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Place ``counts[length]`` pieces of each length: exact fits first, then the rest by best fit."""
+    """Place ``counts[length]`` pieces of each length: exact fits first, the rest by best fit."""
     stock = _Stock(counts, capacity)
     exact = list(_exact_fits(stock, capacity))
     return exact + _best_fits(stock.set_aside, capacity)

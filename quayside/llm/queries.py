@@ -42,7 +42,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the embeddings with the largest inner product for every twentieth one."""
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.where("vec_id % 20 = 0")
-    return VectorIndex.exhaustive(embeddings).tuned(queries, NEIGHBOURS).nearest(queries, NEIGHBOURS)
+    index = VectorIndex.exhaustive(embeddings).tuned(queries, NEIGHBOURS)
+    return index.nearest(queries, NEIGHBOURS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,9 @@ LICENSE_PHRASES_SQL = f"""
             WHEN word = 'general' AND lead(word) OVER onward = 'public'
                 AND lead(word, 2) OVER onward = 'license' THEN 'gpl'
         END AS label
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+        FROM (
+            SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+        )
         WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
         QUALIFY label IS NOT NULL
     )

@@ -115,7 +115,9 @@ def repeated_spans(documents: DataFrame, units: Units = Units()) -> DataFrame:
         shared.join(earliest, "digest")
         .withColumn("start", start)
         .where("start < end")
-        .selectExpr("doc_id", "start", "end", "kept.doc_id AS kept_doc_id", "kept.start AS kept_start")
+        .selectExpr(
+            "doc_id", "start", "end", "kept.doc_id AS kept_doc_id", "kept.start AS kept_start"
+        )
     )
 
 
@@ -142,7 +144,9 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, spans in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
             cuts = _merged(text, spans) if text and spans else []
             edges = [0, *(edge for cut in cuts for edge in cut), None]
-            texts.append(text and "".join(map(text.__getitem__, map(slice, edges[::2], edges[1::2]))))
+            texts.append(
+                text and "".join(map(text.__getitem__, map(slice, edges[::2], edges[1::2])))
+            )
             removed.append(cuts)
         changed = {"text": texts, "removed": removed}
         columns = [changed.get(name, batch[name]) for name in batch.schema.names]

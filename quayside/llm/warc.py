@@ -40,7 +40,9 @@ CHUNK_SCHEMA = """archive string, record_id string, chunk_no bigint, data binary
 # The standard's name for a revisit that stands for a payload with the same digest.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _ROWS_AT_ONCE = 256
 
 
@@ -130,7 +132,7 @@ def write_archives(
 
 
 def read_chunks(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Return the chunk table (``CHUNK_SCHEMA``) of the ``.warc`` and ``.warc.gz`` files in a folder.
+    """Return the chunk table (``CHUNK_SCHEMA``) of a folder's ``.warc`` and ``.warc.gz`` files.
 
     Every chunk has the length and SHA-256 of its payload so far, and the last one the headers.
     """

@@ -74,7 +74,9 @@ class Words:
         return pairs % size, counts, np.searchsorted(pairs, np.arange(len(self.bounds)) * size)
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: str
+) -> Callable[..., Column]:
     """Make a column function of one that maps whole texts, about ``BLOCK_BYTES`` at a time."""
 
     @F.arrow_udf(result_type)

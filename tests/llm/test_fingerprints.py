@@ -28,7 +28,9 @@ def test_samples_collide_at_the_generalised_jaccard_similarity(spark):
         (prose(3, 2_000), prose(4, 2_000)),
     ]
     rows, samples = literal_frame(spark, pairs, "left string, right string"), 4_096
-    signed = rows.select("*", *(fingerprint(side, samples).alias(f"{side}s") for side in rows.columns))
+    signed = rows.select(
+        "*", *(fingerprint(side, samples).alias(f"{side}s") for side in rows.columns)
+    )
     for left, right, found in signed.select(*rows, likeness(signed.lefts, signed.rights)).collect():
         exact = generalised_jaccard(left, right)
         error = math.sqrt(exact * (1 - exact) / samples)

@@ -11,7 +11,9 @@ def fitted(spark, rows):
 
 
 def identified(spark, model, texts):
-    return [row[1] for row in by_id(documents(spark, texts).select("doc_id", model.identify("text")))]
+    return [
+        row[1] for row in by_id(documents(spark, texts).select("doc_id", model.identify("text")))
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -27,7 +27,7 @@ def test_the_filters_lose_no_match(spark, threshold):
     ]
     scanner = LicenseScanner([("any", " ".join(words)) for words in templates], threshold=threshold)
     found = scanner.matches(documents(spark, ["\n".join(map(" ".join, lines)) for lines in texts]))
-    assert expected and bag(found.select("doc_id", "block", "template", "containment")) == bag(expected)
+    assert expected and bag(found.drop("label", "shared")) == bag(expected)
 
 
 def test_phrases_and_templates_together(spark):

@@ -40,7 +40,8 @@ def test_all_marginals_are_met_at_once(corpus):
     for name, wanted in TARGETS.items():
         assert shares(mixed, name, "probability") == pytest.approx(wanted, abs=1e-5)
         assert shares(mixed, name, "sampled") == pytest.approx(wanted, abs=0.02)
-    kept, most = mixed.selectExpr("sum(n_tokens * probability) / sum(n_tokens)", "max(probability)").first()
+    expected_share = "sum(n_tokens * probability) / sum(n_tokens)"
+    kept, most = mixed.selectExpr(expected_share, "max(probability)").first()
     assert kept == pytest.approx(0.4) and most <= 1
     assert "hashpartitioning" not in physical_plan(mixed)
 
@@ -88,6 +89,7 @@ def test_no_rows_and_unbounded_targets(corpus):
 
 def test_texts_with_the_same_keyword_share_a_topic(spark):
     rows = documents(spark, [None, " ", "the harbour, a Harbour", "harbour in a bay"])
-    found = [row[1] for row in by_id(rows.select("doc_id", tokens_and_topic("text", WordTokenizer(), 999)))]
+    about = tokens_and_topic("text", WordTokenizer(), topics=999)
+    found = [row[1] for row in by_id(rows.select("doc_id", about))]
     assert found[:2] == [(1, None)] * 2 and [item.n_tokens for item in found[2:]] == [6, 5]
     assert found[2].topic == found[3].topic is not None

@@ -19,7 +19,9 @@ def table(spark, vectors):
 
 def brute_force(vectors, query_ids, k):
     for query_id in query_ids:
-        scores = [(-float(np.dot(vectors[query_id], other)), at) for at, other in enumerate(vectors)]
+        scores = [
+            (-float(np.dot(vectors[query_id], other)), at) for at, other in enumerate(vectors)
+        ]
         best = sorted(score for score in scores if score[1] != query_id)[:k]
         yield from ((query_id, rank, at, -score) for rank, (score, at) in enumerate(best, 1))
 
@@ -33,7 +35,8 @@ def test_buckets_are_probed_in_the_order_of_their_distance():
         return sum({-1: at, 0: 0, 1: 1 - at}[move] ** 2 for move, at in zip(moves, places))
 
     likeliest = np.array(sorted(product([-1, 0, 1], repeat=4), key=cost)[:30])
-    assert hashing.probed_buckets(points, table=0)[0].tolist() == (likeliest @ strides + own).tolist()
+    (probed,) = hashing.probed_buckets(points, table=0)
+    assert probed.tolist() == (likeliest @ strides + own).tolist()
 
 
 @pytest.mark.parametrize("longest", [1, 5])
@@ -77,4 +80,5 @@ def test_a_query_whose_probes_find_too_few_is_searched_in_full(spark):
 )
 def test_unusable_vectors_take_no_part(spark, usable, expected):
     rows = table(spark, usable + UNUSABLE)
-    assert sorted(VectorIndex.exhaustive(rows).tuned(rows, 20).nearest(rows, 20).collect()) == expected
+    index = VectorIndex.exhaustive(rows).tuned(rows, 20)
+    assert sorted(index.nearest(rows, 20).collect()) == expected

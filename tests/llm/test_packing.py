@@ -54,7 +54,8 @@ def assert_gapless(rows, capacity):
 @given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_ids_by_word_equal_those_of_the_whole_text(tokenizer, plain_ids, texts):
     ids, bounds = tokenizer.encode(Words.of(pa.array(texts, pa.string())))
-    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(plain_ids, texts))
+    found = [ids[start:end].tolist() for start, end in pairwise(bounds)]
+    assert found == list(map(plain_ids, texts))
 
 
 def test_a_full_memory_changes_no_id(plain_ids, monkeypatch):
@@ -97,7 +98,8 @@ def test_exact_complements_fill_what_best_fit_alone_would_not(counts, sequences)
 
 @pytest.mark.parametrize("typical", [60, 300, 700])
 def test_realistic_lengths_need_hardly_more_than_their_tokens(typical):
-    lengths = np.random.default_rng(0).lognormal(math.log(typical), 1, 50_000).astype(int) % 2048 + 1
+    sizes = np.random.default_rng(0).lognormal(math.log(typical), 1, 50_000)
+    lengths = sizes.astype(int) % 2048 + 1
     plan = plan_sequences(Counter(lengths.tolist()), 2048)
     assert sum(pattern.sequences for pattern in plan) <= 1.001 * lengths.sum() / 2048 + 1
 
@@ -108,7 +110,7 @@ def test_the_sequences_hold_exactly_the_documents(spark, tokenizer, plain_ids):
     rows = sorted(packed.collect())
     assert_gapless(rows, 64)
     expected = [
-        (doc_id, start // 64, start, len(ids[start : start + 64]), ids[start : start + 64].tobytes())
+        (doc_id, start // 64, start, len(piece := ids[start : start + 64]), piece.tobytes())
         for doc_id, ids in enumerate(np.array([*plain_ids(text), 0], "<u4") for text in texts)
         for start in range(0, len(ids), 64)
     ]

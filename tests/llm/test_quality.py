@@ -48,7 +48,8 @@ def test_the_bounded_sample_does_not_depend_on_partitioning(training):
 
 def test_without_labels_or_with_one_class(spark, training):
     texts, labels = training
-    assert scores(spark, CompressionClassifier.fit(texts, labels.limit(0)), ["a", None]) == [0.5] * 2
+    untaught = CompressionClassifier.fit(texts, labels.limit(0))
+    assert scores(spark, untaught, ["a", None]) == [0.5] * 2
     assert scores(spark, CompressionClassifier.fit(texts.limit(0), labels), []) == []
     only_good = CompressionClassifier.fit(texts, labels.where("quality = 1"))
     assert scores(spark, only_good, [prose(2_000, 150)])[0] > 0.9

@@ -14,7 +14,9 @@ def cleaned(spark, texts, units=Units()):
     for text, row in zip(texts, rows, strict=True):
         gone = {place for start, end in row.removed for place in range(start, end)}
         assert row.removed_chars == len(gone) and row.digest == "digest"
-        assert row.text == (text and "".join(c for place, c in enumerate(text) if place not in gone))
+        assert row.text == (
+            text and "".join(c for place, c in enumerate(text) if place not in gone)
+        )
     return [row.text for row in rows]
 
 
@@ -22,7 +24,9 @@ def test_only_the_earliest_of_equal_lines_stays(spark, like_a_cluster):
     chance, seen = random.Random(1), set()
     lines = [prose(seed, 1 + seed % 9, "east") for seed in range(300)] + ["everywhere"] * 150
     tables = [chance.choices(lines, k=chance.randint(1, 12)) for _ in range(100)]
-    expected = [[line for line in table if not (line in seen or seen.add(line))] for table in tables]
+    expected = [
+        [line for line in table if not (line in seen or seen.add(line))] for table in tables
+    ]
     found = cleaned(spark, ["\n".join(table) for table in tables], EVERY_LINE)
     assert found == ["\n".join(table) for table in expected]
 

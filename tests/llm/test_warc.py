@@ -14,6 +14,7 @@ from quayside.frames import literal_frame
 from quayside.llm import warc
 from quayside.llm.warc_format import read_records, write_record
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashing_columns
+from tests.support import values
 
 CAPTURED = datetime(2024, 2, 29, 12, tzinfo=UTC)
 LOOKS_LIKE_A_RECORD = "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
@@ -40,7 +41,8 @@ def test_equal_payloads_are_stored_once_and_all_come_back(spark, tmp_path, like_
         expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
     index = by_id(warc.page_index(warc.read_chunks(spark, folder)))
     assert [row[:5] for row in index] == expected
-    assert index[0].url == "about:blank" and index[1].url.endswith("a%20b%0D%0AWARC-Type:%20revisit")
+    assert index[0].url == "about:blank"
+    assert index[1].url.endswith("a%20b%0D%0AWARC-Type:%20revisit")
 
 
 def test_a_large_payload_is_read_as_chunks_with_running_digests(spark, tmp_path):
@@ -69,7 +71,7 @@ def test_archives_roll_over_and_a_used_folder_is_refused(spark, tmp_path):
         "3 AS payload_bytes",
     )
     written = warc.write_archives(rows, warc.chunked(rows, 2), str(tmp_path), archive_bytes=1)
-    assert sorted(row.archive for row in written.collect()) == sorted(f.name for f in tmp_path.iterdir())
+    assert values(written, "archive") == sorted(file.name for file in tmp_path.iterdir())
     read = warc.read_chunks(spark, str(tmp_path)).select("record_id", "data")
     assert by_id(read) == [(str(number), b"abc") for number in range(5)] and written.count() == 5
     with pytest.raises(FileExistsError):
