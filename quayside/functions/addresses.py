@@ -32,7 +32,9 @@ def _all_hex(address: Column) -> Column:
     text = F.regexp_replace(address, r"%[^%/]+\z", "")
     octets = _octets(F.substring_index(text, ":", -1))
     head = F.regexp_replace(text, r"[^:]*+\z", "")
-    respelled = F.format_string("%s%02x%02x:%02x%02x", head, *(F.get(octets, at) for at in range(4)))
+    respelled = F.format_string(
+        "%s%02x%02x:%02x%02x", head, *(F.get(octets, at) for at in range(4))
+    )
     return F.when(octets.isNotNull(), respelled).otherwise(text)
 
 

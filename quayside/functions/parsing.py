@@ -72,7 +72,9 @@ def patterned_time(text: Column, pattern: str) -> Column:
         f"(?<{part}>{_TIME_FIELDS[part][0]})" if part in _TIME_FIELDS else literal_pattern(part)
         for part in parts
     )
-    fields = (f"${{{name}}}" if name in parts else usual for name, (_, usual) in _TIME_FIELDS.items())
+    fields = (
+        f"${{{name}}}" if name in parts else usual for name, (_, usual) in _TIME_FIELDS.items()
+    )
     reordered = F.regexp_replace(text, shape, "{}-{}-{} {}:{}:{}".format(*fields))
     return F.when(matches_whole(text, shape), reordered.try_cast("timestamp_ntz"))
 

@@ -74,7 +74,9 @@ class FreeTextClassifier:
             stages = [
                 HashingTF(inputCol="grams", outputCol="counts", numFeatures=2**15),
                 Normalizer(inputCol="counts", outputCol="features"),
-                LogisticRegression(weightCol="weight", maxIter=25, regParam=1e-5, standardization=False),
+                LogisticRegression(
+                    weightCol="weight", maxIter=25, regParam=1e-5, standardization=False
+                ),
             ]
             return cls(Pipeline(stages=stages).fit(_with_grams(weighted.union(decoys), "value")))
 

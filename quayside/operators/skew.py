@@ -49,7 +49,9 @@ class HotKeys:
             rows.select(key).dropna().select(F.lit(side).alias("side"), _hash(key).alias("mark"))
             for side, rows in enumerate((left, right))
         )
-        tops = (f"approx_top_k(mark, {MAX_HOT_KEYS}) FILTER (WHERE side = {side})" for side in (0, 1))
+        tops = (
+            f"approx_top_k(mark, {MAX_HOT_KEYS}) FILTER (WHERE side = {side})" for side in (0, 1)
+        )
         *frequent, total = left_marks.union(right_marks).selectExpr(*tops, "count(*)").first()
         lefts, rights = (Counter(dict(top)) for top in frequent)
         pairs = {mark: max(1, lefts[mark]) * max(1, rights[mark]) for mark in lefts | rights}

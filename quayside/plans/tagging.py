@@ -121,7 +121,9 @@ def sensitive_column_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     column with its category, if it has one. The certain ones are tagged, so they can be searched.
     """
     workspace = Workspace(spark)
-    census, mixed = (archived_lines(spark, data_dir, at) for at in (POPULATION.folder, MIXED_FOLDER))
+    census, mixed = (
+        archived_lines(spark, data_dir, at) for at in (POPULATION.folder, MIXED_FOLDER)
+    )
     stage = unpack(census.union(mixed), workspace)
     countries = CSV_WITH_HEADER.read(stage, POPULATION.files(stage))
     staff = CSV_WITH_HEADER.read(stage, stage.files(MIXED_FOLDER))

@@ -62,7 +62,9 @@ def visit_resolution_run(spark: SparkSession, data_dir: str) -> DataFrame:
     visits, feed, resolved = map(workspace.table, ("page_visits", "pixel_feed", "resolved_visits"))
     for table in (visits, feed):
         table.replace(read_table(spark, data_dir, table.name))
-    job = visitors.VisitorJob(visits, feed, read_table(spark, data_dir, "person_profiles"), resolved)
+    job = visitors.VisitorJob(
+        visits, feed, read_table(spark, data_dir, "person_profiles"), resolved
+    )
     job.run(*(Stage(spark, f"{stage.root}/{folder}", stage.ignored) for folder in folders))
     return resolved.read()
 

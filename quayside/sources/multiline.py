@@ -40,19 +40,19 @@ def join_broken_lines(lines: DataFrame, end_states: Sequence[Column], line_end:
     walked = materialize(_walk(steps, _LEVELS).select("*", "after.*").drop("after"), "line-states")
 
     last = per_key(walked, ["file_path"], F.max(F.struct("place", "state", "start")).alias("last"))
-    open_ends = last.where(f"last.state = {ENCLOSED}").selectExpr("file_path", "last.start AS open_from")
+    open_ends = last.where(F.col("last.state") == ENCLOSED)
     is_whole = F.expr(f"start = place AND state = {BETWEEN}")
-    unclosed = F.col("start").eqNullSafe(F.col("open_from"))
-    goes_on = (F.col("state") != BETWEEN) & ~unclosed
-    piece = F.struct("place", F.concat("line", F.when(goes_on, line_end).otherwise("")).alias("text"))
+    unclosed = F.col("start").eqNullSafe(F.col("last.start"))
+    kept_break = F.when((F.col("state") != BETWEEN) & ~unclosed, line_end).otherwise("")
+    piece = F.struct("place", F.concat("line", kept_break).alias("text"))
     joined = (
         walked.where(~is_whole)
         .join(open_ends, "file_path", "left")
         .groupBy("file_path", F.when(unclosed, F.col("place")).otherwise(F.col("start")), unclosed)
         .agg(F.array_join(F.sort_array(F.collect_list(piece))["text"], ""))
     )
-    whole = walked.where(is_whole)
-    return whole.selectExpr("file_path", "place AS line_no", "false AS unclosed", "line").union(joined)
+    columns = ("file_path", "place AS line_no", "false AS unclosed", "line")
+    return walked.where(is_whole).selectExpr(*columns).union(joined)
 
 
 def _walk(steps: DataFrame, levels: int) -> DataFrame:
@@ -63,9 +63,8 @@ def _walk(steps: DataFrame, levels: int) -> DataFrame:
     if levels == 1:
         entered = blocks.withColumn("before", _position(F.lit(BETWEEN), F.lit(None)))
     else:
-        composed = F.array(
-            *(F.aggregate("members.moves", _position(F.lit(state), F.lit(None)), _move) for state in STATES)
-        )
+        starts = (_position(F.lit(state), F.lit(None)) for state in STATES)
+        composed = F.array(*(F.aggregate("members.moves", start, _move) for start in starts))
         above = blocks.select("file_path", F.col("block").alias("place"), composed.alias("moves"))
         entries = _walk(above, levels - 1).selectExpr("file_path", "place AS block", "before")
         entered = blocks.join(entries, ["file_path", "block"])

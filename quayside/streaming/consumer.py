@@ -85,11 +85,15 @@ class Consumer:
     def _advance(self, position: int, newest: int) -> None:
         consumed, current = (self.source.version(number).folders for number in (position, newest))
         if set(consumed) <= set(current):
-            self.sink.apply(self.source.read_new_since(position, newest), {self.source.name: newest})
+            self.sink.apply(
+                self.source.read_new_since(position, newest), {self.source.name: newest}
+            )
         elif isinstance(self.sink, AppendRows):
             self.sink.rederive(self.source, position, newest)
         else:
-            raise SourceReplaced(f"{self.source.name} lost rows that {self.sink.table.name} reflects")
+            raise SourceReplaced(
+                f"{self.source.name} lost rows that {self.sink.table.name} reflects"
+            )
 
     def _refresh_downstream(self) -> None:
         if self.sink.table.exists():

@@ -83,7 +83,8 @@ def test_a_request_sees_the_days_added_and_expired(spark, pipeline, stage, deliv
     adults = Audience(["s"], february(1), TODAY, "age > 17")
     deliver_topics(20, "h1,high,s")
     pipeline.run(stage, february(21))
-    assert service.count(adults) == (2, 1) and bag(service.export(adults)) == bag([("p", 30), ("p", 3)])
+    assert service.count(adults) == (2, 1)
+    assert bag(service.export(adults)) == bag([("p", 30), ("p", 3)])
     deliver_topics(27, "h2,high,s")
     pipeline.run(stage, TODAY)
     assert service.count(adults) == (1, 1) and bag(service.export(adults)) == bag([("q", 40)])

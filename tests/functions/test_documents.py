@@ -38,9 +38,12 @@ def test_no_text_can_imitate_the_end_of_a_document(spark):
 
 
 def test_a_file_is_one_object_or_one_array(spark):
-    broken = ["[{},]", '{"a":1,}', "{}\n{}", "{},{}", "[{}],[{}]", "[{}", "\n", "7", "[NaN]", "{'a':1}"]
+    broken = [
+        "[{},]", '{"a":1,}', "{}\n{}", "{},{}", "[{}],[{}]", "[{}", "\n", "7", "[NaN]", "{'a':1}"
+    ]
     expected = {'\n {"a":\n1}\n': 1, "[{}, 7, null, [{}], {}]": 2, "[]": 0} | dict.fromkeys(broken)
-    assert evaluate(spark, lambda text: F.size(json_values.parse_objects(text)), expected) == expected
+    sizes = evaluate(spark, lambda text: F.size(json_values.parse_objects(text)), expected)
+    assert sizes == expected
 
 
 def test_json_as_text_is_canonical(spark):

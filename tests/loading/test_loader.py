@@ -169,7 +169,9 @@ def test_hidden_looking_and_empty_files_are_loaded_once(loader, stage, deliver):
         deliver(name, f"{name},")
     deliver("empty.csv")
     assert statuses(loader, loader.load(stage)).keys() == stage.files().keys()
-    assert values(loader.target.read(), "name") == [".c.csv", "_b.csv", "a", "b", "c", "d-10:30.csv"]
+    assert values(loader.target.read(), "name") == [
+        ".c.csv", "_b.csv", "a", "b", "c", "d-10:30.csv"
+    ]
     assert loader.load(stage).files == {}
 
 
@@ -180,7 +182,9 @@ def test_a_load_reads_each_line_once_and_numbers_it_across_splits(
     deliver("large/bad.csv", "header", *map(str, range(2, 2_001)))
     reads, scan = spark.sparkContext.accumulator(0), stage.scan
     counting = F.udf(lambda line: reads.add(1) or line).asNondeterministic()
-    monkeypatch.setattr(stage, "scan", lambda *files: scan(*files).withColumn("line", counting("line")))
+    monkeypatch.setattr(
+        stage, "scan", lambda *files: scan(*files).withColumn("line", counting("line"))
+    )
     loader.load(stage, stage.files("large/"), header_lines=1)
     assert loader.log.rejects().where("line_no = bigint(rejected_record)").count() == 1_999
     assert reads.value == 2_000

@@ -108,8 +108,12 @@ def test_a_left_join_keeps_partnerless_rows_once(spark):
 
 def test_a_hash_that_is_hot_on_both_sides_is_spread_although_the_inputs_are_small(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": True})
-    feed = spark.range(6_000).selectExpr("if(id % 3 = 0, 0, id) AS email_hash", "id AS topic", "0 event_date")
-    people = spark.range(10_000).selectExpr("if(id % 100 = 0, 0, id) AS hashed", "-id - 1 AS person")
+    feed = spark.range(6_000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS email_hash", "id AS topic", "0 event_date"
+    )
+    people = spark.range(10_000).selectExpr(
+        "if(id % 100 = 0, 0, id) AS hashed", "-id - 1 AS person"
+    )
     id_map = people.selectExpr("hashed AS email_hash", "array(person) AS person_ids")
     for joined in (
         join_any_key(feed, people, [("email_hash", "hashed"), ("topic", "person")]),

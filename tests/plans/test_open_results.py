@@ -122,8 +122,9 @@ def test_document_file_load(spark, data_dir, duck):
         for person in document if isinstance(document, list) else [document]:
             if isinstance(person, dict):
                 children = person.get("children")
-                names = [text(one, "name") for one in children] if isinstance(children, list) else None
-                yield text(person, "fullName"), text(person, "phoneNumber", "areaCode"), names, *[None] * 4
+                names = [text(one, "name") for one in children] if type(children) is list else None
+                area_code = text(person, "phoneNumber", "areaCode")
+                yield text(person, "fullName"), area_code, names, *[None] * 4
 
     def day(written):
         for pattern in ("%Y-%m-%d", "%m/%d/%Y"):
@@ -139,8 +140,9 @@ def test_document_file_load(spark, data_dir, duck):
 
     expected = []
     for path, content in staged_files(duck, "staged_documents"):
+        read = persons if path.startswith("family_docs/") else announcements
         try:
-            records, status = list((persons if "family" in path else announcements)(content)), "empty"
+            records, status = list(read(content)), "empty"
         except (ValueError, ElementTree.ParseError):
             records, status = [], "rejected"
         loaded = [(path, "loaded", place, *record) for place, record in enumerate(records)]
@@ -167,13 +169,15 @@ def test_escaped_csv_load(spark, data_dir, duck):
         if "".join(symbols) in ("", r"\N", "NULL", "null"):
             return None
         pattern, convert = shape
-        if not re.fullmatch(pattern, text := "".join(symbol[-1] for symbol in symbols), re.A | re.S):
+        if not re.fullmatch(
+            pattern, text := "".join(symbol[-1] for symbol in symbols), re.A | re.S
+        ):
             raise ValueError(text)
         return convert(text)
 
     whole, text = (r"-?\d+", lambda digits: int(np.int64(int(digits)))), (".*", str)
-    day = r"\d\d/\d\d/\d{4}", lambda written: datetime.strptime(written, "%d/%m/%Y").date()
-    time = day[0] + r" \d\d:\d\d:\d\d", lambda written: datetime.strptime(written, "%d/%m/%Y %H:%M:%S")
+    day = r"\d\d/\d\d/\d{4}", lambda it: datetime.strptime(it, "%d/%m/%Y").date()
+    time = day[0] + r" \d\d:\d\d:\d\d", lambda it: datetime.strptime(it, "%d/%m/%Y %H:%M:%S")
     shapes, expected = [whole, text, text, text, whole, day, time, text], []
     for path, content in staged_files(duck, "staged_escaped"):
         for line_no, fields in records(content):

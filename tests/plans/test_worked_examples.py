@@ -74,7 +74,8 @@ def test_billed_vs_used(run):
 
 
 def test_workload_volume(run):
-    rows = [(name, TEN, 502_500_000, 9_000) for name in ("W", "W", "", None)] + [("W", TEN, None, 0)]
+    rows = [(name, TEN, 502_500_000, 9_000) for name in ("W", "W", "", None)]
+    rows += [("W", TEN, None, 0)]
     names = "warehouse_name start_time bytes_scanned total_elapsed_time"
     expected = ("W", DAY, 3, Decimal("1.01"), None, None, None, None, Decimal("0.01"))
     assert run("workload_volume", query_history=[names, *rows]) == bag([expected])
@@ -134,8 +135,12 @@ def test_customer_json_unload(run):
 
 def test_contact_masking(run):
     rows = [("p", "555-0100", "🙂é@x.example", "7"), ("q", None, None, None)]
-    found = run("contact_masking", person_profiles=["person_id mobile_phone personal_email zip_code", *rows])
-    masked = [("GUEST", "p", "##-###-##", "🙂é********", "7"), ("GUEST", "q", "##-###-##", None, None)]
+    found = run(
+        "contact_masking", person_profiles=["person_id mobile_phone personal_email zip_code", *rows]
+    )
+    masked = [
+        ("GUEST", "p", "##-###-##", "🙂é********", "7"), ("GUEST", "q", "##-###-##", None, None)
+    ]
     assert found == bag([*masked, *(("ANALYST_FULL", *row) for row in rows)])
 
 
@@ -149,7 +154,9 @@ def test_patient_value_masking(run):
 
 
 def test_flatten_object(run):
-    events = ["event_id props", (1, '{"a": "x", "b": [1], "c": null}'), (2, "[1]"), (3, "{"), (4, None)]
+    events = [
+        "event_id props", (1, '{"a": "x", "b": [1], "c": null}'), (2, "[1]"), (3, "{"), (4, None)
+    ]
     expected = [(1, None, "a", "x"), (1, None, "b", "[1]"), (1, None, "c", None)]
     assert run("flatten_object", events=events) == bag(expected)
 
@@ -174,8 +181,10 @@ def test_population_load(load):
 
 
 def test_post_json_load(load):
-    good = '{"_id": {"$oid": "1"}, "Text": "x", "user": {"followers_count": "7", "friends_count": 8}}'
-    found = load("post_json_load", "posts", good, good[:-1], '{"user": {"friends_count": 1.5}}', "{}")
+    good = '{"_id":{"$oid":"1"},"Text":"x","user":{"followers_count":"7","friends_count":8}}'
+    found = load(
+        "post_json_load", "posts", good, good[:-1], '{"user": {"friends_count": 1.5}}', "{}"
+    )
     assert found == bag([("1", None, None, 7, 8, None, None), [None] * 7])
 
 

@@ -54,8 +54,9 @@ def test_an_ordinary_reader_gets_the_text_of_an_export_unchanged(spark, tmp_path
 def test_an_export_survives_a_failed_overwrite_and_can_replace_itself(spark, workspace):
     folder = workspace.path("export")
     unload(spark.range(3), folder)
+    failing = spark.range(1).where("raise_error('simulated') IS NULL")
     with pytest.raises(Exception, match="simulated"):
-        unload(spark.range(1).where("raise_error('simulated') IS NULL"), folder, overwrite=workspace.remove)
+        unload(failing, folder, overwrite=workspace.remove)
     stored = read_export(spark, folder, GZIP_CSV, "id bigint")
     unload(stored.where("id > 0"), folder, overwrite=workspace.remove)
     assert values(read_export(spark, folder, GZIP_CSV, "id bigint"), "id") == [1, 2]

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from quayside.frames import literal_frame
 from quayside.operators.history import START, VERSION_ID, versions_of
 from quayside.operators.statements import delete_where, insert_into, update_where
-from quayside.streaming.derived import Partnerless, Refresh, StoredIntervals, StoredJoin, StoredSummary
+from quayside.streaming.derived import (
+    Partnerless,
+    Refresh,
+    StoredIntervals,
+    StoredJoin,
+    StoredSummary,
+)
 from quayside.streaming.orders import ORDER_LINE, customer_order_lines, customer_orders
 from quayside.streaming.replay import replay
 from quayside.streaming.sinks import Intervals, Ledger, Mirror, Totals
