@@ -90,9 +90,8 @@ class LanguageModel:
             own = np.arange(len(leader)), leader
             rivals = np.where(found > 0, -np.inf, totals)
             rivals[own] = totals[own]
-            scores[readable] = found[own] * np.exp(
-                totals[own] - np.logaddexp.reduce(rivals, axis=1)
-            )
+            confidence = np.exp(totals[own] - np.logaddexp.reduce(rivals, axis=1))
+            scores[readable] = found[own] * confidence
 
         names = pa.array([*self.languages, UNDETERMINED])
         text, language = np.nonzero(shares)
@@ -129,6 +128,9 @@ class _Spans:
     likelihoods: np.ndarray
     sizes: np.ndarray
 
+    def of_documents(self, chosen: np.ndarray) -> _Spans:
+        return _Spans(self.likelihoods[:, np.repeat(chosen, self.sizes)], self.sizes[chosen])
+
     def total(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets(self.sizes)[:-1], axis=-1)
 
@@ -154,9 +156,7 @@ class _Spans:
                 break
             growing, likelihood = growing[better], raised[better]
             shares[:, growing] = wider[:, better]
-            spans = _Spans(
-                spans.likelihoods[:, np.repeat(better, spans.sizes)], spans.sizes[better]
-            )
+            spans = spans.of_documents(better)
         return shares
 
 

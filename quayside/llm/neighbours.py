@@ -200,9 +200,8 @@ def _rerank(entries: pa.Table, visits: pa.Table, dimension: int, k: int) -> pa.T
         _matrix(side["embedding"].combine_chunks(), dimension) for side in (entries, visits)
     )
     found = []
-    for query_id, query, probed in zip(
-        visits["vec_id"].to_numpy(), queries, visits["buckets"].to_numpy()
-    ):
+    query_ids, probes = visits["vec_id"].to_numpy(), visits["buckets"].to_numpy()
+    for query_id, query, probed in zip(query_ids, queries, probes):
         starts = np.searchsorted(buckets, probed)
         rows = ranges(starts, np.searchsorted(buckets, probed, side="right") - starts)
         rows = rows[ids[rows] != query_id]

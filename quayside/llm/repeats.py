@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -143,10 +144,8 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, removed = [], []
         for text, spans in zip(batch["text"].to_pylist(), batch["removed"].to_pylist()):
             cuts = _merged(text, spans) if text and spans else []
-            edges = [0, *(edge for cut in cuts for edge in cut), None]
-            texts.append(
-                text and "".join(map(text.__getitem__, map(slice, edges[::2], edges[1::2])))
-            )
+            kept = batched([0, *chain.from_iterable(cuts), None], 2)
+            texts.append(text and "".join(text[start:end] for start, end in kept))
             removed.append(cuts)
         changed = {"text": texts, "removed": removed}
         columns = [changed.get(name, batch[name]) for name in batch.schema.names]
