@@ -80,9 +80,8 @@ class AudienceService:
 
     def count(self, audience: Audience) -> AudienceSize:
         sizes = audience.size(as_counted(self._days_of(audience)), self.profiles)
-        return AudienceSize(
-            *sizes.where(F.col("segment") == WHOLE_AUDIENCE).drop("segment").first()
-        )
+        whole = sizes.where(F.col("segment") == WHOLE_AUDIENCE).first()
+        return AudienceSize(whole.memberships, whole.people)
 
     def export(self, audience: Audience) -> DataFrame:
         """Return every profile row of the audience's people."""

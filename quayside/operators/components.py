@@ -53,9 +53,8 @@ def _choose(links: DataFrame, step: int) -> DataFrame:
         return F.struct(F.xxhash64(F.lit(step), name).alias("rank"), F.col(name).alias("node"))
 
     both_ways = links.union(links.select("neighbour", "node"))
-    near = per_key(
-        both_ways, ["neighbour"], F.min(F.least(*map(ranked, links.columns))).alias("best")
-    )
+    better_end = F.least(ranked("node"), ranked("neighbour"))
+    near = per_key(both_ways, ["neighbour"], F.min(better_end).alias("best"))
     # A neighbour's best is at least as good as the node itself, so a star collapses in one step.
     offers = both_ways.join(near, "neighbour")
     return per_key(offers, ["node"], F.min("best")["node"].alias("component"))

@@ -22,7 +22,9 @@ from quayside.session import shuffle_partitions
 
 MAX_HOT_KEYS = 100
 
-_SALTS_PER_PARTITION = 32
+_SALTS_PER_PARTITION = 8
+# Salts reach their tasks by hash. Where one key is most of the result, fewer would not even out.
+_LEAST_SALTS_FOR_FAN_OUT = 256
 _SALT = "_salt"
 
 
@@ -49,9 +51,8 @@ class HotKeys:
             rows.select(key).dropna().select(F.lit(side).alias("side"), _hash(key).alias("mark"))
             for side, rows in enumerate((left, right))
         )
-        tops = (
-            f"approx_top_k(mark, {MAX_HOT_KEYS}) FILTER (WHERE side = {side})" for side in (0, 1)
-        )
+        sketch = f"approx_top_k(mark, {MAX_HOT_KEYS})"
+        tops = (f"{sketch} FILTER (WHERE side = {side})" for side in (0, 1))
         *frequent, total = left_marks.union(right_marks).selectExpr(*tops, "count(*)").first()
         lefts, rights = (Counter(dict(top)) for top in frequent)
         pairs = {mark: max(1, lefts[mark]) * max(1, rights[mark]) for mark in lefts | rights}
@@ -60,12 +61,14 @@ class HotKeys:
         hot = [mark for mark in pairs if pairs[mark] > max(1, rows_per_partition / 2)]
         if not hot:
             return cls()
+        fans_out = any(min(lefts[mark], rights[mark]) > 1 for mark in hot)
+        salts = math.ceil(_SALTS_PER_PARTITION * max(pairs.values()) / rows_per_partition)
         # A key that is hot on both sides is cut on the side where it has more rows.
         return cls(
             left=[mark for mark in hot if lefts[mark] >= rights[mark]],
             right=[mark for mark in hot if lefts[mark] < rights[mark]],
-            salts=math.ceil(_SALTS_PER_PARTITION * max(pairs.values()) / rows_per_partition),
-            fans_out=any((lefts & rights)[mark] > 1 for mark in hot),
+            salts=max(salts, _LEAST_SALTS_FOR_FAN_OUT) if fans_out else salts,
+            fans_out=fans_out,
         )
 
 

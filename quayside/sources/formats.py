@@ -122,9 +122,9 @@ class DelimitedFormat(FileFormat):
 
     def parse(self, line: Column) -> Column:
         tokens = self._tokens(line)
-        return F.transform(
-            F.transform(tokens, self._trimmed) if self.trim else tokens, self._decode
-        )
+        if self.trim:
+            tokens = F.transform(tokens, self._trimmed)
+        return F.transform(tokens, self._decode)
 
     def value(self, record: Column, source: int | str) -> Column:
         return F.get(record, int(source) - 1)

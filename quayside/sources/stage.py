@@ -139,9 +139,8 @@ class Stage:
         A caller that caches these rows, or rows made from them, can number them in a single read.
         """
         awkward = {path for path in files if re.search(_AWKWARD, path)}
-        scanned = self._read(
-            [f"{self.root}/{path}" for path in files if path not in awkward], line_end
-        )
+        plain = [f"{self.root}/{path}" for path in files if path not in awkward]
+        scanned = self._read(plain, line_end)
         return scanned.union(self._read_copies(awkward, line_end)) if awkward else scanned
 
     def splits(self, scanned: DataFrame) -> DataFrame:

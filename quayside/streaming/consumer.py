@@ -85,9 +85,8 @@ class Consumer:
     def _advance(self, position: int, newest: int) -> None:
         consumed, current = (self.source.version(number).folders for number in (position, newest))
         if set(consumed) <= set(current):
-            self.sink.apply(
-                self.source.read_new_since(position, newest), {self.source.name: newest}
-            )
+            added = self.source.read_new_since(position, newest)
+            self.sink.apply(added, {self.source.name: newest})
         elif isinstance(self.sink, AppendRows):
             self.sink.rederive(self.source, position, newest)
         else:

@@ -39,8 +39,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return a path in the shared folder that nothing uses yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """Return a path in the shared folder that nothing uses yet. See :func:`freeing_scratch`."""
+    prefix = f"{shared_folder(spark)}/{label}"
+    if (cleanup := _cleanup.get()) is None:
+        return f"{prefix}-{uuid.uuid4().hex}"
+    return f"{cleanup.enter_context(FileSystem(spark, prefix).temporary_folder(prefix))}/{label}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -51,16 +54,13 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    if (cleanup := _cleanup.get()) is not None:
-        prefix = f"{shared_folder(spark)}/{label}"
-        path = cleanup.enter_context(FileSystem(spark, path).temporary_folder(prefix)) + "/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def freeing_scratch() -> Iterator[None]:
-    """Delete what the block materializes when it ends, by which time its results are stored."""
+    """Delete the scratch folders that the block made when it ends, its results being stored."""
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
