@@ -9,12 +9,12 @@ compression ratio and can tell that from a true draw.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.frames import cached
@@ -25,7 +25,7 @@ CHUNK_BYTES = 1024
 DICTIONARY_BYTES = 64 * 1024
 
 _LEVEL = 3
-_CALIBRATION_FOLDS = 3
+_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,10 @@ class CompressionClassifier:
     ) -> CompressionClassifier:
         """Learn from ``documents`` (doc_id, text) that ``labels`` (doc_id, quality) marks 1 or 0.
 
-        At most ``max_documents`` labels, chosen by hash, take part. Two thirds of them supply at
-        most ``max_chunks`` chunks for each dictionary, and the rest calibrate the score. Copies of
-        a text fall on the same side. Other labels are ignored and repeated rows count once. Without
-        any label every score is 0.5; with a single class all scores lean towards it.
+        At most ``max_documents`` labels, chosen by hash, take part, and they supply at most
+        ``max_chunks`` chunks for each dictionary. For the calibration, every text is measured with
+        dictionaries built without it and its copies. Other labels are ignored and repeated rows
+        count once. Without any label every score is 0.5; with one class all lean towards it.
         """
         chosen = (
             labels.where(F.col("quality").isin(0, 1))
@@ -58,17 +58,19 @@ class CompressionClassifier:
             .limit(max_documents)
         )
         texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        with cached(texts.join(F.broadcast(chosen), "doc_id")) as sample:
-            calibrates = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
-            good, bad = (
-                _dictionary(sample.where(~calibrates & (F.col("quality") == label)), max_chunks)
-                for label in (1, 0)
-            )
-            measured = cls(good, bad).measure("text").alias("measured")
-            tried = sample.where(calibrates).select("doc_id", measured, "quality").distinct()
-            outcomes = np.array(sorted(tried.selectExpr("measured.*", "1", "quality").collect()))
+        folded = texts.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
+        with cached(folded.join(F.broadcast(chosen), "doc_id")) as sample:
+            chunks = [_chunks(sample.where(f"quality = {label}"), max_chunks) for label in (1, 0)]
+
+            def tried(fold: int) -> DataFrame:
+                others = cls(*(_dictionary(own, without=fold) for own in chunks))
+                measured = others.measure("text").alias("measured")
+                return sample.where(F.col("fold") == fold).select("doc_id", measured, "quality")
+
+            trials = reduce(DataFrame.union, map(tried, range(_FOLDS))).distinct()
+            outcomes = np.array(sorted(trials.selectExpr("measured.*", "1", "quality").collect()))
         outcomes = outcomes.reshape(-1, 4)
-        return cls(good, bad, _calibrate(outcomes[:, :3], outcomes[:, 3]))
+        return cls(*map(_dictionary, chunks), _calibrate(outcomes[:, :3], outcomes[:, 3]))
 
     def measure(self, text: Column | str) -> Column:
         """Return a struct of saving and ratio, both per byte of the whole text.
@@ -110,23 +112,27 @@ def _compressed_sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
     return np.fromiter(map(size, texts), float)
 
 
-def _dictionary(sample: DataFrame, max_chunks: int) -> bytes:
+def _chunks(sample: DataFrame, max_chunks: int) -> list[Row]:
     data, size = F.col("data"), F.lit(CHUNK_BYTES)
     starts = F.sequence(F.lit(1), F.length(data), size)
     chunks = F.transform(starts, lambda start: data.substr(start, size))
-    chosen = (
-        sample.select(F.col("text").cast("binary").alias("data"))
+    return (
+        sample.select("fold", F.col("text").cast("binary").alias("data"))
         .where(F.length(data) > 0)
-        .select(F.explode(chunks).alias("chunk"))
+        .select("fold", F.explode(chunks).alias("chunk"))
         .distinct()
-        .orderBy(F.xxhash64("chunk"))
-        .limit(max_chunks)
+        .orderBy(F.xxhash64("chunk"), "fold")
+        .take(max_chunks)
     )
-    examples = [bytes(row.chunk) for row in chosen.collect()]
-    if sum(map(len, examples)) <= 2 * DICTIONARY_BYTES:
-        # Too little to choose from: the examples themselves serve as the dictionary.
+
+
+def _dictionary(chunks: list[Row], without: int | None = None) -> bytes:
+    examples = [bytes(row.chunk) for row in chunks if row.fold != without]
+    try:
+        trained = zstandard.train_dictionary(DICTIONARY_BYTES, examples, k=256, d=6, level=_LEVEL)
+    except zstandard.ZstdError:
+        # Too few examples to choose from: they serve as the dictionary themselves.
         return b"".join(examples)
-    trained = zstandard.train_dictionary(DICTIONARY_BYTES, examples, k=256, d=6, level=_LEVEL)
     return trained.as_bytes()
 
 
