@@ -56,8 +56,8 @@ class VectorIndex:
         queries: DataFrame,
         k: int,
         recall: float = 0.96,
-        tables: int = 16,
-        probes: int = 64,
+        tables: int = 4,
+        probes: int = 256,
         sample: int = 256,
     ) -> VectorIndex:
         """Choose the buckets' size so that ``probes`` visits per table reach ``recall``.

@@ -13,7 +13,7 @@ import numpy as np
 
 MOST_HASHES = 32
 # A slot is this many times as wide as the distance from a query to most of its neighbours.
-_WIDTH_PER_DISTANCE = 3.0
+_WIDTH_PER_DISTANCE = 4.0
 
 
 @dataclass(frozen=True)
