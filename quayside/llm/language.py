@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.words import Words, blocks, offsets, owners, text_function
+from quayside.llm.words import Words, blocks, map_texts, offsets, owners, text_function
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -54,7 +54,7 @@ class LanguageModel:
             raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
         languages = sorted(row.lang for row in named)
         totals = (
-            labelled.mapInArrow(_count_ngrams, "lang string, bucket bigint, count double")
+            map_texts(labelled, _count_ngrams, "lang string, bucket bigint, count double")
             .groupBy("lang", "bucket")
             .agg(F.sum("count").alias("count"))
             .toArrow()

@@ -23,7 +23,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.words import Words, owners, text_function
+from quayside.llm.words import Words, map_texts, owners, text_function
 from quayside.operators.grouping import per_key
 from quayside.tables.workspace import materialize
 
@@ -136,7 +136,7 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
     kept = documents.drop("removed", "removed_chars")
     marked = kept.join(cuts, "doc_id", "left").select(kept["*"], "removed")
     total = F.aggregate("removed", F.lit(0), lambda chars, span: chars + span.end - span.start)
-    return marked.mapInArrow(_cut_batches, marked.schema).withColumn("removed_chars", total)
+    return map_texts(marked, _cut_batches, marked.schema).withColumn("removed_chars", total)
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from quayside.llm.words import Words, blocks, offsets, owners, ranges
+from quayside.llm.words import Words, blocks, map_texts, offsets, owners, ranges
 
 ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "piece int, start bigint, length bigint, ids binary"
@@ -128,7 +128,7 @@ def token_pieces(
                 )
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
-    return texts.mapInArrow(cut, f"doc_id bigint, {PIECE_SCHEMA}")
+    return map_texts(texts, cut, f"doc_id bigint, {PIECE_SCHEMA}")
 
 
 def _as_binary(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:

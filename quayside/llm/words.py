@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
@@ -78,6 +79,7 @@ def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[..., Column]:
     """Make a column function of one that maps whole texts, about ``BLOCK_BYTES`` at a time."""
+    _bound_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def over_blocks(texts: pa.Array) -> pa.Array:
@@ -87,6 +89,19 @@ def text_function(
     return over_blocks.asNondeterministic()
 
 
+def map_texts(rows: DataFrame, compute: Callable, schema: StructType | str) -> DataFrame:
+    """Map batches of rows that hold whole texts, about two blocks' worth at a time."""
+    _bound_batches(rows.sparkSession)
+    return rows.mapInArrow(compute, schema)
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Keep a task from holding several copies of Spark's large default batch, unless it was set."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, int(1.9 * BLOCK_BYTES))
+
+
 def blocks(texts: pa.Array) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), BLOCK_BYTES)
 
