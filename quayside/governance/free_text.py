@@ -1,6 +1,6 @@
 """Recognise columns of names, street addresses, cities and occupations from their values.
 
-No pattern describes these, so a logistic regression on character n-grams learns them from columns
+No pattern describes these, so a naive Bayes model of character n-grams learns them from columns
 that someone has labelled. It knows only the vocabulary that it was shown. To keep it from guessing
 beyond that, each example also appears with its letters exchanged, labelled as none of the kinds:
 being a capitalised word is then no evidence of anything.
@@ -15,8 +15,8 @@ from decimal import Decimal
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ CATEGORIES = (NAME, STREET_ADDRESS, CITY, OCCUPATION)
 _CLASSES = (*CATEGORIES, None)
 _GRAM_LENGTHS = (2, 3, 4)
 _DECOYS = 4
+# A gram that a class never shows counts as if this share of its examples had it.
+_SMOOTHING = 1e-4
 
 
 @dataclass(frozen=True)
@@ -72,11 +74,8 @@ class FreeTextClassifier:
                 F.col("weight") / _DECOYS,
             )
             stages = [
-                HashingTF(inputCol="grams", outputCol="counts", numFeatures=2**15),
-                Normalizer(inputCol="counts", outputCol="features"),
-                LogisticRegression(
-                    weightCol="weight", maxIter=25, regParam=1e-5, standardization=False
-                ),
+                HashingTF(inputCol="grams", outputCol="features", numFeatures=2**15),
+                NaiveBayes(weightCol="weight", smoothing=_SMOOTHING),
             ]
             return cls(Pipeline(stages=stages).fit(_with_grams(weighted.union(decoys), "value")))
 
