@@ -1,6 +1,6 @@
 """Recognise columns of names, street addresses, cities and occupations from their values.
 
-No pattern describes these, so a naive Bayes model of character n-grams learns them from columns
+No pattern describes these, so a logistic regression on character n-grams learns them from columns
 that someone has labelled. It knows only the vocabulary that it was shown. To keep it from guessing
 beyond that, each example also appears with its letters exchanged, labelled as none of the kinds:
 being a capitalised word is then no evidence of anything.
@@ -15,13 +15,13 @@ from decimal import Decimal
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.frames import cached
+from quayside.frames import cached, literal_frame
 from quayside.governance.classification import (
     IDENTIFIER,
     QUASI_IDENTIFIER,
@@ -41,8 +41,8 @@ CATEGORIES = (NAME, STREET_ADDRESS, CITY, OCCUPATION)
 _CLASSES = (*CATEGORIES, None)
 _GRAM_LENGTHS = (2, 3, 4)
 _DECOYS = 4
-# A gram that a class never shows counts as if this share of its examples had it.
-_SMOOTHING = 1e-4
+_CIPHERS = 64
+_EXAMPLE = "value string, label int, weight double"
 
 
 @dataclass(frozen=True)
@@ -55,29 +55,38 @@ class FreeTextClassifier:
     ) -> FreeTextClassifier:
         """Learn from one-column tables, each with its category or None.
 
-        Of each, at most ``max_examples`` distinct values are used, chosen by hash. Every class
+        Of each, at most ``max_examples`` distinct values are used, chosen by hash. Every column
         weighs the same, however many examples it has.
         """
 
-        def chosen(values: DataFrame, category: Category | None) -> DataFrame:
+        def chosen(place: int, values: DataFrame, category: Category | None) -> DataFrame:
             distinct = values.toDF("value").dropna().distinct()
             sample = distinct.orderBy(F.xxhash64("value")).limit(max_examples)
-            return sample.withColumn("label", F.lit(_CLASSES.index(category)))
+            return sample.selectExpr("*", f"{_CLASSES.index(category)} label", f"{place} place")
 
-        with cached(reduce(DataFrame.union, (chosen(*column) for column in labelled))) as examples:
-            sizes = dict(examples.groupBy("label").count().collect())
-            weights = F.lit([1 / sizes.get(label, 1) for label in range(len(_CLASSES))])
-            weighted = examples.withColumn("weight", F.get(weights, "label"))
+        samples = [chosen(place, *column) for place, column in enumerate(labelled)]
+        with cached(reduce(DataFrame.union, samples)) as examples:
+            sizes = dict(examples.groupBy("place").count().collect())
+            weights = F.lit([1 / sizes.get(place, 1) for place in range(len(samples))])
+            weighted = examples.select("value", "label", F.get(weights, "place").alias("weight"))
             decoys = weighted.select(
                 F.explode(F.array(*(_respelled("value", seed) for seed in range(_DECOYS)))),
                 F.lit(_CLASSES.index(None)),
-                F.col("weight") / _DECOYS,
+                "weight",
             )
+            # A blank example of almost no weight makes the model know a class that has no other.
+            blanks = [("", label, 1e-6) for label in range(len(_CLASSES))]
+            blank = literal_frame(examples.sparkSession, blanks, _EXAMPLE)
+            training = _with_grams(blank.union(weighted).union(decoys), "value")
             stages = [
-                HashingTF(inputCol="grams", outputCol="features", numFeatures=2**15),
-                NaiveBayes(weightCol="weight", smoothing=_SMOOTHING),
+                HashingTF(inputCol="grams", outputCol="counts", numFeatures=2**15),
+                Normalizer(inputCol="counts", outputCol="features"),
+                LogisticRegression(
+                    weightCol="weight", maxIter=20, regParam=1e-8, standardization=False
+                ),
             ]
-            return cls(Pipeline(stages=stages).fit(_with_grams(weighted.union(decoys), "value")))
+            # The sample is small, and every task sends a whole gradient in every iteration.
+            return cls(Pipeline(stages=stages).fit(training.coalesce(2)))
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Return a suggestion per column, and the probability of each of the four categories.
@@ -109,5 +118,10 @@ def _with_grams(rows: DataFrame, name: str) -> DataFrame:
 def _respelled(name: str, seed: int) -> Column:
     """Exchange vowels for vowels and consonants for consonants, which keeps a text word-like."""
     groups, chance = ("aeiou", "bcdfghjklmnpqrstvwxyz"), random.Random(seed)
-    shuffled = (letter for group in groups for letter in chance.sample(group, len(group)))
-    return F.translate(F.lower(name), "".join(groups), "".join(shuffled))
+    ciphers = [
+        "".join(letter for group in groups for letter in chance.sample(group, len(group)))
+        for _ in range(_CIPHERS)
+    ]
+    # With one cipher for all values, the model would only learn that cipher's vocabulary.
+    cipher = F.get(F.lit(ciphers), F.pmod(F.hash(name), _CIPHERS))
+    return F.call_function("translate", F.lower(name), F.lit("".join(groups)), cipher)

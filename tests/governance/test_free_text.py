@@ -62,3 +62,9 @@ def test_unfamiliar_words_are_not_called_names(spark, classify):
 def test_values_count_however_long_or_few(table, classify):
     names = table("member_log").agg(F.concat_ws(" ", F.collect_set("full_name")).alias("names"))
     assert classify(names)["names"].semantic_category == "NAME"
+
+
+def test_empty_tables_give_no_category(table):
+    empty = {name: table(name).limit(0) for name in LABELLED}
+    found = learn_free_text(empty).classify(empty["patient_records"].select("city")).first()
+    assert (found.column_name, found.semantic_category) == ("city", None)
