@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small cached batch is written as a few files, not as one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Recording the Python call site of every expression slows plan building several times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Incremental jobs repeat the same plans, whose generated code the default cache would evict.
