@@ -1,125 +1,54 @@
 """Removes text that has occurred before, by hashing lines or paragraphs across the whole corpus.
 
 Units are normalised and hashed, the digests are grouped, and every occurrence but the earliest is
-cut out. Only digests and offsets take part in the grouping; the texts are shuffled once, by id.
+cut out. Only digests and offsets take part in the grouping; the texts meet them by id.
 
 A passage pasted into the middle of a line changes that line's digest, so lines alone would miss
-it. Overlapping runs of words therefore count as units too. Winnowing (Schleimer, Wilkerson and
-Aiken, SIGMOD 2003) picks them by their content, so the same runs are picked wherever a passage is.
+it. Every window of a fixed number of words therefore counts too, yet without a row per word. Each
+window picks an anchor by its content, as in winnowing (Schleimer, Wilkerson and Aiken, SIGMOD
+2003), and the consecutive windows with one anchor form a stretch, which is hashed like a line.
+Only where different stretches share an anchor, as at the ends of a passage, are the windows
+compared one by one.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.words import Words, map_texts, owners, text_function
+from quayside.llm.text_units import UNITS_TYPE, Units
+from quayside.llm.words import blocks, map_texts, text_function
 from quayside.operators.grouping import per_key
 from quayside.tables.workspace import materialize
 
-_RUN_MULTIPLIER = 0x9E3779B97F4A7C15
 _BLANK = " \t\n\v\f\r"
 _BLANKS = re.compile(f"[{_BLANK}]*")
 
 
-@dataclass(frozen=True)
-class Units:
-    """What counts as a repeat.
-
-    A unit is a line, or with ``paragraphs`` the lines between empty ones. Its case, Unicode form,
-    spacing and the punctuation around its words are disregarded. Units with fewer than
-    ``min_words`` words, such as headings and greetings, repeat innocently and are left alone.
-
-    A repeated passage of ``passage_words`` words or more is also found regardless of line breaks.
-    Less than a third of that number of words may remain at either end, and a passage of under two
-    thirds is never touched this way. With None, only whole units are compared.
-    """
-
-    paragraphs: bool = False
-    min_words: int = 20
-    passage_words: int | None = 50
-
-    def find(self, texts: pa.Array) -> pa.Array:
-        """Return for each text a list of digest, start and end, counted in code points."""
-        words = Words.of(texts).folded()
-        words = words.respelled(pc.utf8_normalize(words.vocabulary, "NFKD"))
-        hashes, text_of = words.vocabulary_hashes()[words.ids], owners(words.bounds)
-        found = [self._whole_units(words, hashes)]
-        if self.passage_words and len(hashes) >= self.passage_words:
-            found.append(self._runs(hashes, text_of))
-        digests, firsts, lasts = map(np.concatenate, zip(*found))
-        order = np.argsort(firsts, kind="stable")
-        digests, firsts, lasts = digests[order].view(np.int64), firsts[order], lasts[order]
-
-        continuations = np.flatnonzero(words.data >> 6 == 0b10)
-        origin, start, end = (
-            (place - np.searchsorted(continuations, place)).astype(np.int32)
-            for place in (words.origins[text_of[firsts]], words.starts[firsts], words.ends[lasts])
-        )
-        units = pa.StructArray.from_arrays(
-            [digests, start - origin, end - origin], ["digest", "start", "end"]
-        )
-        return pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), units)
-
-    def _whole_units(self, words: Words, hashes: np.ndarray):
-        after_break = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
-        if self.paragraphs:
-            after_break = after_break[1:][np.diff(after_break) == 0]
-        bounds = np.union1d(after_break, words.bounds)
-        long = np.diff(bounds) >= self.min_words
-        firsts, ends = bounds[:-1][long], bounds[1:][long]
-        digests = [xxhash.xxh3_64_intdigest(hashes[first:end]) for first, end in zip(firsts, ends)]
-        return np.array(digests, np.uint64), firsts, ends - 1
-
-    def _runs(self, hashes: np.ndarray, text_of: np.ndarray):
-        """Pick from each stretch of ``passage_words`` words the run with the least digest."""
-        choices = max(1, self.passage_words // 3)
-        length = self.passage_words - choices + 1
-        digests = np.zeros(len(hashes) - length + 1, np.uint64)
-        for place in range(length):
-            digests *= _RUN_MULTIPLIER
-            digests += hashes[place : place + len(digests)]
-        least = sliding_window_view(digests, choices).argmin(axis=1)
-        least += np.arange(len(least))
-        within_text = text_of[: len(least)] == text_of[self.passage_words - 1 :]
-        firsts = least[within_text]
-        firsts = firsts[np.diff(firsts, prepend=-1) > 0]
-        return digests[firsts], firsts, firsts + length - 1
-
-
 def repeated_spans(documents: DataFrame, units: Units = Units()) -> DataFrame:
-    """List the occurrences of units that are not the earliest, by doc_id and then offset.
+    """List the occurrences of units and passages that are not the earliest, by doc_id and offset.
 
     Returns doc_id, start and end (code points of the original text, the end excluded), and
     kept_doc_id and kept_start of the earliest occurrence. Spans may overlap each other. Digests
     have 64 bits: among a trillion units, about one in forty million is mistaken for another.
     """
-    find = text_function(units.find, "array<struct<digest: bigint, start: int, end: int>>")
-    listed = documents.where("doc_id IS NOT NULL").select("doc_id", find("text").alias("units"))
+    texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    listed = texts.select("doc_id", text_function(units.find, UNITS_TYPE)("text").alias("units"))
     occurrences = materialize(listed, "units").select("doc_id", F.inline("units"))
-    repeated = per_key(occurrences, ["digest"], F.count("*").alias("times")).where("times > 1")
-    shared = materialize(occurrences.join(repeated, "digest", "left_semi"), "shared-units")
-    earliest = per_key(shared, ["digest"], F.min(F.struct("doc_id", "start", "end")).alias("kept"))
-    # In periodic text a run overlaps its own earliest occurrence, which must stay whole.
-    start = F.expr("if(doc_id = kept.doc_id, greatest(start, kept.end), start)")
-    return (
-        shared.join(earliest, "digest")
-        .withColumn("start", start)
-        .where("start < end")
-        .selectExpr(
-            "doc_id", "start", "end", "kept.doc_id AS kept_doc_id", "kept.start AS kept_start"
-        )
-    )
+    shared = materialize(_sharing_an_anchor(occurrences), "shared-units")
+    earliest = materialize(_earliest(shared, "anchor", "context"), "earliest-units")
+    spans = _later(shared.join(earliest, ["anchor", "context"]))
+    if not units.passage_words:
+        return spans
+    windows = _windows(texts, _sharing_an_anchor(earliest).select("kept.*"), units)
+    return spans.union(_later(windows.join(_earliest(windows, "digest"), "digest")))
 
 
 def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
@@ -139,6 +68,46 @@ def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
     return map_texts(marked, _cut_batches, marked.schema).withColumn("removed_chars", total)
 
 
+def _sharing_an_anchor(units: DataFrame) -> DataFrame:
+    repeated = per_key(units, ["anchor"], F.count("*").alias("times")).where("times > 1")
+    return units.join(repeated, "anchor", "left_semi")
+
+
+def _earliest(occurrences: DataFrame, *key: str) -> DataFrame:
+    return per_key(occurrences, key, F.min(F.struct("doc_id", "start", "end")).alias("kept"))
+
+
+def _later(occurrences: DataFrame) -> DataFrame:
+    # In periodic text a passage overlaps its own earliest occurrence, which must stay whole.
+    start = F.expr("if(doc_id = kept.doc_id, greatest(start, kept.end), start)")
+    later = occurrences.withColumn("start", start).where("start < end")
+    return later.selectExpr(
+        "doc_id", "start", "end", "kept.doc_id AS kept_doc_id", "kept.start AS kept_start"
+    )
+
+
+def _windows(texts: DataFrame, stretches: DataFrame, units: Units) -> DataFrame:
+    """Store doc_id, digest, start and end of every window of the given stretches."""
+    spans = F.collect_list(F.struct("start", "end")).alias("spans")
+    marked = texts.join(materialize(stretches.groupBy("doc_id").agg(spans), "stretches"), "doc_id")
+    schema = f"doc_id {dict(texts.dtypes)['doc_id']}, digest bigint, start int, end int"
+    return materialize(map_texts(marked, partial(_window_batches, units=units), schema), "windows")
+
+
+def _window_batches(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, rows = batch["text"].to_pylist(), batch["spans"].value_parent_indices().to_numpy()
+        starts, ends = (bound.to_numpy() for bound in batch["spans"].flatten().flatten())
+        stretches = (texts[row][start:end] for row, start, end in zip(rows, starts, ends))
+        excerpts = pa.array(stretches, pa.large_string())
+        for block in blocks(excerpts):
+            excerpt, digest, start, end = units.windows(excerpts[block])
+            doc_id, shift = batch["doc_id"].take(rows[block][excerpt]), starts[block][excerpt]
+            yield pa.record_batch(
+                {"doc_id": doc_id, "digest": digest, "start": start + shift, "end": end + shift}
+            )
+
+
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, removed = [], []

@@ -39,7 +39,7 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert values(distinct, "doc_id") == [*CLEAN, 103, 104]
     texts = dict(cut.select("doc_id", "text").collect())
     assert [texts[doc_id] for doc_id in CLEAN] == [row[1] for row in rows[: len(CLEAN)]]
-    assert 600 <= len(texts[103].split()) <= 630 and len(texts.get(104, "").split()) <= 30
+    assert texts[103] == f"{prose(103, 300)} {prose(-104, 300)}" and 104 not in texts
     assert cut.where("n_chars != length(text)").isEmpty()
     assert 25 < mixed.count() < 65 and mixed.exceptAll(cut).isEmpty()
     assert values(packed.where("piece = 0"), "doc_id") == values(mixed, "doc_id")

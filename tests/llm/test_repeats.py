@@ -2,7 +2,8 @@ import random
 
 import pytest
 
-from quayside.llm.repeats import Units, remove_repeats, repeated_spans
+from quayside.llm.repeats import remove_repeats, repeated_spans
+from quayside.llm.text_units import Units
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 EVERY_LINE = Units(min_words=1, passage_words=None)
@@ -42,17 +43,39 @@ def test_paragraphs_are_compared_whole(spark):
     assert cleaned(spark, texts, Units(True, 1, None)) == [texts[0], "x\n \ny\nc"]
 
 
-@pytest.mark.parametrize("length", [50, 51, 200])
-def test_a_passage_inside_other_lines_is_cut_and_its_surroundings_stay(spark, length):
+@pytest.mark.parametrize("length", [49, 50, 200])
+def test_a_long_passage_inside_other_lines_is_cut_whole_and_its_surroundings_stay(spark, length):
     passage = [f"shared{place}" for place in range(length)]
-    own = [(prose(seed, seed), prose(-seed - 100, 30)) for seed in range(1, 30)]
+    own = [(f"{prose(at, at)} in{at}", f"out{at} {prose(at + 100, 30)}") for at in range(1, 30)]
     texts = [f"{before} {' \n'[len(before) % 2].join(passage)} {after}" for before, after in own]
     found = cleaned(spark, texts)
     assert found[0] == texts[0]
     for text, (before, after) in zip(found[1:], own[1:]):
-        assert text.split()[: len(before.split()) - 1] == before.split()[:-1]
-        assert text.endswith(after.partition(" ")[2])
-        assert text.count("shared") <= min(30, length - 35)
+        assert text.split() == [*before.split(), *(passage if length < 50 else []), *after.split()]
+
+
+@pytest.mark.parametrize("length", [1, 7, 50])
+def test_overlapping_quotations_are_cut_as_by_brute_force(spark, like_a_cluster, length):
+    chance, tables = random.Random(length), []
+    for at in range(80):
+        words = []
+        for source in chance.sample(range(5), 3):
+            first = chance.randrange(2 * length)
+            quoted = range(first, first + chance.randrange(3 * length))
+            words += [f"ø{source}x{place}" for place in quoted] + [f"own{at}x{source}"] * (at % 2)
+        tables.append(words)
+    tables += tables[::9]
+
+    expected, seen = [], set()
+    for words in tables:
+        gone = set()
+        for first in range(len(words) - length + 1):
+            if (window := tuple(words[first : first + length])) in seen:
+                gone.update(range(first, first + length))
+            seen.add(window)
+        expected.append(" ".join(word for at, word in enumerate(words) if at not in gone))
+    units = Units(min_words=length, passage_words=length)
+    assert cleaned(spark, [" ".join(words) for words in tables], units) == expected
 
 
 def test_short_repeats_and_odd_texts_are_left_alone(spark):
@@ -62,7 +85,7 @@ def test_short_repeats_and_odd_texts_are_left_alone(spark):
 
 def test_very_long_copies_go_and_periodic_text_keeps_one_passage(spark):
     long = "\n".join(prose(seed, 40) for seed in range(2_000))
-    assert cleaned(spark, [long, long, "la " * 5_000]) == [long, "", "la " * 50]
+    assert cleaned(spark, [long, long, "la " * 5_000]) == [long, "", " ".join(["la"] * 50)]
 
 
 def test_repeated_rows_are_one_document_and_no_rows_give_none(spark):
