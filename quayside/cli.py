@@ -66,7 +66,7 @@ def load_files(options: Namespace) -> None:
     spark, feed = build_session(), FEEDS[options.feed]
     stage, table = Stage(spark, options.stage), Table(spark, options.table)
     loader = feed.loader(table, options.on_error)
-    files = feed.latest_files(stage) if options.replace else feed.files(stage)
+    files = feed.latest_files(stage) if options.replace else feed.listing(stage)
     if options.validate:
         loader.validate(stage, files).show(truncate=False)
     else:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from dataclasses import KW_ONLY, dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from quayside.loading.layout import Layout
 from quayside.loading.loader import Loader, LoadResult, OnError
 from quayside.sources.formats import FileFormat
-from quayside.sources.stage import Files, Stage
+from quayside.sources.stage import Files, Stage, collect_files
 from quayside.tables.table import Table
 
 
@@ -29,16 +32,21 @@ class Feed:
     pattern: str | None = None
     keep_raw: bool = False
 
+    def listing(self, stage: Stage, **choice) -> DataFrame:
+        """List the feed's files, narrowed by the arguments of :meth:`Stage.listing`."""
+        return stage.listing(self.folder, pattern=self.pattern, **choice)
+
     def files(self, stage: Stage, **choice) -> Files:
-        """Return the feed's files, narrowed by the arguments of :meth:`Stage.listing`."""
-        return stage.files(self.folder, pattern=self.pattern, **choice)
+        """Return the files that :meth:`listing` finds for the same arguments."""
+        return collect_files(self.listing(stage, **choice))
 
     def latest_files(self, stage: Stage) -> Files:
         """Return the files of the latest delivery, or raise if there has been none."""
-        deliveries = stage.deliveries(self.folder, pattern=self.pattern)
-        if not deliveries:
+        listing = self.listing(stage)
+        (latest,) = listing.agg(F.max("delivered_on")).first()
+        if latest is None:
             raise FileNotFoundError(f"no delivery below {stage.root}/{self.folder}")
-        return deliveries[max(deliveries)]
+        return collect_files(listing.where(F.col("delivered_on") == latest))
 
     def loader(self, target: Table, on_error: OnError = OnError.CONTINUE, **options) -> Loader:
         return Loader(
@@ -47,7 +55,7 @@ class Feed:
 
     def load(self, stage: Stage, target: Table, **options) -> LoadResult:
         """Append the files that are new, setting bad records aside. See :meth:`Loader.load`."""
-        return self.loader(target).load(stage, self.files(stage), **options)
+        return self.loader(target).load(stage, self.listing(stage), **options)
 
     def reload_latest(self, stage: Stage, target: Table) -> LoadResult:
         """Make the latest delivery the table's whole content. No older file is opened."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import KW_ONLY, dataclass
 from enum import StrEnum
@@ -17,13 +17,17 @@ from quayside.functions.times import utc_now
 from quayside.loading.layout import ERROR, IS_RECORD, LINE, Layout, rejects_of, without_header
 from quayside.loading.log import LoadLog
 from quayside.sources.formats import FileFormat
-from quayside.sources.stage import Files, Stage
+from quayside.sources.stage import Files, Stage, collect_files
 from quayside.tables.filesystem import Remover
 from quayside.tables.table import Table
 from quayside.tables.workspace import freeing_scratch
 
 LOADED, PARTIALLY_LOADED, LOAD_FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
 
+# The files that a load may take: named ones, a listing, or with None the whole stage. A listing is
+# compared with the load history on the cluster, and only the files still to be read are gathered.
+Offer = Files | DataFrame | None
+
 
 class OnError(StrEnum):
     """What a bad record costs: the whole load, its own file, or only itself."""
@@ -39,11 +43,16 @@ class LoadAborted(Exception):
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The files that a load read, and the paths it skipped because they were loaded before."""
+    """The files that a load read, among those in the ``offered`` listing."""
 
     load_id: str
     files: Files
-    skipped: list[str]
+    offered: DataFrame
+
+    @property
+    def skipped(self) -> list[str]:
+        """Gather the paths that were passed over because they had been loaded before."""
+        return [path for path in collect_files(self.offered) if path not in self.files]
 
 
 @dataclass(frozen=True)
@@ -74,7 +83,7 @@ class Loader:
     def load(
         self,
         stage: Stage,
-        files: Files | None = None,
+        files: Offer = None,
         *,
         force: bool = False,
         replace: bool | Collection[object] = False,
@@ -92,12 +101,11 @@ class Loader:
             load_id: A name for the load. Repeating a finished load of that name does nothing.
             format_options: Override attributes of the file format for this call.
         """
-        files = stage.files() if files is None else files
+        offered = _as_listing(stage, files)
         load_id = load_id or uuid.uuid4().hex
         if self.target.has_batch(load_id):
-            return LoadResult(load_id, {}, sorted(files))
-        checksums = self._choose(stage, files, skip_known=not (force or replace))
-        chosen = {path: files[path] for path in checksums}
+            return LoadResult(load_id, {}, offered)
+        chosen, checksums = self._choose(stage, offered, skip_known=not (force or replace))
         if chosen or replace or not (self.target.exists() and self.log.exists()):
             with freeing_scratch(), self._read_once(stage, chosen, format_options) as checked:
                 self._store(checked, checksums, load_id, replace)
@@ -105,7 +113,7 @@ class Loader:
             clean = self.report(load_id).where(F.col("status") == LOADED)
             for row in clean.select("file_path").toLocalIterator():
                 purge(f"{stage.root}/{row.file_path}")
-        return LoadResult(load_id, chosen, sorted(set(files) - set(chosen)))
+        return LoadResult(load_id, chosen, offered)
 
     def report(self, load_id: str) -> DataFrame:
         """Return the history rows of one load."""
@@ -114,7 +122,7 @@ class Loader:
     def validate(
         self,
         stage: Stage,
-        files: Files | None = None,
+        files: Offer = None,
         *,
         include_partially_loaded: bool = False,
         **format_options,
@@ -124,9 +132,7 @@ class Loader:
         checked = self._check(stage, pending, format_options)
         return rejects_of(checked)
 
-    def preview(
-        self, stage: Stage, rows: int, files: Files | None = None, **format_options
-    ) -> DataFrame:
+    def preview(self, stage: Stage, rows: int, files: Offer = None, **format_options) -> DataFrame:
         """Return the first records as table rows, or raise if one is bad. Writes nothing."""
         checked = self._check(stage, self._pending(stage, files), format_options)
         first = checked.where(IS_RECORD).orderBy("file_path", "line_no").limit(rows)
@@ -134,28 +140,25 @@ class Loader:
             raise LoadAborted(problem)
         return self.layout.good_rows(first)
 
-    def _pending(self, stage: Stage, files: Files | None, include_partial: bool = False) -> Files:
-        files = stage.files() if files is None else files
-        return {path: files[path] for path in self._choose(stage, files, True, include_partial)}
+    def _pending(self, stage: Stage, files: Offer, include_partial: bool = False) -> Files:
+        return self._choose(stage, _as_listing(stage, files), True, include_partial)[0]
 
     def _choose(
-        self, stage: Stage, files: Files, skip_known: bool, include_partial: bool = False
-    ) -> dict[str, str | None]:
-        """Return the paths to read, each with its content hash if content is matched."""
-        skip_known = skip_known and self.log.exists()
-        if not (skip_known or self.match_content):
-            return dict.fromkeys(files)
+        self, stage: Stage, offered: DataFrame, skip_known: bool, include_partial: bool = False
+    ) -> tuple[Files, dict[str, str | None]]:
+        """Return the files to read, and the content hash of each if content is matched."""
         if self.match_content:
-            candidates, identity = stage.checksums(files), ["file_path", "md5"]
+            candidates, identity = stage.with_checksums(offered), ["file_path", "md5"]
         else:
-            candidates, identity = self._as_frame(dict.fromkeys(files)), ["file_path"]
-        if skip_known:
+            candidates, identity = offered.withColumn("md5", F.lit(None)), ["file_path"]
+        if skip_known and self.log.exists():
             # Files that an error policy held back are tried again.
             taken = F.col("status") == LOADED
             if not include_partial:
                 taken = taken | (F.col("on_error") == OnError.CONTINUE.value)
             candidates = candidates.join(self.log.history().where(taken), identity, "left_anti")
-        return dict(sorted(candidates.collect()))
+        chosen = sorted(candidates.select("file_path", "size", "md5").collect())
+        return {path: size for path, size, _ in chosen}, {path: md5 for path, _, md5 in chosen}
 
     def _as_frame(self, checksums: dict[str, str | None]) -> DataFrame:
         return literal_frame(self.target.spark, checksums.items(), "file_path string, md5 string")
@@ -232,6 +235,12 @@ class Loader:
         )
 
 
+def _as_listing(stage: Stage, files: Offer) -> DataFrame:
+    if isinstance(files, Mapping):
+        return literal_frame(stage.spark, files.items(), "file_path string, size bigint")
+    return (stage.listing() if files is None else files).select("file_path", "size")
+
+
 def _first_problem(checked: DataFrame) -> str | None:
     reject = rejects_of(checked).orderBy("file_path", "line_no").first()
     if reject is None:

@@ -31,7 +31,7 @@ class Inventory:
         """Store the current listing and return how it differs from the previous one."""
         listing = stage.listing(prefix)
         if self.by_content:
-            listing = listing.join(stage.checksums(collect_files(listing)), "file_path")
+            listing = stage.with_checksums(listing)
         else:
             listing = listing.withColumn("md5", F.lit(None).cast("string"))
         previous = self.stored.read() if self.stored.exists() else listing.limit(0)

@@ -9,13 +9,14 @@ from __future__ import annotations
 import hashlib
 import shutil
 import sys
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.frames import literal_frame
 from quayside.session import shuffle_partitions
@@ -36,8 +37,8 @@ def open_bytes(uri: str) -> pa.NativeFile:
     return files.open_input_stream(path, compression=None)
 
 
-def file_checksums(spark: SparkSession, root_uri: str, paths: Collection[str]) -> DataFrame:
-    """Return file_path and md5 of files given relative to a folder."""
+def file_checksums(listing: DataFrame, root_uri: str) -> DataFrame:
+    """Add ``md5`` to a listing whose file_path is relative to a folder."""
 
     def md5(path: str) -> str:
         digest = hashlib.md5(usedforsecurity=False)
@@ -46,7 +47,7 @@ def file_checksums(spark: SparkSession, root_uri: str, paths: Collection[str]) -
                 digest.update(chunk)
         return digest.hexdigest()
 
-    return _for_each(spark, paths, md5).toDF("file_path", "md5")
+    return _for_each(listing, md5, "md5")
 
 
 def copy_files(spark: SparkSession, destinations: Mapping[str, str]) -> None:
@@ -58,15 +59,16 @@ def copy_files(spark: SparkSession, destinations: Mapping[str, str]) -> None:
             shutil.copyfileobj(stream, written, _BUFFER_BYTES)
         return path
 
-    _for_each(spark, destinations, copy).write.save(format="noop", mode="overwrite")
+    sources = literal_frame(spark, zip(destinations), "file_path string")
+    _for_each(sources, copy, "copy").write.save(format="noop", mode="overwrite")
 
 
-def _for_each(spark: SparkSession, paths: Collection[str], work: Callable[[str], str]) -> DataFrame:
+def _for_each(listing: DataFrame, work: Callable[[str], str], result: str) -> DataFrame:
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = [work(path) for path in batch["path"].to_pylist()]
-            yield batch.append_column("result", pa.array(results, pa.string()))
+            results = [work(path) for path in batch["file_path"].to_pylist()]
+            yield batch.append_column(result, pa.array(results, pa.string()))
 
-    tasks = max(1, min(len(paths), shuffle_partitions(spark)))
-    listed = literal_frame(spark, zip(paths), "path string").repartition(tasks)
-    return listed.mapInArrow(in_task, "path string, result string")
+    spread = listing.repartition(shuffle_partitions(listing.sparkSession), "file_path")
+    schema = StructType([*listing.schema, StructField(result, StringType())])
+    return spread.mapInArrow(in_task, schema)

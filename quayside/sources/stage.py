@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from datetime import date
+from itertools import batched, chain
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,8 +17,8 @@ from quayside.functions.paths import delivery_day, file_name
 from quayside.functions.text import matches_whole
 from quayside.session import size_setting
 from quayside.sources.raw_files import copy_files, file_checksums
-from quayside.tables.filesystem import FileSystem, escape_glob
-from quayside.tables.workspace import Workspace
+from quayside.tables.filesystem import FileEntry, FileSystem, escape_glob
+from quayside.tables.workspace import Workspace, scratch_path
 
 # Chosen files of a stage: their sizes in bytes, by path relative to the stage.
 Files = Mapping[str, int]
@@ -32,6 +33,8 @@ WHOLE_FILE = ""
 _REMEMBERED_DAYS = 7
 # Spark's readers skip these names without a word, or fail on them.
 _AWKWARD = r"(?:^|/)[_.]|:|\._COPYING_$"
+_LISTED_AT_ONCE = 200_000
+_ENTRY_SCHEMA = "path string, length bigint, millis bigint"
 _SPLIT = ["_uri", "_split_start"]
 _SCAN_SCHEMA = "_uri string, _split_start bigint, _serial bigint, line string"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -74,8 +77,7 @@ class Stage:
             is_ignored = re.fullmatch(self.ignored, posixpath.basename(path))
             return (folder + path).startswith(prefix) and not is_ignored
 
-        found = self._fs.walk(f"{self.root}/{folder}", wanted)
-        entries = literal_frame(self.spark, found, "path string, length bigint, millis bigint")
+        entries = self._as_table(self._fs.walk(f"{self.root}/{folder}", wanted))
         listing = _described(entries, F.concat(F.lit(folder), "path"), F.timestamp_millis("millis"))
         if names is not None:
             listing = listing.where(F.col("file_path").isin(*names))
@@ -112,15 +114,15 @@ class Stage:
         parts = F.split("file_path", "/")
         return listing.where(~F.exists(parts, lambda name: matches_whole(name, self.ignored)))
 
-    def stragglers(self, folder: str = "") -> dict[str, int]:
-        """Return the files that Spark's file streams pass over: awkwardly named, empty or old."""
+    def stragglers(self, folder: str = "") -> DataFrame:
+        """List the files that Spark's file streams pass over: awkwardly named, empty or old."""
         is_old = F.expr(f"modified_at < now() - INTERVAL {_REMEMBERED_DAYS - 1} DAYS")
         passed_over = F.col("file_path").rlike(_AWKWARD) | (F.col("size") == 0) | is_old
-        return collect_files(self.listing(posixpath.join(folder, "")).where(passed_over))
+        return self.listing(posixpath.join(folder, "")).where(passed_over)
 
-    def checksums(self, files: Files) -> DataFrame:
-        """Return file_path and the md5 of the stored bytes of each file."""
-        return file_checksums(self.spark, self._fs.uri(self.root), files)
+    def with_checksums(self, listing: DataFrame) -> DataFrame:
+        """Add to a listing the ``md5`` of the stored bytes of each file."""
+        return file_checksums(listing, self._fs.uri(self.root))
 
     def lines(self, files: Files, line_end: str | None = None) -> DataFrame:
         """Read files, compressed or not, as file_path, line_no (from 1) and line.
@@ -156,6 +158,17 @@ class Stage:
         joined = scanned.join(broadcast_if_few(splits, self._most_splits(files)), _SPLIT)
         return joined.select("file_path", F.expr("_serial + _shift AS line_no"), *others)
 
+    def _as_table(self, entries: Iterator[FileEntry]) -> DataFrame:
+        """Store a long listing page by page, so that no process holds all of it."""
+        pages = batched(entries, _LISTED_AT_ONCE)
+        first = next(pages, ())
+        if len(first) < _LISTED_AT_ONCE:
+            return literal_frame(self.spark, first, _ENTRY_SCHEMA)
+        folder = scratch_path(self.spark, "listing")
+        for page in chain([first], pages):
+            literal_frame(self.spark, page, _ENTRY_SCHEMA).write.parquet(folder, mode="append")
+        return self.spark.read.schema(_ENTRY_SCHEMA).parquet(folder)
+
     def _read(self, paths: Collection[str], line_end: str | None) -> DataFrame:
         if not paths:
             return literal_frame(self.spark, [], _SCAN_SCHEMA)

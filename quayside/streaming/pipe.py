@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.loading.loader import Loader
-from quayside.sources.stage import Stage, collect_files
+from quayside.sources.stage import Stage
 from quayside.streaming.queries import start_query
 from quayside.tables.filesystem import Remover
+from quayside.tables.workspace import freeing_scratch
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,9 @@ class Pipe:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start loading in the background, polling at the interval ``every`` if one is given."""
-        if stragglers := self.stage.stragglers(self.folder):
-            self.loader.load(self.stage, stragglers, purge=self.purge)
+        with freeing_scratch():
+            if not (stragglers := self.stage.stragglers(self.folder)).isEmpty():
+                self.loader.load(self.stage, stragglers, purge=self.purge)
         arrivals = self.stage.arrivals(self.folder, self.files_per_batch)
         return start_query(arrivals, self._load, f"{self.loader.target.path}/pipe", every)
 
@@ -43,5 +45,6 @@ class Pipe:
         self.loader.create_target(self.stage)
 
     def _load(self, listing: DataFrame) -> None:
-        files = collect_files(listing) | self.stage.stragglers(self.folder)
-        self.loader.load(self.stage, files, purge=self.purge)
+        with freeing_scratch():
+            offered = self.stage.stragglers(self.folder).unionByName(listing)
+            self.loader.load(self.stage, offered, purge=self.purge)

@@ -74,6 +74,25 @@ def test_files_load_once_unless_forced(loader, stage, deliver):
     assert values(loader.target.read(), "name") == ["a", "b", "c", "c", "changed"]
 
 
+@pytest.mark.parametrize("match_content", [False, True])
+def test_only_the_new_files_of_a_stage_are_gathered(
+    spark, loader, stage, deliver, monkeypatch, match_content
+):
+    loader = replace(loader, match_content=match_content)
+    loader.load(stage)
+    deliver("new.csv", "n,")
+    frame_type, gathered = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def recording(frame):
+        gathered.extend(rows := collect(frame))
+        return rows
+
+    monkeypatch.setattr(frame_type, "collect", recording)
+    assert list(loader.load(stage).files) == ["new.csv"]
+    assert [row.file_path for row in gathered] == ["new.csv"]
+
+
 def test_matching_content_reloads_only_changed_files(loader, stage, deliver):
     loader = replace(loader, match_content=True)
     loader.load(stage)

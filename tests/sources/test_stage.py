@@ -41,6 +41,15 @@ def test_other_line_ends(stage, deliver, written, declared):
     assert bag(lines) == bag([(1, "a"), (2, ""), (3, "b")])
 
 
+@pytest.mark.parametrize("count", [2, 3, 7])
+def test_a_listing_is_whole_however_many_pages_it_takes(stage, deliver, monkeypatch, count):
+    monkeypatch.setattr("quayside.sources.stage._LISTED_AT_ONCE", 3)
+    paths = [f"{number % 2}/{number}.csv" for number in range(count)]
+    for path in paths:
+        deliver(path, "line")
+    assert values(stage.listing(), "file_path") == sorted(paths)
+
+
 def test_every_file_is_listed_read_and_hashed_whatever_its_name(spark, stage, deliver):
     paths = ["a b+c.csv", "_b.csv.gz", ".c.csv", "a-10:30.csv", "_late/d 100%+.csv", "e; length=1"]
     for path in [*paths, "_SUCCESS", "_temporary/part", "f.csv._COPYING_"]:
@@ -50,7 +59,8 @@ def test_every_file_is_listed_read_and_hashed_whatever_its_name(spark, stage, de
     assert list(files) == sorted([*paths, "empty.csv"])
     assert bag(stage.lines(files).where("line_no = 2")) == bag((path, 2, path) for path in paths)
     digests = {path: hashlib.md5(Path(stage.root, path).read_bytes()).hexdigest() for path in files}
-    assert dict(stage.checksums(files).collect()) == digests
+    hashed = stage.with_checksums(stage.listing())
+    assert dict(hashed.select("file_path", "md5").collect()) == digests
     assert len(Stage(spark, stage.root, ignored="").files()) == len(files) + 3
 
 
