@@ -22,6 +22,8 @@ SAMPLE_BYTES = 2
 # The draws for this many terms fit a core's cache, and this many samples bound a block's memory.
 _TERMS_AT_ONCE = 512
 _SAMPLES_AT_ONCE = 64
+# Drawing is most of the work, and the larger a block, the more texts share each draw.
+_BLOCK_BYTES = 4 * 1024 * 1024
 
 
 def fingerprint(text: Column | str, samples: int = 64, seed: int = 0) -> Column:
@@ -32,7 +34,7 @@ def fingerprint(text: Column | str, samples: int = 64, seed: int = 0) -> Column:
     texts have equal ones in any table. Null and wordless texts share the signature of all zeros.
     """
     salts = np.random.SeedSequence(seed).generate_state(5 * samples).reshape(5, 1, samples)
-    return text_function(partial(_signatures, salts=salts), "binary")(text)
+    return text_function(partial(_signatures, salts=salts), "binary", _BLOCK_BYTES)(text)
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -19,7 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 4 * 1024 * 1024
+# The working arrays of a block take up to seventy times the size of its texts.
+BLOCK_BYTES = 1024 * 1024
+# A little under 8 MiB, beyond which Arrow would double the buffer of a batch.
+_BATCH_BYTES = int(7.6 * 1024 * 1024)
 
 
 @dataclass(frozen=True)
@@ -76,21 +79,21 @@ class Words:
 
 
 def text_function(
-    compute: Callable[[pa.Array], pa.Array], result_type: str
+    compute: Callable[[pa.Array], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[..., Column]:
-    """Make a column function of one that maps whole texts, about ``BLOCK_BYTES`` at a time."""
+    """Make a column function of one that maps whole texts, about ``block_bytes`` at a time."""
     _bound_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def over_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[block]) for block in blocks(texts)])
+        return pa.concat_arrays([compute(texts[block]) for block in blocks(texts, block_bytes)])
 
     # Else a filter on the result is pushed below the projection, and both evaluate the function.
     return over_blocks.asNondeterministic()
 
 
 def map_texts(rows: DataFrame, compute: Callable, schema: StructType | str) -> DataFrame:
-    """Map batches of rows that hold whole texts, about two blocks' worth at a time."""
+    """Map batches of rows that hold whole texts, a few blocks' worth at a time."""
     _bound_batches(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
@@ -99,11 +102,13 @@ def _bound_batches(spark: SparkSession) -> None:
     """Keep a task from holding several copies of Spark's large default batch, unless it was set."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, int(1.9 * BLOCK_BYTES))
+        spark.conf.set(setting, _BATCH_BYTES)
 
 
-def blocks(texts: pa.Array) -> Iterator[slice]:
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), BLOCK_BYTES)
+def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts, after giving back what earlier batches have freed."""
+    pa.default_memory_pool().release_unused()
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), block_bytes)
 
 
 def portions(costs: np.ndarray, limit: int) -> Iterator[slice]:

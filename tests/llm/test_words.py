@@ -5,7 +5,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quayside.llm.words import Words, portions
+from quayside.llm.words import Words, portions, text_function
+from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 
 @settings(database=None, deadline=None)
@@ -23,3 +24,9 @@ def test_portions_cover_everything_within_the_limit(costs):
     parts = [costs[part] for part in portions(np.array(costs, int), 10)]
     assert sum(parts, []) == costs
     assert all(sum(part[1:]) <= 10 for part in parts)
+
+
+def test_texts_reach_a_function_whole_and_in_order_however_small_the_blocks(spark):
+    echo = text_function(lambda texts: texts, "string", block_bytes=8)
+    found = by_id(documents(spark, ODD_TEXTS * 3).select("doc_id", echo("text")))
+    assert [text for _, text in found] == ODD_TEXTS * 3
