@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from quayside.llm.words import Words, blocks, map_texts, offsets, owners, ranges
 
@@ -89,15 +90,27 @@ class _Memory:
 
 
 def _merged_ids(tokenizer: Tokenizer, stems: Iterable[str]) -> Iterator[list[int]]:
+    _turn_off_cache(tokenizer)
     split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
     alphabet = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
     return ([token.id for token in merge(stem.translate(alphabet))] for stem in stems)
 
 
 def _complete_ids(tokenizer: Tokenizer, words: Iterable[str]) -> Iterator[list[int]]:
+    _turn_off_cache(tokenizer)
     return (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
 
 
+def _turn_off_cache(tokenizer: Tokenizer) -> None:
+    """Keep a reused worker from growing by some megabytes with every task.
+
+    The model's own cache of words outlives the model, of which each task unpickles a new copy. The
+    cache's size is not pickled along, so it is set where the words are tokenized.
+    """
+    if isinstance(tokenizer.model, BPE):
+        tokenizer.model._resize_cache(0)
+
+
 def token_pieces(
     documents: DataFrame, tokenizer: WordTokenizer, capacity: int, end_id: int = 0
 ) -> DataFrame:
