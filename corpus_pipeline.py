@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.frames import read_table
 from quayside.llm import stages
-from quayside.tables.workspace import materialize
+from quayside.tables.workspace import freeing_scratch, scratch_path
 
 STAGES = [
     ("language_id", stages.keep_known_languages),
@@ -18,8 +18,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each is written as Parquet and read by the next."""
+    """Apply the stages to ``documents``; each is written as Parquet and read by the next.
+
+    The working tables of a stage are freed as soon as its result is stored.
+    """
     rows = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), name)
+        path = scratch_path(spark, name)
+        with freeing_scratch():
+            result = stage(spark, rows, sf_dir)
+            result.write.parquet(path)
+        rows = spark.read.schema(result.schema).parquet(path)
     return rows
