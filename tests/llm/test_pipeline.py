@@ -16,7 +16,7 @@ def table(spark, rows):
     return with_clashing_columns(literal_frame(spark, rows, SCHEMA)).repartition(3)
 
 
-def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
+def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, monkeypatch):
     languages = list(SYLLABLES) * 30
     rows = [(at, prose(at, 400, languages[at]), languages[at], "ab"[at % 4 == 0]) for at in CLEAN]
     rows += [
@@ -44,7 +44,12 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert 25 < mixed.count() < 65 and mixed.exceptAll(cut).isEmpty()
     assert values(packed.where("piece = 0"), "doc_id") == values(mixed, "doc_id")
     assert_gapless(packed.collect(), stages.SEQUENCE_TOKENS)
+
+    shared = tmp_path / "shared"
+    monkeypatch.setattr("quayside.tables.workspace.shared_folder", lambda _: str(shared))
     assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted(packed.collect())
+    left = [folder.name.rpartition("-")[0] for folder in shared.iterdir()]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
