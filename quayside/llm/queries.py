@@ -76,7 +76,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every text without the lines and passages that occurred before, and what was cut."""
-    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(texts, stages.EVERY_REPEAT)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,10 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.text_units import UNITS_TYPE, Units
+from quayside.llm.text_units import SHORT, UNITS_TYPE, Units
 from quayside.llm.words import blocks, map_texts, text_function
 from quayside.operators.grouping import per_key
 from quayside.tables.workspace import materialize
@@ -43,12 +43,14 @@ def repeated_spans(documents: DataFrame, units: Units = Units()) -> DataFrame:
     listed = texts.select("doc_id", text_function(units.find, UNITS_TYPE)("text").alias("units"))
     occurrences = materialize(listed, "units").select("doc_id", F.inline("units"))
     shared = materialize(_sharing_an_anchor(occurrences), "shared-units")
-    earliest = materialize(_earliest(shared, "anchor", "context"), "earliest-units")
+    counted = per_key(shared, ["anchor", "context"], _kept(), F.count("*").alias("times"))
+    innocent = (F.col("context") == SHORT) & (F.col("times") < units.min_times)
+    earliest = materialize(counted.where(~innocent).drop("times"), "earliest-units")
     spans = _later(shared.join(earliest, ["anchor", "context"]))
     if not units.passage_words:
         return spans
     windows = _windows(texts, _sharing_an_anchor(earliest).select("kept.*"), units)
-    return spans.union(_later(windows.join(_earliest(windows, "digest"), "digest")))
+    return spans.union(_later(windows.join(per_key(windows, ["digest"], _kept()), "digest")))
 
 
 def remove_repeats(documents: DataFrame, units: Units = Units()) -> DataFrame:
@@ -73,8 +75,8 @@ def _sharing_an_anchor(units: DataFrame) -> DataFrame:
     return units.join(repeated, "anchor", "left_semi")
 
 
-def _earliest(occurrences: DataFrame, *key: str) -> DataFrame:
-    return per_key(occurrences, key, F.min(F.struct("doc_id", "start", "end")).alias("kept"))
+def _kept() -> Column:
+    return F.min(F.struct("doc_id", "start", "end")).alias("kept")
 
 
 def _later(occurrences: DataFrame) -> DataFrame:

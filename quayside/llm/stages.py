@@ -16,11 +16,13 @@ from quayside.llm.language import LanguageModel
 from quayside.llm.packing import pack
 from quayside.llm.repeats import remove_repeats
 from quayside.llm.simhash import near_duplicate_groups
+from quayside.llm.text_units import Units
 from quayside.llm.tokens import WordTokenizer, token_pieces
 from quayside.tables.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 MIN_LANGUAGE_SCORE = 0.3
+EVERY_REPEAT = Units(min_words=1)
 MIXED_DIMENSIONS = ("topic", "lang", "source")
 MIXED_SHARE = 0.5
 
@@ -49,7 +51,7 @@ def cut_repeated_passages(spark: SparkSession, documents: DataFrame, data_dir: s
     ``n_chars`` is brought up to date where something was cut.
     """
     others = F.struct(*map(column, documents.drop("text").columns)).alias("row")
-    cut = remove_repeats(documents.select("doc_id", "text", others))
+    cut = remove_repeats(documents.select("doc_id", "text", others), EVERY_REPEAT)
     n_chars = F.when(F.col("removed_chars") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
     return (
         cut.where("removed_chars = 0 OR text != ''")

@@ -13,6 +13,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from quayside.llm.words import Words, owners
 
 UNITS_TYPE = "array<struct<anchor: bigint, context: bigint, start: int, end: int>>"
+# The context of a unit with fewer than ``min_words`` words.
+SHORT = 1
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 2**64)
@@ -25,21 +27,23 @@ class Units:
     """What counts as a repeat.
 
     A unit is a line, or with ``paragraphs`` the lines between empty ones. Its case, Unicode form,
-    spacing and the punctuation around its words are disregarded. Units with fewer than
-    ``min_words`` words, such as headings and greetings, repeat innocently and are left alone.
+    spacing and the punctuation around its words are disregarded. Every unit is compared. One that
+    has fewer than ``min_words`` words and also occurs fewer than ``min_times`` times in the corpus
+    repeats innocently, like a greeting, and is left alone. With ``min_words=1``, none is.
 
     A repeated passage of ``passage_words`` words or more is also found, from its first word to its
     last and regardless of line breaks. With None, only whole units are compared.
     """
 
     paragraphs: bool = False
-    min_words: int = 20
+    min_words: int = 8
     passage_words: int | None = 50
+    min_times: int = 10
 
     def find(self, texts: pa.Array) -> pa.Array:
         """Return for each text its units and stretches (``UNITS_TYPE``), placed in code points.
 
-        Equal ones agree in anchor and context. A unit is its own anchor, with the context 0.
+        Equal ones agree in anchor and context. A unit is its own anchor; its context is 0 or SHORT.
         """
         words, hashes = _normalised(texts)
         found = [self._whole_units(words, hashes)]
@@ -65,11 +69,10 @@ class Units:
         if self.paragraphs:
             after_break = after_break[1:][np.diff(after_break) == 0]
         bounds = np.union1d(after_break, words.bounds)
-        long = np.diff(bounds) >= self.min_words
-        firsts, ends = bounds[:-1][long], bounds[1:][long]
+        firsts, ends = bounds[:-1], bounds[1:]
         digests = [xxhash.xxh3_64_intdigest(hashes[first:end]) for first, end in zip(firsts, ends)]
         anchors = np.array(digests, np.uint64).view(np.int64)
-        return anchors, np.zeros_like(anchors), firsts, ends
+        return anchors, np.where(ends - firsts < self.min_words, SHORT, 0), firsts, ends
 
     def _window_firsts(self, words: Words) -> np.ndarray:
         words_left = words.bounds[1:][owners(words.bounds)] - np.arange(len(words.ids))

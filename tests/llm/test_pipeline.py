@@ -52,6 +52,13 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, mon
     assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
 
 
+def test_a_repeated_line_of_any_length_is_cut(spark):
+    shared = "\n".join(prose(words, words) for words in (1, 2, 9, 19))
+    rows = [(at, f"own{at}\n{shared}", "north", "a") for at in range(2)]
+    cut = stages.cut_repeated_passages(spark, table(spark, rows), "")
+    assert values(cut, "text") == [f"own0\n{shared}", "own1"]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, name, stage):
     rows = [(at, text, None, None) for at, text in enumerate([*ODD_TEXTS, prose(1, 100_000)])]

@@ -1,6 +1,7 @@
 """The queries on whole stored tables, against held-out labels, brute force or SQL."""
 
 import math
+import re
 import zlib
 
 import numpy as np
@@ -78,6 +79,15 @@ def test_texts_without_repeats(spark, data_dir, duck):
     assert not texts
 
 
+def test_no_repeated_line_stays(spark, data_dir, duck):
+    texts, seen = column(duck, "documents", "text"), set()
+    for row in by_id(queries.texts_without_repeats(spark, data_dir)):
+        for line in re.finditer(r"\S(?:.*\S)?", texts[row.doc_id], re.ASCII):
+            if line[0] in seen:
+                assert any(start <= line.start() < line.end() <= end for start, end in row.removed)
+            seen.add(line[0])
+
+
 def test_mixed_sample(spark, data_dir):
     rows = queries.mixed_sample(spark, data_dir).toPandas()
     rows["expected"] = rows.n_tokens * rows.probability

@@ -50,8 +50,11 @@ def test_a_long_passage_inside_other_lines_is_cut_whole_and_its_surroundings_sta
     texts = [f"{before} {' \n'[len(before) % 2].join(passage)} {after}" for before, after in own]
     found = cleaned(spark, texts)
     assert found[0] == texts[0]
-    for text, (before, after) in zip(found[1:], own[1:]):
-        assert text.split() == [*before.split(), *(passage if length < 50 else []), *after.split()]
+    # Set one to a line, the inner words are repeated lines, however short the passage.
+    later_in_lines = [text for text in texts if "\n" in text][1:]
+    for given, text, (before, after) in zip(texts[1:], found[1:], own[1:]):
+        left = [passage[0], passage[-1]] if given in later_in_lines else passage
+        assert text.split() == [*before.split(), *(left if length < 50 else []), *after.split()]
 
 
 @pytest.mark.parametrize("length", [1, 7, 50])
@@ -83,6 +86,12 @@ def test_short_repeats_and_odd_texts_are_left_alone(spark):
     assert cleaned(spark, texts + ODD_TEXTS * 2) == texts + ODD_TEXTS * 2
 
 
+@pytest.mark.parametrize(("words", "times", "left"), [(7, 9, 9), (7, 10, 1), (1, 10, 1), (8, 2, 1)])
+def test_a_line_is_innocent_only_if_both_short_and_rare(spark, words, times, left):
+    texts = [f"own{at}\n{prose(0, words)}" for at in range(times)]
+    assert cleaned(spark, texts) == texts[:left] + [f"own{at}" for at in range(left, times)]
+
+
 def test_very_long_copies_go_and_periodic_text_keeps_one_passage(spark):
     long = "\n".join(prose(seed, 40) for seed in range(2_000))
     assert cleaned(spark, [long, long, "la " * 5_000]) == [long, "", " ".join(["la"] * 50)]
