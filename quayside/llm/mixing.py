@@ -2,8 +2,9 @@
 
 Documents fall into cells, one per combination of values (say of source, language and topic).
 Iterative proportional fitting rakes the cells' weights until every dimension has its target
-marginals, and each document is then drawn with its cell's weight as its probability. Only the table
-of cells is gathered and broadcast, and the targets bound its size. The documents are not shuffled.
+marginals, and each document is then drawn with its cell's weight as its probability. A table of
+cells that is small enough to broadcast is gathered and raked in memory. A larger one is raked in
+the same steps by grouping and joining, and meets the documents in an ordinary join.
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 from quayside.frames import MAX_BROADCAST_ENTRIES, column, literal_frame
 from quayside.llm.tokens import WordTokenizer
 from quayside.llm.words import Words, text_function
+from quayside.operators.grouping import per_key
+from quayside.tables.workspace import Workspace, materialize
 
 # For each dimension, the relative weight of its values. The key None stands for all others, null
-# included; without that key they weigh nothing.
-Targets = Mapping[str, Mapping[str | None, float]]
+# included; without that key they weigh nothing. Many values are given as a table with one row of
+# value and weight for each, where a null value has the part of None.
+Targets = Mapping[str, Mapping[str | None, float] | DataFrame]
 
 _MOST_SWEEPS = 2_000
 _TOLERANCE = 1e-7
@@ -54,23 +58,27 @@ def tokens_and_topic(text: Column | str, tokenizer: WordTokenizer, topics: int =
 
 
 def tempered_targets(
-    documents: DataFrame, dimensions: Sequence[str], exponent: float = 0.5, named: int = 64
+    documents: DataFrame, dimensions: Sequence[str], exponent: float = 0.5, named: int | None = None
 ) -> Targets:
     """Weigh each value by its tokens to the power ``exponent``, which flattens dominant ones.
 
-    The ``named`` largest values of a dimension get a weight of their own. The others share one.
+    Every value gets a weight of its own, and so does null. If ``named`` is given, all but that many
+    of the largest values share the weight of null. Targets too large to gather stay tables.
     """
-    targets = {}
+    tables = {}
     for name in dimensions:
         sizes = documents.groupBy(_value(name)).agg(F.sum(_tokens()).alias("tokens"))
         weights = sizes.where("tokens > 0").select(
             "value", F.pow("tokens", exponent).alias("weight")
         )
-        largest = weights.dropna().orderBy(F.desc("weight"), "value").limit(named)
-        own = dict(largest.collect())
-        rest = weights.where(F.isnull("value") | ~F.col("value").isin(*own)).agg(F.sum("weight"))
-        targets[name] = {**own, None: rest.first()[0] or 0.0}
-    return targets
+        if named is not None:
+            own = weights.dropna().orderBy(F.desc("weight"), "value").limit(named)
+            rest = weights.join(own, "value", "left_anti").withColumn("value", F.lit(None))
+            weights = own.union(rest.groupBy("value").agg(F.sum("weight")))
+        tables[name] = materialize(weights, "targets")
+    if math.prod(table.count() + 1 for table in tables.values()) > MAX_BROADCAST_ENTRIES:
+        return tables
+    return {name: {None: 0.0, **dict(table.collect())} for name, table in tables.items()}
 
 
 def mix(documents: DataFrame, targets: Targets, kept_share: float, seed: int = 0) -> DataFrame:
@@ -84,36 +92,19 @@ def mix(documents: DataFrame, targets: Targets, kept_share: float, seed: int = 0
     """
     if not 0 < kept_share <= 1:
         raise ValueError("kept_share must be above 0 and at most 1")
-    if math.prod(len({*values, None}) for values in targets.values()) > MAX_BROADCAST_ENTRIES:
-        raise ValueError(f"the targets allow more than {MAX_BROADCAST_ENTRIES} combinations")
-    named = {name: sorted(set(values) - {None}) for name, values in targets.items()}
-    # A value's code is its place in the list, from 1; every other value has the code 0.
-    codes = (
-        F.coalesce(F.array_position(F.lit(values).cast("array<string>"), _value(name)), F.lit(0))
-        for name, values in named.items()
-    )
-    cell = F.array(*codes).alias("cell")
-    cells = sorted(documents.groupBy(cell).agg(F.sum(_tokens()).alias("tokens")).collect())
-    probabilities = rake(
-        np.array([row.tokens for row in cells], float),
-        np.array([row.cell for row in cells], int).reshape(-1, len(named)).T,
-        [
-            np.array([targets[name].get(value, 0.0) for value in (None, *values)], float)
-            for name, values in named.items()
-        ],
-        kept_share,
-    )
-    calibrated = literal_frame(
-        documents.sparkSession,
-        zip((row.cell for row in cells), probabilities),
-        "cell array<bigint>, probability double",
-    )
-    row = F.struct(*map(column, documents.drop("probability", "sampled").columns)).alias("row")
+    listed = [values for values in targets.values() if isinstance(values, Mapping)]
+    if math.prod(len({*values, None}) for values in listed) > MAX_BROADCAST_ENTRIES:
+        raise ValueError(f"give targets of over {MAX_BROADCAST_ENTRIES} combinations as tables")
+    placed = _in_cells(documents.drop("probability", "sampled"), targets)
+    totals = per_key(placed, ["cell", "weights"], F.sum("tokens").cast("double").alias("tokens"))
+    cells = materialize(totals, "cells")
+    if cells.count() <= MAX_BROADCAST_ENTRIES:
+        calibrated = F.broadcast(_rake_gathered(cells, len(targets), kept_share))
+    else:
+        calibrated = _rake_by_joins(cells, len(targets), kept_share)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) / 2**53
-    return (
-        documents.select(cell, row)
-        .join(F.broadcast(calibrated), "cell")
-        .select("row.*", "probability", (draw < F.col("probability")).alias("sampled"))
+    return placed.join(calibrated, "cell").select(
+        "row.*", "probability", (draw < F.col("probability")).alias("sampled")
     )
 
 
@@ -152,6 +143,101 @@ def _attainable(weights: np.ndarray, available: np.ndarray, budget: float) -> np
     return available
 
 
+def _in_cells(documents: DataFrame, targets: Targets) -> DataFrame:
+    """Give each ``row`` its tokens, its cell (null for a value not named) and their weights."""
+    placed = documents.select(
+        F.struct(*map(column, documents.columns)).alias("row"),
+        _tokens().alias("tokens"),
+        F.array(*map(_value, targets)).alias("values"),
+        F.array().cast("array<string>").alias("cell"),
+        F.array().cast("array<double>").alias("weights"),
+    )
+    for place, target in enumerate(targets.values()):
+        if isinstance(target, Mapping):
+            rows = ((value, float(weight)) for value, weight in target.items())
+            table = literal_frame(documents.sparkSession, rows, "value string, weight double")
+            table, others = F.broadcast(table), target.get(None)
+        else:
+            table = target.select(_value("value"), F.col("weight").cast("double"))
+            others = table.where("value IS NULL").agg(F.sum("weight")).first()[0]
+        weight = F.coalesce("weight", F.lit(float(others or 0)))
+        placed = (
+            placed.join(table, F.col("values")[place] == F.col("value"), "left")
+            .withColumn("cell", F.concat("cell", F.array("value")))
+            .withColumn("weights", F.concat("weights", F.array(weight)))
+            .drop("value", "weight")
+        )
+    return placed
+
+
+def _rake_gathered(cells: DataFrame, dimensions: int, kept_share: float) -> DataFrame:
+    table = cells.toArrow()
+    values = pa.table({str(at): pc.list_element(table["cell"], at) for at in range(dimensions)})
+    # A fixed order gives the same sums, to the last bit, however the cells were partitioned.
+    order = pc.sort_indices(values, [(name, "ascending") for name in values.column_names])
+    table, codes, weights = table.take(order), [], []
+    for place, value in enumerate(values.take(order).columns):
+        encoded = value.combine_chunks().dictionary_encode("encode")
+        code, weight = encoded.indices.to_numpy(), np.zeros(max(1, len(encoded.dictionary)))
+        weight[code] = pc.list_element(table["weights"], place).to_numpy()
+        codes.append(code)
+        weights.append(weight)
+    probabilities = rake(table["tokens"].to_numpy(), np.array(codes), weights, kept_share)
+    rows = zip(table["cell"].to_pylist(), probabilities)
+    return literal_frame(cells.sparkSession, rows, "cell array<string>, probability double")
+
+
+def _rake_by_joins(cells: DataFrame, dimensions: int, kept_share: float) -> DataFrame:
+    """Do what :func:`rake` does on a table of any size. Only single totals are gathered."""
+    spark, workspace = cells.sparkSession, Workspace(cells.sparkSession, "raking")
+    budget = kept_share * cells.agg(F.sum("tokens")).first()[0]
+    wanted = (F.array_min("weights") > 0).cast("double")
+    # Inside an array, null joins with null.
+    values = [F.slice("cell", place + 1, 1) for place in range(dimensions)]
+    marginals = []
+    for place, value in enumerate(values):
+        supply = cells.groupBy(value.alias("value")).agg(
+            F.max(F.col("weights")[place]).alias("weight"),
+            F.sum(F.col("tokens") * wanted).alias("available"),
+        )
+        marginals.append(_attainable_table(materialize(supply, "marginals"), budget))
+
+    factors, stored = cells.select("cell", "tokens", (kept_share * wanted).alias("factor")), None
+    reached = F.expr("sum(tokens * least(factor, 1)) AS reached")
+    scaled = F.expr("factor * if(reached > 0, marginal / reached, 1)")
+    for sweep in range(_MOST_SWEEPS):
+        factors = factors.withColumn("miss", F.lit(0.0))
+        for place, (value, marginal) in enumerate(zip(values, marginals)):
+            keyed, path = factors.withColumn("value", value), workspace.path(f"{sweep}-{place}")
+            totals = per_key(keyed, ["value"], reached).join(marginal, "value")
+            raked = keyed.join(totals, "value").select(
+                "cell",
+                "tokens",
+                F.least(scaled, F.lit(1 / _TOLERANCE)).alias("factor"),
+                F.expr("greatest(miss, abs(reached - marginal)) AS miss"),
+            )
+            raked.write.parquet(path)
+            if stored:
+                workspace.remove(stored)
+            factors, stored = spark.read.schema(raked.schema).parquet(path), path
+        if factors.agg(F.max("miss")).first()[0] <= _TOLERANCE * budget:
+            break
+    return factors.selectExpr("cell", "least(factor, 1) AS probability")
+
+
+def _attainable_table(supply: DataFrame, budget: float) -> DataFrame:
+    """Do what :func:`_attainable` does, raising the tokens per weight until no value runs short."""
+    available, weight, level = F.col("available"), F.col("weight"), 0.0
+    while True:
+        exhausted = available <= weight * level
+        spent, open_weight = supply.agg(
+            F.sum(F.when(exhausted, available).otherwise(0)), F.sum(F.when(~exhausted, weight))
+        ).first()
+        if not open_weight or (raised := (budget - spent) / open_weight) <= level:
+            return supply.select("value", F.least(available, weight * level).alias("marginal"))
+        level = raised
+
+
 def _value(name: str) -> Column:
     return column(name).cast("string").alias("value")
 

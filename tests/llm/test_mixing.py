@@ -80,6 +80,40 @@ def test_tempering_pools_null_and_the_long_tail(spark):
     assert mix(rows, targets, 0.5).count() == len(sizes)
 
 
+def test_every_source_of_a_long_tail_has_its_own_share(spark):
+    sizes = {f"large{at}": 900 for at in range(70)} | {"small": 400, "tiny": 100, None: 225}
+    rows = literal_frame(spark, [(0, n, name, None, None) for name, n in sizes.items()], SCHEMA)
+    mixed = mix(rows, tempered_targets(rows, ["lang", "source"]), 0.1)
+    drawn = dict(mixed.selectExpr("source", "n_tokens * probability").collect())
+    assert [drawn[name] / drawn["tiny"] for name in ("small", None)] == pytest.approx([2, 1.5])
+
+
+def test_values_with_over_a_million_combinations_keep_their_own_shares(spark):
+    rows = [(at, (100 + at) ** 2, f"source{at}", f"lang{at}", at) for at in range(101)]
+    rows = literal_frame(spark, rows, SCHEMA)
+    mixed = mix(rows, tempered_targets(rows, list(TARGETS)), 0.1).collect()
+    ratios = [row.probability * row.n_tokens**0.5 for row in mixed]
+    assert ratios == pytest.approx([ratios[0]] * 101)
+
+
+def test_cells_too_many_to_gather_are_raked_alike(spark, monkeypatch):
+    sizes = {"hot": (9_000, 7_000), "mid": (900, 800), "rare": (1, 1), None: (400, 300)}
+    rows = [(n, name, lang) for name, pair in sizes.items() for n, lang in zip(pair, ["a", None])]
+    rows = [(at, *row, None) for at, row in enumerate([*rows, (50, "hot", "unwanted")])]
+    rows = with_clashing_columns(literal_frame(spark, rows, SCHEMA))
+
+    def probabilities():
+        targets = {"lang": {"a": 1, "unwanted": 0, None: 1}, **tempered_targets(rows, ["source"])}
+        return [row.probability for row in by_id(mix(rows, targets, 0.3))]
+
+    monkeypatch.setattr("quayside.llm.mixing.MAX_BROADCAST_ENTRIES", 3)
+    monkeypatch.delattr("quayside.llm.mixing.rake")
+    joined = probabilities()
+    monkeypatch.undo()
+    assert joined == pytest.approx(probabilities(), rel=1e-9)
+    assert joined[4:6] == pytest.approx([1, 1], abs=1e-3) and joined[-1] == 0
+
+
 def test_no_rows_and_unbounded_targets(corpus):
     nothing = corpus.limit(0)
     assert mix(nothing, tempered_targets(nothing, list(TARGETS)), 0.5).collect() == []
