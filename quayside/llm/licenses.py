@@ -5,6 +5,9 @@ Words are ordered from rare to common by the number of blocks in the corpus that
 prefix, length and positional filters of Xiao, Wang, Lin and Yu (WWW 2008) pick the candidates,
 which are verified. No match is lost. Only built-in functions are used, and the texts are read once
 and never shuffled. What is gathered or broadcast has at most one row per word of the templates.
+
+A notice may wrap over any number of blocks. So the words around each break between blocks, as many
+on either side as the longest template could reach, form a seam, which is joined like a block.
 """
 
 from __future__ import annotations
@@ -69,9 +72,9 @@ class LicenseScanner:
         """List every block of ``documents`` (doc_id, text) with every template that it matches.
 
         Returns doc_id, block and template (their places, from 0), label, containment and the
-        ``shared`` words.
+        ``shared`` words. :meth:`scan` also finds the notices that no single block holds.
         """
-        return self._join(self._read(documents))
+        return self._join(self._read(documents)).where("block = last_block").drop("last_block")
 
     def scan(self, documents: DataFrame) -> DataFrame:
         """Return one row for each row of ``documents`` (doc_id, text), a repeated one too.
@@ -79,22 +82,27 @@ class LicenseScanner:
         n_base counts the places of the phrases; first_word and last_word are the first and last of
         them, in words from 0, or null. base_labels names the phrases' labels, and labels adds those
         of the templates, sorted and joined by commas. A template does not count in a block where
-        another one explains the same words better. score is the best containment, 1 for a phrase,
-        or 0 without any match. A null text is empty.
+        another one explains the same words better, nor in a seam if another does so in a block that
+        the seam touches. score is the best containment, 1 for a phrase, or 0 without any match. A
+        null text is empty.
         """
         read = self._read(documents)
+        match = F.struct("block", "last_block", "label", "containment", "shared").alias("match")
         by_block = (
             self._join(read)
-            .groupBy("doc_id", "block")
-            .agg(F.collect_set(F.struct("label", "containment", "shared")).alias("found"))
-        )
-        unrivalled = F.filter(
-            "found", lambda own: ~F.exists("found", lambda other: _outdoes(other, own))
+            .select("doc_id", match, F.explode(F.sequence("block", "last_block")).alias("touched"))
+            .groupBy("doc_id", "touched")
+            .agg(F.collect_set("match").alias("found"))
         )
+        outdone = F.exists("found", lambda other: _outdoes(other, F.col("own")))
         by_document = (
-            by_block.select("doc_id", F.inline(unrivalled))
+            by_block.select("doc_id", "found", F.explode("found").alias("own"))
+            .withColumn("outdone", outdone)
+            .groupBy("doc_id", "own")
+            .agg(F.bool_or("outdone").alias("outdone"))
+            .where("NOT outdone")
             .groupBy("doc_id")
-            .agg(F.collect_set("label").alias("added"), F.max("containment").alias("best"))
+            .agg(F.collect_set("own.label").alias("added"), F.max("own.containment").alias("best"))
         )
         base, added = F.col("places.label"), F.coalesce("added", F.array())
         return read.join(by_document, "doc_id", "left").select(
@@ -109,11 +117,12 @@ class LicenseScanner:
         )
 
     def _read(self, documents: DataFrame) -> DataFrame:
-        """Store all that is needed of the texts: of each block, only the words of the templates."""
+        """Store all that is needed of the texts: the templates' words in each block and seam."""
         lowered = F.translate(
             F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase
         )
         vocabulary = self._vocabulary()
+        reach = max(len(_words(text)) for _, text in self.templates)
 
         def words_of(block: Column) -> Column:
             return F.regexp_extract_all(block, F.lit(WORD), 0)
@@ -121,21 +130,39 @@ class LicenseScanner:
         def in_templates(words: Column) -> Column:
             return F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
 
+        def span(first: Column, last: Column, words: Column) -> Column:
+            return F.struct(
+                first.alias("block"), last.alias("last_block"), in_templates(words).alias("words")
+            )
+
+        def seam(place: Column) -> Column:
+            start = F.greatest(place - reach, F.lit(0))
+            end = F.least(place + reach, F.size("words"))
+            around = F.slice("words", start + 1, end - start)
+            return span(F.get("owners", start), F.get("owners", end - 1), around)
+
+        # Each word's block, and the places of the words that follow a break.
+        owners = F.flatten(F.transform("blocks", lambda own, at: F.array_repeat(at, F.size(own))))
+        breaks = F.filter(
+            F.sequence(F.lit(0), F.size("words")),
+            lambda place: F.get("owners", place) != F.get("owners", place - 1),
+        )
+        whole = F.transform("blocks", lambda words, at: span(at, at, words))
         blocks = F.transform(F.split(lowered, self.separator), words_of)
         read = (
             documents.select("doc_id", blocks.alias("blocks"))
-            .withColumn("words", F.flatten("blocks"))
+            .withColumns({"words": F.flatten("blocks"), "owners": owners})
             .select(
                 "doc_id",
                 F.size("words").cast("bigint").alias("n_words"),
                 F.concat(*(_places(*entry) for entry in self.phrases.items())).alias("places"),
-                F.transform("blocks", in_templates).alias("blocks"),
+                F.concat(whole, F.transform(breaks, seam)).alias("blocks"),
             )
         )
         return materialize(read, "license-words")
 
     def _join(self, read: DataFrame) -> DataFrame:
-        blocks = read.select("doc_id", F.posexplode("blocks").alias("block", "words"))
+        blocks = read.select("doc_id", F.inline("blocks"))
         counted = blocks.select(F.explode("words").alias("word")).groupBy("word").count()
         frequency = dict(counted.collect())
         order = sorted(self._vocabulary(), key=lambda word: frequency.get(word, 0))
@@ -154,7 +181,7 @@ class LicenseScanner:
             # A pair may meet under several words; the first that they share reports it.
             .where("size(shared) >= needed AND get(shared, 0) = word")
             .withColumn("containment", F.size("shared") / F.size("wanted"))
-            .select("doc_id", "block", "template", "label", "containment", "shared")
+            .select("doc_id", "block", "last_block", "template", "label", "containment", "shared")
         )
 
     def _index(self, read: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -205,7 +232,9 @@ def _outdoes(match: Column, other: Column) -> Column:
         return F.struct(found.containment.alias("containment"), F.size(found.shared).alias("words"))
 
     covers = F.size(F.array_except(other.shared, match.shared)) == 0
-    return covers & (merit(match) > merit(other))
+    # A seam may hold a neighbouring notice too, which must not displace a block's own.
+    competes = (match.block == match.last_block) | (other.block < other.last_block)
+    return competes & covers & (merit(match) > merit(other))
 
 
 def _listed(labels: Column) -> Column:

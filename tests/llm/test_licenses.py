@@ -1,8 +1,9 @@
 import random
+import textwrap
 
 import pytest
 
-from quayside.llm.licenses import LicenseScanner
+from quayside.llm.licenses import TEMPLATES, LicenseScanner
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import bag
 
@@ -40,7 +41,7 @@ def test_phrases_and_templates_together(spark):
         "Licensed under CC BY-NC 4.0.": (7, 0, None, None, "", "cc-by-nc", 1.0),
         "Licensed under CC BY 4.0.": (6, 0, None, None, "", "cc-by", 1.0),
         "under CC BY-SA 4.0": (6, 0, None, None, "", "cc-by-sa", 6 / 7),
-        "All rights\nreserved": (3, *NOTHING),
+        "All rights\nreserved": (3, 0, None, None, "", "proprietary", 1.0),
         "All rights reserved. MIT License": (5, 1, 3, 3, "mit", "mit,proprietary", 1.0),
         prose(1, 200_000) + " mit license": (200_002, 1, 200_000, 200_000, "mit", "mit", 1.0),
     }
@@ -48,6 +49,32 @@ def test_phrases_and_templates_together(spark):
     assert [row[1:] for row in found] == list(expected.values())
 
 
+def test_wrapped_notices_are_found_and_neighbours_kept_apart(spark):
+    # These notices are made up for the test, from the licences' customary wording.
+    expected = {
+        "# modify it under the terms of the GNU Lesser General Public\n"
+        "# License as published by the Free Software Foundation": ("gpl,lgpl", 1.0),
+        "This work is licensed under a Creative Commons\r\n\r\n"
+        "Attribution-NonCommercial 4.0 International License.": ("cc-by-nc", 1.0),
+        "Licensed under CC BY 4.0\nLicensed under CC BY-NC 4.0": ("cc-by,cc-by-nc", 1.0),
+        f"All rights {prose(1, 40)}\n{prose(2, 40)} reserved": ("", 0.0),
+    }
+    found = by_id(LicenseScanner().scan(documents(spark, expected)))
+    assert [(row.labels, row.score) for row in found] == list(expected.values())
+
+
+def test_the_width_of_the_lines_does_not_change_what_is_found(spark):
+    widths = [1_000, *range(1, 80, 3)]
+    texts = [
+        textwrap.fill(f"{prose(1, 20)} {notice} {prose(2, 20)}", width, break_long_words=False)
+        for width in widths
+        for _, notice in TEMPLATES
+    ]
+    found = by_id(LicenseScanner().scan(documents(spark, texts)))
+    assert all(label in row.labels.split(",") for (label, _), row in zip(TEMPLATES, found))
+    assert [row[1:] for row in found] == [row[1:] for row in found[: len(TEMPLATES)]] * len(widths)
+
+
 def test_odd_and_repeated_rows_and_no_rows(spark):
     rows = documents(spark, ["All rights reserved", *ODD_TEXTS])
     found = by_id(LicenseScanner().scan(rows.union(rows)))
