@@ -41,7 +41,8 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: st
     """Keep one row of the least doc_id in each SimHash group. Rows without an id go."""
     keepers = near_duplicate_groups(documents).where("doc_id = component_id").select("doc_id")
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    kept = _wrapped(documents).join(keepers, "doc_id", "left_semi")
+    # The window shuffles the documents by id anyway, so broadcasting the ids would save nothing.
+    kept = _wrapped(documents).join(keepers.hint("merge"), "doc_id", "left_semi")
     return kept.withColumn("copy", copy).where("copy = 1").select("row.*")
 
 

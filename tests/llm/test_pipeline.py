@@ -5,7 +5,7 @@ from quayside.frames import literal_frame
 from quayside.llm import stages
 from tests.llm.corpus import CLASHING, ODD_TEXTS, SYLLABLES, prose, with_clashing_columns
 from tests.llm.test_packing import assert_gapless
-from tests.support import values
+from tests.support import physical_plan, values
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 CLEAN = range(90)
@@ -52,6 +52,13 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, mon
     assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
 
 
+def test_near_duplicates_are_dropped_without_broadcasting_the_ids_that_stay(spark):
+    rows = [(at, prose(at // 2, 50), "north", "a") for at in range(6)]
+    kept = stages.drop_near_duplicates(spark, table(spark, rows), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 4]
+    assert "Broadcast" not in physical_plan(kept)
+
+
 def test_a_repeated_line_of_any_length_is_cut(spark):
     shared = "\n".join(prose(words, words) for words in (1, 2, 9, 19))
     rows = [(at, f"own{at}\n{shared}", "north", "a") for at in range(2)]
